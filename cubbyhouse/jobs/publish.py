@@ -1,0 +1,51 @@
+"""Compute the lists' spells once, keep them in the warehouse and write daily tables from them."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from cubbyhouse.plans.daily_table import DailyTable
+from cubbyhouse.plans.register import Register
+from cubbyhouse.session import run_together
+from cubbyhouse.sources.tables import Mark
+from cubbyhouse.sources.warehouse import Warehouse
+
+# The register's spells with their warehouse names. The second pair is built from the first.
+BASE_SPELLS = {"attending": "attending_spells", "waiting_by_status": "waiting_spells"}
+CHANGE_SPELLS = {"unit_changes": "unit_change_spells", "group_changes": "group_change_spells"}
+SPELL_TABLES = BASE_SPELLS | CHANGE_SPELLS
+
+
+def store_spells(register: Register, warehouse: Warehouse, wanted: Collection[str] = tuple(SPELL_TABLES)) -> Register:
+    """Store the wanted spells and return a register that reads them back."""
+    for step in (BASE_SPELLS, CHANGE_SPELLS):
+        writes = {
+            spells: partial(warehouse.store, table, getattr(register, spells))
+            for spells, table in step.items()
+            if spells in wanted
+        }
+        register = _reading(register, run_together(writes))
+    return register
+
+
+def with_stored_spells(register: Register, warehouse: Warehouse) -> Register:
+    """A register that reads whichever spells the warehouse holds instead of computing them."""
+    tables = {spells: warehouse.table(table) for spells, table in SPELL_TABLES.items()}
+    return _reading(register, {spells: table.read() for spells, table in tables.items() if table.exists()})
+
+
+def publish_tables(
+    register: Register, warehouse: Warehouse, tables: Iterable[DailyTable], **marks: Mark
+) -> dict[str, DataFrame]:
+    """Replace the tables side by side and return them, by name, as read back."""
+    return run_together({table.name: partial(table.publish, register, warehouse, **marks) for table in tables})
+
+
+def _reading(register: Register, stored: dict[str, DataFrame]) -> Register:
+    if "waiting_by_status" in stored:
+        # Spells that are cut by status count the same as whole ones, so one table serves as both.
+        stored = {**stored, "waiting": stored["waiting_by_status"].drop("status")}
+    return register.using(**stored)
