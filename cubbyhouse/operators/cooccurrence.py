@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubbyhouse.operators.relational import or_zero, stack, top_per_key
-from cubbyhouse.sources.scratch import materialize, materialize_and_count
+from cubbyhouse.sources.scratch import materialize
 
 LONG_BASKET = 100
 
@@ -21,7 +21,8 @@ def top_partners(members: DataFrame, count: int, long_basket: int = LONG_BASKET)
     full too, but their items are never paired up; see ``_with_long_baskets``.
     """
     members = materialize(members)
-    long_ones, any_long = materialize_and_count(members.groupBy("basket").count().where(F.col("count") > long_basket))
+    long_ones = members.groupBy("basket").count().where(F.col("count") > long_basket)
+    any_long = not long_ones.isEmpty()
     ordinary = members.join(long_ones, "basket", "left_anti") if any_long else members
     shared = (
         ordinary.join(ordinary.withColumnRenamed("item", "partner"), "basket")

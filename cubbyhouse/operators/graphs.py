@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubbyhouse.operators.relational import join_null_safe, stack
-from cubbyhouse.sources.scratch import materialize_and_count
+from cubbyhouse.sources.scratch import materialize
 
 
 def roots(forest: DataFrame) -> DataFrame:
@@ -14,11 +14,11 @@ def roots(forest: DataFrame) -> DataFrame:
 
     Each pass replaces parents by grandparents, so a chain of n nodes takes about log₂n passes.
     """
-    forest, moving = materialize_and_count(forest, "node != parent")
-    while moving:
+    forest = materialize(forest.withColumn("before", F.col("node")))
+    while not forest.where("parent != before").isEmpty():
         above = forest.selectExpr("node AS parent", "parent AS grandparent")
         jumped = forest.join(above, "parent").selectExpr("node", "grandparent AS parent", "parent AS before")
-        forest, moving = materialize_and_count(jumped, "parent != before")
+        forest = materialize(jumped)
     return forest.selectExpr("node", "parent AS component")
 
 
@@ -29,17 +29,17 @@ def strong_components(arrows: DataFrame) -> DataFrame:
     the two are the same, the node is in that leader's component. Nodes of one component always
     learn the same pair, so arrows between different pairs go, and the rest is solved the same way.
     """
-    arrows, remaining = materialize_and_count(arrows.select("source", "target").distinct())
+    arrows = materialize(arrows.select("source", "target").distinct())
     nodes = arrows.select(F.explode(F.array("source", "target")).alias("node"))
     found = [nodes.withColumn("leader", F.lit(None).cast(nodes.schema["node"].dataType))]
-    while remaining:
+    while not arrows.isEmpty():
         leaders = _leaders(arrows)
         found.append(leaders.where("upstream = downstream").selectExpr("node", "upstream AS leader"))
         undecided = leaders.where("upstream != downstream")
         alike = arrows.join(undecided.withColumnRenamed("node", "source"), "source").join(
             undecided.withColumnRenamed("node", "target"), ["target", "upstream", "downstream"]
         )
-        arrows, remaining = materialize_and_count(alike.select("source", "target"))
+        arrows = materialize(alike.select("source", "target"))
     return stack(found).groupBy("node").agg(F.coalesce(F.max("leader"), F.col("node")).alias("component"))
 
 
@@ -65,12 +65,15 @@ def _leaders(arrows: DataFrame) -> DataFrame:
     leading = F.min_by("leader", F.xxhash64("leader")).alias("leader")
 
     nearest = stack([channels, themselves]).withColumnRenamed("sender", "leader")
-    known, changed = materialize_and_count(nearest.groupBy("along", "node").agg(leading))
-    while changed:
+    known = nearest.groupBy("along", "node").agg(leading)
+    while True:
         shortcuts = known.selectExpr("along", "explode(array(node, leader)) AS sender", "node")
-        news = stack([channels, shortcuts]).join(known.selectExpr("along", "node AS sender", "leader"), ["along", "sender"])
+        senders = known.selectExpr("along", "node AS sender", "leader")
+        news = stack([channels, shortcuts]).join(senders, ["along", "sender"])
         before = F.max(F.expr("IF(sender = node, leader, NULL)")).alias("before")
-        known, changed = materialize_and_count(news.groupBy("along", "node").agg(leading, before), "leader != before")
+        known = materialize(news.groupBy("along", "node").agg(leading, before))
+        if known.where("leader != before").isEmpty():
+            break
     return known.groupBy("node").agg(
         F.max(F.expr("IF(along, leader, NULL)")).alias("upstream"),
         F.max(F.expr("IF(along, NULL, leader)")).alias("downstream"),

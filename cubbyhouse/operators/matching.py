@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.operators.ordering import SLICE, in_slices, number_rows
 from cubbyhouse.operators.relational import top_per_key
-from cubbyhouse.sources.scratch import materialize_and_count
+from cubbyhouse.sources.scratch import materialize
 
 
 def allocate(choices: DataFrame, applicant: str, place: str, preference: str, rank: str, capacity: str) -> DataFrame:
@@ -27,10 +27,8 @@ def allocate(choices: DataFrame, applicant: str, place: str, preference: str, ra
         asked = top_per_key(admitted, [applicant], [preference], 1, "_best").select(*offered.columns)
         queues = number_rows(asked, [place], [rank], "_position", total="_asking")
         last_admitted = queues.where(F.col("_position") == F.col(capacity))
-        cutoffs, overbooked = materialize_and_count(
-            last_admitted.select(place, F.col(rank).alias("_cutoff"), "_position", "_asking"), "_asking > _position"
-        )
-        if not overbooked:
+        cutoffs = materialize(last_admitted.select(place, F.col(rank).alias("_cutoff"), "_position", "_asking"))
+        if cutoffs.where("_asking > _position").isEmpty():
             return asked.drop(SLICE)
         bounded = offered.join(cutoffs.select(place, "_cutoff"), place, "left")
         admitted = bounded.where(F.col("_cutoff").isNull() | (F.col(rank) <= F.col("_cutoff")))

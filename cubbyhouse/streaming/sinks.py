@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cubbyhouse.sources.scratch import materialize_and_count
+from cubbyhouse.sources.scratch import materialize
 from cubbyhouse.sources.warehouse import Warehouse
 
 
@@ -27,9 +27,6 @@ def keep_current(
     """
 
     def store(updates: DataFrame, batch_id: int) -> None:
-        changed, count = materialize_and_count(updates)
-        table = warehouse.table(name)
-        if count or not table.exists():
-            table.upsert(changed, keys)
+        warehouse.table(name).upsert(materialize(updates), keys)
 
     return start(aggregate.writeStream.outputMode("update").foreachBatch(store), warehouse, name, every)
