@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,8 +13,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_type = self._jvm.org.apache.hadoop.fs.Path
+        self._path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -42,3 +43,13 @@ class Folder:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(final.toString())
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named folder in this one, give its path and remove it afterwards."""
+        child = self._path_type(self._path, f"{prefix}-{uuid4().hex}")
+        self._system.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)

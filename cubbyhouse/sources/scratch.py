@@ -5,13 +5,20 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cubbyhouse.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, under the cluster's shared checkpoint folder."""
@@ -24,11 +31,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors and gives the planner a true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    temporary = _stage_folder.get()
+    path = f"{temporary}/{uuid4().hex}" if temporary else scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block when it ends. Use such rows only inside it."""
+    with Folder(spark, _shared_folder(spark)).temporary_child("cubbyhouse-stages") as path:
+        outer = _stage_folder.set(path)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cubbyhouse.sources.files import Folder
 from cubbyhouse.sources.scratch import scratch_path
 from cubbyhouse.sources.tables import DatedTable, StoredTable
 
@@ -28,3 +29,8 @@ class Warehouse:
         table = self.table(name)
         table.replace(rows)
         return table.read()
+
+    def unused_folders(self) -> list[str]:
+        """The data folders, of all tables, that their current commits do not need."""
+        tables = (self.table(name) for name in Folder(self.spark, self.path).names())
+        return [folder for table in tables if table.exists() for folder in table.unused_folders()]

@@ -13,18 +13,14 @@ from cubbyhouse.operators.days import Days
 from cubbyhouse.operators.relational import stack
 from cubbyhouse.plans.placements import placement_timelines
 from cubbyhouse.sources.warehouse import Warehouse
-from cubbyhouse.streaming.sinks import start
+from cubbyhouse.streaming.sinks import for_each_batch
 
 GROUP_HEADCOUNTS = "group_headcounts"
 
 
 def follow_placements(placements: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Merge every batch into the stored placements. An old version never replaces a newer one."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_placements(batch, warehouse)
-
-    return start(placements.writeStream.foreachBatch(merge), warehouse, PLACEMENTS, every)
+    return for_each_batch(placements, lambda batch: merge_placements(batch, warehouse), warehouse, PLACEMENTS, every)
 
 
 def follow_group_headcounts(
@@ -32,11 +28,11 @@ def follow_group_headcounts(
 ) -> StreamingQuery:
     """Do what ``follow_placements`` does, and also keep each group's headcount on ``day`` current."""
 
-    def merge_and_count(batch: DataFrame, batch_id: int) -> None:
+    def merge_and_count(batch: DataFrame) -> None:
         merge_placements(batch, warehouse)
         update_group_headcounts(warehouse, day)
 
-    return start(placements.writeStream.foreachBatch(merge_and_count), warehouse, GROUP_HEADCOUNTS, every)
+    return for_each_batch(placements, merge_and_count, warehouse, GROUP_HEADCOUNTS, every)
 
 
 def update_group_headcounts(warehouse: Warehouse, day: date) -> None:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cubbyhouse.sources.scratch import materialize
+from cubbyhouse.sources.scratch import materialize, temporary_stages
 from cubbyhouse.sources.warehouse import Warehouse
 
 
@@ -17,6 +17,18 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return timed.option("checkpointLocation", f"{warehouse.path}/_streams/{name}").start()
 
 
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame], object], warehouse: Warehouse, name: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream that hands each batch to ``apply``, which must tolerate getting one twice."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(warehouse.spark):
+            apply(batch)
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(handle), warehouse, name, every)
+
+
 def keep_current(
     aggregate: DataFrame, keys: Sequence[str], warehouse: Warehouse, name: str, every: str | None
 ) -> StreamingQuery:
@@ -25,8 +37,5 @@ def keep_current(
     Each batch brings the new values of the keys that changed, not increments, so a batch that is
     replayed after a stop writes the same rows again and nothing is doubled.
     """
-
-    def store(updates: DataFrame, batch_id: int) -> None:
-        warehouse.table(name).upsert(materialize(updates), keys)
-
-    return start(aggregate.writeStream.outputMode("update").foreachBatch(store), warehouse, name, every)
+    table = warehouse.table(name)
+    return for_each_batch(aggregate, lambda updates: table.upsert(materialize(updates), keys), warehouse, name, every)

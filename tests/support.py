@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cubbyhouse.sources.feeds import FEED_SCHEMAS
+from cubbyhouse.sources.tables import Commit, StoredTable
 
 
 def write_feed(path: Path, name: str, rows: Iterable[dict]) -> None:
@@ -58,6 +62,20 @@ def assert_matches_sql(actual: DataFrame, source: str, sql: str) -> None:
     assert_same_rows(found, expected)
 
 
+@contextmanager
+def stopped_before_commit(name: str) -> Iterator[None]:
+    """Expect the block to die after it has written rows for the table ``name`` but not committed them."""
+    record = StoredTable._record
+
+    def record_or_stop(table: StoredTable, commit: Commit) -> None:
+        if Path(table.path).name == name:
+            raise RuntimeError("stopped by the test")
+        record(table, commit)
+
+    with patch.object(StoredTable, "_record", record_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def day(number: int) -> date:
     """A day of July 2020. Numbers outside the month count on from it."""
     return date(2020, 6, 30) + timedelta(days=number)
