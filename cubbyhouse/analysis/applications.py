@@ -45,19 +45,18 @@ def application_funnel(spark: SparkSession, source: str, dates: ReportDates = DE
     milestones = steps.groupBy("application_id").agg(
         F.expr("min(step) FILTER (WHERE status = 'queued')").alias("first_queued"),
         F.expr("max(step) FILTER (WHERE status = 'enrolled')").alias("last_enrolled"),
-        F.max_by(is_open(F.col("status")), "step").alias("still_open"),
     )
-    offers = steps.where("status = 'referred'").select("application_id", "step")
+    referred = F.expr("status = 'referred' AND step > first_queued")
     stages = {
-        "queued": "first_queued IS NOT NULL",
-        "referred": "first_queued < step",
-        "enrolled": "first_queued < step AND step < last_enrolled",
-        "still_open": "still_open",
+        "queued": F.bool_or(F.col("status") == "queued"),
+        "referred": F.bool_or(referred),
+        "enrolled": F.bool_or(referred & (F.col("step") < F.col("last_enrolled"))),
+        "still_open": F.max_by(is_open(F.col("status")), "step"),
     }
     reached = (
-        join_null_safe(milestones, offers, ["application_id"], "left")
+        join_null_safe(steps, milestones, ["application_id"])
         .groupBy("application_id")
-        .agg(*[F.bool_or(F.expr(test)).alias(stage) for stage, test in stages.items()])
+        .agg(*[test.alias(stage) for stage, test in stages.items()])
     )
     return (
         register.applications.join(reached, "application_id", "left")
@@ -90,7 +89,8 @@ def applicant_cube(spark: SparkSession, source: str) -> DataFrame:
 
 def first_seen_numbers(spark: SparkSession, source: str) -> DataFrame:
     """Each application with its child's compact number: 1 for the child who applied first, and so on."""
-    numbered = number_by_first_appearance(read_feed(spark, source, "applications"), "child_id", FILING_ORDER, "child_no")
+    applications = read_feed(spark, source, "applications")
+    numbered = number_by_first_appearance(applications, "child_id", FILING_ORDER, "child_no")
     return numbered.select("application_id", "child_id", "child_no")
 
 

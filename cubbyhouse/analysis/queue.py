@@ -10,7 +10,7 @@ from cubbyhouse.operators.days import END, START
 from cubbyhouse.operators.matching import allocate
 from cubbyhouse.operators.ordering import in_slices, number_rows
 from cubbyhouse.operators.quantiles import histogram_summary
-from cubbyhouse.operators.relational import stack
+from cubbyhouse.operators.relational import join_null_safe, stack
 from cubbyhouse.operators.timelines import in_time_order, merge_runs
 from cubbyhouse.operators.totals import counts_by_kind, gap_free_counts, totals_over_time
 from cubbyhouse.plans import attendance, queue
@@ -146,7 +146,7 @@ def place_allocation(spark: SparkSession, source: str, dates: ReportDates = DEFA
     children = register.waiting.select("child_id", "application_id", "created_at")
     ranked = register.with_privilege(children).select("application_id", queue_rank().alias("rank"))
     wishes = ranked_wishes(register.wishes.join(children, "application_id", "left_semi"))
-    choices = ranked.join(wishes, "application_id").join(room, "unit_id")
+    choices = join_null_safe(ranked.join(wishes, "application_id"), room, ["unit_id"])
     granted = allocate(choices, "application_id", "unit_id", "wish_rank", "rank", "free_places")
     return children.join(granted, "application_id", "left").selectExpr(
         "child_id", "application_id", "unit_id", "wish_rank AS choice_no"

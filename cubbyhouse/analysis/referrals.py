@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cubbyhouse.functions.periods import school_year
+from cubbyhouse.functions.periods import day_literal, school_year
 from cubbyhouse.operators.days import END, START
 from cubbyhouse.operators.ordering import in_slices, with_next
 from cubbyhouse.operators.precedence import count_ahead
 from cubbyhouse.operators.quantiles import histogram_summary
 from cubbyhouse.operators.temporal_joins import as_of_join
-from cubbyhouse.plans.applications import STATUS_ORDER, distinct_statuses, queue_rank, ranked_wishes, referrals
+from cubbyhouse.plans.applications import STATUS_ORDER, distinct_statuses, is_open, queue_rank, ranked_wishes, referrals
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
 
@@ -69,12 +69,50 @@ def wait_time_stats(spark: SparkSession, source: str) -> DataFrame:
     Applications that were never referred, or were referred before they were filed, are left out.
     """
     register = Register(spark, source)
-    waits = with_first_referral(register, register.applications).where("wait_days >= 0")
-    described = register.with_privilege(register.with_municipality(register.with_first_choice(waits)))
-    histogram = described.groupBy(
-        F.col("mo_id").alias("moID"), school_year(F.col("first_referral")).alias("school_year"), "priv_status", "wait_days"
-    ).agg(F.count("*").alias("application_cnt"))
     keys = ["moID", "school_year", "priv_status"]
+    histogram = (
+        with_first_referral(register, register.applications)
+        .where("wait_days >= 0")
+        .transform(register.with_first_choice)
+        .transform(register.with_privilege)
+        .transform(register.with_municipality)
+        .withColumns({"moID": F.col("mo_id"), "school_year": school_year(F.col("first_referral"))})
+        .groupBy(*keys, "wait_days")
+        .agg(F.count("*").alias("application_cnt"))
+    )
     percentiles = {"median_days": 50, "p90_days": 90, "max_days": 100}
     summary = histogram_summary(histogram, keys, "wait_days", "application_cnt", percentiles)
     return summary.selectExpr(*keys, "application_cnt", "mean AS mean_days", *percentiles)
+
+
+def referral_chances(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
+    """The chance of a first referral within so many ``days`` of filing, by municipality and privilege.
+
+    Statistics of finished waits flatter the queue, because the longest waits have not finished.
+    This Kaplan-Meier estimate counts an application that is still open, or was closed without a
+    referral, as ``at_risk`` for as long as it was seen waiting.
+    """
+    register = Register(spark, source, dates)
+    today = day_literal(dates.load_date)
+    histories = (
+        register.statuses.where(F.col("status_date") <= today)
+        .groupBy("application_id")
+        .agg(
+            F.expr("min(status_date) FILTER (WHERE status = 'referred')").alias("referred_on"),
+            F.max(F.struct(*STATUS_ORDER, "status")).alias("last"),
+        )
+    )
+    seen_until = F.coalesce("referred_on", F.when(is_open(F.col("last.status")), today), "last.status_date")
+    waits = (
+        register.applications.join(histories, "application_id")
+        .transform(register.with_first_choice)
+        .transform(register.with_municipality)
+        .transform(register.with_privilege)
+        .groupBy(F.col("mo_id").alias("moID"), "priv_status", F.datediff(seen_until, "create_date").alias("days"))
+        .agg(F.count("*").alias("ended"), F.count("referred_on").alias("referred"))
+        .where("days >= 0")
+    )
+    curve = Window.partitionBy("moID", "priv_status")
+    steps = waits.withColumn("at_risk", F.sum("ended").over(curve.orderBy(F.desc("days")))).where("referred > 0")
+    still_waiting = F.product(1 - F.col("referred") / F.col("at_risk")).over(curve.orderBy("days"))
+    return steps.select("moID", "priv_status", "days", "at_risk", "referred", (1 - still_waiting).alias("chance"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cubbyhouse.analysis import applications, attendance, networks, queue, referrals
+from cubbyhouse.analysis import applications, attendance, networks, planning, queue, referrals, upkeep
 from cubbyhouse.jobs import daily_lists, export, loads, nightly, reconciliation, validation
 from cubbyhouse.models import acceptance, queue_forecast, wait_time
 from cubbyhouse.plans.applications import first_choice, status_intervals
@@ -86,6 +86,11 @@ _FUNCTIONS = (
     referrals.referral_outcomes,
     referrals.referral_overtakes,
     referrals.wait_time_stats,
+    referrals.referral_chances,
+    planning.group_change_demand,
+    planning.intake_outlook,
+    upkeep.stale_applications,
+    upkeep.status_entry_lag,
     networks.transfer_flows,
     networks.mutual_transfer_pairs,
     networks.co_wished_units,

@@ -54,6 +54,7 @@ def _cases(series: DataFrame) -> DataFrame:
 
 def _fit(cases: DataFrame) -> DataFrame:
     """Weighted ridge regression per horizon. A count varies with its size, so large queues weigh less."""
+    # The normal equations, with l for latest, g for gap and y for the change that followed.
     products = {
         "ll": "latest * latest",
         "lg": "latest * gap",
@@ -61,7 +62,8 @@ def _fit(cases: DataFrame) -> DataFrame:
         "ly": "latest * (actual - latest)",
         "gy": "gap * (actual - latest)",
     }
-    sums = cases.groupBy("horizon").agg(*[F.expr(f"sum({term} / (1 + latest))").alias(n) for n, term in products.items()])
+    weighted = [F.expr(f"sum({product} / (1 + latest))").alias(name) for name, product in products.items()]
+    sums = cases.groupBy("horizon").agg(*weighted)
     return sums.withColumns({name: F.col(name) + RIDGE for name in ("ll", "gg")}).selectExpr(
         "horizon",
         "(ly * gg - gy * lg) / (ll * gg - lg * lg) AS season",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cubbyhouse.analysis.referrals import with_first_referral
 from cubbyhouse.functions.periods import day_literal
 from cubbyhouse.models.features import feature_vector
+from cubbyhouse.operators.relational import join_null_safe
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
 from cubbyhouse.sources.scratch import materialize
@@ -48,7 +49,7 @@ def wait_time_model(spark: SparkSession, source: str, dates: ReportDates = DEFAU
     lead = F.datediff("pref_date", "create_date")
     trains = F.coalesce(F.col("first_referral") < day_literal(dates.cutoff), F.lit(False))
     labelled = materialize(described.withColumns({"lead": F.when(lead >= 0, lead), "trains": trains}))
-    examples = labelled.join(_unit_delays(labelled.where("trains")), "unit_id", "left")
+    examples = join_null_safe(labelled, _unit_delays(labelled.where("trains")), ["unit_id"], "left")
     examples = materialize(examples.select("application_id", "trains", "lead", "wait_days", feature_vector(FEATURES)))
 
     training, unseen = examples.where("trains"), examples.where("NOT trains")
@@ -56,11 +57,13 @@ def wait_time_model(spark: SparkSession, source: str, dates: ReportDates = DEFAU
         predicted = _fit_typical_wait(training).transform(unseen)
     else:
         predicted = unseen.withColumn("prediction", F.col("lead"))
-    return predicted.selectExpr("application_id", "wait_days AS actual_days", "greatest(prediction, 0D) AS predicted_days")
+    return predicted.selectExpr(
+        "application_id", "wait_days AS actual_days", "greatest(prediction, 0D) AS predicted_days"
+    )
 
 
 def _unit_delays(training: DataFrame) -> DataFrame:
-    delay = F.least(F.greatest(F.col("wait_days") - F.col("lead"), F.lit(-LONGEST_DELAY_DAYS)), F.lit(LONGEST_DELAY_DAYS))
+    delay = F.expr(f"least(greatest(wait_days - lead, -{LONGEST_DELAY_DAYS}), {LONGEST_DELAY_DAYS})")
     shrunk_mean = F.sum(delay) / (F.count("*") + PRIOR_REFERRALS)
     return training.where("lead IS NOT NULL").groupBy("unit_id").agg(shrunk_mean.alias("unit_delay"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubbyhouse.operators.relational import or_zero, stack, top_per_key
+from cubbyhouse.operators.relational import join_null_safe, or_zero, stack, top_per_key
 from cubbyhouse.sources.scratch import materialize
 
 LONG_BASKET = 100
@@ -35,7 +35,7 @@ def top_partners(members: DataFrame, count: int, long_basket: int = LONG_BASKET)
 
     best = top_per_key(shared, ["item"], [F.desc("shared"), "partner"], count, "rank")
     baskets = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    sized = best.join(baskets, "item").join(baskets.toDF("partner", "partner_baskets"), "partner")
+    sized = join_null_safe(best.join(baskets, "item"), baskets.toDF("partner", "partner_baskets"), ["partner"])
     return sized.selectExpr(
         "item", "rank", "partner", "shared", "shared / (baskets + partner_baskets - shared) AS overlap"
     )

@@ -48,8 +48,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: 1 where ``key`` occurs in ``members``, else 0. Rows are never multiplied."""
-    found = members.select(key).distinct().withColumn(flag, F.lit(1))
-    return rows.join(found, key, "left").withColumn(flag, or_zero(flag))
+    found = members.select(key).dropna().distinct().withColumn(flag, F.lit(1))
+    return join_null_safe(rows, found, [key], "left").withColumn(flag, or_zero(flag))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -69,31 +69,29 @@ def best_per_day(
 ) -> DataFrame:
     """Resolve overlapping intervals into a timeline: each day goes to the lowest ``rank``.
 
-    Ends must not be null. Candidates are first thinned to a bounded number per key (see
+    Ends must not be null. Only a bounded number of candidates per key is ever gathered (see
     ``_halves``). The winner can change only where one of them starts or ends, so only those days
     are decided, and a new interval begins only where the winner differs from the day before.
     """
     values = [name for name in attributes(candidates) if name not in keys]
-    row = F.struct(*rank, *[name for name in values if name not in rank])
-    best = F.max(row) if greatest else F.min(row)
-    thinned = _halves(candidates).groupBy(*keys, START, END).agg(best.alias("row"))
-    best_first = F.sort_array(F.collect_list(F.struct("row", START, END)), asc=not greatest)
+    claim = F.struct(F.struct(*rank, *[name for name in values if name not in rank]).alias("row"), START, END)
+    best = F.max(claim) if greatest else F.min(claim)
+    contenders = _halves(candidates).groupBy(*keys, "_middle", "_outer").agg(best.alias("_claim"))
+    gathered = contenders.groupBy(*keys).agg(F.sort_array(F.collect_set("_claim"), not greatest).alias("_claims"))
+
     covering = f"filter(_claims, claim -> claim.{START} <= day AND day < claim.{END})"
     differs = "NOT _winners[i] <=> get(_winners, i - 1)"
-    return (
-        thinned.groupBy(*keys)
-        .agg(best_first.alias("_claims"))
-        .selectExpr(*keys, "_claims", f"sort_array(array_union(_claims.{START}, _claims.{END})) AS _days")
+    decided = (
+        gathered.selectExpr("*", f"sort_array(array_union(_claims.{START}, _claims.{END})) AS _days")
         .selectExpr(*keys, "_days", f"transform(_days, day -> get({covering}, 0).row) AS _winners")
         .selectExpr("*", f"filter(sequence(0, size(_days) - 1), i -> {differs}) AS _turns")
-        .selectExpr("*", "posexplode_outer(_turns) AS (_turn, _at)")
-        .where("_winners[_at] IS NOT NULL")
-        .selectExpr(
-            *keys,
-            *[f"_winners[_at].{name} AS {name}" for name in values],
-            f"_days[_at] AS {START}",
-            f"get(_days, get(_turns, _turn + 1)) AS {END}",
-        )
+    )
+    turns = decided.selectExpr("*", "posexplode_outer(_turns) AS (_turn, _at)").where("_winners[_at] IS NOT NULL")
+    return turns.selectExpr(
+        *keys,
+        *[f"_winners[_at].{name} AS {name}" for name in values],
+        f"_days[_at] AS {START}",
+        f"get(_days, get(_turns, _turn + 1)) AS {END}",
     )
 
 
@@ -118,19 +116,15 @@ def _joint(end: str, same: Sequence[str]) -> Column:
 
 
 def _halves(intervals: DataFrame) -> DataFrame:
-    """Cut each interval at the day within it whose number has the most trailing zero bits.
+    """Each interval once per half, the days between ``_middle`` and its start or end, ``_outer``.
 
-    D days allow D²/2 different intervals but only about D·log₂D different halves (30,000 for
-    seven years). Keeping the best candidate per half therefore bounds every key, and it is an
-    ordinary aggregation that spreads a hot key over the cluster.
+    The middle is the day whose number has the most trailing zero bits. D days allow D²/2 different
+    intervals but only about D·log₂D different halves, 30,000 for seven years. A candidate that is
+    beaten on both its halves wins no day, so keeping the best one per half loses nothing and bounds
+    every key. That is an ordinary aggregation, which spreads a hot key over the cluster.
     """
-    start, end = F.unix_date(F.col(START)), F.unix_date(F.col(END))
-    differing_bits = F.length(F.bin(start.bitwiseXOR(end)))
-    stride = F.pow(2, F.least(differing_bits - 1, F.lit(30))).cast("int")
-    cut = intervals.withColumn("_middle", F.date_sub(END, F.pmod(end, stride)))
-    halves = cut.withColumn("_early", F.explode(F.lit([True, False]))).select(
-        *attributes(intervals),
-        F.expr(f"IF(_early, {START}, _middle)").alias(START),
-        F.expr(f"IF(_early, _middle, {END})").alias(END),
-    )
-    return halves.where(f"{START} < {END}")
+    differing_bits = f"length(bin(unix_date({START}) ^ unix_date({END})))"
+    stride = f"shiftleft(1, least({differing_bits} - 1, 30))"
+    middle = f"date_sub({END}, pmod(unix_date({END}), {stride})) AS _middle"
+    halves = intervals.where(f"{START} < {END}").selectExpr("*", middle)
+    return halves.selectExpr("*", f"explode(array({START}, {END})) AS _outer").where("_outer != _middle")

@@ -61,6 +61,6 @@ def by_age(register: Register) -> DataFrame:
 
 def by_privilege(register: Register) -> DataFrame:
     """Attending children per kindergarten, by whether any of their applications claims a privilege."""
-    privileged = register.applications.join(register.privileges, "application_id", "left_semi")
+    privileged = register.with_privilege(register.applications).where("priv_status = 1")
     spells = flag_members(register.attending, privileged, "child_id", "priv_status")
     return totals_over_time(spells, ["unit_id", "priv_status"], register.days, count="children")

@@ -105,6 +105,7 @@ class Register:
         ranges = (
             self.feed("dictionary_entries")
             .where("kind = 'age_category' AND from_month IS NOT NULL")
+            .coalesce(1)
             .groupBy("from_month", "to_month")
             .agg(F.min("entry_id").alias("band"))
             .select("band", "from_month", "to_month")

@@ -56,7 +56,8 @@ def select_in_report(tables: Mapping[str, DataFrame], chosen: Mapping[str, Colle
     linked["Child_quene_age"] = tables["Child_quene_age"].selectExpr("*", "age_by_create AS unitID")
     statuses = materialize(stack(linked[name].select(*STATUS_KEY) for name in STATUS_FACTS).distinct())
     unplaced = linked["Children_priv"].where("moID IS NULL").select("date")
-    pairs = stack([*[linked[name].select(*DAY_AND_UNIT) for name in UNIT_FACTS], statuses.select(*DAY_AND_UNIT), unplaced])
+    per_unit = [statuses, *[linked[name] for name in UNIT_FACTS]]
+    pairs = stack([*[fact.select(*DAY_AND_UNIT) for fact in per_unit], unplaced])
     units = materialize(pairs.distinct().join(tables["Units"].select("unitID", "moID"), "unitID", "left"))
     return Selection({**linked, "status_bridge": statuses, "unit_bridge": units}, REPORT_LINKS, chosen)
 
@@ -68,7 +69,8 @@ def selection_states(
     dates: ReportDates = DEFAULT_DATES,
 ) -> DataFrame:
     """Every value of every field of the report, marked ``selected``, ``possible`` or ``excluded``."""
-    register = Register(spark, source, dates).sharing("attending", "waiting", "waiting_by_status").sharing("unit_changes")
+    register = Register(spark, source, dates).sharing("attending", "waiting", "waiting_by_status")
+    register = register.sharing("unit_changes")
     facts = run_together({name: partial(fact.kept_rows, register) for name, fact in REPORT_FACTS.items()})
     return select_in_report({**dimension_tables(register), **facts}, chosen).states()
 

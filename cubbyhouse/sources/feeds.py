@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructField, StructType
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 BIGINT, INT, TEXT, DATE, TIMESTAMP = LongType(), IntegerType(), StringType(), DateType(), TimestampNTZType()
 

@@ -65,7 +65,7 @@ def odd_feeds(seed: int) -> dict[str, list[dict]]:
         **_applications(dice, applications, children, units),
         **_placements(dice, children[::2] + children[1:10:2], groups, units),
         "children": [
-            dict(child_id=child, birthdate=dice.day(0.1), sex=dice.maybe("fm"), full_name=None) for child in children[:-1]
+            dict(child_id=child, birthdate=dice.day(0.1), sex=dice.maybe("fm")) for child in children[:-1]
         ],
     }
 
@@ -91,8 +91,9 @@ def _dictionaries(dice: _Dice, units: list[int]) -> dict[str, list[dict]]:
         ],
         "dictionary_entries": [
             *[
-                dict(entry_id=entry, kind="age_category", name=dice.maybe(["ясли ", "сад"]), from_month=low, to_month=high)
+                dict(entry_id=entry, kind="age_category", name=name, from_month=low, to_month=high)
                 for entry, low, high in age_ranges
+                for name in [dice.maybe(["ясли ", "сад"])]
             ],
             dict(entry_id=0, kind="privilege", name="льгота", from_month=0),
             dict(entry_id=101, kind="privilege"),

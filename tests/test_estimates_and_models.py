@@ -98,7 +98,7 @@ def test_the_forecast_beats_repeating_earlier_values(spark, larger_source):
 
 def test_later_values_do_not_change_the_forecast(spark, sample_source, make_source):
     earlier = without_statuses_from(sample_source, make_source, date(2020, 7, 2))
-    then, now = ({row[:2]: row.forecast for row in queue_forecast(spark, s).collect()} for s in (earlier, sample_source))
+    then, now = ({row[:2]: row[3] for row in bag(queue_forecast(spark, s))} for s in (earlier, sample_source))
     assert now == pytest.approx(then)
 
 

@@ -143,7 +143,8 @@ def test_overlap_join(spark, versions):
 def test_as_of_join_is_exact_outside_the_expected_days(spark, versions):
     timeline, in_force = versions
     rows = [(key, start) for key, _, start, _ in random_intervals(6)] + [(1, None)]
-    joined = as_of_join(spark.createDataFrame(rows, "key int, at date"), timeline, ["key"], "at", Days(day(0), day(600)))
+    events = spark.createDataFrame(rows, "key int, at date")
+    joined = as_of_join(events, timeline, ["key"], "at", Days(day(0), day(600)))
     assert bag(joined) == Counter((*row, in_force.get(row)) for row in rows)
 
 

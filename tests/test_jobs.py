@@ -11,14 +11,14 @@ import pytest
 from cubbyhouse.definitions import definition
 from cubbyhouse.jobs.catch_up import catch_up, last_complete_day
 from cubbyhouse.jobs.export import localized_export
-from cubbyhouse.jobs.nightly import RUN_LOG, nightly_load
+from cubbyhouse.jobs.nightly import nightly_load
 from cubbyhouse.jobs.placements import PLACEMENT_BATCH, PLACEMENTS, extract_changes, merge_placements
 from cubbyhouse.jobs.reconciliation import report_reconciliation
 from cubbyhouse.jobs.restate import restate_attendance
 from cubbyhouse.jobs.validation import QUARANTINE, feed_validation
 from cubbyhouse.plans.register import Register
 from cubbyhouse.report import facts
-from cubbyhouse.report.dimensions import LOAD_TASK
+from cubbyhouse.report.dimensions import LOAD_TASK, RUN_LOG
 from cubbyhouse.report.model import REPORT_FACTS, load_report
 from cubbyhouse.settings import DEFAULT_DATES
 from cubbyhouse.sources.feeds import FEED_SCHEMAS, SchemaError
@@ -71,6 +71,7 @@ def test_the_report_has_its_tables_and_no_others(spark, loaded, odd_source):
     assert len(tables) == 29
     assert {view.name for view in session.catalog.listTables()} == {name.lower() for name in tables}
     assert session.sql("SELECT `types.type` FROM types WHERE `types.pos` = 2").first()[0] == "   "
+    assert_same_rows(tables["LastUpload"], loaded.table(RUN_LOG).read().select("last_run"))
     for name, fact in REPORT_FACTS.items():
         assert_matches_sql(session.table(name), odd_source, definition(fact.name))
 
