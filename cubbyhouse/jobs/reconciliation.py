@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +51,10 @@ def report_reconciliation(
     spark: SparkSession, source: str, warehouse: str | None = None, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
     """Reconcile the days since the cutoff in a loaded warehouse, or else in freshly computed tables."""
-    register = Register(spark, source, dates)
+    register = Register(spark, source, replace(dates, first_day=dates.recent.first))
     if warehouse:
         tables = report_tables(register, Warehouse(spark, warehouse))
     else:
-        register = register.on(dates.recent).sharing("attending", "waiting", "waiting_by_status")
+        register = register.sharing("attending", "waiting", "waiting_by_status")
         tables = {name: REPORT_FACTS[name].rows(register) for name in TOTALS}
     return reconcile(spark, tables, dates.recent)

@@ -25,7 +25,7 @@ def restate_attendance(arriving: DataFrame, register: Register, warehouse: Wareh
     The attendance table records which version of the placements it reflects, and that mark moves
     together with its rows. A run that stopped after the merge is therefore completed by the next
     one, and rows that arrive twice change nothing. A table without that mark, or no table, is
-    built whole. ``register`` supplies groups, children and the dates of the table.
+    built whole. ``register`` supplies the groups and children.
 
     Returns the rows whose count changed, with ``old_cnt`` and ``new_cnt``.
     """
@@ -39,12 +39,15 @@ def restate_attendance(arriving: DataFrame, register: Register, warehouse: Wareh
         rebuilt = ATTENDANCE_BY_AGE.publish(current, warehouse, placements_version=version)
         return _differences(attendance.read_parts(previous.parts), rebuilt)
 
-    months = _affected_months(*children_changed_since(placements, reflected), register.dates.history)
+    stored_days = Days(register.dates.first_day, attendance.last_complete_day())
+    months = _affected_months(*children_changed_since(placements, reflected), stored_days)
     before = attendance.read_months(months)
     if months:
-        span = Days(max(min(months), register.dates.first_day), register.dates.load_date)
+        span = Days(max(min(months), stored_days.first), stored_days.last)
         rows = ATTENDANCE_BY_AGE.rows_to_store(current.on(span), months)
         attendance.replace_months(rows, months, placements_version=version)
+    else:
+        attendance.mark(placements_version=version)
     return _differences(before, attendance.read_months(months))
 
 

@@ -31,6 +31,10 @@ class Days:
         """The firsts of the months among these days."""
         return replace(self, monthly=True)
 
+    def includes(self, other: Days) -> bool:
+        """Whether all of the other days are among these."""
+        return self.first <= other.first and other.last <= self.last and (other.monthly or not self.monthly)
+
     def holds(self, day: Column) -> Column:
         """Whether ``day`` is one of these days."""
         within = day.between(day_literal(self.first), day_literal(self.last))

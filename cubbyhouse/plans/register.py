@@ -36,9 +36,13 @@ class Register:
 
     def on(self, days: Days) -> Register:
         """This register for some of its days. Tables that it already holds are kept."""
-        return self.using(days=days)
+        if self.days != self.dates.history and not self.days.includes(days):
+            raise ValueError(f"a register that was narrowed to {self.days} cannot answer for {days}")
+        other = copy.copy(self)
+        other.days = days
+        return other
 
-    def using(self, **tables: DataFrame | Days) -> Register:
+    def using(self, **tables: DataFrame) -> Register:
         """This register with some tables taken from elsewhere, such as their stored copies."""
         other = copy.copy(self)
         vars(other).update(tables)
@@ -105,7 +109,6 @@ class Register:
         ranges = (
             self.feed("dictionary_entries")
             .where("kind = 'age_category' AND from_month IS NOT NULL")
-            .coalesce(1)
             .groupBy("from_month", "to_month")
             .agg(F.min("entry_id").alias("band"))
             .select("band", "from_month", "to_month")

@@ -94,11 +94,12 @@ def date_unit_bridge(spark: SparkSession, source: str, dates: ReportDates = DEFA
     }
     known = [_counted(spells.where("unit_id IS NOT NULL"), name) for name, spells in populations.items()]
     sizes = Days().expand(drill_across(known, ["unit_id"], Days()))
-    fact_count = sum(
-        ((F.col(name) > 0) & fact.days(dates).holds(F.col("date"))).cast("int")
+    has_row = [
+        (F.col(name) > 0) & fact.days(dates).holds(F.col("date"))
         for name, members in FACTS_BY_POPULATION.items()
         for fact in members
-    )
+    ]
+    fact_count = F.array_size(F.array_remove(F.array(*has_row), False))
     return sizes.select("date", F.col("unit_id").alias("unitID"), fact_count.alias("fact_cnt")).where("fact_cnt > 0")
 
 

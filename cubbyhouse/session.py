@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The tables of a job share most of their plans, and with them their compiled code.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Rows reach a writer grouped by month, so it need not sort them once they have become days.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Listing ten years of month folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams remember every row that they have seen, which is too much for the heap.

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from cubbyhouse.sources.files import Folder
+
 BIGINT, INT, TEXT, DATE, TIMESTAMP = LongType(), IntegerType(), StringType(), DateType(), TimestampNTZType()
 
 
@@ -90,15 +92,21 @@ FEED_SCHEMAS = {
     "load_tasks": declare(task_id=BIGINT, name=TEXT, last_run=TIMESTAMP),
 }
 
+_checked_when_modified_at: dict[str, int | None] = {}
+
 
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read ``<source>/<name>.parquet`` under its declared schema. Extra columns are ignored.
 
     Raises ``SchemaError`` for a missing or mistyped column, which Parquet would otherwise fill
-    with nulls or report only once a task reads it.
+    with nulls or report only once a task reads it. The check takes a small Spark job, so a feed
+    that has passed it is checked again only after it was modified.
     """
     path = f"{source}/{name}.parquet"
-    require_columns(name, spark.read.parquet(path).schema, FEED_SCHEMAS[name])
+    modified = Folder(spark, path).modified_at()
+    if not modified or _checked_when_modified_at.get(path) != modified:
+        require_columns(name, spark.read.parquet(path).schema, FEED_SCHEMAS[name])
+        _checked_when_modified_at[path] = modified
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
 
 

@@ -100,9 +100,15 @@ class StoredTable:
             rows = rows.unionByName(survivors).hint("rebalance")
         self._change(base, [part for part in base.parts if part not in touched], rows, base.marks | marks)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current commit does not need, for a retention job to clear."""
-        needed = {part.partition("/")[0] for part in self.commit().parts}
+    def mark(self, **marks: Mark) -> None:
+        """Commit new marks for the same rows."""
+        base = self.commit()
+        if base.marks | marks != base.marks:
+            self._record(Commit(base.version + 1, base.parts, base.schema, base.marks | marks))
+
+    def unused_folders(self, kept_versions: Collection[int] = ()) -> list[str]:
+        """Data folders that neither the current version nor the kept ones need."""
+        needed = {part.partition("/")[0] for version in (None, *kept_versions) for part in self.commit(version).parts}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in needed]
 
     def _change(self, base: Commit, kept: list[str], rows: DataFrame, marks: Mapping[str, Mark]) -> None:
@@ -128,6 +134,11 @@ class DatedTable(StoredTable):
     with an interval's days side by side, files are several times smaller.
     """
 
+    def last_complete_day(self) -> date | None:
+        """The day in the mark ``complete_through``, or None if the table has none yet."""
+        recorded = self.commit().marks.get("complete_through")
+        return date.fromisoformat(recorded) if recorded else None
+
     def read_days(self, days: Days, schema: StructType | None = None) -> DataFrame:
         """The current rows of the given days."""
         parts = [part for part in self.commit().parts if days.first.replace(day=1) <= _month_of(part) <= days.last]

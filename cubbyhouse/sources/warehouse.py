@@ -31,6 +31,16 @@ class Warehouse:
         return table.read()
 
     def unused_folders(self) -> list[str]:
-        """The data folders, of all tables, that their current commits do not need."""
-        tables = (self.table(name) for name in Folder(self.spark, self.path).names())
-        return [folder for table in tables if table.exists() for folder in table.unused_folders()]
+        """The data folders that no table needs any more, for a retention job to clear.
+
+        A table with a mark like ``placements_version`` will be updated from the changes since that
+        version of the other table, so that version's folders are still needed.
+        """
+        tables = {name: self.table(name) for name in Folder(self.spark, self.path).names()}
+        marks = [mark for table in tables.values() for mark in table.commit().marks.items()]
+        return [
+            folder
+            for name, table in tables.items()
+            if table.exists()
+            for folder in table.unused_folders([version for key, version in marks if key == f"{name}_version"])
+        ]

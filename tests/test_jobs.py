@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from cubbyhouse.definitions import definition
-from cubbyhouse.jobs.catch_up import catch_up, last_complete_day
+from cubbyhouse.jobs.catch_up import catch_up
 from cubbyhouse.jobs.export import localized_export
 from cubbyhouse.jobs.nightly import nightly_load
 from cubbyhouse.jobs.placements import PLACEMENT_BATCH, PLACEMENTS, extract_changes, merge_placements
@@ -146,6 +146,23 @@ def test_restating_rewrites_only_affected_months_and_drops_empty_ones(spark, mak
     assert rewritten != august and rewritten.endswith("2020-08-01")
 
 
+def test_placement_files_are_needed_until_attendance_has_been_restated(spark, make_source, warehouse):
+    register = Register(spark, make_source())
+    restate_attendance(feed(spark, placement(1, 1, end_date=day(3))), register, warehouse)
+    merge_placements(feed(spark, placement(1, 2, end_date=day(3))), warehouse)
+    assert warehouse.unused_folders() == []
+    assert restate_attendance(feed(spark), register, warehouse).isEmpty()
+    assert [Path(folder).parent.name for folder in warehouse.unused_folders()] == [PLACEMENTS]
+
+
+def test_restating_adds_no_days_after_the_last_complete_one(spark, make_source, warehouse):
+    source = make_source()
+    earlier = Register(spark, source, replace(DEFAULT_DATES, load_date=day(2)))
+    restate_attendance(feed(spark, placement(1, 1)), earlier, warehouse)
+    changed = restate_attendance(feed(spark, placement(2, 1)), Register(spark, source), warehouse)
+    assert bag(changed.select("date", "old_cnt", "new_cnt")) == Counter([(day(1), 1, 2), (day(2), 1, 2)])
+
+
 def test_a_stopped_restatement_is_completed_by_the_next_run(spark, odd_source, warehouse):
     register, table = Register(spark, odd_source), warehouse.dated("attendance_by_age")
     rows = register.feed("placements")
@@ -166,7 +183,7 @@ def test_catching_up_survives_a_stop(spark, odd_source, warehouse, table):
     complete = stored.commit().parts
     with stopped_before_commit(table.name):
         catch_up(table, register, stored)
-    assert last_complete_day(stored) == date(2021, 5, 15)
+    assert stored.last_complete_day() == date(2021, 5, 15)
 
     assert catch_up(table, register, stored) == 78
     assert catch_up(table, register, stored) == 0
