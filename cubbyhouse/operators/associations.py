@@ -1,19 +1,22 @@
 """Carry a selection through tables that are linked by keys, as an interactive report does.
 
-The links must form a tree. A selection travels along them as sets of keys, through semi-joins,
-so tables of different grain restrict each other without ever being joined row to row.
+The links must form a tree. A selection travels along them as sets of keys, so tables of different
+grain restrict each other without ever being joined row to row. Between two tables of intervals a
+link also matches on time: keys then travel with the intervals in which they are allowed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cubbyhouse.operators.days import START, Days, attributes
 from cubbyhouse.operators.relational import join_null_safe, stack
+from cubbyhouse.operators.temporal_joins import overlap_join
+from cubbyhouse.operators.totals import coverage
 from cubbyhouse.sources.scratch import materialize
 
 
@@ -23,18 +26,22 @@ class Link:
 
     one: str
     other: str
-    keys: tuple[str, ...]
+    keys: tuple[str, ...] = ()
 
 
 class Selection:
-    """The ``chosen`` values per field, applied to ``tables``. A null is never chosen."""
+    """The ``chosen`` values per field, applied to ``tables``. A null is never chosen.
 
-    def __init__(self, tables: Mapping[str, DataFrame], links: Sequence[Link], chosen: Mapping[str, Collection]):
+    ``days`` says where most intervals lie, which matters only for speed.
+    """
+
+    def __init__(
+        self, tables: Mapping[str, DataFrame], links: Sequence[Link], chosen: Mapping[str, Collection], days: Days
+    ):
         unknown = set(chosen) - {field for table in tables.values() for field in table.columns}
         if unknown:
             raise ValueError(f"no table has the fields {sorted(unknown)}")
-        self._tables = tables
-        self._chosen = chosen
+        self._tables, self._chosen, self._days = tables, chosen, days
         self._neighbours: dict[str, dict[str, tuple[str, ...]]] = {name: {} for name in tables}
         for link in links:
             if link.other in self._branch(link.one):
@@ -44,7 +51,7 @@ class Selection:
         self._sent: dict[tuple, DataFrame] = {}
 
     def rows(self, name: str) -> DataFrame:
-        """The rows of a table that fit the selection, each as often as the table has it."""
+        """The rows of a table that fit the selection. Intervals are cut to the days on which they do."""
         return self._fitting(name, self._senders(name))
 
     def states(self) -> DataFrame:
@@ -53,8 +60,8 @@ class Selection:
         A value is ``selected`` if it was chosen, ``possible`` if some row that fits the selection
         has it, and ``excluded`` otherwise.
         """
-        values = stack(self._values(name) for name in self._tables)
-        state = F.when(F.max("selected"), "selected").when(F.max("possible"), "possible").otherwise("excluded")
+        values = stack(self._values(name) for name in self._tables).where("value IS NOT NULL")
+        state = F.when(F.max("selected"), "selected").when(F.max("_fits"), "possible").otherwise("excluded")
         return values.groupBy("field", "value").agg(state.alias("state"))
 
     def _branch(self, name: str, away_from: str | None = None) -> set[str]:
@@ -62,54 +69,53 @@ class Selection:
         onward = (self._branch(other, name) for other in self._neighbours[name] if other != away_from)
         return {name}.union(*onward)
 
-    def _is_chosen(self, field: str) -> Column:
-        return F.coalesce(_field(field).isin(list(self._chosen.get(field, ()))), F.lit(False))
-
-    def _own_choices(self, name: str) -> Column:
-        fields = [field for field in self._tables[name].columns if field in self._chosen]
-        return reduce(lambda so_far, field: so_far & self._is_chosen(field), fields, F.lit(True))
-
     def _senders(self, name: str, away_from: str | None = None) -> tuple[str, ...]:
         """The neighbours behind which something is chosen. Only they restrict the table."""
         others = (other for other in self._neighbours[name] if other != away_from)
         return tuple(other for other in others if self._branch(other, name) & self._with_choices)
 
+    def _over_time(self, one: str, other: str) -> bool:
+        return START in self._tables[one].columns and START in self._tables[other].columns
+
+    def _is_chosen(self, field: str) -> Column:
+        return _field(field).isin(list(self._chosen[field])) if field in self._chosen else F.lit(False)
+
     def _fitting(self, name: str, senders: Sequence[str]) -> DataFrame:
-        rows = self._tables[name].where(self._own_choices(name))
+        rows = self._tables[name]
+        for field in self._chosen:
+            if field in rows.columns:
+                rows = rows.where(self._is_chosen(field))
         for sender in senders:
-            rows = join_null_safe(rows, self._allowed_keys(sender, name), self._neighbours[name][sender], "left_semi")
+            allowed, keys = self._allowed_keys(sender, name), self._neighbours[name][sender]
+            if self._over_time(sender, name):
+                rows = overlap_join(rows, allowed, keys, self._days)
+            else:
+                rows = join_null_safe(rows, allowed, keys, "left_semi")
         return rows
 
     def _allowed_keys(self, sender: str, receiver: str) -> DataFrame:
         """The keys of the sender's fitting rows. A hub sends the same ones to many tables, so they are kept."""
         keys, behind = self._neighbours[sender][receiver], self._senders(sender, receiver)
-        if (sender, keys, behind) not in self._sent:
-            self._sent[sender, keys, behind] = materialize(self._fitting(sender, behind).select(*keys).distinct())
-        return self._sent[sender, keys, behind]
+        over_time = self._over_time(sender, receiver)
+        message = (sender, keys, behind, over_time)
+        if message not in self._sent:
+            rows = self._fitting(sender, behind)
+            allowed = coverage(rows, keys) if over_time else rows.select(*keys).distinct()
+            self._sent[message] = materialize(allowed)
+        return self._sent[message]
 
     def _values(self, name: str) -> DataFrame:
-        """The distinct values of all of a table's fields, found in one pass."""
-        fields = self._tables[name].columns
-        marked = self._tables[name].withColumn("_fits", self._own_choices(name))
-        for sender in self._senders(name):
-            allowed = self._allowed_keys(sender, name).withColumn("_allowed", F.lit(True))
-            marked = join_null_safe(marked, allowed, self._neighbours[name][sender], "left")
-            marked = marked.withColumn("_fits", F.col("_fits") & F.col("_allowed").isNotNull()).drop("_allowed")
-        columns = [_field(field) for field in fields]
-        distinct = marked.groupingSets([[column] for column in columns], *columns).agg(F.max("_fits").alias("_fits"))
-        described = [
-            F.when(
-                column.isNotNull(),
-                F.struct(
-                    F.lit(field).alias("field"),
-                    column.cast("string").alias("value"),
-                    self._is_chosen(field).alias("selected"),
-                ),
+        table = self._tables[name]
+        entries = [
+            F.struct(
+                F.lit(field).alias("field"),
+                _field(field).cast("string").alias("value"),
+                self._is_chosen(field).alias("selected"),
             )
-            for field, column in zip(fields, columns)
+            for field in attributes(table)
         ]
-        entries = distinct.select(F.coalesce(*described).alias("_entry"), F.col("_fits").alias("possible"))
-        return entries.where("_entry IS NOT NULL").select("_entry.*", "possible")
+        both = table.withColumn("_fits", F.lit(False)).union(self.rows(name).withColumn("_fits", F.lit(True)))
+        return both.select(F.inline(F.array(*entries)), "_fits")
 
 
 def _field(name: str) -> Column:

@@ -2,7 +2,7 @@
 
 Both joins add a block of days to the key. A row then meets only the part of the timeline that is
 near it, a hot key is spread over its blocks, and both sides get a shuffle of their own, which
-adaptive execution needs in order to split a block that is still too large.
+adaptive execution needs in order to split a block that is still too large. Null keys match.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ def overlap_join(
 ) -> DataFrame:
     """Cut each interval by its key's timeline: one row per overlap, with the columns of both.
 
-    Both sides must be clipped to ``days``. For a left join the timeline must have no gaps (see
-    ``fill_gaps``); intervals whose key it lacks are then kept whole.
+    Ends must not be null. ``days`` only says where most dates lie. For a left join the timeline
+    must have no gaps (see ``fill_gaps``); intervals whose key it lacks are then kept whole.
     """
     overlaps = f"{START} < _other_{END} AND _other_{START} < {END}"
     pairs = _join_blocks(_per_block(intervals, days), timeline, keys, days, overlaps, how)
@@ -62,6 +62,6 @@ def _join_blocks(
 ) -> DataFrame:
     equal = [*keys, "_block"]
     other = _per_block(timeline, days).withColumnsRenamed({name: f"_other_{name}" for name in [*equal, START, END]})
-    terms = [f"{name} = _other_{name}" for name in equal]
+    terms = [f"{name} <=> _other_{name}" for name in equal]
     joined = rows.join(other, F.expr(" AND ".join([*terms, condition])), how)
     return joined.drop(*[f"_other_{name}" for name in equal])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.operators.days import END, START, Days, attributes
 from cubbyhouse.operators.relational import or_zero, stack
-from cubbyhouse.operators.timelines import in_time_order
+from cubbyhouse.operators.timelines import in_time_order, merge_runs
 
 
 def totals_over_time(
@@ -52,6 +52,11 @@ def totals_over_time(
     )
 
 
+def coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the unbroken periods in which at least one interval is in force."""
+    return merge_runs(totals_over_time(intervals, keys, Days()), keys)
+
+
 def drill_across(tables: Sequence[DataFrame], keys: Sequence[str], days: Days) -> DataFrame:
     """Put the measures of interval tables of different grain side by side, 0 where absent.
 

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cubbyhouse.operators.days import END, START, Days
+from cubbyhouse.operators.days import END, START, Days, on_day
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import ReportDates
 from cubbyhouse.sources.feeds import BIGINT, DATE, INT, TEXT, declare
-from cubbyhouse.sources.scratch import materialize
 from cubbyhouse.sources.tables import Mark
 from cubbyhouse.sources.warehouse import Warehouse
 
@@ -63,9 +62,12 @@ class DailyTable:
         """The table, computed when it is read."""
         return self._named(self.days(register.dates).expand(self.intervals(register)))
 
-    def kept_rows(self, register: Register) -> DataFrame:
-        """The table for repeated reading. Its intervals are materialized; days are cheap to generate."""
-        return self._named(self.days(register.dates).expand(materialize(self.intervals(register))))
+    def named_intervals(self, register: Register) -> DataFrame:
+        """The table under its own column names, with an interval of consecutive days in place of ``date``."""
+        days, intervals = self.days(register.dates), self.intervals(register)
+        consecutive = on_day(days.expand(intervals), "date") if days.monthly else days.clip(intervals)
+        named = [F.col(plain).alias(name) for name, plain in self.columns.items() if plain != "date"]
+        return consecutive.select(*named, START, END)
 
     def rows_to_store(self, register: Register, months: Collection[date] | None = None) -> DataFrame:
         """The rows for the register's own days, or for some months of them, clustered by month.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cubbyhouse.operators.associations import Link, Selection
+from cubbyhouse.operators.days import END, START, Days, on_day
 from cubbyhouse.operators.relational import stack
+from cubbyhouse.operators.totals import coverage
 from cubbyhouse.plans.register import Register
 from cubbyhouse.report import dimensions
 from cubbyhouse.report.facts import QUEUE_STATUS_DAILY
@@ -25,41 +27,50 @@ DEFAULT_CHOICES = {
     "school_year": ("2020-2021",),
 }
 
-DAY_AND_UNIT = ("date", "unitID")
-STATUS_KEY = (*DAY_AND_UNIT, "age_fdm_1", "q_status_fdm")
+STATUS_KEYS = ("unitID", "age_fdm_1", "q_status_fdm")
 STATUS_FACTS = ("Child_quene_status_fdm", "Child_quene_allday")
 UNIT_FACTS = tuple(name for name in REPORT_FACTS if name not in (*STATUS_FACTS, "Children_priv"))
 
-# Facts share several fields, so they link through two bridges, which keeps the links a tree.
+# Facts share the day and more, so they link through two bridges, which keeps the links a tree.
+# The calendar, the facts and the bridges are intervals, so links among them also match on the day.
 REPORT_LINKS = (
     Link("moid", "Units", ("moID",)),
     Link("Entity_unit", "Units", ("unitID",)),
     Link("Units", "unit_bridge", ("unitID",)),
-    Link("CALENDAR", "unit_bridge", ("date",)),
-    *[Link(name, "unit_bridge", DAY_AND_UNIT) for name in (*UNIT_FACTS, "status_bridge")],
-    *[Link(name, "status_bridge", STATUS_KEY) for name in STATUS_FACTS],
-    Link("Children_priv", "unit_bridge", ("date", "moID")),
+    Link("CALENDAR", "unit_bridge"),
+    *[Link(name, "unit_bridge", ("unitID",)) for name in (*UNIT_FACTS, "status_bridge")],
+    *[Link(name, "status_bridge", STATUS_KEYS) for name in STATUS_FACTS],
+    Link("Children_priv", "unit_bridge", ("moID",)),
     Link("Children_priv_dict", "Children_priv", ("privilege_id",)),
     Link("Child_groups1", "Child_groups", ("age_cat_id_cv",)),
     Link("Child_age1", "Child_ages", ("age_cat_id_a",)),
 )
 
 
-def select_in_report(tables: Mapping[str, DataFrame], chosen: Mapping[str, Collection]) -> Selection:
-    """Apply a selection to the report's 29 tables, such as those that ``load_report`` returns.
+def linked_tables(register: Register) -> dict[str, DataFrame]:
+    """The report's tables and bridges, prepared once for any number of selections over ``REPORT_LINKS``.
 
     Two facts link by what their columns hold rather than by what they are called: ``unitID`` of
     ``Children_priv`` is taken as ``moID``, and ``age_by_create`` of ``Child_quene_age`` as ``unitID``.
     """
-    linked = dict(tables)
-    linked["Children_priv"] = tables["Children_priv"].withColumnRenamed("unitID", "moID")
-    linked["Child_quene_age"] = tables["Child_quene_age"].selectExpr("*", "age_by_create AS unitID")
-    statuses = materialize(stack(linked[name].select(*STATUS_KEY) for name in STATUS_FACTS).distinct())
-    unplaced = linked["Children_priv"].where("moID IS NULL").select("date")
-    per_unit = [statuses, *[linked[name] for name in UNIT_FACTS]]
-    pairs = stack([*[fact.select(*DAY_AND_UNIT) for fact in per_unit], unplaced])
-    units = materialize(pairs.distinct().join(tables["Units"].select("unitID", "moID"), "unitID", "left"))
-    return Selection({**linked, "status_bridge": statuses, "unit_bridge": units}, REPORT_LINKS, chosen)
+    register = register.sharing("attending", "waiting", "waiting_by_status").sharing("unit_changes")
+
+    def prepared(name: str) -> DataFrame:
+        return materialize(REPORT_FACTS[name].named_intervals(register))
+
+    tables = dimension_tables(register) | run_together({name: partial(prepared, name) for name in REPORT_FACTS})
+    tables["Children_priv"] = tables["Children_priv"].withColumnRenamed("unitID", "moID")
+    tables["Child_quene_age"] = tables["Child_quene_age"].selectExpr("*", "age_by_create AS unitID")
+
+    tables["status_bridge"] = _bridge([tables[name] for name in STATUS_FACTS], STATUS_KEYS)
+    # Privileges without a municipality belong with the rows that have no kindergarten.
+    unplaced = tables["Children_priv"].where("moID IS NULL").withColumnRenamed("moID", "unitID")
+    units = _bridge([unplaced, *[tables[name] for name in (*UNIT_FACTS, "status_bridge")]], ["unitID"])
+    tables["unit_bridge"] = units.join(tables["Units"].select("unitID", "moID"), "unitID", "left")
+
+    fact_days = Days().expand(coverage(units, []))
+    tables["CALENDAR"] = materialize(_calendar_intervals(tables["CALENDAR"].join(fact_days, "date", "full")))
+    return tables
 
 
 def selection_states(
@@ -69,10 +80,7 @@ def selection_states(
     dates: ReportDates = DEFAULT_DATES,
 ) -> DataFrame:
     """Every value of every field of the report, marked ``selected``, ``possible`` or ``excluded``."""
-    register = Register(spark, source, dates).sharing("attending", "waiting", "waiting_by_status")
-    register = register.sharing("unit_changes")
-    facts = run_together({name: partial(fact.kept_rows, register) for name, fact in REPORT_FACTS.items()})
-    return select_in_report({**dimension_tables(register), **facts}, chosen).states()
+    return Selection(linked_tables(Register(spark, source, dates)), REPORT_LINKS, chosen, dates.history).states()
 
 
 def selected_queue(
@@ -84,14 +92,20 @@ def selected_queue(
     """The rows of the daily queue that fit values chosen in the calendar, kindergartens and municipalities."""
     register = Register(spark, source, dates)
     tables = {
-        "queue": QUEUE_STATUS_DAILY.rows(register),
-        "calendar": dimensions.calendar(spark, dates.first_day, dates.load_date),
+        "queue": QUEUE_STATUS_DAILY.named_intervals(register),
+        "calendar": _calendar_intervals(dimensions.calendar(spark, dates.first_day, dates.load_date)),
         "units": dimensions.unit_attributes(register.feed("kindergartens")),
         "municipalities": dimensions.municipality_dim(spark, source),
     }
-    links = [
-        Link("queue", "calendar", ("date",)),
-        Link("queue", "units", ("unitID",)),
-        Link("units", "municipalities", ("moID",)),
-    ]
-    return Selection(tables, links, chosen).rows("queue")
+    links = [Link("queue", "calendar"), Link("queue", "units", ("unitID",)), Link("units", "municipalities", ("moID",))]
+    fitting = Selection(tables, links, chosen, dates.recent).rows("queue")
+    return dates.recent.expand(fitting).select(*QUEUE_STATUS_DAILY.columns)
+
+
+def _bridge(facts: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Per key, the intervals in which any of the facts has a row."""
+    return materialize(coverage(stack(fact.select(*keys, START, END) for fact in facts), keys))
+
+
+def _calendar_intervals(calendar: DataFrame) -> DataFrame:
+    return on_day(calendar.selectExpr("*", "date AS _day"), "_day")

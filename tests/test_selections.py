@@ -6,9 +6,11 @@ import pytest
 
 from cubbyhouse.definitions import definition
 from cubbyhouse.operators.associations import Link, Selection
+from cubbyhouse.operators.days import Days
 from cubbyhouse.report.selections import selection_states
-from tests.support import bag, run_sql
+from tests.support import bag, day, run_sql
 
+JULY = Days(day(1), day(31))
 LINKS = [Link("towns", "units", ("town",)), Link("units", "queue", ("unit",)), Link("units", "groups", ("unit",))]
 
 
@@ -24,13 +26,13 @@ def tables(spark):
 
 
 def test_a_choice_reaches_other_tables_without_multiplying_rows(tables):
-    selection = Selection(tables, LINKS, {"side": ["north"], "age": [2]})
+    selection = Selection(tables, LINKS, {"side": ["north"], "age": [2]}, JULY)
     assert bag(selection.rows("queue")) == Counter({(10, 2): 2})
     assert bag(selection.rows("groups")) == Counter([(10, "day")])
 
 
 def test_states(tables):
-    states = Selection(tables, LINKS, {"side": ["north"], "age": [2, 4]}).states().collect()
+    states = Selection(tables, LINKS, {"side": ["north"], "age": [2, 4]}, JULY).states().collect()
     by_state = {state: {(row.field, row.value) for row in states if row.state == state} for *_, state in states}
     assert by_state["selected"] == {("side", "north"), ("age", "2"), ("age", "4")}
     assert by_state["possible"] == {("town", "1"), ("unit", "10"), ("mode", "day"), ("labels.text", " ")}
@@ -38,14 +40,26 @@ def test_states(tables):
 
 
 def test_without_a_choice_everything_is_possible(tables):
-    assert bag(Selection(tables, LINKS, {}).states().select("state")) == Counter({("possible",): 17})
+    assert bag(Selection(tables, LINKS, {}, JULY).states().select("state")) == Counter({("possible",): 17})
+
+
+def test_tables_of_intervals_restrict_each_other_day_by_day(spark):
+    ends = "valid_from date, valid_to date"
+    queue = [(None, 2, day(1), day(5)), (None, 2, day(3), day(7)), (None, 3, day(7), day(9)), (1, 2, day(1), day(2))]
+    groups = [(None, "day", day(4), day(20)), (1, "night", day(2), day(20))]
+    tables = {
+        "queue": spark.createDataFrame(queue, f"unit int, age int, {ends}"),
+        "groups": spark.createDataFrame(groups, f"unit int, mode string, {ends}"),
+    }
+    selection = Selection(tables, [Link("queue", "groups", ("unit",))], {"age": [2]}, JULY)
+    assert bag(selection.rows("groups")) == Counter([(None, "day", day(4), day(7))])
 
 
 def test_loops_and_unknown_fields_are_refused(tables):
     with pytest.raises(ValueError, match="loop"):
-        Selection(tables, [*LINKS, Link("queue", "groups", ("unit",))], {})
+        Selection(tables, [*LINKS, Link("queue", "groups", ("unit",))], {}, JULY)
     with pytest.raises(ValueError, match="colour"):
-        Selection(tables, LINKS, {"colour": ["red"]})
+        Selection(tables, LINKS, {"colour": ["red"]}, JULY)
 
 
 def test_a_choice_in_one_fact_and_one_dimension_reaches_the_whole_report(spark, odd_source):
