@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.functions.ages import age_in_years
 from cubbyhouse.functions.periods import day_literal
-from cubbyhouse.operators.days import END, START
+from cubbyhouse.operators.days import END, START, Days
 from cubbyhouse.operators.quantiles import histogram_summary
 from cubbyhouse.plans.applications import open_periods
 from cubbyhouse.plans.register import Register
@@ -26,7 +26,7 @@ def stale_applications(spark: SparkSession, source: str, dates: ReportDates = DE
     """
     register = Register(spark, source, dates).on(dates.today)
     today = day_literal(dates.load_date)
-    periods = open_periods(register.statuses, by_status=True).withColumn("status_since", F.col(START))
+    periods = open_periods(register.statuses, Days(last=dates.load_date), by_status=True)
     attended = register.attending.selectExpr("child_id", "unit_id AS attended_unit_id")
     unanswered = (F.col("status") == "referred") & (F.datediff(today, "status_since") > ANSWER_DAYS)
     reason = (
@@ -35,8 +35,8 @@ def stale_applications(spark: SparkSession, source: str, dates: ReportDates = DE
         .when(unanswered, "unanswered_referral")
     )
     return (
-        register.days.clip(periods)
-        .drop(START, END)
+        periods.where(F.col(END) > today)
+        .withColumnRenamed(START, "status_since")
         .join(register.applications, "application_id")
         .transform(register.with_first_choice)
         .transform(register.with_birthdate)

@@ -27,14 +27,14 @@ def store_spells(register: Register, warehouse: Warehouse, wanted: Collection[st
             for spells, table in step.items()
             if spells in wanted
         }
-        register = _reading(register, run_together(writes))
+        register = register.using(**run_together(writes))
     return register
 
 
 def with_stored_spells(register: Register, warehouse: Warehouse) -> Register:
     """A register that reads whichever spells the warehouse holds instead of computing them."""
     tables = {spells: warehouse.table(table) for spells, table in SPELL_TABLES.items()}
-    return _reading(register, {spells: table.read() for spells, table in tables.items() if table.exists()})
+    return register.using(**{spells: table.read() for spells, table in tables.items() if table.exists()})
 
 
 def publish_tables(
@@ -42,10 +42,3 @@ def publish_tables(
 ) -> dict[str, DataFrame]:
     """Replace the tables side by side and return them, by name, as read back."""
     return run_together({table.name: partial(table.publish, register, warehouse, **marks) for table in tables})
-
-
-def _reading(register: Register, stored: dict[str, DataFrame]) -> Register:
-    if "waiting_by_status" in stored:
-        # Spells that are cut by status count the same as whole ones, so one table serves as both.
-        stored = {**stored, "waiting": stored["waiting_by_status"].drop("status")}
-    return register.using(**stored)

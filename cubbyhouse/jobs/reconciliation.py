@@ -55,6 +55,6 @@ def report_reconciliation(
     if warehouse:
         tables = report_tables(register, Warehouse(spark, warehouse))
     else:
-        register = register.sharing("attending", "waiting", "waiting_by_status")
+        register = register.sharing("attending", "waiting_by_status")
         tables = {name: REPORT_FACTS[name].rows(register) for name in TOTALS}
     return reconcile(spark, tables, dates.recent)

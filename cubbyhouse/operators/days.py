@@ -40,6 +40,11 @@ class Days:
         within = day.between(day_literal(self.first), day_literal(self.last))
         return within & (F.dayofmonth(day) == 1) if self.monthly else within
 
+    def snap(self, day: Column) -> Column:
+        """``day`` moved up to the first day if it is earlier, and then to a month start if only those count."""
+        within = F.greatest(day, day_literal(self.first))
+        return month_start_on_or_after(within) if self.monthly else within
+
     def spine(self, spark: SparkSession) -> DataFrame:
         """One row per day, in the column ``date``."""
         offsets = spark.range(0, (self.last - self.first).days + 1, numPartitions=1)
@@ -56,10 +61,7 @@ class Days:
         For month starts both ends move up to a month start, so two intervals that cover
         consecutive month starts touch, just as two that cover consecutive days do.
         """
-        start = F.greatest(START, day_literal(self.first))
-        end = F.least(END, self._end())
-        if self.monthly:
-            start, end = month_start_on_or_after(start), month_start_on_or_after(end)
+        start, end = self.snap(F.col(START)), self.snap(F.least(END, self._end()))
         return intervals.withColumns({START: start, END: end}).where(f"{START} < {END}")
 
     def expand(self, intervals: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubbyhouse.functions.ages import age_in_months, whole_years
-from cubbyhouse.operators.days import START
+from cubbyhouse.functions.periods import day_literal
+from cubbyhouse.operators.days import START, Days
 from cubbyhouse.operators.relational import or_zero, top_per_key
 from cubbyhouse.operators.timelines import state_changes, supersede
 from cubbyhouse.sources.feeds import read_feed
@@ -53,12 +54,21 @@ def referrals(statuses: DataFrame) -> DataFrame:
     return offers.select("application_id", "seq", F.col("status_date").alias("referral_date"), "unit_id")
 
 
-def open_periods(statuses: DataFrame, by_status: bool = False) -> DataFrame:
-    """The unbroken periods in which each application is open, or is in each open ``status``."""
+def open_periods(statuses: DataFrame, days: Days, by_status: bool = False) -> DataFrame:
+    """The unbroken periods within ``days`` in which each application is open, or is in each open ``status``.
+
+    All steps that first show on the same one of the days collapse into their last before the
+    shuffle, so the years before the first day cost one row per application.
+    """
     position = or_zero(F.array_position(F.lit(list(OPEN_STATUSES)), F.col("status"))).cast("int")
-    state = position if by_status else F.least(position, F.lit(1))
-    log = statuses.select("application_id", "seq", F.col("status_date").alias(START), state.alias("state"))
-    periods = state_changes(log, ["application_id"], "seq", "state").where("state > 0")
+    log = statuses.where(F.col("status_date") <= day_literal(days.last)).select(
+        "application_id",
+        days.snap(F.col("status_date")).alias(START),
+        # The order of steps as one number, which Spark can aggregate without sorting.
+        F.expr("shiftleft(bigint(unix_date(status_date)), 32) + seq").alias("step"),
+        (position if by_status else F.least(position, F.lit(1))).alias("state"),
+    )
+    periods = days.clip(state_changes(log, ["application_id"], "step", "state").where("state > 0"))
     if by_status:
         periods = periods.withColumn("status", F.get(F.lit(list(OPEN_STATUSES)), F.col("state") - 1))
     return periods.drop("state")

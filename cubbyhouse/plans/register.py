@@ -45,6 +45,9 @@ class Register:
     def using(self, **tables: DataFrame) -> Register:
         """This register with some tables taken from elsewhere, such as their stored copies."""
         other = copy.copy(self)
+        if "waiting_by_status" in tables:
+            # Spells that are cut by status count the same as whole ones, so one table serves as both.
+            other.waiting = tables["waiting_by_status"].drop("status")
         vars(other).update(tables)
         return other
 
@@ -126,7 +129,7 @@ class Register:
     @cached_property
     def open_applications(self) -> DataFrame:
         """When each application is open, with its child, preferred start and first choice."""
-        return self._described(applications.open_periods(self.statuses))
+        return self._described(applications.open_periods(self.statuses, self.days))
 
     @cached_property
     def attending(self) -> DataFrame:
@@ -141,7 +144,7 @@ class Register:
     @cached_property
     def waiting_by_status(self) -> DataFrame:
         """The same spells, cut further where the application's ``status`` changes."""
-        periods = applications.open_periods(self.statuses, by_status=True)
+        periods = applications.open_periods(self.statuses, self.days, by_status=True)
         return lists.waiting_spells(self._described(periods), self.placed)
 
     @cached_property
@@ -180,4 +183,4 @@ class Register:
 
     def _described(self, periods: DataFrame) -> DataFrame:
         headers = self.applications.select("application_id", "child_id", "created_at", "pref_date")
-        return self.with_first_choice(self.days.clip(periods).join(headers, "application_id"))
+        return self.with_first_choice(periods.join(headers, "application_id"))

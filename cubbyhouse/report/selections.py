@@ -53,7 +53,7 @@ def linked_tables(register: Register) -> dict[str, DataFrame]:
     Two facts link by what their columns hold rather than by what they are called: ``unitID`` of
     ``Children_priv`` is taken as ``moID``, and ``age_by_create`` of ``Child_quene_age`` as ``unitID``.
     """
-    register = register.sharing("attending", "waiting", "waiting_by_status").sharing("unit_changes")
+    register = register.sharing("attending", "waiting_by_status").sharing("unit_changes")
 
     def prepared(name: str) -> DataFrame:
         return materialize(REPORT_FACTS[name].named_intervals(register))
