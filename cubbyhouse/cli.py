@@ -6,7 +6,7 @@ import inspect
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +22,14 @@ from cubbyhouse.session import build_session
 from cubbyhouse.settings import ReportDates
 from cubbyhouse.sources.database import Database, land_table
 from cubbyhouse.sources.feeds import read_feed, stream_feed
+from cubbyhouse.sources.schemas import SchemaError
 from cubbyhouse.sources.scratch import temporary_stages
 from cubbyhouse.sources.warehouse import Warehouse
 from cubbyhouse.streaming import applications, placements
 
 # JDBC options that are read from the environment, to keep them out of process lists.
 CREDENTIAL_VARIABLES = {"user": "CUBBYHOUSE_DB_USER", "password": "CUBBYHOUSE_DB_PASSWORD"}
+DAILY_TABLES = {table.name: table for table in (*DAILY_LISTS, *REPORT_FACTS.values())}
 STREAMS = ("placements", "group_headcounts", "application_states", "weekly_referrals", "referral_notices")
 
 
@@ -38,7 +40,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
-    spark = spark or build_session()
+    try:
+        _execute(spark or build_session(), args)
+    except (FileNotFoundError, SchemaError) as error:
+        raise SystemExit(f"cubbyhouse: {error}") from error
+
+
+def _execute(spark: SparkSession, args: Namespace) -> None:
     with temporary_stages(spark):
         result = args.handler(spark, args)
         if result is not None and args.output:
@@ -76,7 +84,7 @@ def _restate(spark: SparkSession, args: Namespace) -> DataFrame:
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Add the days that a stored daily table lacks."""
     stored = Warehouse(spark, args.warehouse).dated(args.table)
-    added = catch_up(_daily_tables()[args.table], Register(spark, args.source, _dates(args)), stored)
+    added = catch_up(DAILY_TABLES[args.table], Register(spark, args.source, _dates(args)), stored)
     print(f"added {added} days to {args.table}")
 
 
@@ -120,16 +128,12 @@ def _dates(args: Namespace) -> ReportDates:
     return ReportDates(**{field.name: getattr(args, field.name) for field in fields(ReportDates)})
 
 
-def _daily_tables() -> dict:
-    return {table.name: table for table in (*DAILY_LISTS, *REPORT_FACTS.values())}
-
-
 def _parser() -> ArgumentParser:
     source, warehouse, output = (ArgumentParser(add_help=False) for _ in range(3))
     source.add_argument("--source", required=True, help="folder with the register's Parquet extracts")
-    for field in fields(ReportDates):
-        flag = "--" + field.name.replace("_", "-")
-        source.add_argument(flag, type=date.fromisoformat, default=field.default, help="default: %(default)s")
+    for name, default in asdict(ReportDates(load_date=date.today())).items():
+        flag = "--" + name.replace("_", "-")
+        source.add_argument(flag, type=date.fromisoformat, default=default, help="default: %(default)s")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     output.add_argument("--output", help="new folder for the result, as Parquet")
 
@@ -152,7 +156,7 @@ def _parser() -> ArgumentParser:
 
     command("merge", _merge, source, warehouse, output)
     command("restate", _restate, source, warehouse, output)
-    command("catch-up", _catch_up, source, warehouse).add_argument("table", choices=_daily_tables(), metavar="table")
+    command("catch-up", _catch_up, source, warehouse).add_argument("table", choices=DAILY_TABLES, metavar="table")
     command("unused", _unused, warehouse)
 
     follow = command("follow", _follow, source, warehouse)
@@ -167,5 +171,5 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--where", default="1 = 1", help="a condition in the database's SQL")
     extract.add_argument("--split-by", help="number or date column by which to share the rows among readers")
     extract.add_argument("--readers", type=int, default=8)
-    extract.add_argument("--landing", required=True, help="folder of the landed table")
+    extract.add_argument("--landing", required=True, help="folder of the landed table; SOURCE/FEED makes it a feed")
     return parser

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,9 +23,10 @@ SPELL_TABLES = BASE_SPELLS | CHANGE_SPELLS
 
 def store_spells(register: Register, warehouse: Warehouse, wanted: Collection[str] = tuple(SPELL_TABLES)) -> Register:
     """Store the wanted spells and return a register that reads them back."""
+    covered = {"first_day": register.days.first.isoformat(), "last_day": register.days.last.isoformat()}
     for step in (BASE_SPELLS, CHANGE_SPELLS):
         writes = {
-            spells: partial(warehouse.store, table, getattr(register, spells))
+            spells: partial(warehouse.store, table, getattr(register, spells), **covered)
             for spells, table in step.items()
             if spells in wanted
         }
@@ -32,9 +35,19 @@ def store_spells(register: Register, warehouse: Warehouse, wanted: Collection[st
 
 
 def with_stored_spells(register: Register, warehouse: Warehouse) -> Register:
-    """A register that reads whichever spells the warehouse holds instead of computing them."""
+    """A register that reads the warehouse's spells, with its dates cut to the days that they cover."""
     tables = {spells: warehouse.table(table) for spells, table in SPELL_TABLES.items()}
-    return register.using(**{spells: table.read() for spells, table in tables.items() if table.exists()})
+    held = {spells: table for spells, table in tables.items() if table.exists()}
+    if not held:
+        raise FileNotFoundError(f"{warehouse.path} has not been loaded")
+    marks = [table.commit().marks for table in held.values()]
+    dates = replace(
+        register.dates,
+        first_day=max(register.dates.first_day, *[date.fromisoformat(mark["first_day"]) for mark in marks]),
+        load_date=min(register.dates.load_date, *[date.fromisoformat(mark["last_day"]) for mark in marks]),
+    )
+    stored = {spells: table.read() for spells, table in held.items()}
+    return Register(register.spark, register.source, dates).using(**stored)
 
 
 def publish_tables(

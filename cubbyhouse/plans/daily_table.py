@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cubbyhouse.operators.days import END, START, Days, on_day
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import ReportDates
-from cubbyhouse.sources.feeds import BIGINT, DATE, INT, TEXT, declare
+from cubbyhouse.sources.schemas import BIGINT, DATE, INT, TEXT, declare
 from cubbyhouse.sources.tables import Mark
 from cubbyhouse.sources.warehouse import Warehouse
 

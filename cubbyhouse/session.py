@@ -13,16 +13,22 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
-RECOMMENDED_SETTINGS = {
+# These take effect only when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # The tables of a job share most of their plans, and with them their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording where each expression was written in Python slows the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply unless the cluster or the caller has chosen a value.
+RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Intervals are small for the work they cause, so keep the cores busy even on little data.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The tables of a job share most of their plans, and with them their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "5000",
     # Rows reach a writer grouped by month, so it need not sort them once they have become days.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Listing ten years of month folders directly is quicker than starting a job for it.
@@ -32,7 +38,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -41,7 +46,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("cubbyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in RECOMMENDED_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, RECOMMENDED_SETTINGS[key])
+    return spark
 
 
 def run_together(actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -3,30 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
 
 from cubbyhouse.sources.files import Folder
-
-BIGINT, INT, TEXT, DATE, TIMESTAMP = LongType(), IntegerType(), StringType(), DateType(), TimestampNTZType()
-
-
-class SchemaError(ValueError):
-    """A table lacks a declared column or holds it under another type."""
-
-
-def declare(**columns: DataType) -> StructType:
-    """A schema of nullable columns, in the order given."""
-    return StructType([StructField(name, kind) for name, kind in columns.items()])
-
+from cubbyhouse.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, declare, require_columns
+from cubbyhouse.sources.tables import StoredTable
 
 FEED_SCHEMAS = {
     "placements": declare(
@@ -96,14 +76,20 @@ _checked_when_modified_at: dict[str, int | None] = {}
 
 
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read ``<source>/<name>.parquet`` under its declared schema. Extra columns are ignored.
+    """Read a feed under its declared schema. Extra columns are ignored.
 
-    Raises ``SchemaError`` for a missing or mistyped column, which Parquet would otherwise fill
-    with nulls or report only once a task reads it. The check takes a small Spark job, so a feed
-    that has passed it is checked again only after it was modified.
+    The feed is ``<source>/<name>.parquet``, or else what the database extract landed at
+    ``<source>/<name>``. Raises ``SchemaError`` for a missing or mistyped column, which Parquet
+    would otherwise fill with nulls or report only once a task reads it. The check takes a small
+    Spark job, so a feed that has passed it is checked again only after it was modified.
     """
     path = f"{source}/{name}.parquet"
     modified = Folder(spark, path).modified_at()
+    if modified is None:
+        landed = StoredTable(spark, f"{source}/{name}")
+        if not landed.exists():
+            raise FileNotFoundError(f"{source} has no feed {name}")
+        return landed.read(FEED_SCHEMAS[name])
     if not modified or _checked_when_modified_at.get(path) != modified:
         require_columns(name, spark.read.parquet(path).schema, FEED_SCHEMAS[name])
         _checked_when_modified_at[path] = modified
@@ -116,16 +102,3 @@ def stream_feed(spark: SparkSession, folder: str, name: str, files_per_batch: in
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
-
-
-def require_columns(table: str, found: StructType, declared: StructType) -> None:
-    """Raise ``SchemaError``, naming every fault, unless ``found`` has all declared columns."""
-    types = {field.name: field.dataType for field in found}
-    faults = []
-    for field in declared:
-        if field.name not in types:
-            faults.append(f"{field.name} is missing")
-        elif types[field.name] != field.dataType:
-            faults.append(f"{field.name} is {types[field.name].simpleString()}, not {field.dataType.simpleString()}")
-    if faults:
-        raise SchemaError(f"{table}: {'; '.join(faults)}")

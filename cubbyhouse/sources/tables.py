@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from cubbyhouse.operators.days import Days
 from cubbyhouse.operators.relational import join_null_safe
-from cubbyhouse.sources.feeds import require_columns
 from cubbyhouse.sources.files import Folder
+from cubbyhouse.sources.schemas import require_columns
 
 Mark = str | int | None
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubbyhouse.sources.files import Folder
 from cubbyhouse.sources.scratch import scratch_path
-from cubbyhouse.sources.tables import DatedTable, StoredTable
+from cubbyhouse.sources.tables import DatedTable, Mark, StoredTable
 
 
 class Warehouse:
@@ -24,10 +24,10 @@ class Warehouse:
         """The table ``name``, split by month."""
         return DatedTable(self.spark, f"{self.path}/{name}")
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, **marks: Mark) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return it as read back."""
         table = self.table(name)
-        table.replace(rows)
+        table.replace(rows, **marks)
         return table.read()
 
     def unused_folders(self) -> list[str]:

@@ -21,11 +21,18 @@ def test_an_unknown_query_is_refused():
         main(["run", "nothing", "--source", "anywhere"])
 
 
+def test_a_missing_feed_or_warehouse_is_named(spark, odd_source, tmp_path):
+    with pytest.raises(SystemExit, match="has no feed placements"):
+        main(["run", "placement_intervals", "--source", str(tmp_path)], spark)
+    with pytest.raises(SystemExit, match="has not been loaded"):
+        main(["report", "--source", odd_source, "--warehouse", str(tmp_path)], spark)
+
+
 def test_run_passes_dates_and_warehouse(spark, odd_source, warehouse, tmp_path, capsys):
     places = ["--source", odd_source, "--warehouse", warehouse.path, "--first-day", "2021-07-01"]
     main(["run", "unit_capacity", *places, "--load-date", "2021-07-02", "--output", f"{tmp_path}/out"], spark)
     assert {row.date for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {date(2021, 7, 1), date(2021, 7, 2)}
-    main(["catch-up", "unit_capacity", *places], spark)
+    main(["catch-up", "unit_capacity", *places, "--load-date", "2021-08-01"], spark)
     assert capsys.readouterr().out == "added 30 days to unit_capacity\n"
 
 

@@ -21,7 +21,8 @@ from cubbyhouse.report import facts
 from cubbyhouse.report.dimensions import LOAD_TASK, RUN_LOG
 from cubbyhouse.report.model import REPORT_FACTS, load_report
 from cubbyhouse.settings import DEFAULT_DATES
-from cubbyhouse.sources.feeds import FEED_SCHEMAS, SchemaError
+from cubbyhouse.sources.feeds import FEED_SCHEMAS
+from cubbyhouse.sources.schemas import SchemaError
 from cubbyhouse.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, bag, day, stopped_before_commit, write_feed
 
@@ -83,6 +84,13 @@ def test_cutoff_and_pinned_day_move_without_a_new_load(spark, loaded, odd_source
         assert_same_rows(tables[name], REPORT_FACTS[name].rows(Register(spark, odd_source, dates)))
 
 
+def test_the_report_ends_where_the_warehouse_does(spark, loaded, odd_source):
+    later = replace(DEFAULT_DATES, load_date=date(2021, 9, 1))
+    tables = load_report(spark.newSession(), odd_source, loaded.path, later)
+    assert_matches_sql(tables["Units"], odd_source, definition("unit_dim"))
+    assert_matches_sql(tables["Child_visit_alldays"], odd_source, definition("attendance_daily"))
+
+
 def test_reconciliation_shows_a_faulty_stored_table(spark, loaded, odd_source):
     table = loaded.dated("attendance_by_age")
     sound, marks = table.read(), table.commit().marks
