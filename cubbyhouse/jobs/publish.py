@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from dataclasses import replace
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from cubbyhouse.plans.daily_table import DailyTable
 from cubbyhouse.plans.register import Register
 from cubbyhouse.session import run_together
-from cubbyhouse.sources.tables import Mark
+from cubbyhouse.sources.tables import Mark, complete_for
 from cubbyhouse.sources.warehouse import Warehouse
 
 # The register's spells with their warehouse names. The second pair is built from the first.
@@ -23,10 +22,9 @@ SPELL_TABLES = BASE_SPELLS | CHANGE_SPELLS
 
 def store_spells(register: Register, warehouse: Warehouse, wanted: Collection[str] = tuple(SPELL_TABLES)) -> Register:
     """Store the wanted spells and return a register that reads them back."""
-    covered = {"first_day": register.days.first.isoformat(), "last_day": register.days.last.isoformat()}
     for step in (BASE_SPELLS, CHANGE_SPELLS):
         writes = {
-            spells: partial(warehouse.store, table, getattr(register, spells), **covered)
+            spells: partial(warehouse.store, table, getattr(register, spells), **complete_for(register.days))
             for spells, table in step.items()
             if spells in wanted
         }
@@ -40,11 +38,11 @@ def with_stored_spells(register: Register, warehouse: Warehouse) -> Register:
     held = {spells: table for spells, table in tables.items() if table.exists()}
     if not held:
         raise FileNotFoundError(f"{warehouse.path} has not been loaded")
-    marks = [table.commit().marks for table in held.values()]
+    covered = [table.complete_days() for table in held.values()]
     dates = replace(
         register.dates,
-        first_day=max(register.dates.first_day, *[date.fromisoformat(mark["first_day"]) for mark in marks]),
-        load_date=min(register.dates.load_date, *[date.fromisoformat(mark["last_day"]) for mark in marks]),
+        first_day=max(register.dates.first_day, *[days.first for days in covered]),
+        load_date=min(register.dates.load_date, *[days.last for days in covered]),
     )
     stored = {spells: table.read() for spells, table in held.items()}
     return Register(register.spark, register.source, dates).using(**stored)

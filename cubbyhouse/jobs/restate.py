@@ -39,7 +39,7 @@ def restate_attendance(arriving: DataFrame, register: Register, warehouse: Wareh
         rebuilt = ATTENDANCE_BY_AGE.publish(current, warehouse, placements_version=version)
         return _differences(attendance.read_parts(previous.parts), rebuilt)
 
-    stored_days = Days(register.dates.first_day, attendance.last_complete_day())
+    stored_days = attendance.complete_days()
     months = _affected_months(*children_changed_since(placements, reflected), stored_days)
     before = attendance.read_months(months)
     if months:

@@ -14,7 +14,7 @@ from cubbyhouse.operators.days import END, START, Days, on_day
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import ReportDates
 from cubbyhouse.sources.schemas import BIGINT, DATE, INT, TEXT, declare
-from cubbyhouse.sources.tables import Mark
+from cubbyhouse.sources.tables import Mark, complete_for
 from cubbyhouse.sources.warehouse import Warehouse
 
 # The types of the plans' columns. All others are identifiers or counts, which are bigint.
@@ -81,12 +81,17 @@ class DailyTable:
         return self._named(register.days.expand(pieces.hint("rebalance", "month")))
 
     def publish(self, register: Register, warehouse: Warehouse, **marks: Mark) -> DataFrame:
-        """Replace the stored table, noting its last day and any other marks, and return it as read back."""
+        """Replace the stored table, noting its days and any other marks, and return it as read back."""
         days = self.days(register.dates)
         rows = self.rows_to_store(register.on(days))
-        warehouse.dated(self.name).replace(rows, complete_through=days.last.isoformat(), **marks)
+        warehouse.dated(self.name).replace(rows, **complete_for(days), **marks)
         return self.read(warehouse, register.dates)
 
+    def is_stored(self, warehouse: Warehouse, dates: ReportDates) -> bool:
+        """Whether the warehouse holds all the days that the table covers at these dates."""
+        stored = warehouse.dated(self.name).complete_days()
+        return stored is not None and stored.includes(self.days(dates))
+
     def read(self, warehouse: Warehouse, dates: ReportDates) -> DataFrame:
         """The stored table. Raises ``SchemaError`` if it does not have the declared columns."""
         return warehouse.dated(self.name).read_days(self.days(dates), self.schema)

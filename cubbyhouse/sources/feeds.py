@@ -97,7 +97,12 @@ def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files that arrive in ``folder`` as a stream of the feed ``name``."""
+    """Read the Parquet files that arrive in ``folder`` as a stream of the feed ``name``.
+
+    If files are there already, their columns are checked as ``read_feed`` does.
+    """
+    if Folder(spark, folder).names():
+        require_columns(name, spark.read.parquet(folder).schema, FEED_SCHEMAS[name])
     reader = spark.readStream.schema(FEED_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -24,6 +24,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether it has an entry of that name."""
+        return self._system.exists(self._path_type(self._path, name))
+
     def modified_at(self) -> int | None:
         """When it last changed, in milliseconds since 1970, or None if it does not exist."""
         return self._system.getFileStatus(self._path).getModificationTime() if self._system.exists(self._path) else None

@@ -9,6 +9,7 @@ only files that no commit names. Nothing is ever deleted here. One job writes a
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -41,6 +42,11 @@ class Commit:
     marks: dict[str, Mark] = field(default_factory=dict)
 
 
+def complete_for(days: Days) -> dict[str, Mark]:
+    """The marks which say that a table is whole for ``days``."""
+    return {"first_complete_day": days.first.isoformat(), "last_complete_day": days.last.isoformat()}
+
+
 class StoredTable:
     """A table at ``path``. The keyword arguments of a change are marks to commit with it."""
 
@@ -52,12 +58,19 @@ class StoredTable:
     def commit(self, version: int | None = None) -> Commit:
         """The current commit, or that of an earlier version."""
         if version is None:
-            version = max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
+            version = self._latest_version()
         return Commit(**json.loads(self._commits.read_text(_commit_name(version)))) if version else Commit()
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
-        return self.commit().version > 0
+        return self._commits.has(_commit_name(1))
+
+    def complete_days(self) -> Days | None:
+        """The days for which the table is whole, if its writer marked them with ``complete_for``."""
+        marks = self.commit().marks
+        if "last_complete_day" not in marks:
+            return None
+        return Days(date.fromisoformat(marks["first_complete_day"]), date.fromisoformat(marks["last_complete_day"]))
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. With a declared ``schema``, a missing or mistyped column is an error."""
@@ -111,6 +124,17 @@ class StoredTable:
         needed = {part.partition("/")[0] for version in (None, *kept_versions) for part in self.commit(version).parts}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in needed]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so bisection finds the last without listing a stream's many commits."""
+
+        def missing(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
     def _change(self, base: Commit, kept: list[str], rows: DataFrame, marks: Mapping[str, Mark]) -> None:
         if kept:
             require_columns(self.path, rows.schema, StructType.fromJson(base.schema))
@@ -134,11 +158,6 @@ class DatedTable(StoredTable):
     with an interval's days side by side, files are several times smaller.
     """
 
-    def last_complete_day(self) -> date | None:
-        """The day in the mark ``complete_through``, or None if the table has none yet."""
-        recorded = self.commit().marks.get("complete_through")
-        return date.fromisoformat(recorded) if recorded else None
-
     def read_days(self, days: Days, schema: StructType | None = None) -> DataFrame:
         """The current rows of the given days."""
         parts = [part for part in self.commit().parts if days.first.replace(day=1) <= _month_of(part) <= days.last]

@@ -77,8 +77,9 @@ def test_the_report_has_its_tables_and_no_others(spark, loaded, odd_source):
         assert_matches_sql(session.table(name), odd_source, definition(fact.name))
 
 
-def test_cutoff_and_pinned_day_move_without_a_new_load(spark, loaded, odd_source):
-    dates = replace(DEFAULT_DATES, cutoff=date(2021, 1, 15), pinned_day=date(2021, 2, 1))
+@pytest.mark.parametrize("cutoff", [date(2018, 3, 10), date(2021, 1, 15)])
+def test_cutoff_and_pinned_day_move_without_a_new_load(spark, loaded, odd_source, cutoff):
+    dates = replace(DEFAULT_DATES, cutoff=cutoff, pinned_day=date(2021, 2, 1))
     tables = load_report(spark.newSession(), odd_source, loaded.path, dates)
     for name in ("Child_quene", "Child_quene_fdm_top", "Child_visit_alldays"):
         assert_same_rows(tables[name], REPORT_FACTS[name].rows(Register(spark, odd_source, dates)))
@@ -102,6 +103,17 @@ def test_reconciliation_shows_a_faulty_stored_table(spark, loaded, odd_source):
     assert faulty_days == Counter([(day(1),)])
 
 
+def test_the_report_refuses_a_stored_table_that_lacks_a_column(spark, loaded, odd_source):
+    table = loaded.dated("transfer_by_age")
+    sound, marks = table.read(), table.commit().marks
+    table.replace(sound.drop("age_change"), **marks)
+    try:
+        with pytest.raises(SchemaError, match="age_change is missing"):
+            load_report(spark.newSession(), odd_source, loaded.path)
+    finally:
+        table.replace(sound, **marks)
+
+
 def test_a_bad_feed_stops_the_load_before_it_writes(spark, make_source, warehouse):
     source = make_source()
     write_feed(Path(source, "movements.parquet"), "children", [])
@@ -191,7 +203,7 @@ def test_catching_up_survives_a_stop(spark, odd_source, warehouse, table):
     complete = stored.commit().parts
     with stopped_before_commit(table.name):
         catch_up(table, register, stored)
-    assert stored.last_complete_day() == date(2021, 5, 15)
+    assert stored.complete_days().last == date(2021, 5, 15)
 
     assert catch_up(table, register, stored) == 78
     assert catch_up(table, register, stored) == 0
