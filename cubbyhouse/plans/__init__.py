@@ -1,5 +1,5 @@
 """What the warehouse computes: clean feeds, the four daily lists and the counts built on them.
 
-Everything here is a lazy DataFrame of intervals. Days are generated only when a table is
-delivered, so no step shuffles one row per child and day.
+Lists and counts are lazy DataFrames of intervals. Days are generated only when a ``DailyTable``
+is read or published, so no step shuffles one row per child and day.
 """
