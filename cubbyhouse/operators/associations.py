@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from cubbyhouse.operators.days import START, Days, attributes
 from cubbyhouse.operators.relational import join_null_safe, stack
 from cubbyhouse.operators.temporal_joins import overlap_join
 from cubbyhouse.operators.totals import coverage
+from cubbyhouse.session import run_together
 from cubbyhouse.sources.scratch import materialize
 
 
@@ -49,6 +52,7 @@ class Selection:
             self._neighbours[link.one][link.other] = self._neighbours[link.other][link.one] = link.keys
         self._with_choices = {name for name, table in tables.items() if set(table.columns) & set(chosen)}
         self._sent: dict[tuple, DataFrame] = {}
+        self._sending: dict[tuple, Lock] = {}
 
     def rows(self, name: str) -> DataFrame:
         """The rows of a table that fit the selection. Intervals are cut to the days on which they do."""
@@ -60,7 +64,7 @@ class Selection:
         A value is ``selected`` if it was chosen, ``possible`` if some row that fits the selection
         has it, and ``excluded`` otherwise.
         """
-        values = stack(self._values(name) for name in self._tables).where("value IS NOT NULL")
+        values = stack(run_together({name: partial(self._values, name) for name in self._tables}).values())
         state = F.when(F.max("selected"), "selected").when(F.max("_fits"), "possible").otherwise("excluded")
         return values.groupBy("field", "value").agg(state.alias("state"))
 
@@ -98,13 +102,15 @@ class Selection:
         keys, behind = self._neighbours[sender][receiver], self._senders(sender, receiver)
         over_time = self._over_time(sender, receiver)
         message = (sender, keys, behind, over_time)
-        if message not in self._sent:
-            rows = self._fitting(sender, behind)
-            allowed = coverage(rows, keys) if over_time else rows.select(*keys).distinct()
-            self._sent[message] = materialize(allowed)
+        with self._sending.setdefault(message, Lock()):
+            if message not in self._sent:
+                rows = self._fitting(sender, behind)
+                allowed = coverage(rows, keys) if over_time else rows.select(*keys).distinct()
+                self._sent[message] = materialize(allowed)
         return self._sent[message]
 
     def _values(self, name: str) -> DataFrame:
+        """The different values of all of a table's fields, once more with ``_fits`` if a fitting row has them."""
         table = self._tables[name]
         entries = [
             F.struct(
@@ -115,7 +121,7 @@ class Selection:
             for field in attributes(table)
         ]
         both = table.withColumn("_fits", F.lit(False)).union(self.rows(name).withColumn("_fits", F.lit(True)))
-        return both.select(F.inline(F.array(*entries)), "_fits")
+        return materialize(both.select(F.inline(F.array(*entries)), "_fits").where("value IS NOT NULL").distinct())
 
 
 def _field(name: str) -> Column:
