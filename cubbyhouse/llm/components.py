@@ -1,0 +1,34 @@
+"""Connected components of links that may be too many for any one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cubbyhouse.operators.graphs import roots
+from cubbyhouse.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For ``(one, other)`` rows, give each linked ``node`` the least node of its ``component``.
+
+    Every node hooks on to its least neighbour, each tree shrinks to its root, and the links that
+    are left between roots are solved in the same way. The nodes halve at least every second level.
+    Neighbours are only ever aggregated, so a node may have any number of them.
+    """
+    links = materialize(links.select("one", "other").hint("rebalance"))
+    levels = []
+    while not levels or not links.isEmpty():
+        ends = links.selectExpr("explode(array(one, other)) AS node", "least(one, other) AS parent")
+        trees = roots(ends.groupBy("node").agg(F.min("parent").alias("parent")))
+        levels.append(trees)
+        for end in ("one", "other"):
+            links = links.join(trees.toDF(end, "root"), end).drop(end).withColumnRenamed("root", end)
+        between = links.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+        links = materialize(between.distinct())
+
+    found = levels.pop()
+    for trees in reversed(levels):
+        joined = trees.join(found.toDF("component", "above"), "component", "left")
+        found = joined.selectExpr("node", "coalesce(above, component) AS component")
+    return found
