@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubbyhouse.llm import bpe
+from cubbyhouse.llm.credentials import PARTS, scan_secrets
 from cubbyhouse.llm.documents import read_table
+from cubbyhouse.llm.licenses import labels_of, scan_licenses
+from cubbyhouse.llm.line_templates import find_boilerplate
+from cubbyhouse.llm.packing import pack
+from cubbyhouse.llm.quality_model import score_documents
+from cubbyhouse.llm.quality_rules import apply_rules
 from cubbyhouse.llm.repeats import remove_repeats
 from cubbyhouse.llm.simhash import near_duplicate_groups
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -50,3 +57,90 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group at two differing bits or fewer."""
     groups = near_duplicate_groups(read_table(spark, source), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def license_mentions(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's license labels, and apart from them the plain phrases that it has, suppressed or not."""
+    phrases = F.filter("detections", lambda found: found.tier == "phrase")
+    return scan_licenses(read_table(spark, source)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases.start).alias("first_word"),
+        F.array_max(phrases.start).alias("last_word"),
+        F.array_join(labels_of(phrases), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("labels", labels_of(phrases))), ",").alias("labels"),
+        "score",
+    )
+
+
+def rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's main counts, whether it is too short or repetitive, and whether it passes all rules."""
+    return apply_rules(read_table(spark, source)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        F.arrays_overlap("failed", F.lit(["too_short", "repeated_words"])).alias("base_failed"),
+        "kept",
+        F.array_join("failed", ",").alias("failed_rules"),
+    )
+
+
+def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2048 tokens, with a checksum of its ids."""
+    return pack_for_training(read_table(spark, source), tokenizer_dir).drop("ids")
+
+
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``pack`` with the standard vocabulary and length, and a checksum beside each piece's ids."""
+    pieces = pack(docs, tokenizer_path(PACKING_TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT_ID, sequence_length=2048)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's strong secrets, counted and digested, and all its spans as ``kind:start:end``."""
+    strong = [part.kind for part in PARTS if not part.needs]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scan_secrets(read_table(spark, source)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong],
+        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def boilerplate_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the lines whose template recurs, and which lines those were."""
+    return find_boilerplate(read_table(spark, source)).select(
+        "doc_id",
+        F.col("n_lines").cast("long"),
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.array_join(F.col("dropped").cast("array<string>"), ",").alias("dropped_lines"),
+        "text",
+    )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's chance of being good, learned without the labels of the third that is held out."""
+    scores = score_documents(read_table(spark, source), training_labels(spark, source))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def training_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The labels that are not held out for evaluation."""
+    return read_table(spark, source, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
