@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cubbyhouse.sources.file_checks import failing_on_tell_tales, require_columns_in_every_file, with_tell_tales
 from cubbyhouse.sources.files import Folder
 from cubbyhouse.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, declare, require_columns
 from cubbyhouse.sources.tables import StoredTable
@@ -72,38 +73,42 @@ FEED_SCHEMAS = {
     "load_tasks": declare(task_id=BIGINT, name=TEXT, last_run=TIMESTAMP),
 }
 
-_checked_when_modified_at: dict[str, int | None] = {}
+_checked_files: dict[str, tuple[int, int]] = {}
 
 
 def read_feed(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a feed under its declared schema. Extra columns are ignored.
 
     The feed is ``<source>/<name>.parquet``, or else what the database extract landed at
-    ``<source>/<name>``. Raises ``SchemaError`` for a missing or mistyped column, which Parquet
-    would otherwise fill with nulls or report only once a task reads it. The check takes a small
-    Spark job, so a feed that has passed it is checked again only after it was modified.
+    ``<source>/<name>``. Raises ``SchemaError`` if any file has a missing or mistyped column, which
+    Parquet would otherwise fill with nulls or report only once a task reads it. A folder is checked
+    every time, and a single file whenever it has changed.
     """
-    path = f"{source}/{name}.parquet"
-    modified = Folder(spark, path).modified_at()
+    path, declared = f"{source}/{name}.parquet", FEED_SCHEMAS[name]
+    place = Folder(spark, path)
+    modified = place.modified_at()
     if modified is None:
         landed = StoredTable(spark, f"{source}/{name}")
         if not landed.exists():
             raise FileNotFoundError(f"{source} has no feed {name}")
-        return landed.read(FEED_SCHEMAS[name])
-    if not modified or _checked_when_modified_at.get(path) != modified:
-        require_columns(name, spark.read.parquet(path).schema, FEED_SCHEMAS[name])
-        _checked_when_modified_at[path] = modified
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
+        return landed.read(declared)
+    if not place.is_file():
+        require_columns_in_every_file(spark, name, path, declared)
+    elif _checked_files.get(path) != (state := (modified, place.size())):
+        require_columns(name, spark.read.parquet(path).schema, declared)
+        _checked_files[path] = state
+    return spark.read.schema(declared).parquet(path)
 
 
 def stream_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that arrive in ``folder`` as a stream of the feed ``name``.
 
-    If files are there already, their columns are checked as ``read_feed`` does.
+    Files that are there already are checked as ``read_feed`` does. A later one stops the stream,
+    before its batch is committed, if it lacks a column or has one that cannot be read as declared.
     """
     if Folder(spark, folder).names():
-        require_columns(name, spark.read.parquet(folder).schema, FEED_SCHEMAS[name])
-    reader = spark.readStream.schema(FEED_SCHEMAS[name])
+        require_columns_in_every_file(spark, name, folder, FEED_SCHEMAS[name])
+    reader = spark.readStream.schema(with_tell_tales(FEED_SCHEMAS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return failing_on_tell_tales(reader.parquet(folder), name)

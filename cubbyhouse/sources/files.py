@@ -32,6 +32,14 @@ class Folder:
         """When it last changed, in milliseconds since 1970, or None if it does not exist."""
         return self._system.getFileStatus(self._path).getModificationTime() if self._system.exists(self._path) else None
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._system.getFileStatus(self._path).isFile()
+
+    def size(self) -> int:
+        """The bytes of all its files."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The contents of a UTF-8 file."""
         stream = self._system.open(self._path_type(self._path, name))
