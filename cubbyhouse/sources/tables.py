@@ -2,7 +2,7 @@
 
 Plain Parquet has no merge, and overwriting a folder that is being read loses it if the job stops.
 So every change writes to a new folder and then adds one small commit file that lists the table's
-current parts. A reader sees the old table or the new one, never a mix, and a stopped job leaves
+current folders. A reader sees the old table or the new one, never a mix, and a stopped job leaves
 only files that no commit names. Nothing is ever deleted here. One job writes a table at a time.
 """
 
@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,26 +21,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cubbyhouse.operators.days import Days
-from cubbyhouse.operators.relational import join_null_safe
+from cubbyhouse.operators.relational import join_null_safe, last_per_key, stack
 from cubbyhouse.sources.files import Folder
 from cubbyhouse.sources.schemas import require_columns
 
 Mark = str | int | None
 
+# Upserts pile up to this many layers before the newest are compacted.
+MAX_LAYERS = 12
+# A layer is compacted with the newer ones once it is at most this many times their size.
+LAYER_GROWTH = 4
+
+
+class TableBehind(LookupError):
+    """A stored table lacks some of the days that were asked for."""
+
 
 @dataclass(frozen=True)
 class Commit:
     """One state of a table. Version 0 is the table before its first write.
 
     Attributes:
-        parts: data files, or month folders, relative to the table's path.
+        parts: data folders, relative to the table's path.
         marks: progress values, such as the last complete day, that change with the rows.
+        keys: if there are any, the parts are layers, and a later row hides an earlier one with its key.
+        same_rows: whether this state has just the rows of the one before.
     """
 
     version: int = 0
     parts: list[str] = field(default_factory=list)
     schema: dict | None = None
     marks: dict[str, Mark] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    same_rows: bool = False
 
 
 def complete_for(days: Days) -> dict[str, Mark]:
@@ -72,12 +86,25 @@ class StoredTable:
             return None
         return Days(date.fromisoformat(marks["first_complete_day"]), date.fromisoformat(marks["last_complete_day"]))
 
+    def require_days(self, days: Days) -> None:
+        """Raise ``TableBehind`` unless the table is whole for ``days``."""
+        held = self.complete_days()
+        if held is None:
+            raise TableBehind(f"{self.path} has not been loaded")
+        if not held.includes(days):
+            raise TableBehind(f"{self.path} holds {held.first} to {held.last}, not {days.first} to {days.last}")
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. With a declared ``schema``, a missing or mistyped column is an error."""
-        return self.read_parts(self.commit().parts, schema)
+        return self.read_version(None, schema)
+
+    def read_version(self, version: int | None, schema: StructType | None = None) -> DataFrame:
+        """The rows as they were at a version."""
+        state = self.commit(version)
+        return self._layered(state.parts, state.keys, schema)
 
     def read_parts(self, parts: Collection[str], schema: StructType | None = None) -> DataFrame:
-        """The rows of some parts of the current or an earlier commit."""
+        """All rows of some parts of the current or an earlier commit, hidden ones included."""
         current = self.commit()
         if not current.version:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
@@ -86,44 +113,75 @@ class StoredTable:
             require_columns(self.path, stored, schema)
         return self.spark.read.schema(schema or stored).parquet(*[f"{self.path}/{part}" for part in parts])
 
+    def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows whose keys are rows of ``wanted``. Layers are narrowed to these before they are resolved."""
+        keys, state = wanted.columns, self.commit(version)
+        if not state.keys or len(state.parts) < 2:
+            return join_null_safe(self.read_parts(state.parts), wanted, keys, "left_semi")
+        return _newest(join_null_safe(self._numbered(state.parts), wanted, keys, "left_semi"), keys)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows that changes after ``version`` wrote or took away, without those that they merely hid."""
+        states = [self.commit(number) for number in range(version, self.commit().version + 1)]
+        changed = ({*old.parts} ^ {*new.parts} for old, new in pairwise(states) if not new.same_rows)
+        return self.read_parts(set().union(*changed))
+
     def replace(self, rows: DataFrame, **marks: Mark) -> None:
         """Make ``rows`` the whole table. Earlier marks go too."""
-        self._change(self.commit(), [], rows, marks)
+        self._add(Commit(self.commit().version), rows, marks)
 
     def append(self, rows: DataFrame, **marks: Mark) -> None:
         """Add ``rows`` to the table."""
-        base = self.commit()
-        self._change(base, base.parts, rows, base.marks | marks)
+        self._add(self.commit(), rows, marks)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **marks: Mark) -> None:
-        """Add ``rows`` and drop the stored rows with the same keys. Null is a key like any other.
+        """Add ``rows``, one per key, in place of the stored rows with these keys. Null is a key like any other.
 
-        Only files that hold such a key are rewritten. ``rows`` is read more than once, so it
-        should be materialized.
+        Only ``rows`` are written, as a new layer. Now and then layers of like size are compacted,
+        so over its life a row is rewritten a logarithmic number of times.
         """
+        self._add(replace(self.commit(), keys=list(keys)), rows, marks)
+        layers = self.commit().parts
+        if len(layers) > MAX_LAYERS:
+            count, newer = 0, 0
+            for layer in reversed(layers):
+                size = Folder(self.spark, f"{self.path}/{layer}").size()
+                if count >= 2 and size > LAYER_GROWTH * newer:
+                    break
+                count, newer = count + 1, newer + size
+            self.compact(count)
+
+    def compact(self, layers: int | None = None) -> None:
+        """Rewrite the newest ``layers``, or all, as one."""
         base = self.commit()
-        touched = set()
-        if base.parts:
-            located = self.read_parts(base.parts).select(*keys, "_metadata.file_name")
-            files = join_null_safe(located, rows.select(*keys), keys, "left_semi").select("file_name").distinct()
-            names = {row.file_name for row in files.collect()}
-            touched = {part for part in base.parts if part.rpartition("/")[2] in names}
-        if touched:
-            survivors = join_null_safe(self.read_parts(touched), rows.select(*keys), keys, "left_anti")
-            rows = rows.unionByName(survivors).hint("rebalance")
-        self._change(base, [part for part in base.parts if part not in touched], rows, base.marks | marks)
+        split = -layers if layers else 0
+        rows = self._layered(base.parts[split:], base.keys).hint("rebalance")
+        self._add(replace(base, parts=base.parts[:split]), rows, {}, same_rows=True)
 
     def mark(self, **marks: Mark) -> None:
         """Commit new marks for the same rows."""
         base = self.commit()
         if base.marks | marks != base.marks:
-            self._record(Commit(base.version + 1, base.parts, base.schema, base.marks | marks))
+            self._record(replace(base, version=base.version + 1, marks=base.marks | marks, same_rows=True))
 
-    def unused_folders(self, kept_versions: Collection[int] = ()) -> list[str]:
-        """Data folders that neither the current version nor the kept ones need."""
-        needed = {part.partition("/")[0] for version in (None, *kept_versions) for part in self.commit(version).parts}
+    def unused_folders(self, needed_since: Collection[int] = ()) -> list[str]:
+        """Data folders that no version needs, from the oldest of ``needed_since`` to the current one."""
+        current = self.commit().version
+        versions = range(min([current, *needed_since]), current + 1)
+        needed = {part.partition("/")[0] for version in versions for part in self.commit(version).parts}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in needed]
 
+    def _layered(self, parts: Sequence[str], keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows that no later layer hides. The oldest layer, by far the largest, is only filtered."""
+        if not keys or len(parts) < 2:
+            return self.read_parts(parts, schema)
+        hidden = self.read_parts(parts[1:]).select(*keys)
+        oldest = join_null_safe(self.read_parts(parts[:1], schema), hidden, keys, "left_anti")
+        return oldest.unionByName(_newest(self._numbered(parts[1:]), keys).select(*oldest.columns))
+
+    def _numbered(self, layers: Sequence[str]) -> DataFrame:
+        return stack(self.read_parts([part]).withColumn("_layer", F.lit(number)) for number, part in enumerate(layers))
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing a stream's many commits."""
 
@@ -135,17 +193,18 @@ class StoredTable:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
-    def _change(self, base: Commit, kept: list[str], rows: DataFrame, marks: Mapping[str, Mark]) -> None:
-        if kept:
+    def _add(self, base: Commit, rows: DataFrame, marks: dict[str, Mark], same_rows: bool = False) -> None:
+        """Commit the next version: the parts and marks of ``base``, and these."""
+        if base.parts:
             require_columns(self.path, rows.schema, StructType.fromJson(base.schema))
         version = base.version + 1
-        folder = f"v{version}-{uuid4().hex[:12]}"
-        self._write(rows, f"{self.path}/{folder}")
-        added = [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names()]
-        self._record(Commit(version, kept + added, rows.schema.jsonValue(), dict(marks)))
+        parts = base.parts + self._write(rows, f"v{version}-{uuid4().hex[:12]}")
+        self._record(Commit(version, parts, rows.schema.jsonValue(), base.marks | marks, base.keys, same_rows))
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write to a new folder and name the parts that this makes."""
+        rows.write.parquet(f"{self.path}/{folder}")
+        return [folder]
 
     def _record(self, commit: Commit) -> None:
         self._commits.create_text(_commit_name(commit.version), json.dumps(asdict(commit)))
@@ -160,7 +219,7 @@ class DatedTable(StoredTable):
 
     def read_days(self, days: Days, schema: StructType | None = None) -> DataFrame:
         """The current rows of the given days."""
-        parts = [part for part in self.commit().parts if days.first.replace(day=1) <= _month_of(part) <= days.last]
+        parts = [part for part in self.commit().parts if _touches(part, days)]
         return self.read_parts(parts, schema).where(days.holds(F.col("date")))
 
     def read_months(self, months: Collection[date]) -> DataFrame:
@@ -170,10 +229,23 @@ class DatedTable(StoredTable):
     def replace_months(self, rows: DataFrame, months: Collection[date], **marks: Mark) -> None:
         """Make ``rows`` the contents of these months. A month without rows leaves the table."""
         base = self.commit()
-        self._change(base, [part for part in base.parts if _month_of(part) not in months], rows, base.marks | marks)
+        self._add(replace(base, parts=[part for part in base.parts if _month_of(part) not in months]), rows, marks)
+
+    def replace_days(self, rows: DataFrame, days: Days, **marks: Mark) -> None:
+        """Make ``rows`` the contents of these days. The other days of their months are carried over."""
+        months = {_month_of(part) for part in self.commit().parts if _touches(part, days)}
+        if months:
+            rows = rows.unionByName(self.read_months(months).where(~days.holds(F.col("date"))))
+        self.replace_months(rows, months, **marks)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.withColumn("month", F.trunc("date", "month")).write.partitionBy("month").parquet(folder)
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        path = f"{self.path}/{folder}"
+        rows.withColumn("month", F.trunc("date", "month")).write.partitionBy("month").parquet(path)
+        return [f"{folder}/{month}" for month in Folder(self.spark, path).names()]
+
+
+def _newest(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return last_per_key(layers, keys, ["_layer"]).drop("_layer")
 
 
 def _commit_name(version: int) -> str:
@@ -182,3 +254,7 @@ def _commit_name(version: int) -> str:
 
 def _month_of(part: str) -> date:
     return date.fromisoformat(part.rpartition("month=")[2])
+
+
+def _touches(part: str, days: Days) -> bool:
+    return days.first.replace(day=1) <= _month_of(part) <= days.last

@@ -34,7 +34,7 @@ class Warehouse:
         """The data folders that no table needs any more, for a retention job to clear.
 
         A table with a mark like ``placements_version`` will be updated from the changes since that
-        version of the other table, so that version's folders are still needed.
+        version of the other table, so the folders from that version on are still needed.
         """
         tables = {name: self.table(name) for name in Folder(self.spark, self.path).names()}
         marks = [mark for table in tables.values() for mark in table.commit().marks.items()]
