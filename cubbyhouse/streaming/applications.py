@@ -1,6 +1,6 @@
 """Follow the status log of applications.
 
-To recognise a copy however late it comes, these streams remember every status step that they
+To recognise a copy however late it comes, the counting streams remember every status step that they
 count. On a large register, keep that state in RocksDB, as ``session.build_session`` does.
 """
 
@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cubbyhouse.functions.periods import week_start
+from cubbyhouse.operators.relational import join_null_safe, stack
 from cubbyhouse.plans.applications import STATUS_ORDER, application_headers, is_open
+from cubbyhouse.sources.scratch import materialize
 from cubbyhouse.sources.warehouse import Warehouse
-from cubbyhouse.streaming.sinks import keep_current, start
+from cubbyhouse.streaming.sinks import for_each_batch, keep_current
 
 APPLICATION_STATES = "application_states"
 WEEKLY_REFERRALS = "weekly_referrals"
 REFERRAL_NOTICES = "referral_notices"
+NOTICE_HEADERS = "notice_headers"
+UNMATCHED_REFERRALS = "unmatched_referrals"
 
 
 def follow_application_states(statuses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -65,24 +69,41 @@ def follow_weekly_referrals(
 def follow_referral_notices(
     applications: DataFrame, statuses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append one notice per referral as soon as both it and its application have arrived, in either order."""
+    """Append one notice per referral as soon as both it and its application have arrived, in either order.
+
+    Headers and unmatched referrals wait in tables, not in the stream's state. A referral is then
+    kept only until it is matched, and each batch is an ordinary join, in which a hot key can be split.
+    """
     headers = application_headers(applications).select("application_id", "child_id", "create_date")
-    offers = _each_step_once(statuses.where("status = 'referred'"))
-    notices = offers.join(headers.dropDuplicates(["application_id"]), "application_id").selectExpr(
-        "application_id",
-        "seq",
-        "child_id",
-        "unit_id",
-        "status_date AS referral_date",
-        "datediff(status_date, create_date) AS waited_days",
-    )
-    writer = notices.writeStream.format("parquet").option("path", f"{warehouse.path}/{REFERRAL_NOTICES}")
-    return start(writer, warehouse, REFERRAL_NOTICES, every)
+    offers = statuses.where("status = 'referred'").select("application_id", "seq", "unit_id", "status_date")
+    both = stack([headers.withColumn("is_header", F.lit(True)), offers.withColumn("is_header", F.lit(False))])
+
+    def match(batch: DataFrame) -> None:
+        batch = materialize(batch.distinct())
+        new_headers, new_offers = batch.where("is_header"), batch.where("NOT is_header")
+        _match_referrals(new_headers.select(*headers.columns), new_offers.select(*offers.columns), warehouse)
+
+    return for_each_batch(both, match, warehouse, REFERRAL_NOTICES, every)
 
 
 def read_referral_notices(warehouse: Warehouse) -> DataFrame:
     """The notices of all batches that were completed."""
-    return warehouse.spark.read.parquet(f"{warehouse.path}/{REFERRAL_NOTICES}")
+    return warehouse.table(REFERRAL_NOTICES).read()
+
+
+def _match_referrals(new_headers: DataFrame, new_offers: DataFrame, warehouse: Warehouse) -> None:
+    """A referral stops waiting only after its notice is stored, so any step may be repeated."""
+    headers, waiting, notices = map(warehouse.table, (NOTICE_HEADERS, UNMATCHED_REFERRALS, REFERRAL_NOTICES))
+    headers.upsert(new_headers, ["application_id"])
+    offers = new_offers.unionByName(waiting.read()).distinct() if waiting.exists() else new_offers
+    step = ["application_id", "seq"]
+    if notices.exists():
+        offers = offers.join(notices.look_up(offers.select(*step)), step, "left_anti")
+    known = headers.look_up(offers.select("application_id")).withColumn("matched", F.lit(True))
+    joined = materialize(join_null_safe(offers, known, ["application_id"], "left"))
+    dated = ["status_date AS referral_date", "datediff(status_date, create_date) AS waited_days"]
+    notices.upsert(joined.where("matched").selectExpr(*step, "child_id", "unit_id", *dated), step)
+    waiting.replace(joined.where("matched IS NULL").select(*new_offers.columns))
 
 
 def _each_step_once(statuses: DataFrame) -> DataFrame:

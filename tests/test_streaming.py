@@ -88,12 +88,17 @@ def test_weekly_referrals(spark, tmp_path, warehouse, odd_source):
     assert bag(warehouse.table(table).read()) == expected
 
 
-@pytest.mark.parametrize("first", ["applications", "application_statuses"])
-def test_referral_notices(spark, tmp_path, warehouse, first):
+@pytest.mark.parametrize(
+    ("first", "stopped_at"),
+    [("applications", applications.UNMATCHED_REFERRALS), ("application_statuses", applications.REFERRAL_NOTICES)],
+)
+def test_referral_notices(spark, tmp_path, warehouse, first, stopped_at):
     headers, statuses = (Inbox(spark, tmp_path, name) for name in ("applications", "application_statuses"))
     for inbox in sorted([headers, statuses], key=lambda inbox: inbox.name != first):
         inbox.deliver()
         inbox.deliver()
+        with stopped_before_commit(stopped_at):
+            applications.follow_referral_notices(headers.stream, statuses.stream, warehouse).awaitTermination()
         applications.follow_referral_notices(headers.stream, statuses.stream, warehouse).awaitTermination()
 
     known = {row["application_id"]: row for row in FEEDS["applications"]}
@@ -104,3 +109,19 @@ def test_referral_notices(spark, tmp_path, warehouse, first):
             on, waited = step["status_date"], (step["status_date"] - header["created_at"].date()).days
             expected[step["application_id"], step["seq"], header["child_id"], step["unit_id"], on, waited] += 1
     assert bag(applications.read_referral_notices(warehouse)) == expected
+
+
+@pytest.mark.parametrize(("status", "error"), [("1 AS other", "status is missing"), ("1 AS status", "TYPE_MISMATCH")])
+def test_a_faulty_file_stops_a_running_stream(spark, tmp_path, warehouse, odd_source, status, error):
+    inbox, units = Inbox(spark, tmp_path, "application_statuses"), read_feed(spark, odd_source, "kindergartens")
+    query = applications.follow_weekly_referrals(inbox.stream, units, warehouse, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        sound = warehouse.table(applications.WEEKLY_REFERRALS).commit()
+        faulty = read_feed(spark, odd_source, inbox.name).drop("status").selectExpr("*", status)
+        faulty.write.parquet(str(inbox.folder), "append")
+        with pytest.raises(Exception, match=error):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    assert warehouse.table(applications.WEEKLY_REFERRALS).commit() == sound
