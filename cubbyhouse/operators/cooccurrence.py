@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubbyhouse.operators.relational import join_null_safe, or_zero, stack, top_per_key
 from cubbyhouse.sources.scratch import materialize
 
 LONG_BASKET = 100
+# The classes of a long basket are paired in tiles of about this many by this many.
+TILE = 256
 
 
 def top_partners(members: DataFrame, count: int, long_basket: int = LONG_BASKET) -> DataFrame:
@@ -49,16 +51,11 @@ def _with_long_baskets(shared: DataFrame, members: DataFrame, count: int) -> Dat
     be among its best only as one of the lowest of its class. One basket that holds every item makes
     one class, and so a few candidates per item instead of all pairs.
     """
-    # The class is named by two independent 64-bit fingerprints of its set of baskets.
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)])
-    classes = materialize(members.groupBy("item").agg(fingerprint.alias("class")))
+    classes = _classes(members)
     lowest = top_per_key(classes, ["class"], ["item"], count + 1, "position")
-    lies_in = members.join(lowest.where("position = 1"), "item").select("basket", "class")
-    between = materialize(
-        lies_in.join(lies_in.withColumnRenamed("class", "partner_class"), "basket")
-        .groupBy("class", "partner_class")
-        .agg(F.count("*").alias("long_shared"))
-    )
+    lies_in = members.join(classes.where("item = class"), "item").select("basket", "class")
+    pairs = _tiled_pairs(lies_in).groupBy("class", "partner_class")
+    between = materialize(pairs.agg(F.count("*").alias("long_shared")))
 
     reachable = between.join(lowest.selectExpr("class AS partner_class", "item AS partner"), "partner_class")
     best_of_class = top_per_key(reachable, ["class"], [F.desc("long_shared"), "partner"], count + 1, "position")
@@ -71,3 +68,30 @@ def _with_long_baskets(shared: DataFrame, members: DataFrame, count: int) -> Dat
     )
     candidates = stack([by_both, by_long_alone.where("item != partner")])
     return candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+
+
+def _classes(members: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``class``: an item that lies in exactly the same baskets.
+
+    A fingerprint proposes that item and a join confirms it. If it does not, the item is its own class.
+    """
+    items = members.groupBy("item").agg(_fingerprint().alias("fingerprint"), F.count("*").alias("baskets"))
+    proposed = items.groupBy("fingerprint", "baskets").agg(F.min("item").alias("class"))
+    claims = join_null_safe(members, join_null_safe(items, proposed, ["fingerprint", "baskets"]), ["item"])
+    held = members.selectExpr("basket", "item AS class", "true AS held")
+    checked = join_null_safe(claims, held, ["basket", "class"], "left").groupBy("item", "class")
+    confirmed = checked.agg(F.every(F.col("held").isNotNull()).alias("confirmed"))
+    return materialize(confirmed.selectExpr("item", "IF(confirmed, class, item) AS class"))
+
+
+def _fingerprint() -> Column:
+    return F.bit_xor(F.xxhash64("basket"))
+
+
+def _tiled_pairs(lies_in: DataFrame) -> DataFrame:
+    """Each ``class`` with each ``partner_class`` of a basket. The join key is a tile, never a whole basket."""
+    widths = lies_in.groupBy("basket").agg(F.ceil(F.count("*") / TILE).alias("width"))
+    spread = join_null_safe(lies_in, widths, ["basket"]).selectExpr(
+        "basket", "class", "pmod(xxhash64(class), width) AS own", "explode(sequence(0, width - 1)) AS other"
+    )
+    return spread.join(spread.toDF("basket", "partner_class", "other", "own"), ["basket", "own", "other"])

@@ -5,30 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubbyhouse.operators.ordering import SLICE, in_slices, number_rows
-from cubbyhouse.operators.relational import top_per_key
+from cubbyhouse.operators.ordering import SLICE, in_slices, running_sums
+from cubbyhouse.operators.relational import join_null_safe, or_zero, stack
 from cubbyhouse.sources.scratch import materialize
 
 
 def allocate(choices: DataFrame, applicant: str, place: str, preference: str, rank: str, capacity: str) -> DataFrame:
-    """The rows of ``choices`` that are granted, at most one per applicant.
+    """The rows of ``choices`` that are granted, at most one per applicant, without ``capacity``.
 
     The result is as if applicants, lowest ``rank`` first, each took the place with their lowest
     ``preference`` number that still had room. Ranks must differ between applicants.
 
     This is deferred acceptance (Gale and Shapley, 1962), which with one ranking for all places has
-    exactly that outcome. Everyone asks for their best place that still admits their rank, and each
-    full place then admits no rank after the last one that fits. Only these cutoffs, one per place,
-    pass from step to step. They can only tighten, and the steps end when no place is overbooked.
+    exactly that outcome. Everyone asks for their best remaining place, and a choice is struck once
+    better ranks that ask for the place fill it. A request is final if the place has room for all
+    better ranks that still list it at all. Those applicants leave with their places, so each pass
+    reads only the undecided. The passes end when no request is struck.
     """
-    offered = in_slices(choices.where(F.col(capacity) > 0), [place, rank])
-    admitted = offered
+    undecided, granted = in_slices(choices.where(F.col(capacity) > 0), [place, rank]), []
+    asks, room = F.col("_asks") == 1, F.col(capacity)
+    struck = F.col("_asking") - F.col("_asks") >= room
     while True:
-        asked = top_per_key(admitted, [applicant], [preference], 1, "_best").select(*offered.columns)
-        queues = number_rows(asked, [place], [rank], "_position", total="_asking")
-        last_admitted = queues.where(F.col("_position") == F.col(capacity))
-        cutoffs = materialize(last_admitted.select(place, F.col(rank).alias("_cutoff"), "_position", "_asking"))
-        if cutoffs.where("_asking > _position").isEmpty():
-            return asked.drop(SLICE)
-        bounded = offered.join(cutoffs.select(place, "_cutoff"), place, "left")
-        admitted = bounded.where(F.col("_cutoff").isNull() | (F.col(rank) <= F.col("_cutoff")))
+        best = undecided.groupBy(applicant).agg(F.min(preference).alias("_best"))
+        asking = (F.col(preference) == F.col("_best")).cast("int")
+        marked = join_null_safe(undecided, best, [applicant]).withColumn("_asks", asking)
+        queues = materialize(running_sums(marked, [place], [rank], {"_listing": F.lit(1), "_asking": F.col("_asks")}))
+        if queues.where(asks & struck).isEmpty():
+            return stack([*granted, queues.where(asks)]).select(*choices.columns).drop(capacity)
+
+        final = queues.where(asks & (F.col("_listing") <= room))
+        granted.append(final)
+        taken = final.groupBy(place).agg(F.count("*").alias("_taken"))
+        others = join_null_safe(queues.where(~struck), final.select(applicant), [applicant], "left_anti")
+        lowered = join_null_safe(others, taken, [place], "left").withColumn(capacity, room - or_zero("_taken"))
+        undecided = materialize(lowered.select(*choices.columns, SLICE))

@@ -6,7 +6,7 @@ slice and pass on only one summary row per slice, so no window holds a whole gro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,18 +34,31 @@ def running_sum(
     Within a group, ``order`` must agree with the order of the slices. ``total`` names an extra
     column with the sum over the whole group.
     """
-    per_slice = sliced.groupBy(*keys, SLICE).agg(F.sum(value).alias("_sum"))
+    return running_sums(sliced, keys, order, {name: value}, {name: total} if total else None)
+
+
+def running_sums(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    totals: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``running_sum`` for several named ``values`` in one pass. ``totals`` names the columns of their totals."""
+    per_slice = sliced.groupBy(*keys, SLICE).agg(*[F.sum(value).alias(name) for name, value in values.items()])
     across = Window.partitionBy(*keys).orderBy(SLICE)
     whole_group = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = per_slice.select(
+    carried = {name: f"_carried_{name}" for name in values}
+    before = per_slice.select(
         *keys,
         SLICE,
-        (F.sum("_sum").over(across) - F.col("_sum")).alias("_carried"),
-        *([F.sum("_sum").over(whole_group).alias(total)] if total else []),
+        *[(F.sum(name).over(across) - F.col(name)).alias(carried[name]) for name in values],
+        *[F.sum(name).over(whole_group).alias(total) for name, total in (totals or {}).items()],
     )
     within = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = join_null_safe(sliced.withColumn(name, F.sum(value).over(within)), carried, [*keys, SLICE])
-    return summed.withColumn(name, F.col(name) + F.col("_carried")).drop("_carried")
+    summed = sliced.withColumns({name: F.sum(value).over(within) for name, value in values.items()})
+    joined = join_null_safe(summed, before, [*keys, SLICE])
+    return joined.withColumns({name: F.col(name) + F.col(carried[name]) for name in values}).drop(*carried.values())
 
 
 def number_rows(

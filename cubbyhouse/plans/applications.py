@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubbyhouse.functions.ages import age_in_months, whole_years
 from cubbyhouse.functions.periods import day_literal
 from cubbyhouse.operators.days import START, Days
+from cubbyhouse.operators.ordering import in_slices, number_rows
 from cubbyhouse.operators.relational import or_zero, top_per_key
 from cubbyhouse.operators.timelines import state_changes, supersede
 from cubbyhouse.sources.feeds import read_feed
@@ -29,6 +30,11 @@ def queue_rank() -> Column:
     return F.struct((1 - F.col("priv_status")).alias("ordinary"), *FILING_ORDER)
 
 
+def wish_order() -> Column:
+    """A wish's rank among those of its application, lowest first."""
+    return F.struct(*_preference())
+
+
 def application_headers(applications: DataFrame) -> DataFrame:
     """The headers without their free text, and with the filing day as ``create_date``."""
     filing_day = F.col("created_at").cast("date").alias("create_date")
@@ -83,16 +89,18 @@ def distinct_wishes(wishes: DataFrame) -> DataFrame:
 def ranked_wishes(wishes: DataFrame) -> DataFrame:
     """Each application's different kindergartens, numbered by preference in ``wish_rank``.
 
-    The window holds at most one row per kindergarten, however many rows the application has.
+    A very long list is numbered in slices, by several tasks.
     """
-    preference = Window.partitionBy("application_id").orderBy(*_preference())
-    return distinct_wishes(wishes).withColumn("wish_rank", F.row_number().over(preference)).drop("priority")
+    ordered = distinct_wishes(wishes).withColumn("preference", wish_order())
+    sliced = in_slices(ordered, ["application_id", "preference"])
+    numbered = number_rows(sliced, ["application_id"], ["preference"], "wish_rank")
+    return numbered.select("application_id", "unit_id", F.col("wish_rank").cast("int"))
 
 
 def first_choices(wishes: DataFrame) -> DataFrame:
     """The most preferred kindergarten of each application that names any."""
     named = wishes.where("unit_id IS NOT NULL")
-    return named.groupBy("application_id").agg(F.min(F.struct(*_preference()))["unit_id"].alias("unit_id"))
+    return named.groupBy("application_id").agg(F.min(wish_order())["unit_id"].alias("unit_id"))
 
 
 def distinct_privileges(privileges: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from cubbyhouse.operators import cooccurrence, matching
 from cubbyhouse.operators.cooccurrence import top_partners
 from cubbyhouse.operators.matching import allocate
 from cubbyhouse.operators.ordering import SLICE, in_slices, running_sum, with_next
 from cubbyhouse.operators.quantiles import histogram_summary
+from cubbyhouse.plans.applications import ranked_wishes
+from cubbyhouse.sources.scratch import materialize
 from tests.support import bag
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -86,6 +89,25 @@ def test_allocation_equals_serving_in_rank_order(spark, wishes, places):
     assert bag(granted.select("applicant", "place")) == Counter(allocate_one_by_one(wishes, places))
 
 
+def test_later_passes_of_an_allocation_read_only_the_undecided(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(matching, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    chain = spark.range(1, 8).selectExpr("id DIV 2 AS applicant", "(id - 1) DIV 2 AS place", "id AS preference")
+    undisputed = spark.range(100, 1100).selectExpr("id AS applicant", "id AS place", "0L AS preference")
+    choices = chain.union(undisputed).selectExpr("*", "applicant AS rank", "1 AS room")
+    granted = allocate(choices, "applicant", "place", "preference", "rank", "room")
+    assert granted.where("applicant = place").count() == granted.count() == 1004
+    first, *later = [rows.count() for rows in written]
+    assert first == 1007 and later and max(later) <= 5
+
+
+def test_a_very_long_list_of_wishes_is_ranked_by_several_tasks(spark, many_tasks):
+    wishes = spark.range(30_000).selectExpr("IF(id < 10000, 0, id) AS application_id", "id AS unit_id", "1 AS priority")
+    ranked = ranked_wishes(wishes).withColumn("task", F.spark_partition_id()).where("application_id = 0").collect()
+    assert sorted(row[1:3] for row in ranked) == [(unit, unit + 1) for unit in range(10_000)]
+    assert len({row.task for row in ranked}) > 1
+
+
 def test_histogram_percentiles_are_exact(spark):
     dice = Random(3)
     values = {key: sorted(dice.randint(-5, 20) for _ in range(size)) for key, size in enumerate([1, 2, 10, 11, 100])}
@@ -98,8 +120,11 @@ def test_histogram_percentiles_are_exact(spark):
     )
 
 
-@pytest.mark.parametrize("long_basket", [0, 4, 100])
-def test_top_partners_are_exact_whichever_baskets_count_as_long(spark, long_basket):
+@pytest.mark.parametrize(("long_basket", "colliding"), [(0, False), (0, True), (4, False), (100, False)])
+def test_top_partners_are_exact_whichever_baskets_count_as_long(spark, monkeypatch, long_basket, colliding):
+    monkeypatch.setattr(cooccurrence, "TILE", 3)
+    if colliding:
+        monkeypatch.setattr(cooccurrence, "_fingerprint", lambda: F.max(F.lit(0)))
     dice = Random(4)
     baskets = [dice.sample(range(30), size) for size in [1, 2, 2, 3, 3, 3, 4, 4, 4, 4, 12, 20, 28]] + [[40], [41, 42]]
     holding = defaultdict(set)
