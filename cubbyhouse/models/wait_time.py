@@ -53,7 +53,7 @@ def wait_time_model(spark: SparkSession, source: str, dates: ReportDates = DEFAU
     examples = materialize(examples.select("application_id", "trains", "lead", "wait_days", feature_vector(FEATURES)))
 
     training, unseen = examples.where("trains"), examples.where("NOT trains")
-    if training.count() > len(FEATURES):
+    if not training.isEmpty():
         predicted = _fit_typical_wait(training).transform(unseen)
     else:
         predicted = unseen.withColumn("prediction", F.col("lead"))

@@ -5,7 +5,8 @@ The intervals need a ``birthdate`` column and ends that are not null.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from bisect import bisect_right
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.functions.ages import age_in_months, day_reaching
 from cubbyhouse.operators.days import END, START
+from cubbyhouse.operators.timelines import best_per_day
+
+# No two dates are further apart.
+OLDEST_MONTHS = 12 * 10_000
 
 
 @dataclass(frozen=True)
@@ -23,17 +28,20 @@ class AgeBands:
     bands: tuple[int | None, ...]
 
     @classmethod
-    def from_ranges(cls, ranges: Iterable[tuple[int, int, int | None]]) -> AgeBands:
-        """Build from ``(band, from_month, to_month)``. Where ranges overlap the lowest band wins."""
-        ranges = list(ranges)
-        bounds = {month for _, low, high in ranges for month in (low, high) if month and month > 0}
-        edges = sorted({0, *bounds})
+    def from_ranges(cls, ranges: DataFrame) -> AgeBands:
+        """Build from ``(band, from_month, to_month)`` rows. Where ranges overlap the lowest band wins.
+
+        Spark resolves the ranges as a timeline, a day for each month, so that only edges are collected.
+        """
 
-        def band_at(month: int) -> int | None:
-            matching = (band for band, low, high in ranges if low <= month and (high is None or month < high))
-            return min(matching, default=None)
+        def as_day(month: str) -> Column:
+            return F.date_from_unix_date(F.greatest(F.least(month, F.lit(OLDEST_MONTHS)), F.lit(0)))
 
-        return cls(tuple(edges), tuple(band_at(month) for month in edges))
+        ends = {START: as_day("from_month"), END: as_day("to_month")}
+        spans = ranges.where("from_month IS NOT NULL").withColumns(ends).select("band", *ends)
+        winners = best_per_day(spans, [], ["band"]).select("band", *map(F.unix_date, ends)).collect()
+        gaps = {0: None} | {high: None for *_, high in winners if high < OLDEST_MONTHS}
+        return cls(*zip(*sorted((gaps | {low: band for band, low, _ in winners}).items())))
 
     def of(self, months: Column) -> Column:
         """The band of an age in months; null if the age is null or no band holds it."""
@@ -41,18 +49,17 @@ class AgeBands:
 
     def split(self, intervals: DataFrame, name: str = "age_band") -> DataFrame:
         """Cut intervals at the band edges and add each piece's band as ``name``."""
-        edges = F.lit(list(self.edges))
+        edges = _constant(self.edges, "int")
         pieces = _split(intervals, name, self._step, lambda step: F.get(edges, step))
         return pieces.withColumn(name, self._band(F.col(name)))
 
     def _step(self, months: Column) -> Column:
-        step = F.when(months >= self.edges[-1], len(self.edges) - 1)
-        for index in reversed(range(len(self.edges) - 1)):
-            step = step.when(months >= self.edges[index], index)
-        return step
+        by_month = [bisect_right(self.edges, month) - 1 for month in range(self.edges[-1])]
+        below_last_edge = F.get(_constant(by_month, "int"), months)
+        return F.when(months >= self.edges[-1], len(self.edges) - 1).otherwise(below_last_edge)
 
     def _band(self, step: Column) -> Column:
-        return F.get(F.lit(list(self.bands)).cast("array<bigint>"), step)
+        return F.get(_constant(self.bands, "bigint"), step)
 
 
 def split_by_age(intervals: DataFrame, name: str = "age", months_per_step: int = 12) -> DataFrame:
@@ -65,6 +72,11 @@ def split_by_age(intervals: DataFrame, name: str = "age", months_per_step: int =
     )
 
 
+def _constant(values: Sequence[int | None], kind: str) -> Column:
+    """An array that stays one node of the plan however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").try_cast(f"array<{kind}>")
+
+
 def _split(
     intervals: DataFrame, name: str, step_of: Callable[[Column], Column], first_month: Callable[[Column], Column]
 ) -> DataFrame:

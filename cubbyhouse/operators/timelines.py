@@ -80,7 +80,7 @@ def best_per_day(
     gathered = contenders.groupBy(*keys).agg(F.sort_array(F.collect_set("_claim"), not greatest).alias("_claims"))
 
     covering = f"filter(_claims, claim -> claim.{START} <= day AND day < claim.{END})"
-    differs = "NOT _winners[i] <=> get(_winners, i - 1)"
+    differs = "NOT get(_winners, i) <=> get(_winners, i - 1)"
     decided = (
         gathered.selectExpr("*", f"sort_array(array_union(_claims.{START}, _claims.{END})) AS _days")
         .selectExpr(*keys, "_days", f"transform(_days, day -> get({covering}, 0).row) AS _winners")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubbyhouse.operators.days import END, START, Days
-from cubbyhouse.operators.relational import stack
+from cubbyhouse.operators.relational import stack, top_per_key
 from cubbyhouse.operators.temporal_joins import overlap_join
 from cubbyhouse.operators.timelines import best_per_day, fill_gaps
 from cubbyhouse.plans.applications import FILING_ORDER
@@ -24,11 +24,15 @@ def attending_spells(placed: DataFrame, groups: DataFrame, days: Days) -> DataFr
     return overlap_join(placed, versions, ["group_id"], days, how="left")
 
 
-def waiting_spells(open_applications: DataFrame, placed: DataFrame) -> DataFrame:
+def waiting_spells(open_applications: DataFrame, placed: DataFrame, days: Days) -> DataFrame:
     """Who has an open application and no place, counted once, under the application filed first.
 
     A place is treated as one more claim on the child's day, one that beats every application.
+    A single day needs no timeline.
     """
+    if days.first == days.last:
+        unplaced = days.clip(open_applications).join(days.clip(placed), "child_id", "left_anti")
+        return top_per_key(unplaced, ["child_id"], FILING_ORDER, 1, "_filed").drop("_filed")
     claims = stack(
         [
             open_applications.withColumn("waits", F.lit(True)),

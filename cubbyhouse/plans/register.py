@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,41 @@ from cubbyhouse.settings import DEFAULT_DATES, ReportDates
 from cubbyhouse.sources.feeds import read_feed
 from cubbyhouse.sources.scratch import materialize
 
-MAX_AGE_RANGES = 1000
+# The tables that each table is worked out from. Every entry comes after those that it names.
+DEPENDS_ON = {
+    "placed": {"placements"},
+    "open_by_status": {"applications", "statuses", "wishes"},
+    "open_applications": {"open_by_status"},
+    "attending": {"placed", "groups"},
+    "waiting_by_status": {"open_by_status", "placed"},
+    "waiting": {"open_applications", "waiting_by_status"},
+    "unit_changes": {"open_applications", "attending"},
+    "group_changes": {"move_requests", "attending", "groups"},
+}
+# Spells that are cut by status count the same as whole ones, so the first table serves as the second too.
+WITHOUT_STATUS = {"open_by_status": "open_applications", "waiting_by_status": "waiting"}
 
 
 class Register:
     """The feeds in the folder ``source``, cleaned, and the lists that follow from them.
 
     Every table is a lazy DataFrame that is planned when first used. Lists are worked out for
-    ``days`` only, which is the whole history unless narrowed with ``on``.
+    ``days`` only, which is the whole history unless narrowed with ``on``. Any ``feeds`` that are
+    given take the place of the folder's.
     """
 
-    def __init__(self, spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        dates: ReportDates = DEFAULT_DATES,
+        feeds: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.source = source
         self.dates = dates
         self.days = dates.history
-        self._feeds: dict[str, DataFrame] = {}
+        self._feeds = dict(feeds or {})
 
     def on(self, days: Days) -> Register:
         """This register for some of its days. Tables that it already holds are kept."""
@@ -43,18 +63,18 @@ class Register:
         return other
 
     def using(self, **tables: DataFrame) -> Register:
-        """This register with some tables taken from elsewhere, such as their stored copies."""
-        other = copy.copy(self)
-        if "waiting_by_status" in tables:
-            # Spells that are cut by status count the same as whole ones, so one table serves as both.
-            other.waiting = tables["waiting_by_status"].drop("status")
-        vars(other).update(tables)
-        return other
+        """This register with some tables taken from elsewhere. What follows from them is worked out anew."""
+        other, changed = copy.copy(self), set(tables)
+        for name, inputs in DEPENDS_ON.items():
+            if inputs & changed:
+                changed.add(name)
+                vars(other).pop(name, None)
+        return other._holding(tables)
 
     def sharing(self, *names: str) -> Register:
         """This register with the named tables computed once, for jobs that use them repeatedly."""
         tables = run_together({name: partial(materialize, getattr(self, name)) for name in names})
-        return self.using(**tables)
+        return copy.copy(self)._holding(tables)
 
     def feed(self, name: str) -> DataFrame:
         """A raw feed, checked against its declared schema."""
@@ -108,18 +128,9 @@ class Register:
 
     @cached_property
     def age_bands(self) -> AgeBands:
-        """The dictionary's age categories. The few different ranges become part of the plan."""
-        ranges = (
-            self.feed("dictionary_entries")
-            .where("kind = 'age_category' AND from_month IS NOT NULL")
-            .groupBy("from_month", "to_month")
-            .agg(F.min("entry_id").alias("band"))
-            .select("band", "from_month", "to_month")
-            .take(MAX_AGE_RANGES + 1)
-        )
-        if len(ranges) > MAX_AGE_RANGES:
-            raise ValueError(f"the dictionary has more than {MAX_AGE_RANGES} different age ranges")
-        return AgeBands.from_ranges(ranges)
+        """The dictionary's age categories."""
+        categories = self.feed("dictionary_entries").where("kind = 'age_category'")
+        return AgeBands.from_ranges(categories.selectExpr("entry_id AS band", "from_month", "to_month"))
 
     @cached_property
     def placed(self) -> DataFrame:
@@ -131,6 +142,11 @@ class Register:
         """When each application is open, with its child, preferred start and first choice."""
         return self._described(applications.open_periods(self.statuses, self.days))
 
+    @cached_property
+    def open_by_status(self) -> DataFrame:
+        """The same periods, cut further where the application's ``status`` changes."""
+        return self._described(applications.open_periods(self.statuses, self.days, by_status=True))
+
     @cached_property
     def attending(self) -> DataFrame:
         """The spells of the children who hold a place."""
@@ -139,13 +155,12 @@ class Register:
     @cached_property
     def waiting(self) -> DataFrame:
         """The spells of the children who wait for a place."""
-        return lists.waiting_spells(self.open_applications, self.placed)
+        return lists.waiting_spells(self.open_applications, self.placed, self.days)
 
     @cached_property
     def waiting_by_status(self) -> DataFrame:
         """The same spells, cut further where the application's ``status`` changes."""
-        periods = applications.open_periods(self.statuses, self.days, by_status=True)
-        return lists.waiting_spells(self._described(periods), self.placed)
+        return lists.waiting_spells(self.open_by_status, self.placed, self.days)
 
     @cached_property
     def unit_changes(self) -> DataFrame:
@@ -181,6 +196,11 @@ class Register:
         """Cut spells where the child outgrows an age category and add ``age_band``."""
         return self.age_bands.split(self.with_birthdate(self.days.clip(spells)))
 
+    def _holding(self, tables: Mapping[str, DataFrame]) -> Register:
+        whole = {plain: tables[cut].drop("status") for cut, plain in WITHOUT_STATUS.items() if cut in tables}
+        vars(self).update(whole, **tables)
+        return self
+
     def _described(self, periods: DataFrame) -> DataFrame:
         headers = self.applications.select("application_id", "child_id", "created_at", "pref_date")
         return self.with_first_choice(periods.join(headers, "application_id"))

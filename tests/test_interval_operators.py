@@ -186,4 +186,12 @@ def test_ages_and_bands_change_on_the_right_day(spark):
     assert bag(SPAN.expand(split_by_age(spells))) == years
     assert bag(SPAN.expand(split_by_age(spells, months_per_step=1))) == Counter(ages)
     bands = Counter((one, born, band(age)) for one, born, age in ages)
-    assert bag(SPAN.expand(AgeBands.from_ranges(ranges).split(spells))) == bands
+    dictionary = spark.createDataFrame(ranges, "band long, from_month int, to_month int")
+    assert bag(SPAN.expand(AgeBands.from_ranges(dictionary).split(spells))) == bands
+
+
+@pytest.mark.parametrize(("count", "expected"), [(0, [None] * 4), (5000, [0, 98, 4999, None])])
+def test_there_may_be_any_number_of_age_ranges(spark, count, expected):
+    ranges = spark.range(count).selectExpr("id AS band", "int(id) AS from_month", "int(id + 3) AS to_month")
+    ages = spark.sql("SELECT explode(array(0, 100, 5001, 5002)) AS months")
+    assert [row[0] for row in ages.select(AgeBands.from_ranges(ranges).of(ages.months)).collect()] == expected
