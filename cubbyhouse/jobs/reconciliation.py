@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.operators.days import Days
 from cubbyhouse.operators.relational import or_zero, stack
+from cubbyhouse.plans.publishing import with_stored_spells
 from cubbyhouse.plans.register import Register
-from cubbyhouse.report.model import REPORT_FACTS, report_tables
+from cubbyhouse.report.facts import STORED_FACTS
+from cubbyhouse.report.model import REPORT_FACTS
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
 from cubbyhouse.sources.warehouse import Warehouse
 
@@ -50,11 +52,24 @@ def reconcile(spark: SparkSession, tables: Mapping[str, DataFrame], days: Days)
 def report_reconciliation(
     spark: SparkSession, source: str, warehouse: str | None = None, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Reconcile the days since the cutoff in a loaded warehouse, or else in freshly computed tables."""
+    """Reconcile the days since the cutoff in a loaded warehouse, or else in freshly computed tables.
+
+    A stored table is never recomputed: if it is missing or lacks days, ``TableBehind`` names it.
+    """
     register = Register(spark, source, replace(dates, first_day=dates.recent.first))
     if warehouse:
-        tables = report_tables(register, Warehouse(spark, warehouse))
+        tables = _as_stored(register, Warehouse(spark, warehouse))
     else:
         register = register.sharing("attending", "waiting_by_status")
         tables = {name: REPORT_FACTS[name].rows(register) for name in TOTALS}
     return reconcile(spark, tables, dates.recent)
+
+
+def _as_stored(register: Register, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The warehouse's own tables. Those that a load does not store are counted from its spells."""
+    spells, tables = with_stored_spells(register, warehouse, ["waiting_by_status"]), {}
+    for name in TOTALS:
+        fact = REPORT_FACTS[name]
+        stored = fact in STORED_FACTS or warehouse.dated(fact.name).exists()
+        tables[name] = fact.read(warehouse, register.dates) if stored else fact.rows(spells)
+    return tables

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -80,21 +80,30 @@ class DailyTable:
             pieces = pieces.where(F.col("month").isin(*months))
         return self._named(register.days.expand(pieces.hint("rebalance", "month")))
 
+    def complete_days(self, dates: ReportDates) -> Days:
+        """The days for which a load makes the table whole. Events dated after the load date may yet come."""
+        days = self.days(dates)
+        return replace(days, last=min(days.last, dates.load_date))
+
     def publish(self, register: Register, warehouse: Warehouse, **marks: Mark) -> DataFrame:
         """Replace the stored table, noting its days and any other marks, and return it as read back."""
-        days = self.days(register.dates)
-        rows = self.rows_to_store(register.on(days))
-        warehouse.dated(self.name).replace(rows, **complete_for(days), **marks)
+        rows = self.rows_to_store(register.on(self.days(register.dates)))
+        warehouse.dated(self.name).replace(rows, **complete_for(self.complete_days(register.dates)), **marks)
         return self.read(warehouse, register.dates)
 
-    def is_stored(self, warehouse: Warehouse, dates: ReportDates) -> bool:
-        """Whether the warehouse holds all the days that the table covers at these dates."""
-        stored = warehouse.dated(self.name).complete_days()
-        return stored is not None and stored.includes(self.days(dates))
-
     def read(self, warehouse: Warehouse, dates: ReportDates) -> DataFrame:
-        """The stored table. Raises ``SchemaError`` if it does not have the declared columns."""
-        return warehouse.dated(self.name).read_days(self.days(dates), self.schema)
+        """The stored table. Raises ``TableBehind`` if it lacks days, and ``SchemaError`` if it lacks columns."""
+        stored = warehouse.dated(self.name)
+        stored.require_days(self.complete_days(dates))
+        return stored.read_days(self.days(dates), self.schema)
+
+    def summed_from(self, finer: DailyTable, rows: DataFrame, sums: Collection[str], dates: ReportDates) -> DataFrame:
+        """This table from the ``rows`` of a finer one. Without ``sums`` it only picks days and columns."""
+        plain = rows.toDF(*finer.columns.values()).where(self.days(dates).holds(F.col("date")))
+        if sums:
+            keys = [column for column in self.columns.values() if column not in sums]
+            plain = plain.groupBy(*keys).agg(*[F.sum(column).alias(column) for column in sums])
+        return self._named(plain)
 
     def _intervals(self, register: Register) -> DataFrame:
         kept = [plain for plain in self.columns.values() if plain != "date"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from cubbyhouse.plans.daily_table import DailyTable
 from cubbyhouse.plans.register import Register
 from cubbyhouse.session import run_together
-from cubbyhouse.sources.tables import Mark, complete_for
+from cubbyhouse.sources.tables import complete_for
 from cubbyhouse.sources.warehouse import Warehouse
 
 # The register's spells with their warehouse names. The second pair is built from the first.
@@ -22,6 +21,7 @@ SPELL_TABLES = BASE_SPELLS | CHANGE_SPELLS
 
 def store_spells(register: Register, warehouse: Warehouse, wanted: Collection[str] = tuple(SPELL_TABLES)) -> Register:
     """Store the wanted spells and return a register that reads them back."""
+    register = register.sharing("placed", "open_by_status")
     for step in (BASE_SPELLS, CHANGE_SPELLS):
         writes = {
             spells: partial(warehouse.store, table, getattr(register, spells), **complete_for(register.days))
@@ -32,24 +32,14 @@ def store_spells(register: Register, warehouse: Warehouse, wanted: Collection[st
     return register
 
 
-def with_stored_spells(register: Register, warehouse: Warehouse) -> Register:
-    """A register that reads the warehouse's spells, with its dates cut to the days that they cover."""
-    tables = {spells: warehouse.table(table) for spells, table in SPELL_TABLES.items()}
-    held = {spells: table for spells, table in tables.items() if table.exists()}
-    if not held:
-        raise FileNotFoundError(f"{warehouse.path} has not been loaded")
-    covered = [table.complete_days() for table in held.values()]
-    dates = replace(
-        register.dates,
-        first_day=max(register.dates.first_day, *[days.first for days in covered]),
-        load_date=min(register.dates.load_date, *[days.last for days in covered]),
-    )
-    stored = {spells: table.read() for spells, table in held.items()}
-    return Register(register.spark, register.source, dates).using(**stored)
-
-
-def publish_tables(
-    register: Register, warehouse: Warehouse, tables: Iterable[DailyTable], **marks: Mark
-) -> dict[str, DataFrame]:
+def with_stored_spells(register: Register, warehouse: Warehouse, wanted: Collection[str]) -> Register:
+    """A register that reads the warehouse's spells. Raises ``TableBehind`` if they lack any of its days."""
+    tables = {spells: warehouse.table(SPELL_TABLES[spells]) for spells in wanted}
+    for table in tables.values():
+        table.require_days(register.days)
+    return register.using(**{spells: table.read() for spells, table in tables.items()})
+
+
+def publish_tables(register: Register, warehouse: Warehouse, tables: Iterable[DailyTable]) -> dict[str, DataFrame]:
     """Replace the tables side by side and return them, by name, as read back."""
-    return run_together({table.name: partial(table.publish, register, warehouse, **marks) for table in tables})
+    return run_together({table.name: partial(table.publish, register, warehouse) for table in tables})

@@ -14,12 +14,9 @@ from cubbyhouse.plans import attendance
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
 from cubbyhouse.sources.feeds import read_feed
-from cubbyhouse.sources.warehouse import Warehouse
 
 # The scheduler's name for the nightly load. Its first three letters are Cyrillic.
 LOAD_TASK = "ЭДС_load_declarations"
-# The warehouse table in which the nightly load records itself under that name.
-RUN_LOG = "load_runs"
 # The report's blank row labels, which differ only in length, with their display positions.
 DISPLAY_ORDER = ((" ", 1), ("  ", 3), ("    ", 4), ("   ", 2))
 
@@ -120,11 +117,6 @@ def report_dictionaries(spark: SparkSession, source: str) -> DataFrame:
     return stack(listings).select("table_name", "id", "label", "legal_id")
 
 
-def last_upload(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """When the load last ran: one row per task of exactly its name.
-
-    The warehouse's own record is used if it has one, and otherwise the scheduler's task list.
-    """
-    log = Warehouse(spark, warehouse).table(RUN_LOG) if warehouse else None
-    tasks = log.read() if log and log.exists() else read_feed(spark, source, "load_tasks")
-    return tasks.where(F.col("name") == LOAD_TASK).selectExpr("last_run AS lastRun")
+def last_upload(spark: SparkSession, source: str) -> DataFrame:
+    """When the load last ran: one row per task of exactly its name in the scheduler's list."""
+    return read_feed(spark, source, "load_tasks").where(F.col("name") == LOAD_TASK).selectExpr("last_run AS lastRun")

@@ -155,7 +155,7 @@ QUEUE_BY_PRIVILEGE = DailyTable(
     "queue_by_privilege",
     queue.by_privilege,
     lambda dates: dates.recent,
-    dict(total_decl_cnt="children", date="date", unitID="unit_id", priv_status="priv_status"),
+    dict(total_decl_cnt="children", date="date", unitID="unit_id", priv_status1="priv_status"),
 )
 DEMAND_BY_WISHED_UNIT = DailyTable(
     "demand_by_wished_unit",
@@ -194,6 +194,14 @@ STORED_FACTS = (
     PRIVILEGE_BY_MUNICIPALITY,
     REFERRALS_DAILY,
 )
+# The facts that are sums of a stored one, with the plan's columns that are summed.
+SUMS_OF_STORED = {
+    ATTENDANCE_DAILY.name: (GROUP_OCCUPANCY, attendance.OCCUPANCY_MEASURES),
+    ATTENDANCE_MONTH_START.name: (GROUP_OCCUPANCY, attendance.OCCUPANCY_MEASURES),
+    ATTENDANCE_BY_PRIVILEGE_RECENT.name: (ATTENDANCE_BY_PRIVILEGE, ()),
+    TRANSFER_MONTH_START.name: (TRANSFER_BY_AGE, ("children",)),
+    TRANSFER_TOTAL.name: (TRANSFER_BY_AGE, ("children",)),
+}
 
 
 def unit_capacity(

@@ -10,6 +10,7 @@ from cubbyhouse.session import build_session
 from cubbyhouse.sources.warehouse import Warehouse
 from tests.odd_register import odd_feeds
 from tests.support import write_feeds
+from tests.village import village_feeds
 
 
 @pytest.fixture(scope="session")
@@ -27,16 +28,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_session("local[*]", settings)
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     """The smallest sample of the register."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_source() -> str:
     """A sample that is large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +52,12 @@ def odd_source(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_feeds(tmp_path_factory.mktemp("odd"), **odd_feeds(seed=1))
 
 
+@pytest.fixture(scope="session")
+def village_source(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A register that is small enough to work out by hand."""
+    return write_feeds(tmp_path_factory.mktemp("village"), **village_feeds())
+
+
 @pytest.fixture
 def make_source(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes the given rows per feed to a new source folder."""

@@ -11,18 +11,19 @@ import pytest
 from cubbyhouse.definitions import definition
 from cubbyhouse.jobs.catch_up import catch_up
 from cubbyhouse.jobs.export import localized_export
-from cubbyhouse.jobs.nightly import nightly_load
-from cubbyhouse.jobs.placements import PLACEMENT_BATCH, PLACEMENTS, extract_changes, merge_placements
+from cubbyhouse.jobs.nightly import RUN_LOG, nightly_load
+from cubbyhouse.jobs.placements import PLACEMENT_BATCH, PLACEMENTS, extract_changes, high_water, merge_placements
 from cubbyhouse.jobs.reconciliation import report_reconciliation
 from cubbyhouse.jobs.restate import restate_attendance
 from cubbyhouse.jobs.validation import QUARANTINE, feed_validation
 from cubbyhouse.plans.register import Register
 from cubbyhouse.report import facts
-from cubbyhouse.report.dimensions import LOAD_TASK, RUN_LOG
+from cubbyhouse.report.dimensions import LOAD_TASK
 from cubbyhouse.report.model import REPORT_FACTS, load_report
 from cubbyhouse.settings import DEFAULT_DATES
 from cubbyhouse.sources.feeds import FEED_SCHEMAS
 from cubbyhouse.sources.schemas import SchemaError
+from cubbyhouse.sources.tables import TableBehind
 from cubbyhouse.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, bag, day, stopped_before_commit, write_feed
 
@@ -72,11 +73,19 @@ def test_the_report_has_its_tables_and_no_others(spark, loaded, odd_source):
     assert len(tables) == 29
     assert {view.name for view in session.catalog.listTables()} == {name.lower() for name in tables}
     assert session.sql("SELECT `types.type` FROM types WHERE `types.pos` = 2").first()[0] == "   "
-    assert_same_rows(tables["LastUpload"], loaded.table(RUN_LOG).read().select("last_run"))
+    assert_matches_sql(tables["LastUpload"], odd_source, definition("last_upload"))
+    assert_matches_sql(tables["Units"], odd_source, definition("unit_dim"))
     for name, fact in REPORT_FACTS.items():
         assert_matches_sql(session.table(name), odd_source, definition(fact.name))
 
 
+def test_sums_of_stored_facts_read_nothing_else(spark, loaded, odd_source):
+    tables = load_report(spark.newSession(), odd_source, loaded.path)
+    sources = {"Child_change1": "transfer_by_age", "Child_visit_by_priv": "attendance_by_privilege"}
+    for name, stored in sources.items():
+        assert {Path(file).parents[2].name for file in tables[name].inputFiles()} == {stored}
+
+
 @pytest.mark.parametrize("cutoff", [date(2018, 3, 10), date(2021, 1, 15)])
 def test_cutoff_and_pinned_day_move_without_a_new_load(spark, loaded, odd_source, cutoff):
     dates = replace(DEFAULT_DATES, cutoff=cutoff, pinned_day=date(2021, 2, 1))
@@ -85,11 +94,26 @@ def test_cutoff_and_pinned_day_move_without_a_new_load(spark, loaded, odd_source
         assert_same_rows(tables[name], REPORT_FACTS[name].rows(Register(spark, odd_source, dates)))
 
 
-def test_the_report_ends_where_the_warehouse_does(spark, loaded, odd_source):
+def test_a_warehouse_that_is_behind_is_refused(spark, loaded, odd_source):
     later = replace(DEFAULT_DATES, load_date=date(2021, 9, 1))
-    tables = load_report(spark.newSession(), odd_source, loaded.path, later)
-    assert_matches_sql(tables["Units"], odd_source, definition("unit_dim"))
-    assert_matches_sql(tables["Child_visit_alldays"], odd_source, definition("attendance_daily"))
+    with pytest.raises(TableBehind, match="attending_spells holds 2015-01-01 to 2021-08-01"):
+        load_report(spark.newSession(), odd_source, loaded.path, later)
+
+
+@pytest.mark.parametrize("job", [load_report, report_reconciliation])
+def test_a_lagging_or_missing_table_is_named_and_not_recomputed(spark, loaded, odd_source, tmp_path, job):
+    table = loaded.dated("attendance_by_age")
+    table.mark(last_complete_day="2021-05-15")
+    try:
+        with pytest.raises(TableBehind, match="attendance_by_age holds"):
+            job(spark.newSession(), odd_source, loaded.path)
+    finally:
+        table.mark(last_complete_day="2021-08-01")
+    for stored in Path(loaded.path).iterdir():
+        if stored.name != "queue_detail":
+            (tmp_path / stored.name).symlink_to(stored)
+    with pytest.raises(TableBehind, match="queue_detail has not been loaded"):
+        job(spark.newSession(), odd_source, str(tmp_path))
 
 
 def test_reconciliation_shows_a_faulty_stored_table(spark, loaded, odd_source):
@@ -122,6 +146,17 @@ def test_a_bad_feed_stops_the_load_before_it_writes(spark, make_source, warehous
     assert not Path(warehouse.path).exists()
 
 
+@pytest.mark.parametrize("job", [nightly_load, feed_validation])
+def test_a_column_missing_from_a_later_file_stops_a_job_before_it_writes(spark, tmp_path, warehouse, job):
+    for name in FEED_SCHEMAS.keys() - {"placements"}:
+        write_feed(tmp_path / f"{name}.parquet", name, [])
+    write_feed(tmp_path / "placements.parquet" / "0.parquet", "placements", [placement(1, 1)])
+    feed(spark, placement(2, 1)).drop("end_date").write.parquet(f"{tmp_path}/placements.parquet", "append")
+    with pytest.raises(SchemaError, match="end_date is missing"):
+        job(spark, str(tmp_path), warehouse.path)
+    assert not Path(warehouse.path).exists()
+
+
 def test_merge_actions_and_replay(spark, warehouse):
     merge_placements(feed(spark, *[placement(number, 2, end_date=day(9)) for number in (1, 2, 3, 4)]), warehouse)
     later = dict(extracted_on=day(2))
@@ -145,6 +180,8 @@ def test_changes_are_taken_from_the_mark_on(spark, warehouse):
     held = feed(spark, placement(1, 1), placement(2, 2))
     assert bag(extract_changes(held, warehouse).select("placement_id", "is_new")) == Counter([(1, True), (2, True)])
     merge_placements(held, warehouse)
+    merge_placements(feed(spark, placement(9, 0)), warehouse)
+    assert high_water(warehouse) == "2020-03-08 02:30:00"
 
     source = held.union(feed(spark, placement(3, 1), placement(4, 3), placement(4, 3)))
     with stopped_before_commit(PLACEMENT_BATCH):
@@ -170,9 +207,10 @@ def test_placement_files_are_needed_until_attendance_has_been_restated(spark, ma
     register = Register(spark, make_source())
     restate_attendance(feed(spark, placement(1, 1, end_date=day(3))), register, warehouse)
     merge_placements(feed(spark, placement(1, 2, end_date=day(3))), warehouse)
+    warehouse.table(PLACEMENTS).compact()
     assert warehouse.unused_folders() == []
     assert restate_attendance(feed(spark), register, warehouse).isEmpty()
-    assert [Path(folder).parent.name for folder in warehouse.unused_folders()] == [PLACEMENTS]
+    assert [Path(folder).parent.name for folder in warehouse.unused_folders()] == [PLACEMENTS] * 2
 
 
 def test_restating_adds_no_days_after_the_last_complete_one(spark, make_source, warehouse):
