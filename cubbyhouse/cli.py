@@ -12,37 +12,43 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cubbyhouse.catalog import QUERIES
-from cubbyhouse.jobs.catch_up import catch_up
-from cubbyhouse.jobs.daily_lists import DAILY_LISTS
+from cubbyhouse.jobs.catch_up import DAILY_TABLES, catch_up, catch_up_warehouse
+from cubbyhouse.jobs.nightly import changes_per_month, load_warehouse
 from cubbyhouse.jobs.placements import extract_changes, merge_placements
 from cubbyhouse.jobs.restate import restate_attendance
+from cubbyhouse.jobs.source_load import load_from_database
 from cubbyhouse.plans.register import Register
-from cubbyhouse.report.model import REPORT_FACTS, load_report, table_sizes
+from cubbyhouse.report.model import load_report, table_sizes
 from cubbyhouse.session import build_session
 from cubbyhouse.settings import ReportDates
 from cubbyhouse.sources.database import Database, land_table
 from cubbyhouse.sources.feeds import read_feed, stream_feed
 from cubbyhouse.sources.schemas import SchemaError
 from cubbyhouse.sources.scratch import temporary_stages
+from cubbyhouse.sources.tables import TableBehind
 from cubbyhouse.sources.warehouse import Warehouse
 from cubbyhouse.streaming import applications, placements
 
 # JDBC options that are read from the environment, to keep them out of process lists.
 CREDENTIAL_VARIABLES = {"user": "CUBBYHOUSE_DB_USER", "password": "CUBBYHOUSE_DB_PASSWORD"}
-DAILY_TABLES = {table.name: table for table in (*DAILY_LISTS, *REPORT_FACTS.values())}
 STREAMS = ("placements", "group_headcounts", "application_states", "weekly_referrals", "referral_notices")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Its result goes whole to ``--output``; without that, a preview is shown."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "run":
+        for ending, option in (("_load", "warehouse"), ("_export", "target")):
+            if args.name.endswith(ending) and not getattr(args, option):
+                parser.error(f"{args.name} needs --{option}, or what it writes would be lost")
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     try:
         _execute(spark or build_session(), args)
-    except (FileNotFoundError, SchemaError) as error:
+    except (FileNotFoundError, SchemaError, TableBehind) as error:
         raise SystemExit(f"cubbyhouse: {error}") from error
 
 
@@ -63,6 +69,12 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return query(spark, args.source, **{name: value for name, value in offered.items() if name in accepted})
 
 
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the nightly load and show the months that it changed."""
+    refreshed = load_warehouse(Register(spark, args.source, _dates(args)), Warehouse(spark, args.warehouse))
+    return changes_per_month(refreshed).where("rows_removed + rows_added > 0")
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the report from a warehouse and query it."""
     tables = load_report(spark, args.source, args.warehouse, _dates(args))
@@ -82,10 +94,14 @@ def _restate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Add the days that a stored daily table lacks."""
-    stored = Warehouse(spark, args.warehouse).dated(args.table)
-    added = catch_up(DAILY_TABLES[args.table], Register(spark, args.source, _dates(args)), stored)
-    print(f"added {added} days to {args.table}")
+    """Add the days that the warehouse's tables lack, or those of one table."""
+    register, warehouse = Register(spark, args.source, _dates(args)), Warehouse(spark, args.warehouse)
+    if args.table:
+        added = {args.table: catch_up(DAILY_TABLES[args.table], register, warehouse.dated(args.table))}
+    else:
+        added = catch_up_warehouse(register, warehouse)
+    for table, days in added.items():
+        print(f"added {days} days to {table}")
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -112,30 +128,42 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land columns and rows of a database table."""
-    credentials = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
     columns = {column: name or column for column, _, name in (entry.partition("=") for entry in args.columns)}
-    database = Database(args.url, credentials)
+    database = _database(args)
     return land_table(spark, database, args.table, columns, args.landing, args.where, args.split_by, args.readers)
 
 
+def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring the eight feeds from the database into the warehouse, of placements only what changed."""
+    tables = dict(entry.split("=", 1) for entry in args.tables)
+    return load_from_database(spark, _database(args), args.warehouse, tables, args.readers)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """Print the warehouse's data folders that no current table needs."""
     for folder in Warehouse(spark, args.warehouse).unused_folders():
         print(folder)
 
 
+def _database(args: Namespace) -> Database:
+    credentials = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    return Database(args.url, credentials)
+
+
 def _dates(args: Namespace) -> ReportDates:
     return ReportDates(**{field.name: getattr(args, field.name) for field in fields(ReportDates)})
 
 
 def _parser() -> ArgumentParser:
-    source, warehouse, output = (ArgumentParser(add_help=False) for _ in range(3))
+    source, warehouse, output, database = (ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--source", required=True, help="folder with the register's Parquet extracts")
     for name, default in asdict(ReportDates(load_date=date.today())).items():
         flag = "--" + name.replace("_", "-")
         source.add_argument(flag, type=date.fromisoformat, default=default, help="default: %(default)s")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     output.add_argument("--output", help="new folder for the result, as Parquet")
+    database.add_argument("--url", required=True, help="JDBC URL")
+    database.add_argument("--readers", type=int, default=8, help="connections at once; default: %(default)s")
 
     parser = ArgumentParser(prog="cubbyhouse", description="Kindergarten enrolment reporting on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -148,15 +176,17 @@ def _parser() -> ArgumentParser:
 
     run = command("run", _run, source, output)
     run.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    run.add_argument("--warehouse", help="folder of the stored tables; default: a new scratch folder")
+    run.add_argument("--warehouse", help="folder of the stored tables, which a load must have")
     run.add_argument("--target", help="new folder for the text files of an export")
 
     report = command("report", _report, source, warehouse, output)
     report.add_argument("--sql", help="a query over the report's tables; default: their sizes")
 
+    command("update", _update, source, warehouse, output)
     command("merge", _merge, source, warehouse, output)
     command("restate", _restate, source, warehouse, output)
-    command("catch-up", _catch_up, source, warehouse).add_argument("table", choices=DAILY_TABLES, metavar="table")
+    behind = command("catch-up", _catch_up, source, warehouse)
+    behind.add_argument("table", nargs="?", choices=DAILY_TABLES, metavar="table", help="default: all that are stored")
     command("unused", _unused, warehouse)
 
     follow = command("follow", _follow, source, warehouse)
@@ -164,12 +194,13 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--every", help="keep running at this interval, like '5 minutes'; default: stop when done")
     follow.add_argument("--files-per-batch", type=int)
 
-    extract = command("extract", _extract, output)
-    extract.add_argument("--url", required=True, help="JDBC URL")
+    fetch = command("fetch", _fetch, database, warehouse, output)
+    fetch.add_argument("--tables", nargs="+", default=[], help="FEED=TABLE for each table that is named differently")
+
+    extract = command("extract", _extract, database, output)
     extract.add_argument("--table", required=True, help="as the database's SQL spells it")
     extract.add_argument("--columns", required=True, nargs="+", help="each as COLUMN or COLUMN=NEW_NAME")
     extract.add_argument("--where", default="1 = 1", help="a condition in the database's SQL")
     extract.add_argument("--split-by", help="number or date column by which to share the rows among readers")
-    extract.add_argument("--readers", type=int, default=8)
     extract.add_argument("--landing", required=True, help="folder of the landed table; SOURCE/FEED makes it a feed")
     return parser

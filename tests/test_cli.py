@@ -21,6 +21,13 @@ def test_an_unknown_query_is_refused():
         main(["run", "nothing", "--source", "anywhere"])
 
 
+@pytest.mark.parametrize(("name", "option"), [("nightly_load", "--warehouse"), ("localized_export", "--target")])
+def test_a_job_must_be_told_where_to_write(capsys, name, option):
+    with pytest.raises(SystemExit):
+        main(["run", name, "--source", "anywhere"])
+    assert f"{name} needs {option}" in capsys.readouterr().err
+
+
 def test_a_missing_feed_or_warehouse_is_named(spark, odd_source, tmp_path):
     with pytest.raises(SystemExit, match="has no feed placements"):
         main(["run", "placement_intervals", "--source", str(tmp_path)], spark)
