@@ -35,6 +35,10 @@ class Link:
 class Selection:
     """The ``chosen`` values per field, applied to ``tables``. A null is never chosen.
 
+    A choice spreads from its *anchor*, the first table that has the field, so list dimensions and
+    bridges before facts. Other tables with the field filter their own rows but restrict nothing:
+    a kindergarten is not excluded on the days on which one of its facts has no row.
+
     ``days`` says where most intervals lie, which matters only for speed.
     """
 
@@ -50,7 +54,7 @@ class Selection:
             if link.other in self._branch(link.one):
                 raise ValueError(f"linking {link.one} and {link.other} closes a loop")
             self._neighbours[link.one][link.other] = self._neighbours[link.other][link.one] = link.keys
-        self._with_choices = {name for name, table in tables.items() if set(table.columns) & set(chosen)}
+        self._anchors = {field: next(name for name in tables if field in tables[name].columns) for field in chosen}
         self._sent: dict[tuple, DataFrame] = {}
         self._sending: dict[tuple, Lock] = {}
 
@@ -74,9 +78,16 @@ class Selection:
         return {name}.union(*onward)
 
     def _senders(self, name: str, away_from: str | None = None) -> tuple[str, ...]:
-        """The neighbours behind which something is chosen. Only they restrict the table."""
-        others = (other for other in self._neighbours[name] if other != away_from)
-        return tuple(other for other in others if self._branch(other, name) & self._with_choices)
+        """The neighbours that restrict a table: those behind which a choice is anchored.
+
+        A choice in a link's own key need not be sent, since the table applies it itself.
+        """
+        return tuple(
+            other
+            for other, keys in self._neighbours[name].items()
+            if other != away_from
+            and any(anchor in self._branch(other, name) for field, anchor in self._anchors.items() if field not in keys)
+        )
 
     def _over_time(self, one: str, other: str) -> bool:
         return START in self._tables[one].columns and START in self._tables[other].columns

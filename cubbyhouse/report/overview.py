@@ -64,7 +64,7 @@ def period_rollup(spark: SparkSession, source: str, dates: ReportDates = DEFAULT
     given for the period's last day and as its daily mean, both within the reported days.
     """
     days = dates.recent
-    register = Register(spark, source, dates).on(days)
+    register = Register(spark, source, dates).on(days).sharing("placed", "open_applications").sharing("waiting")
     sources = [
         attendance.place_ledger(register).select("unit_id", START, END, "attending"),
         _counted(register.waiting, "waiting"),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cubbyhouse.operators.associations import Link, Selection
 from cubbyhouse.operators.days import END, START, Days, on_day
@@ -52,7 +54,9 @@ def linked_tables(register: Register) -> dict[str, DataFrame]:
 
     Two facts link by what their columns hold rather than by what they are called: ``unitID`` of
     ``Children_priv`` is taken as ``moID``, and ``age_by_create`` of ``Child_quene_age`` as ``unitID``.
+    The facts come last, so that a field which they share is anchored at its dimension or bridge.
     """
+    register = register.sharing("placed", "open_by_status")
     register = register.sharing("attending", "waiting_by_status").sharing("unit_changes")
 
     def prepared(name: str) -> DataFrame:
@@ -70,7 +74,7 @@ def linked_tables(register: Register) -> dict[str, DataFrame]:
 
     fact_days = Days().expand(coverage(units, []))
     tables["CALENDAR"] = materialize(_calendar_intervals(tables["CALENDAR"].join(fact_days, "date", "full")))
-    return tables
+    return dict(sorted(tables.items(), key=lambda table: table[0] in REPORT_FACTS))
 
 
 def selection_states(
@@ -89,17 +93,27 @@ def selected_queue(
     chosen: Mapping[str, Collection] = DEFAULT_CHOICES,
     dates: ReportDates = DEFAULT_DATES,
 ) -> DataFrame:
-    """The rows of the daily queue that fit values chosen in the calendar, kindergartens and municipalities."""
+    """The rows of the daily queue that fit values chosen in the calendar, kindergartens and municipalities.
+
+    Only the chosen span of days is worked out, and only the chosen kindergartens are counted.
+    """
     register = Register(spark, source, dates)
+    calendar = dimensions.calendar(spark, dates.first_day, dates.load_date).where(dates.recent.holds(F.col("date")))
+    in_calendar = {field: values for field, values in chosen.items() if field in calendar.columns}
+    calendar = Selection({"calendar": calendar}, [], in_calendar, dates.recent).rows("calendar")
+    chosen_days = sorted(row.date for row in calendar.select("date").collect())
+    days = Days(chosen_days[0], chosen_days[-1]) if chosen_days else dates.today
+    register = register.on(days)
+
     tables = {
-        "queue": QUEUE_STATUS_DAILY.named_intervals(register),
-        "calendar": _calendar_intervals(dimensions.calendar(spark, dates.first_day, dates.load_date)),
-        "units": dimensions.unit_attributes(register.feed("kindergartens")),
         "municipalities": dimensions.municipality_dim(spark, source),
+        "units": dimensions.unit_attributes(register.feed("kindergartens")),
+        "waiting": register.waiting_by_status.withColumn("unitID", F.col("unit_id")),
     }
-    links = [Link("queue", "calendar"), Link("queue", "units", ("unitID",)), Link("units", "municipalities", ("moID",))]
-    fitting = Selection(tables, links, chosen, dates.recent).rows("queue")
-    return dates.recent.expand(fitting).select(*QUEUE_STATUS_DAILY.columns)
+    links = [Link("waiting", "units", ("unitID",)), Link("units", "municipalities", ("moID",))]
+    in_places = {field: values for field, values in chosen.items() if field not in in_calendar}
+    fitting = register.using(waiting_by_status=Selection(tables, links, in_places, days).rows("waiting"))
+    return replace(QUEUE_STATUS_DAILY, days=lambda _: days).rows(fitting).where(F.col("date").isin(chosen_days))
 
 
 def _bridge(facts: list[DataFrame], keys: Sequence[str]) -> DataFrame:

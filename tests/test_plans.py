@@ -51,6 +51,21 @@ def test_the_cutoff_reaches_the_scan(spark, sample_source):
     assert "GreaterThanOrEqual(created_at,2019-12-31" in plan
 
 
+def test_the_rollup_reads_placements_only_through_shared_spells(spark, sample_source):
+    plan = plan_of(QUERIES["period_rollup"](spark, sample_source))
+    assert (plan.count("placements.parquet"), plan.count("application_wishes.parquet")) == (0, 2)
+
+
+def test_one_day_of_the_queue_needs_no_timeline(spark, sample_source):
+    plan = plan_of(QUERIES["queue_pinned"](spark, sample_source))
+    assert "LeftAnti" in plan and "collect_set" not in plan
+
+
+def test_a_selection_narrows_the_queue_before_it_is_counted(spark, sample_source):
+    plan = plan_of(QUERIES["selected_queue"](spark, sample_source))
+    assert plan.index("partial_sum") < plan.index("LeftSemi") and "2019-12-31" not in plan
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark):
     plan = plan_of(top_per_key(spark.range(9).withColumn("key", F.col("id") % 2), ["key"], ["id"], 2, "rank"))
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)

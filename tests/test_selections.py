@@ -7,7 +7,9 @@ import pytest
 from cubbyhouse.definitions import definition
 from cubbyhouse.operators.associations import Link, Selection
 from cubbyhouse.operators.days import Days
-from cubbyhouse.report.selections import selection_states
+from cubbyhouse.plans.register import Register
+from cubbyhouse.report.selections import REPORT_LINKS, linked_tables, selection_states
+from cubbyhouse.settings import DEFAULT_DATES
 from tests.support import bag, day, run_sql
 
 JULY = Days(day(1), day(31))
@@ -88,3 +90,31 @@ def test_a_choice_in_one_fact_and_one_dimension_reaches_the_whole_report(spark,
         expected = run_sql(odd_source, f"SELECT DISTINCT {field}::VARCHAR FROM {rows} WHERE {field} IS NOT NULL")
         possible = {row.value for row in states if row.field == field and row.state == "possible"}
         assert possible and possible == set(expected.column(0).to_pylist()), field
+
+
+@pytest.fixture(scope="module")
+def village_tables(spark, village_source):
+    return linked_tables(Register(spark, village_source))
+
+
+@pytest.mark.parametrize(
+    ("chosen", "units", "children", "months"),
+    [
+        ({"unitName": ["Birch"]}, {1}, {1, 3, 4, 5}, range(1, 9)),
+        ({"unitID": [1]}, {1}, {1, 3, 4, 5}, range(1, 9)),
+        ({"unitID": [3]}, {3}, set(), []),
+        ({"MO_name": ["South"]}, {2, 3}, {2, 6}, range(3, 9)),
+        ({"moID": [2]}, {2, 3}, {2, 6}, range(3, 9)),
+        # Children 4 and 5 are referred from 11 April on, while child 3 waits for the same kindergarten.
+        ({"q_status_fdm": ["referred"]}, {1}, {3, 4, 5}, range(4, 9)),
+        # Only child 6 is under three, and waits from 10 June on.
+        ({"age_fdm_1": [1]}, {2}, {6}, range(6, 9)),
+        ({"priv_status": [1]}, {2}, {6}, range(6, 9)),
+    ],
+    ids=lambda value: str(value) if isinstance(value, dict) else "",
+)
+def test_a_field_that_several_tables_share_is_chosen_like_any_other(village_tables, chosen, units, children, months):
+    selection = Selection(village_tables, REPORT_LINKS, chosen, DEFAULT_DATES.history)
+    fields = {"Units": "unitID", "Child_quene": "child_quene_id", "CALENDAR": "MONTHID"}
+    for (table, field), values in zip(fields.items(), (units, children, months)):
+        assert {row[0] for row in selection.rows(table).select(field).collect()} == set(values), field
