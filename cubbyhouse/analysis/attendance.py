@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubbyhouse.operators.days import END, START, first_and_last_day
 from cubbyhouse.operators.relational import top_per_key
-from cubbyhouse.operators.timelines import best_per_day, with_run_start
+from cubbyhouse.operators.timelines import with_run_start
 from cubbyhouse.operators.totals import counts_by_kind, drill_across
 from cubbyhouse.plans import attendance, queue
-from cubbyhouse.plans.lists import attending_spells
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
 
@@ -35,17 +34,6 @@ def child_timeline(spark: SparkSession, source: str, dates: ReportDates = DEFAUL
     )
 
 
-def attendance_as_reported(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
-    """Attendance per month start and kindergarten as it was known that day, and as it is known now."""
-    days = dates.history.month_starts
-    register = Register(spark, source, dates).on(days)
-    reported = attending_spells(_placed_as_known(register), register.groups, days)
-    views = {"reported_cnt": reported, "final_cnt": register.attending}
-    counted = [spells.select("unit_id", START, END, F.lit(1).alias(name)) for name, spells in views.items()]
-    counts = days.expand(drill_across(counted, ["unit_id"], days))
-    return counts.withColumn("revision", F.col("final_cnt") - F.col("reported_cnt"))
-
-
 def overfull_group_spells(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
     """The unbroken periods in which a group held more children than it had places."""
     overfull = attendance.occupancy_by_group(Register(spark, source, dates)).where("free_places < 0")
@@ -99,23 +87,3 @@ def most_pressed_units(
     return top_per_key(pressed, ["date", "mo_id"], order, count, "pressure_rank").selectExpr(
         "date", "mo_id AS moID", "pressure_rank", "unit_id AS unitID", "wishing", "places", "pressure"
     )
-
-
-def _placed_as_known(register: Register) -> DataFrame:
-    """Which placement each child held on a day, judging only by the extracts delivered by then.
-
-    The history is not replayed per day. Each version gets the interval in which it was the newest
-    one known, and on each day the child's latest started placement among those wins.
-    """
-    by_arrival = Window.partitionBy("placement_id").orderBy("extracted_on")
-    newest_known = (
-        register.feed("placements")
-        .distinct()
-        .withColumn("newest", F.max("updated_at").over(by_arrival))
-        .where("updated_at = newest")
-        .withColumn(END, F.lead("extracted_on").over(by_arrival))
-    )
-    started = newest_known.where("start_date IS NOT NULL").withColumn(START, F.greatest("extracted_on", "start_date"))
-    candidates = register.days.clip(started.drop("updated_at", "extracted_on", "newest"))
-    latest = best_per_day(candidates, ["child_id"], ["start_date", "placement_id"], greatest=True)
-    return register.days.clip(latest.withColumn(END, F.least(END, "end_date")))

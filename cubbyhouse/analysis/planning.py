@@ -19,14 +19,21 @@ SCHOOL_AGE_MONTHS = 78
 
 
 def group_change_demand(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
-    """Per recent day and group, the children asking to join or leave it, and how many could join at once."""
+    """Per recent day and group, the children asking to join or leave it, and how many could join at once.
+
+    ``free_places`` and ``grantable`` are null while the group's capacity is unknown.
+    """
     register = Register(spark, source, dates).on(dates.recent).sharing("attending")
     requests = register.group_changes.selectExpr(
         "stack(2, to_group_id, 1, 0, group_id, 0, 1) AS (group_id, asking_in, asking_out)", START, END
     )
-    room = attendance.place_ledger(register).select("group_id", START, END, "free_places")
+    room = attendance.place_ledger(register).selectExpr(
+        "group_id", START, END, "free_places", "int(places IS NOT NULL) AS known"
+    )
     groups = drill_across([requests, room], ["group_id"], register.days).where("asking_in + asking_out > 0")
-    return register.days.expand(groups.withColumn("grantable", F.expr("least(asking_in, greatest(free_places, 0))")))
+    if_known = {"free_places": "free_places", "grantable": "least(asking_in, greatest(free_places, 0))"}
+    judged = groups.withColumns({name: F.expr(f"IF(known > 0, {value}, NULL)") for name, value in if_known.items()})
+    return register.days.expand(judged.drop("known"))
 
 
 def intake_outlook(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
@@ -34,24 +41,32 @@ def intake_outlook(spark: SparkSession, source: str, dates: ReportDates = DEFAUL
 
     Children of school age by then are ``leaving`` and the others are ``staying``. Waiting children
     below that age are ``due`` unless they prefer a later start. ``shortfall`` is the number of
-    staying and due children beyond the places.
+    staying and due children beyond the places. Groups of unknown capacity are shown apart, as
+    ``unsized_groups``; the ``staying_unsized`` keep their places there and need none of the others.
     """
     register = Register(spark, source, dates).on(dates.today)
     intake = F.add_months(year_start(day_literal(dates.load_date), SCHOOL_FIRST_MONTH), 12)
     at_school = F.coalesce(age_in_months(F.col("birthdate"), intake) >= SCHOOL_AGE_MONTHS, F.lit(False))
     due = ~at_school & (F.coalesce("pref_date", intake) <= intake)
     pupils = register.with_birthdate(register.attending.where("unit_id IS NOT NULL"))
+    unsized = F.col("max_count").isNull()
     entries = stack(
         [
-            register.days.clip(register.groups).select("unit_id", "max_count"),
-            pupils.select("unit_id", (~at_school).alias("staying"), at_school.alias("leaving")),
+            register.days.clip(register.groups).select("unit_id", "max_count", unsized.alias("unsized_groups")),
+            pupils.select(
+                "unit_id",
+                (~at_school).alias("staying"),
+                at_school.alias("leaving"),
+                (~at_school & unsized).alias("staying_unsized"),
+            ),
             register.with_birthdate(register.waiting).select("unit_id", due.alias("due")),
         ]
     )
-    counts = [F.count_if(name).alias(name) for name in ("staying", "leaving", "due")]
+    flags = ("staying", "leaving", "due", "unsized_groups", "staying_unsized")
+    counts = [F.count_if(name).alias(name) for name in flags]
     return (
         register.with_municipality(entries)
         .groupBy(intake.alias("intake_date"), F.col("mo_id").alias("moID"))
         .agg(or_zero(F.sum("max_count")).alias("places"), *counts)
-        .withColumn("shortfall", F.expr("greatest(staying + due - places, 0)"))
+        .withColumn("shortfall", F.expr("greatest(staying - staying_unsized + due - places, 0)"))
     )

@@ -1,6 +1,6 @@
 -- uses: group_change_list, group_occupancy
-SELECT date, group_id, asking_in, asking_out, coalesce(free_places, 0) AS free_places,
-       least(asking_in, greatest(coalesce(free_places, 0), 0)) AS grantable
+SELECT date, group_id, asking_in, asking_out, free_places,
+       CASE WHEN free_places IS NOT NULL THEN least(asking_in, greatest(free_places, 0)) END AS grantable
 FROM (
     SELECT date, group_id, count(*) FILTER (joins) AS asking_in, count(*) FILTER (NOT joins) AS asking_out
     FROM (

@@ -1,9 +1,8 @@
--- uses: open_application_days, attending_days, child_ages, status_intervals
+-- uses: open_application_days, attending_days, child_ages, status_steps
 WITH open_today AS (
-    SELECT a.application_id, child_id, unit_id, a.status, date,
-           coalesce(max(s.valid_to) FILTER (s.status IS DISTINCT FROM a.status), min(s.valid_from)) AS status_since
+    SELECT a.application_id, child_id, a.unit_id, a.status, date, max(status_date) AS status_since
     FROM open_application_days a
-    JOIN status_intervals s ON s.application_id = a.application_id AND s.valid_from <= date
+    JOIN status_steps s ON s.application_id = a.application_id AND status_date <= date
     WHERE date = DATE '2021-08-01'
     GROUP BY ALL
 )

@@ -1,4 +1,4 @@
-"""How well the register is kept: what was never closed and what was entered late."""
+"""How well the register is kept: what was never closed, entered late or entered in one feed only."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.functions.ages import age_in_years
 from cubbyhouse.functions.periods import day_literal
-from cubbyhouse.operators.days import END, START, Days
+from cubbyhouse.operators.days import START
 from cubbyhouse.operators.quantiles import histogram_summary
-from cubbyhouse.plans.applications import open_periods
+from cubbyhouse.operators.relational import last_per_key, stack
+from cubbyhouse.operators.temporal_joins import as_of_join
+from cubbyhouse.plans.applications import STATUS_ORDER, distinct_statuses, is_open
+from cubbyhouse.plans.placements import placement_timelines
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
 from cubbyhouse.sources.feeds import read_feed
@@ -22,11 +25,12 @@ def stale_applications(spark: SparkSession, source: str, dates: ReportDates = DE
     """Applications that are open on the load date but should probably be closed, with the first reason.
 
     They inflate the queue and hold positions in it. The reasons are ``has_first_choice`` (the child
-    already attends it), ``too_old`` and ``unanswered_referral``.
+    already attends it), ``too_old`` and ``unanswered_referral``. ``status_since`` is the day of the
+    last status row, so a second referral starts a new wait for an answer.
     """
     register = Register(spark, source, dates).on(dates.today)
     today = day_literal(dates.load_date)
-    periods = open_periods(register.statuses, Days(last=dates.load_date), by_status=True)
+    so_far = register.statuses.where(F.col("status_date") <= today).select("application_id", *STATUS_ORDER, "status")
     attended = register.attending.selectExpr("child_id", "unit_id AS attended_unit_id")
     unanswered = (F.col("status") == "referred") & (F.datediff(today, "status_since") > ANSWER_DAYS)
     reason = (
@@ -35,8 +39,9 @@ def stale_applications(spark: SparkSession, source: str, dates: ReportDates = DE
         .when(unanswered, "unanswered_referral")
     )
     return (
-        periods.where(F.col(END) > today)
-        .withColumnRenamed(START, "status_since")
+        last_per_key(so_far, ["application_id"], STATUS_ORDER)
+        .where(is_open(F.col("status")))
+        .withColumnRenamed("status_date", "status_since")
         .join(register.applications, "application_id")
         .transform(register.with_first_choice)
         .transform(register.with_birthdate)
@@ -63,3 +68,34 @@ def status_entry_lag(spark: SparkSession, source: str) -> DataFrame:
     percentiles = {"median_days": 50, "p95_days": 95, "p99_days": 99, "max_days": 100}
     summary = histogram_summary(histogram, ["entry_month"], "lag", "status_cnt", percentiles)
     return summary.withColumnRenamed("mean", "mean_days")
+
+
+def enrolment_placement_audit(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
+    """Per child and kindergarten, whether enrolments in the status log and placements answer each other.
+
+    ``finding`` is ``matched``, ``no_enrolment``, ``no_placement``, or ``no_unit`` where the kindergarten
+    is unknown. ``lag_days`` runs from the first enrolment to the first placement. All dates count.
+    """
+    register = Register(spark, source, dates)
+    enrolled = distinct_statuses(register.statuses.where("status = 'enrolled'")).join(
+        register.applications, "application_id"
+    )
+    stays = placement_timelines(register.placements).select("child_id", "group_id", F.col(START).alias("placed_on"))
+    placed = as_of_join(stays, register.groups, ["group_id"], "placed_on", dates.history)
+    finding = (
+        F.when(F.col("unit_id").isNull(), "no_unit")
+        .when(F.col("enrolment_cnt") == 0, "no_enrolment")
+        .when(F.col("placement_cnt") == 0, "no_placement")
+        .otherwise("matched")
+    )
+    return (
+        stack([enrolled, placed])
+        .groupBy("child_id", "unit_id")
+        .agg(
+            F.count("status_date").alias("enrolment_cnt"),
+            F.count("placed_on").alias("placement_cnt"),
+            F.min("status_date").alias("enrolled_on"),
+            F.min("placed_on").alias("placed_on"),
+        )
+        .withColumns({"lag_days": F.datediff("placed_on", "enrolled_on"), "finding": finding})
+    )

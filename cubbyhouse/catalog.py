@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cubbyhouse.analysis import applications, attendance, networks, planning, queue, referrals, upkeep
+from cubbyhouse.analysis import applications, attendance, networks, planning, queue, referrals, revisions, upkeep
 from cubbyhouse.jobs import daily_lists, export, loads, nightly, reconciliation, validation
 from cubbyhouse.models import acceptance, queue_forecast, wait_time
 from cubbyhouse.plans.applications import first_choice, status_intervals
@@ -73,7 +73,8 @@ _FUNCTIONS = (
     applications.first_seen_numbers,
     applications.wildcard_note_search,
     attendance.child_timeline,
-    attendance.attendance_as_reported,
+    revisions.attendance_as_reported,
+    revisions.queue_as_reported,
     attendance.overfull_group_spells,
     attendance.place_availability,
     attendance.most_pressed_units,
@@ -91,6 +92,7 @@ _FUNCTIONS = (
     planning.intake_outlook,
     upkeep.stale_applications,
     upkeep.status_entry_lag,
+    upkeep.enrolment_placement_audit,
     networks.transfer_flows,
     networks.mutual_transfer_pairs,
     networks.co_wished_units,
