@@ -4,7 +4,8 @@ Every 64-byte window of a text is ranked by how rare its entropy is. A window th
 many neighbourhoods is a feature. Features go, in text order, into a chain of small Bloom filters.
 Two texts are alike as far as their filters share more bits than chance explains.
 
-Both functions work row by row, without a shuffle. A digest takes about 3% of a long text's size.
+Counting how common each entropy is takes one pass over a corpus. Digests are then made and compared
+row by row, without a shuffle. A digest takes about 3% of a long text's size.
 """
 
 from __future__ import annotations
@@ -12,10 +13,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubbyhouse.llm.batches import PORTION_BYTES, bounds_of, hash_strings, per_portion, per_row, runs, sliding_min
+from cubbyhouse.llm.batches import (
+    PORTION_BYTES,
+    Batches,
+    bounds_of,
+    hash_strings,
+    per_portion,
+    per_row,
+    portions,
+    runs,
+    sliding_min,
+    values,
+)
+from cubbyhouse.llm.documents import whole_text
 
 WINDOW = 64
 # A window is a feature if it is the rarest in this many neighbourhoods of WINDOW windows.
@@ -28,8 +42,6 @@ SIGNIFICANCE = 4
 
 # Entropy is measured in thousandths of the greatest that a window can have.
 ENTROPY_CLASSES = 1001
-# Windows of prose centre on this class and get rarer with their distance from it.
-PROSE_ENTROPY = 640
 # Below this class lie rules, padding and other runs, which say nothing about a text.
 FILLER_ENTROPY = 250
 
@@ -38,26 +50,40 @@ _COUNT_LOG_COUNT = np.rint([count * np.log2(max(count, 1)) * _SCALE for count in
 _ONE_MORE = np.diff(_COUNT_LOG_COUNT)
 
 
-def fingerprint(text: Column, commonness: Sequence[float] | None = None) -> Column:
+def entropy_histogram(docs: DataFrame) -> list[int]:
+    """How many windows of all the texts fall in each of the ``ENTROPY_CLASSES``."""
+
+    def count_windows(batches: Batches) -> Batches:
+        counts = np.zeros(ENTROPY_CLASSES + 1, np.int64)
+        for batch in batches:
+            for texts in portions(values(batch["text"])):
+                counts += np.bincount(_classes_within_texts(b"".join(texts), bounds_of(texts)), minlength=len(counts))
+        yield pa.record_batch({"entropy": np.arange(ENTROPY_CLASSES), "windows": counts[:-1]})
+
+    texts = docs.select(whole_text().cast("binary").alias("text"))
+    per_task = texts.mapInArrow(count_windows, "entropy long, windows long")
+    totals = dict(per_task.groupBy("entropy").sum("windows").collect())
+    return [totals.get(entropy, 0) for entropy in range(ENTROPY_CLASSES)]
+
+
+def fingerprint(text: Column, histogram: Sequence[int]) -> Column:
     """The binary digest of a text: 256 bytes for every 160 features.
 
-    ``commonness`` says how frequent each of the ``ENTROPY_CLASSES`` is; the default suits prose.
-    Digests made with the same table can be compared, whatever corpus they come from. A null or
-    empty text has the empty digest, and a text shorter than a window is its own single feature.
+    Digests can be compared if they were made with the same ``entropy_histogram``, so keep it for
+    texts that come later. A null or empty text has the empty digest, and a text shorter than a
+    window is its own single feature.
     """
-    if commonness is None:
-        classes = np.arange(ENTROPY_CLASSES)
-        commonness = np.where(classes < FILLER_ENTROPY, FILLER_ENTROPY - classes, -abs(classes - PROSE_ENTROPY))
-    if len(commonness) != ENTROPY_CLASSES:
-        raise ValueError(f"commonness needs {ENTROPY_CLASSES} entries")
-    ranks = np.argsort(np.argsort(commonness, kind="stable"))
+    if len(histogram) != ENTROPY_CLASSES:
+        raise ValueError(f"the histogram needs {ENTROPY_CLASSES} entries")
+    rarest_first = np.lexsort((histogram, np.arange(ENTROPY_CLASSES) < FILLER_ENTROPY))
+    ranks = np.append(np.argsort(rarest_first), ENTROPY_CLASSES).astype(np.int32)
 
     def digests(texts: list[bytes]) -> list[bytes]:
         padded = [text.ljust(WINDOW, b"\xff") if text else text for text in texts]
         data, bounds = b"".join(padded), bounds_of(padded)
         if not data:
             return texts
-        features = _features(np.frombuffer(data, np.uint8), bounds, ranks)
+        features = _features(_classes_within_texts(data, bounds), ranks)
         return _filter_chains(hash_strings(data, features, WINDOW), np.searchsorted(features, bounds))
 
     return per_portion(digests, "binary")(F.coalesce(text, F.lit("")).cast("binary"))
@@ -84,23 +110,27 @@ def entropy_classes(data: np.ndarray) -> np.ndarray:
     return (most - np.cumsum(np.insert(changes, 0, first))) * (ENTROPY_CLASSES - 1) // most
 
 
-def _features(data: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Where the features of the joined texts start.
+def _classes_within_texts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The entropy class of the window that *ends* at each byte of the joined texts, and a margin beyond.
 
-    The windows that run over a text's end get no rank. They are too many for a neighbourhood to
-    reach across, so a text's features do not depend on the texts beside it.
+    Windows that do not lie within one text get the class after the last. They are too many for a
+    neighbourhood to reach across, so a text's features do not depend on the texts beside it.
     """
-    margin = WINDOW - 1
-    ranked = np.full(margin + len(data), ENTROPY_CLASSES, np.int16)
+    margin, symbols = WINDOW - 1, np.frombuffer(data, np.uint8)
+    classes = np.empty(len(data) + margin, np.int16)
     for start in range(0, len(data) - margin, PORTION_BYTES):
-        classes = entropy_classes(data[start : start + PORTION_BYTES + margin])
-        ranked[margin + start : margin + start + len(classes)] = ranks.take(classes)
-    ranked[bounds[:, None] + np.arange(margin)] = ENTROPY_CLASSES
-
-    votes = np.zeros(len(ranked), np.uint8)
-    place_bits = PORTION_BYTES.bit_length()
-    for start in range(0, len(data), PORTION_BYTES):
-        part = ranked[start : start + PORTION_BYTES + margin].astype(np.int32)
+        part = entropy_classes(symbols[start : start + PORTION_BYTES + margin])
+        classes[start + margin : start + margin + len(part)] = part
+    classes[bounds[:, None] + np.arange(margin)] = ENTROPY_CLASSES
+    return classes
+
+
+def _features(classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Where the windows start that enough neighbourhoods find their rarest. Ties go to the first."""
+    margin, place_bits = WINDOW - 1, PORTION_BYTES.bit_length()
+    votes = np.zeros(len(classes), np.uint8)
+    for start in range(0, len(classes) - margin, PORTION_BYTES):
+        part = ranks.take(classes[start : start + PORTION_BYTES + margin])
         rarest = sliding_min(part << place_bits | np.arange(len(part), dtype=np.int32), WINDOW)
         firsts, ends = runs(rarest)
         votes[start + rarest[firsts] % (1 << place_bits)] += (ends - firsts).astype(np.uint8)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cubbyhouse.llm import bpe
 from cubbyhouse.llm.credentials import PARTS, scan_secrets
 from cubbyhouse.llm.documents import read_table
+from cubbyhouse.llm.fingerprints import entropy_histogram, fingerprint
 from cubbyhouse.llm.licenses import labels_of, scan_licenses
 from cubbyhouse.llm.line_templates import find_boilerplate
 from cubbyhouse.llm.packing import pack
@@ -31,6 +32,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def document_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's similarity digest, to be compared with ``fingerprints.likeness``."""
+    docs = read_table(spark, source)
+    return docs.select("doc_id", fingerprint(F.col("text"), entropy_histogram(docs)).alias("fingerprint"))
+
+
 def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur twice, and a digest of the rest."""
     return remove_repeats(read_table(spark, source), length=200).select(

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.llm import fingerprints
 from cubbyhouse.llm.batches import hash_strings
-from cubbyhouse.llm.fingerprints import ENTROPY_CLASSES, WINDOW, entropy_classes, fingerprint, likeness
+from cubbyhouse.llm.fingerprints import WINDOW, entropy_classes, entropy_histogram, fingerprint, likeness
 from tests.llm.support import awkward, documents, numbered, prose, with_clashing_columns
+from tests.support import bag
 
 
-def plain_digest(text: str | None, ranks: list[int]) -> bytes:
+def plain_digest(text: str | None, histogram: list[int]) -> bytes:
     """Vote neighbourhood by neighbourhood and set the bits one by one."""
     if not text:
         return b""
     data = text.encode().ljust(WINDOW, b"\xff")
-    ranked = [(ranks[entropy], start) for start, entropy in enumerate(entropy_classes(np.frombuffer(data, np.uint8)))]
+    classes = enumerate(entropy_classes(np.frombuffer(data, np.uint8)).tolist())
+    ranked = [((kind < fingerprints.FILLER_ENTROPY, histogram[kind], kind), start) for start, kind in classes]
     votes = Counter(min(ranked[max(first, 0) : first + WINDOW])[1] for first in range(1 - WINDOW, len(ranked)))
     features = sorted(start for start, count in votes.items() if count >= fingerprints.MIN_VOTES)
     digest = bytearray(256 * math.ceil(len(features) / 160))
@@ -28,7 +30,9 @@ def plain_digest(text: str | None, ranks: list[int]) -> bytes:
 
 def likenesses(spark, pairs: list[tuple[str | None, str | None]]) -> list[float]:
     rows = spark.createDataFrame(pairs, "one string, other string").coalesce(1)
-    return [row[0] for row in rows.select(likeness(fingerprint(F.col("one")), fingerprint(F.col("other")))).collect()]
+    histogram = entropy_histogram(documents(spark, [(1, prose(9, 20_000))]))
+    digests = [fingerprint(rows[name], histogram) for name in rows.columns]
+    return [row[0] for row in rows.select(likeness(*digests)).collect()]
 
 
 def test_rolling_entropy_equals_the_entropy_of_each_window():
@@ -40,9 +44,12 @@ def test_rolling_entropy_equals_the_entropy_of_each_window():
 
 def test_digests_equal_a_plain_computation_whatever_lies_beside_a_text(spark):
     rows = awkward(numbered([prose(1, 40_000), "x" * 63, "y" * 64, "z" * 3000, *map(prose, range(20))]))
-    ranks = np.random.default_rng(1).permutation(ENTROPY_CLASSES).tolist()
-    found = with_clashing_columns(documents(spark, rows)).select("doc_id", fingerprint(F.col("text"), ranks))
-    assert Counter(map(tuple, found.collect())) == Counter((doc_id, plain_digest(text, ranks)) for doc_id, text in rows)
+    docs = with_clashing_columns(documents(spark, rows))
+    histogram = entropy_histogram(docs)
+    long_enough = [np.frombuffer(text.encode(), np.uint8) for _, text in rows if len((text or "").encode()) >= WINDOW]
+    assert +Counter(dict(enumerate(histogram))) == Counter(np.concatenate([*map(entropy_classes, long_enough)]))
+    expected = Counter((doc_id, plain_digest(text, histogram)) for doc_id, text in rows)
+    assert bag(docs.select("doc_id", fingerprint(F.col("text"), histogram))) == expected
 
 
 @pytest.mark.parametrize("words", [300, 20_000])
@@ -67,4 +74,5 @@ def test_empty_and_short_texts_are_alike_only_when_equal(spark):
 
 
 def test_no_documents_give_no_digests(spark):
-    assert documents(spark, []).select(fingerprint(F.col("text"))).collect() == []
+    docs = documents(spark, [])
+    assert docs.select(fingerprint(F.col("text"), entropy_histogram(docs))).collect() == []
