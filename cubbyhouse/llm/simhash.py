@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from cubbyhouse.llm.batches import per_row
 from cubbyhouse.llm.components import connected_components
 from cubbyhouse.llm.documents import KEY, keyed, restored
-from cubbyhouse.operators.relational import join_null_safe
+from cubbyhouse.operators.relational import join_null_safe, top_per_key
 from cubbyhouse.sources.scratch import materialize
 
 BITS = 64
@@ -85,8 +85,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep one row of each group of ``near_duplicate_groups``, unchanged: one with its least id."""
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
     chosen = leaders.where("first = leader").select(*[f"leader.{name}" for name in KEY])
-    once = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("rest").cast("string")))
-    rows = keyed(docs).join(chosen, KEY, "left_semi").withColumn("copy", once).where("copy = 1")
+    once = top_per_key(keyed(docs), KEY, [F.col("rest").cast("string")], 1, "copy")
+    rows = once.join(chosen, KEY, "left_semi")
     return restored(rows, changed=F.lit(False))
 
 
