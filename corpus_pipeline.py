@@ -6,6 +6,8 @@ All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cubbyhouse.llm import quality_model
@@ -14,7 +16,8 @@ from cubbyhouse.llm.documents import read_table
 from cubbyhouse.llm.line_templates import drop_boilerplate
 from cubbyhouse.llm.queries import pack_for_training, training_labels
 from cubbyhouse.llm.simhash import drop_near_duplicates
-from cubbyhouse.sources.scratch import materialize
+from cubbyhouse.session import build_session
+from cubbyhouse.sources.scratch import materialize, scratch_path, temporary_stages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +55,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents and return the last result as written to ``output``.
+
+    Each stage's result is written to the cluster's shared folder and read back. Only the last one
+    stays, in ``output`` or else in that folder.
+    """
+    output = output or scratch_path(spark, "corpus")
+    *cleaning, packing = (stage for _, stage in STAGES)
+    with temporary_stages(spark):
+        docs = read_table(spark, sf_dir)
+        for stage in cleaning:
+            docs = materialize(stage(spark, docs, sf_dir))
+        packing(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source, arguments.output)
