@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -63,9 +64,19 @@ class Folder:
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[str]:
         """Make a new, uniquely named folder in this one, give its path and remove it afterwards."""
-        child = self._path_type(self._path, f"{prefix}-{uuid4().hex}")
-        self._system.mkdirs(child)
+        child = self._new_child(prefix)
         try:
             yield child.toString()
         finally:
             self._system.delete(child, True)
+
+    def child_until_exit(self, prefix: str) -> str:
+        """Make a new, uniquely named folder in this one that is removed when the application ends."""
+        child = self._new_child(prefix)
+        self._system.deleteOnExit(child)
+        return child.toString()
+
+    def _new_child(self, prefix: str) -> JavaObject:
+        child = self._path_type(self._path, f"{prefix}-{uuid4().hex}")
+        self._system.mkdirs(child)
+        return child

@@ -18,6 +18,7 @@ from cubbyhouse.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+_application_folders: dict[str, str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -29,10 +30,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that from then on.
 
     This cuts the lineage, survives the loss of executors and gives the planner a true size.
+    The table is removed when its ``temporary_stages`` end, or else when the application does.
     """
     spark = rows.sparkSession
-    temporary = _stage_folder.get()
-    path = f"{temporary}/{uuid4().hex}" if temporary else scratch_path(spark, "stage")
+    path = f"{_stage_folder.get() or _lasting_stages(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -48,6 +49,13 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             _stage_folder.reset(outer)
 
 
+def _lasting_stages(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = Folder(spark, shared).child_until_exit("cubbyhouse-stages")
+    return _application_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
