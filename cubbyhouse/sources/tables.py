@@ -115,7 +115,7 @@ class StoredTable:
 
     def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose keys are rows of ``wanted``. Layers are narrowed to these before they are resolved."""
-        keys, state = wanted.columns, self.commit(version)
+        keys, wanted, state = wanted.columns, wanted.distinct(), self.commit(version)
         if not state.keys or len(state.parts) < 2:
             return join_null_safe(self.read_parts(state.parts), wanted, keys, "left_semi")
         return _newest(join_null_safe(self._numbered(state.parts), wanted, keys, "left_semi"), keys)
