@@ -67,7 +67,8 @@ def test_texts_equal_brute_force_on_awkward_rows(spark, many_tasks, tree):
     forms = [prose(seed, size).split() for seed, size in enumerate([2, 4, 7, 7, 10, 30])]
 
     def line():
-        words = [chance.choice(["ash", "elm", "oak", "42"]) if chance.random() < 0.15 else x for x in chance.choice(forms)]
+        fields = ["ash", "elm", "oak", "42"]
+        words = [chance.choice(fields) if chance.random() < 0.15 else word for word in chance.choice(forms)]
         return chance.choice([" ", "  ", "\t"]).join(words) + chance.choice(["", "\r"])
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 5))) for _ in range(80)]

@@ -60,7 +60,8 @@ def test_documents_on_one_topic_become_neighbours(spark, vocabulary):
 
 def test_the_result_does_not_depend_on_the_partitions(spark, vocabulary):
     rows = awkward(numbered([prose(1)] * 20))
-    assert bag(pack(documents(spark, rows, 1), vocabulary, 1)) == bag(pack(documents(spark, rows[::-1], 5), vocabulary, 1))
+    together, scattered = documents(spark, rows, 1), documents(spark, rows[::-1], 5)
+    assert bag(pack(together, vocabulary, 1)) == bag(pack(scattered, vocabulary, 1))
 
 
 @pytest.mark.parametrize("words, last_length", [(10, 8), (11, 4), (15, 8)])

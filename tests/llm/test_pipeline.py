@@ -12,7 +12,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, make
     # Made-up junk and a made-up password.
     junk = [prose(seed).upper().replace(" ", "!! ") for seed in range(100, 120)]
     clean = [prose(seed) for seed in range(40)]
-    planted = [*(prose(seed) + FOOTER for seed in (50, 51, 52)), clean[0], clean[0] + FOOTER, prose(53) + " token=madeup"]
+    planted = [prose(seed) + FOOTER for seed in (50, 51, 52)]
+    planted += [clean[0], clean[0] + FOOTER, prose(53) + " token=madeup"]
     docs = documents(spark, numbered([*junk, *clean, *planted])).withColumn("n_chars", F.length("text"))
     labels = spark.range(60).selectExpr("id AS doc_id", "int(id >= 20) AS quality")
     corpus = make_corpus(documents=docs, labels=labels)

@@ -56,10 +56,8 @@ def test_awkward_rows_are_scored_and_held_out_labels_change_nothing(spark, make_
     rows = awkward([*ROWS, (500, prose(500, 40_000))])
     docs = with_clashing_columns(documents(spark, rows))
     flipped = [(doc_id, label ^ held_out(doc_id)) for doc_id, label in LABELS] * 2 + [(None, 1), (100, None), (999, 0)]
-    first, second = (
-        quality_scores(spark, make_corpus(documents=docs, labels=labels(spark, known))).sort("doc_id", "score").collect()
-        for known in (LABELS, flipped)
-    )
+    corpora = [make_corpus(documents=docs, labels=labels(spark, known)) for known in (LABELS, flipped)]
+    first, second = (quality_scores(spark, corpus).sort("doc_id", "score").collect() for corpus in corpora)
     assert len(first) == len(rows)
     assert [row.score for row in first] == pytest.approx([row.score for row in second])
     for row in first:
