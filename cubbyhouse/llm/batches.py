@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,13 +21,15 @@ PORTION_BYTES = 1 << 17
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def portions(items: Iterable[Item], size_of: Callable[[Item], int] = len) -> Iterator[list[Item]]:
-    """Consecutive items, about ``PORTION_BYTES`` at a time."""
+def portions(
+    items: Iterable[Item], size_of: Callable[[Item], int] = len, enough: int = PORTION_BYTES
+) -> Iterator[list[Item]]:
+    """Consecutive items, as many at a time as it takes for their sizes to be ``enough``."""
     portion, size = [], 0
     for item in items:
         portion.append(item)
         size += size_of(item)
-        if size >= PORTION_BYTES:
+        if size >= enough:
             yield portion
             portion, size = [], 0
     if portion:
@@ -61,7 +64,21 @@ def per_row(function: Callable[..., Any], result_type: str) -> Callable[..., Col
     return F.arrow_udf(apply, result_type)
 
 
-def bounds_of(parts: Iterable[bytes]) -> np.ndarray:
+def compressed(text: Column) -> Column:
+    """A text packed for a shuffle, whose own codec would leave it nearly twice as large."""
+
+    def compress(texts: list[bytes]) -> list[bytes]:
+        return list(map(zstandard.ZstdCompressor(level=1).compress, texts))
+
+    return per_portion(compress, "binary")(text.cast("binary"))
+
+
+def decompressed(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of ``compressed`` texts."""
+    return map(zstandard.ZstdDecompressor().decompress, values(column))
+
+
+def bounds_of(parts: Iterable[Sized]) -> np.ndarray:
     """Where each part starts once they are joined, and where the last one ends."""
     return np.cumsum([0, *map(len, parts)])
 

@@ -11,28 +11,25 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubbyhouse.llm.batches import Batches, bounds_of, per_portion, per_row, portions, values
+from cubbyhouse.llm.batches import Batches, compressed, decompressed, per_row, portions, values
 from cubbyhouse.llm.documents import KEY, KEY_SCHEMA, keyed
 from cubbyhouse.llm.splitting import Splitter, standard_splitter
 from cubbyhouse.sources.scratch import materialize
 
-# Only words up to this size are broadcast, so an entry has at most five times as many bytes.
-MAX_BROADCAST_WORD_BYTES = 32
-# A task hands its word counts on whenever it holds this many.
-MAX_COUNTED_WORDS = 1 << 19
+# Words are counted and looked up about this many at a time.
+WORDS_AT_ONCE = 1 << 21
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DECODED_ROWS = 128
 
 
@@ -43,12 +40,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], split: Splitter | None = None, broadcast_words: int = 1 << 18
+    docs: DataFrame, ranks: Mapping[bytes, int], split: Splitter | None = None, broadcast_bytes: int = 32 << 20
 ) -> DataFrame:
     """Give ``doc_id`` and ``ids``: the tokens of each word that ``split``, or the standard pattern, finds.
 
     There are no special tokens. A null or empty text has no ids, and repeated rows each get theirs.
-    The result is the same for any number of ``broadcast_words``, including none.
+    The result is the same for any limit of ``broadcast_bytes``, including 0.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for every single byte")
@@ -56,25 +53,26 @@ def encode(
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(dict(ranks))
     texts = keyed(docs).drop("rest")
+    id_type = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
 
-    def word_ids(word: str) -> bytes:
-        return np.array(encode_word(word.encode(), vocabulary.value), "<i4").tobytes()
+    def word_ids(word: bytes) -> bytes:
+        return np.array(encode_word(word, vocabulary.value), id_type).tobytes()
 
-    words = texts.select("text").mapInArrow(partial(_count_words, split), "word string, uses long")
-    distinct = words.groupBy("word").agg(F.sum("uses").alias("uses"))
-    lexicon = materialize(distinct.withColumn("ids", per_row(word_ids, "binary")("word")))
-    frequent = context.broadcast(_most_frequent(lexicon, broadcast_words))
+    words = texts.select("text").mapInArrow(partial(_count_words, split), "word binary, uses long")
+    distinct = words.groupBy("word").agg(F.floor(8 * F.log2(F.sum("uses"))).alias("grade"))
+    lexicon = _materialize_and_free(distinct.withColumn("ids", per_row(word_ids, "binary")("word")))
+    travels = F.col("grade") <= _highest_grade_beyond(lexicon, broadcast_bytes)
+    frequent = context.broadcast(lexicon.where(~travels).select("word", "ids").toArrow().combine_chunks())
 
     others = (
-        texts.mapInArrow(partial(_other_words, split, frequent), f"{KEY_SCHEMA}, word string, positions array<int>")
-        .join(lexicon.drop("uses"), "word")
+        texts.mapInArrow(partial(_other_words, split, frequent), f"{KEY_SCHEMA}, position int, word binary")
+        .join(lexicon.where(travels).drop("grade"), "word")
         .repartition(*KEY)
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("positions", "ids")).alias("others"))
+        .agg(F.collect_list(F.struct("position", "ids")).alias("others"))
     )
-    packed = texts.withColumn("text", per_portion(_compress, "binary")(F.col("text").cast("binary")))
-    return packed.join(others, KEY, "left").mapInArrow(
-        partial(_reassemble, split, frequent),
+    return texts.withColumn("text", compressed(F.col("text"))).join(others, KEY, "left").mapInArrow(
+        partial(_reassemble, split, frequent, id_type),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>",
     )
 
@@ -130,66 +128,68 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
-def _most_frequent(lexicon: DataFrame, limit: int) -> dict[str, bytes]:
-    """The ids of at most ``limit`` short words. A histogram of their uses finds them without a sort."""
-    short = lexicon.where(F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES).where("uses > 1")
-    graded = short.withColumn("grade", F.floor(8 * F.log2("uses")))
-    histogram = sorted(graded.groupBy("grade").count().collect(), reverse=True)
-    totals = np.cumsum([row["count"] for row in histogram])
-    grades = [row.grade for row, total in zip(histogram, totals) if total <= limit]
-    if not grades:
-        return {}
-    chosen = graded.where(F.col("grade") >= grades[-1]).select("word", "ids").toArrow()
-    return dict(zip(chosen["word"].to_pylist(), chosen["ids"].to_pylist()))
+def _materialize_and_free(rows: DataFrame) -> DataFrame:
+    """``materialize``, and let Spark drop the shuffle files behind the rows at once instead of some time."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING, "false")
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _count_words(split: Splitter, texts: Batches) -> Batches:
-    counts: Counter[str] = Counter()
-    for batch in texts:
-        for text in values(batch["text"]):
-            counts.update(split(text))
-            if len(counts) >= MAX_COUNTED_WORDS:
-                yield pa.record_batch({"word": list(counts), "uses": list(counts.values())})
-                counts.clear()
-    if counts:
-        yield pa.record_batch({"word": list(counts), "uses": list(counts.values())})
+def _highest_grade_beyond(lexicon: DataFrame, limit: int) -> int:
+    """Going down from the most frequent words, the first grade that does not fit ``limit`` bytes, or -1."""
+    size = F.sum(F.length("word") + F.length("ids") + 8)
+    for grade, grade_bytes in sorted(lexicon.groupBy("grade").agg(size).collect(), reverse=True):
+        limit -= grade_bytes
+        if limit < 0:
+            return grade
+    return -1
 
 
-def _other_words(split: Splitter, frequent: Broadcast, texts: Batches) -> Batches:
-    """One row per document and word that was not broadcast, with its positions among the words."""
-    known = frequent.value
-    for batch in texts:
-        for portion in portions(enumerate(values(batch["text"])), lambda row: len(row[1])):
-            positions = defaultdict(list)
-            for row, text in portion:
-                for position, word in enumerate(split(text)):
-                    if word not in known:
-                        positions[row, word].append(position)
-            if positions:
-                rows, words = map(list, zip(*positions))
-                found = {"word": words, "positions": pa.array(positions.values(), pa.list_(pa.int32()))}
-                yield pa.record_batch({**{name: batch[name].take(rows) for name in KEY}, **found})
+def _split_texts(split: Splitter, texts: Iterable[str]) -> Iterator[tuple[int, pa.ListArray]]:
+    """The words of consecutive texts, with the number of texts before them."""
+    done = 0
+    for parts in portions(map(split, portions(texts)), lambda lists: len(lists.values), WORDS_AT_ONCE):
+        lists = pa.concat_arrays(parts)
+        yield done, lists
+        done += len(lists)
+
 
+def _places_in(frequent: pa.Table, words: pa.Array) -> np.ndarray:
+    """Each word's row in the broadcast part of the lexicon, or -1."""
+    coded = words.dictionary_encode()
+    return pc.index_in(coded.dictionary, frequent["word"]).fill_null(-1).to_numpy().take(coded.indices)
 
-def _compress(texts: list[bytes]) -> list[bytes]:
-    """Texts are most of what is shuffled, and the shuffle's own codec leaves them half as large again."""
-    return list(map(zstandard.ZstdCompressor(level=1).compress, texts))
+
+def _count_words(split: Splitter, texts: Batches) -> Batches:
+    for batch in texts:
+        for _, lists in _split_texts(split, values(batch["text"])):
+            yield pa.record_batch(lists.values.value_counts().flatten(), ["word", "uses"])
 
 
-def _reassemble(split: Splitter, frequent: Broadcast, documents: Batches) -> Batches:
-    known, decompress = frequent.value, zstandard.ZstdDecompressor().decompress
+def _other_words(split: Splitter, frequent: Broadcast, texts: Batches) -> Batches:
+    """One row for each occurrence of a word that was not broadcast, with its position among the words."""
+    for batch in texts:
+        for done, lists in _split_texts(split, values(batch["text"])):
+            others, firsts = np.flatnonzero(_places_in(frequent.value, lists.values) < 0), lists.offsets.to_numpy()
+            rows = np.searchsorted(firsts, others, "right") - 1
+            found = {"position": (others - firsts[rows]).astype(np.int32), "word": lists.values.take(others)}
+            yield pa.record_batch({**{name: batch[name].take(done + rows) for name in KEY}, **found})
 
-    def document_ids(packed: bytes, others: list[dict] | None) -> bytes:
-        slots = list(map(known.get, split(decompress(packed).decode())))
-        for word in others or ():
-            for position in word["positions"]:
-                slots[position] = word["ids"]
-        return b"".join(slots)
 
+def _reassemble(split: Splitter, frequent: Broadcast, id_type: np.dtype, documents: Batches) -> Batches:
+    """Put the joined ids into their positions, the broadcast ones into the rest, and string them together."""
     for batch in documents:
-        done = 0
-        for portion in portions(map(document_ids, values(batch["text"]), values(batch["others"]))):
-            offsets = (bounds_of(portion) // 4).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(portion), "<i4"))
-            yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(portion)), "ids": ids})
-            done += len(portion)
+        for done, lists in _split_texts(split, (text.decode() for text in decompressed(batch["text"]))):
+            rows, places = batch.slice(done, len(lists)), _places_in(frequent.value, lists.values)
+            positions, joined_ids = rows["others"].flatten().flatten()
+            firsts = np.repeat(lists.offsets[:-1], rows["others"].value_lengths().fill_null(0))
+            places[firsts + positions.to_numpy()] = len(frequent.value) + np.arange(len(positions))
+            pieces = pa.concat_arrays([*frequent.value["ids"].chunks, joined_ids]).take(places)
+            _, edges, data = pieces.buffers()
+            offsets = np.frombuffer(edges, np.int32).take(lists.offsets) // id_type.itemsize
+            ids = np.frombuffer(data, id_type, offsets[-1]).astype(np.int32)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids)})

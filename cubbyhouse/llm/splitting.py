@@ -2,48 +2,69 @@
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Callable
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
-from cubbyhouse.llm.batches import runs
+from cubbyhouse.llm.batches import bounds_of
 
-Splitter = Callable[[str], list[str]]
+# From some texts to an array with the list of each one's words, as UTF-8 bytes.
+Splitter = Callable[[list[str]], pa.ListArray]
 
-# The split pattern that goes with the public 50k byte-level vocabularies.
+# The split pattern that goes with the public 50k byte-level vocabularies, and its endings after an apostrophe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-_SPELLED_OUT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{s}{L}{N}]+|[{s}]+(?![^{s}])|[{s}]+"
-_BASIC_PLANE = 0xFFFF
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 @cache
 def standard_splitter() -> Splitter:
-    """Finds the matches of ``SPLIT_PATTERN``.
+    """Finds the matches of ``SPLIT_PATTERN`` in many texts at once, without making an object of each.
 
-    Its character classes are spelled out, so that they do not change with the Unicode version of
-    an executor's Python. Classes without the higher planes match much faster and suit most texts.
+    Whether a match starts at a character depends only on its neighbours: one starts where the class
+    of characters changes and at the last of a run of white space, but not after a plain space. An
+    apostrophe that starts a match takes a contraction's letters with it.
     """
-    basic, full = (
-        re.compile(_SPELLED_OUT.format(L=_ranges(r"\p{L}", top), N=_ranges(r"\p{N}", top), s=_ranges(r"\s", top)))
-        for top in (_BASIC_PLANE, sys.maxunicode)
-    )
+    class_of = _character_classes()
 
-    def split(text: str) -> list[str]:
-        return (basic if len(text.encode("utf-16-le")) == 2 * len(text) else full).findall(text)
+    def split(texts: list[str]) -> pa.ListArray:
+        joined, bounds = "".join(texts), bounds_of(texts)
+        codes = np.frombuffer((joined + "\0" * 3).encode("utf-32-le"), "<u4")
+        classes, inside = class_of.take(codes), np.ones(len(codes), bool)
+        inside[bounds] = False
+        starts = ~inside
+        starts[1:] |= classes[1:] != classes[:-1]
+        last_space = (classes[:-1] == _SPACE) & (classes[1:] != _SPACE) & inside[1:]
+        starts[:-1] |= last_space
+        starts[1:] &= ~(last_space & (codes[:-1] == ord(" ")))
+
+        apostrophes = np.flatnonzero(starts & (codes == ord("'")))
+        for ending in CONTRACTIONS:
+            found = apostrophes
+            for offset, letter in enumerate(ending, 1):
+                found = found[(codes[found + offset] == ord(letter)) & inside[found + offset]]
+            starts[found + 1], starts[found + 1 + len(ending)] = False, True
+
+        data, edges = joined.encode(), np.flatnonzero(starts[: len(joined) + 1])
+        first_bytes = np.flatnonzero(np.frombuffer(data + b"\0", np.uint8) >> 6 != 0b10)
+        buffers = [None, pa.py_buffer(first_bytes[edges].astype(np.int32)), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+        return pa.ListArray.from_arrays(np.searchsorted(edges, bounds).astype(np.int32), words)
 
     return split
 
 
-def _ranges(character_class: str, top: int) -> str:
-    """The characters up to ``top`` that tiktoken counts to a class, as ranges for ``re``."""
+def _character_classes() -> np.ndarray:
+    """Every code point's class as tiktoken has it, whatever Unicode version this Python knows."""
     single_bytes = {bytes([byte]): byte for byte in range(256)}
-    matcher = tiktoken.Encoding("class", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, top + 1)]))
-    codes = np.array([ord(character) for character in bytes(matcher.encode_ordinary(characters)).decode()])
-    firsts, ends = runs(codes - np.arange(len(codes)))
-    return "".join(f"\\U{low:08x}-\\U{high:08x}" for low, high in zip(codes[firsts], codes[ends - 1]))
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for number, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+        matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        classes[[ord(member) for member in bytes(matcher.encode_ordinary(characters)).decode()]] = number
+    return classes

@@ -34,18 +34,24 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 
 def test_every_character_is_split_and_merged_as_the_library_does(ranks, library):
     characters = [chr(code) for code in range(sys.maxunicode) if regex.match(r"[^\p{Cn}\p{Co}\p{Cs}]", chr(code))]
-    split = standard_splitter()
-    for character in characters[:0x3100] + characters[0x3100::7]:
-        text = f"a{character}'s  {character}1"
-        ids = [token for word in split(text) for token in bpe.encode_word(word.encode(), ranks)]
-        assert ids == library.encode_ordinary(text), ascii(character)
+    texts = [f"a{character}'s  {character}1" for character in characters[:0x3100] + characters[0x3100::7]]
+    for text, words in zip(texts, standard_splitter()(texts).to_pylist(), strict=True):
+        assert [token for word in words for token in bpe.encode_word(word, ranks)] == library.encode_ordinary(text)
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 50, 100_000])
-def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, library, broadcast_words):
+def test_the_splitter_finds_the_matches_of_the_pattern():
+    chance = random.Random(1)
+    symbols = [*"'' \n\tsStrevmld1é.\xa0\0\U0001f9f8", "  ", "'ll", "'re"]
+    texts = ["".join(chance.choices(symbols, k=chance.randrange(12))) for _ in range(50_000)]
+    expected = [[word.encode() for word in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+    assert standard_splitter()(texts).to_pylist() == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 5000, 10_000_000])
+def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, library, broadcast_bytes):
     long_word = "".join(random.Random(1).choices("abn", k=20_000))
     rows = awkward(numbered([prose(1, 30_000), long_word, " " * 5000, *map(prose, range(150))]))
-    encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), ranks, broadcast_words=broadcast_words)
+    encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), ranks, broadcast_bytes=broadcast_bytes)
     found = encoded.withColumn("decoded", bpe.decode(spark, F.col("ids"), ranks)).collect()
     assert Counter((row.doc_id, tuple(row.ids), row.decoded.decode()) for row in found) == Counter(
         (doc_id, tuple(library.encode_ordinary(text or "")), text or "") for doc_id, text in rows
@@ -59,8 +65,9 @@ def test_unknown_ids_decode_to_null(spark, ranks):
     assert decoded == [b"a", b"", b"", None, None, b"b"]
 
 
-def test_no_documents_give_no_ids(spark, ranks):
-    assert bpe.encode(documents(spark, []), ranks).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_a_corpus_without_words_has_no_ids(spark, ranks, rows):
+    assert bpe.encode(documents(spark, rows), ranks).collect() == [(doc_id, []) for doc_id, _ in rows]
 
 
 def test_the_report_on_the_sample_equals_the_library(spark, sample_source, library):
