@@ -26,7 +26,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubbyhouse.llm.batches import (
@@ -34,6 +34,8 @@ from cubbyhouse.llm.batches import (
     SCRAMBLE,
     Batches,
     bounds_of,
+    compressed,
+    decompressed,
     hash_strings,
     octets,
     portions,
@@ -64,17 +66,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 1
         raise ValueError(f"length must be at least 8, and shard_bytes between twice that and {MAX_SHARD_BYTES}")
     merges = MERGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = keyed(docs).select(*KEY, "doc_id", F.col("text").cast("binary"))
-    any_place = [F.first(name).alias(name) for name in _PLACE]
-
     anchors = texts.mapInArrow(partial(_list_anchors, length), f"anchor long, {_PLACE_SCHEMA}")
-    census = anchors.groupBy("anchor").agg(F.count("*").alias("copies"), *any_place)
-    texts = texts.join(_per_document(census.where("copies = 1"), "alone"), KEY, "left")
+    alone = _count_copies(anchors.withColumn("copies", F.lit(1)), "anchor").where("copies = 1")
+    texts = texts.withColumn("text", compressed(F.col("text"))).join(_per_document(alone, "alone"), KEY, "left")
 
-    passages = (
-        texts.mapInArrow(partial(_cut_passages, length), f"anchor long, passage binary, copies long, {_PLACE_SCHEMA}")
-        .groupBy("anchor", "passage")
-        .agg(F.sum("copies").alias("copies"), *any_place)
-    )
+    cut = texts.mapInArrow(partial(_cut_passages, length), f"anchor long, passage binary, copies long, {_PLACE_SCHEMA}")
+    passages = _count_copies(cut, "anchor", "passage")
     unique = (
         passages.repartitionByRange("anchor", F.xxhash64("passage"))
         .sortWithinPartitions("anchor", "passage")
@@ -90,13 +87,24 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 1
     )
 
 
+def _count_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add up the ``copies`` per key. The place that comes with the sum is meant only where that is 1."""
+    place = [*(F.max(name).alias(name) for name in KEY), F.max(_packed_range()).alias("range")]
+    counted = rows.groupBy(*keys).agg(F.sum("copies").alias("copies"), *place)
+    return counted.selectExpr(*keys, "copies", *KEY, "int(range >> 32) AS start", "int(range & 4294967295) AS end")
+
+
 def _per_document(places: DataFrame, name: str) -> DataFrame:
-    """Each document's places as a list of ``start << 32 | end``."""
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    return places.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(packed).alias(name))
+    """Each document's places as a list of packed ranges."""
+    ranges = places.select(*KEY, _packed_range().alias("range"))
+    return ranges.repartition(*KEY).groupBy(*KEY).agg(F.collect_list("range").alias(name))
+
+
+def _packed_range() -> Column:
+    return F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
 
 
-def _passages(batch: pa.RecordBatch, length: int) -> Iterator[tuple[bytes, pa.RecordBatch]]:
+def _passages(batch: pa.RecordBatch, texts: Iterator[bytes], length: int) -> Iterator[tuple[bytes, pa.RecordBatch]]:
     """Portions of the texts, each with its passages: their anchor, place, ``row`` and ``offset`` in it.
 
     A window's anchor is its eight bytes with the least hash, extended by half a window to the side
@@ -105,7 +113,7 @@ def _passages(batch: pa.RecordBatch, length: int) -> Iterator[tuple[bytes, pa.Re
     step, reach = PORTION_BYTES, (length - 8) // 2
     pieces = (
         (row, start, text[start : start + step + length - 1])
-        for row, text in enumerate(values(batch["text"]))
+        for row, text in enumerate(texts)
         for start in range(0, len(text) - length + 1, step)
     )
     for portion in portions(pieces, lambda piece: len(piece[2])):
@@ -132,7 +140,7 @@ def _passages(batch: pa.RecordBatch, length: int) -> Iterator[tuple[bytes, pa.Re
 
 def _list_anchors(length: int, texts: Batches) -> Batches:
     for batch in texts:
-        for _, passages in _passages(batch, length):
+        for _, passages in _passages(batch, values(batch["text"]), length):
             yield passages.select(["anchor", *_PLACE])
 
 
@@ -142,7 +150,7 @@ def _cut_passages(length: int, texts: Batches) -> Batches:
         lists = batch["alone"]
         alone = lists.value_parent_indices().to_numpy() << 32 | lists.flatten().to_numpy() >> 32
         alone = np.sort(np.append(alone, np.iinfo(np.int64).max))
-        for data, passages in _passages(batch, length):
+        for data, passages in _passages(batch, decompressed(batch["text"]), length):
             row, offset, start, end = (passages[name].to_numpy() for name in ("row", "offset", "start", "end"))
             names = row << 32 | start
             shared = np.flatnonzero(alone[np.searchsorted(alone, names)] != names)
@@ -231,7 +239,7 @@ def _remove(length: int, texts: Batches) -> Batches:
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in texts:
         sizes, all_spans, kept = [], [], []
-        for text, alone, unique in zip(*(values(batch[name]) for name in ("text", "alone", "unique"))):
+        for text, alone, unique in zip(decompressed(batch["text"]), values(batch["alone"]), values(batch["unique"])):
             edges, position = [], 0
             for place in [*sorted((alone or []) + (unique or [])), (len(text) - length + 1) << 32]:
                 start, end = divmod(place, 1 << 32)
