@@ -88,7 +88,8 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
 
     A span has a ``kind``, a ``start`` and an ``end`` in code points, end excluded, and the
     ``value_start`` of what is sensitive in it. Complementary parts link at a gap of up to ``reach``.
-    Null and empty texts have no spans, and repeated rows each get theirs.
+    Null and empty texts have no spans, long ones are searched whole, and repeated rows each get
+    theirs. Other columns are ignored, and an empty table gives no rows.
     """
     scanned = _scan(docs, parts)
     found = scanned.select(*KEY, "doc_id").join(_reported(scanned, parts, reach), KEY, "left")

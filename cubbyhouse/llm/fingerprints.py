@@ -71,7 +71,7 @@ def fingerprint(text: Column, histogram: Sequence[int]) -> Column:
 
     Digests can be compared if they were made with the same ``entropy_histogram``, so keep it for
     texts that come later. A null or empty text has the empty digest, and a text shorter than a
-    window is its own single feature.
+    window is its own single feature. Long texts are read whole, and equal texts have equal digests.
     """
     if len(histogram) != ENTROPY_CLASSES:
         raise ValueError(f"the histogram needs {ENTROPY_CLASSES} entries")

@@ -56,6 +56,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     Detections are counted in words from 0, end excluded. One is suppressed if it overlaps a standing
     detection of higher priority or lies within one of its own; of equal spans the earlier rule wins.
     Rules without confidence only suppress. A null or empty text has no words or labels and scores 0.
+    Every row, repeated or not, is scanned whole. Other columns are ignored; no rows give no rows.
     """
     rules = list(rules or read_rules())
     gated = defaultdict(list)

@@ -49,7 +49,9 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Da
     """Give ``doc_id``, ``n_lines``, the ``dropped`` line numbers (from 0) and the ``text`` without them.
 
     Lines end at ``\\n``. Blank lines stay, as do lines that recur only within one text. Equal texts
-    get equal results, so copies stay copies. A null text is one empty line.
+    get equal results, so copies stay copies. A null text is one empty line. Rows with null or tied
+    ids are ordered by a hash of their text. Texts and lines of any length count whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     return _without_boilerplate(docs, tree).select("doc_id", "n_lines", "dropped", "text")
 

@@ -151,7 +151,11 @@ def fit(
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give ``doc_id`` and ``score`` for every row, by a model fitted to ``labels``. Texts are read once."""
+    """Give ``doc_id`` and ``score`` for every row, by a model fitted to ``labels``. Texts are read once, whole.
+
+    A score depends on the text alone, so repeated rows score alike and null scores as empty. Other
+    columns are ignored, and an empty table gives no rows.
+    """
     described = materialize(describe_documents(docs))
     return described.select("doc_id", fit(described, labels).score(F.col("statistics")).alias("score"))
 

@@ -60,6 +60,8 @@ def apply_rules(
     """Give ``doc_id``, every field of ``measure``, the names of the ``failed`` thresholds and ``kept``.
 
     A null, empty or blank text measures 0 throughout, so the standard table finds it too short.
+    No text is too long. Every row gets a result, also if it is repeated or has no id. Other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def verdict(measures: Column) -> Column:

@@ -60,7 +60,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 1
     Gives ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs, ends excluded) and ``kept``
     (the other bytes; binary, as a cut may split a character). All copies go, overlapping ones and
     those within one document too, and a repeated row is a copy. Strings never cross documents, so
-    null, empty and short texts lose nothing. The result does not depend on ``shard_bytes``.
+    null, empty and short texts lose nothing, and long ones are read whole. Other columns are ignored,
+    and an empty table gives no rows. The result does not depend on ``shard_bytes``.
     """
     if not 16 <= 2 * length <= shard_bytes <= MAX_SHARD_BYTES:
         raise ValueError(f"length must be at least 8, and shard_bytes between twice that and {MAX_SHARD_BYTES}")

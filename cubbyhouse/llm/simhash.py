@@ -33,8 +33,8 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The 64-bit fingerprint of a text, as a signed long.
 
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if it is set in the
-    XXH64 of more than half of the shingles, repeats included. A text with too few words is one
-    shingle, and a null or wordless one has the fingerprint zero.
+    XXH64 of more than half of the shingles, repeats included; a tie leaves it clear. A text with too
+    few words is one shingle, and a null or wordless one has the fingerprint zero.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -74,7 +74,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Give ``doc_id``, ``fingerprint`` and ``component_id``: the least id that a chain of links reaches.
 
     Null and wordless texts have the fingerprint zero and link like any other. A null id is never
-    the least, so ``component_id`` is null only where a whole group has none.
+    the least, so ``component_id`` is null only where a whole group has none. Long texts count
+    whole, repeated rows each get a row, other columns are ignored and an empty table gives no rows.
     """
     prints = _fingerprints(docs, shingle_words)
     leaders = _leaders(prints, max_distance)
