@@ -66,11 +66,17 @@ def per_row(function: Callable[..., Any], result_type: str) -> Callable[..., Col
 
 def compressed(text: Column) -> Column:
     """A text packed for a shuffle, whose own codec would leave it nearly twice as large."""
+    return per_portion(compress_all, "binary")(text.cast("binary"))
 
-    def compress(texts: list[bytes]) -> list[bytes]:
-        return list(map(zstandard.ZstdCompressor(level=1).compress, texts))
 
-    return per_portion(compress, "binary")(text.cast("binary"))
+def compress_all(parts: list[bytes]) -> list[bytes]:
+    """Each part compressed by itself."""
+    return list(map(zstandard.ZstdCompressor(level=1).compress, parts))
+
+
+def decompress_all(parts: list[bytes]) -> list[bytes]:
+    """What ``compress_all`` was given."""
+    return list(map(zstandard.ZstdDecompressor().decompress, parts))
 
 
 def decompressed(column: pa.Array) -> Iterator[bytes]:

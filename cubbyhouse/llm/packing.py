@@ -3,7 +3,7 @@
 A document's tokens are hashed into a vector, which is projected to a few dimensions. Documents are
 range-sorted by the Hilbert key of that point, laid end to end and cut into sequences, so only the
 very last sequence has room to spare. The running total of tokens is worked out per range; the ids
-themselves are shuffled once.
+themselves are shuffled once, compressed.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubbyhouse.llm.batches import Batches, portions, values
+from cubbyhouse.llm.batches import Batches, compress_all, decompress_all, per_portion, portions, values
 from cubbyhouse.llm.documents import whole_text
 from cubbyhouse.llm.hilbert import hilbert_keys
 from cubbyhouse.llm.tokenizing import ID_TYPE, text_encoder
 from cubbyhouse.operators.ordering import in_slices, running_sum
 from cubbyhouse.sources.scratch import materialize
 
+CHARACTERS_AT_ONCE = 8 << 20
 HASH_BITS = 10
 # 2**32 divided by the golden ratio, the usual multiplier for hashing.
 _SCRAMBLE = np.uint32(0x9E3779B1)
@@ -44,24 +45,23 @@ def pack(
     def tokenize(batches: Batches) -> Batches:
         for batch in batches:
             done = 0
-            for texts in portions(values(batch["text"])):
-                ids = [encoded + ending for encoded in encode(texts)]
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(ids)), "key": locate(ids), "ids": ids})
-                done += len(ids)
-
-    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, key long, ids binary"
-    described = {
-        "doc_tokens": F.expr(f"length(ids) div {ID_TYPE.itemsize}"),
-        "checksum": F.xxhash64("ids"),
-        "row": F.monotonically_increasing_id(),
-    }
-    encoded = materialize(texts.mapInArrow(tokenize, schema).withColumns(described))
+            for texts in portions(values(batch["text"]), enough=CHARACTERS_AT_ONCE):
+                for ids in portions(encoded + ending for encoded in encode(texts)):
+                    sizes = [len(one) // ID_TYPE.itemsize for one in ids]
+                    columns = {"key": locate(ids), "doc_tokens": sizes, "ids": compress_all(ids)}
+                    yield pa.record_batch({"doc_id": batch["doc_id"].slice(done, len(ids)), **columns})
+                    done += len(ids)
+
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, key long, doc_tokens long, ids binary"
+    told_apart = {"checksum": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
+    encoded = materialize(texts.mapInArrow(tokenize, schema).withColumns(told_apart))
 
     order = ["key", "doc_id", "checksum", "row"]
     ends = running_sum(in_slices(encoded.drop("ids"), order), [], order, F.col("doc_tokens"), "end")
     placed = encoded.select("row", "doc_id", "doc_tokens", "ids").join(ends.select("row", "end"), "row")
-    return _cut(placed.withColumn("begin", F.col("end") - F.col("doc_tokens")), sequence_length)
+    unpacked = {"begin": F.col("end") - F.col("doc_tokens"), "ids": per_portion(decompress_all, "binary")("ids")}
+    return _cut(placed.withColumns(unpacked), sequence_length)
 
 
 def sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:

@@ -3,49 +3,81 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain, filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from cubbyhouse.llm.batches import portions, values
+
 ID_TYPE = np.dtype("<u4")
-# A worker forgets its words' ids when it holds more than this many, about 100 MB.
-MAX_REMEMBERED_WORDS = 600_000
+# A worker forgets its words and their ids when they take more than this.
+MAX_REMEMBERED_BYTES = 48 << 20
+TRAILING_PUNCTUATION = '!"#$%&)*,.:;?'
 
-_PROBE = " The  cat's\tnap,\n\n(12 h) ends. "
+_PROBE = " The  cat's\tnap,\n\n(12 h) ends... " + " ".join(f"so{mark}" for mark in TRAILING_PUNCTUATION)
 
 
-def text_encoder(spark: SparkSession, path: str) -> Callable[[list[bytes]], list[bytes]]:
-    """A function for tasks that maps UTF-8 texts to their ids, as ``ID_TYPE`` bytes, adding no special tokens.
+def text_encoder(spark: SparkSession, path: str) -> Callable[[list[str]], list[bytes]]:
+    """A function for tasks that maps texts to their ids, as ``ID_TYPE`` bytes, adding no special tokens.
 
-    Where the vocabulary drops white space, a text's ids are those of its words in turn. Each worker
-    then encodes a word once and remembers it, which is many times faster.
+    Where the vocabulary drops white space and parts letters from punctuation, a text's ids are those
+    of its words in turn. Each worker then encodes a word once and remembers it, which is many times
+    faster. The more texts come at once, the fewer words have to be looked up.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A broadcast value lives as long as the worker, so the words outlast a task.
+    by_word = _encode_by_word([_PROBE], tokenizer, {}) == _encode_whole([_PROBE], tokenizer)
+    # A broadcast value lives as long as the worker, so the words in it outlast a task.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
-    def encode_whole(texts: list[bytes]) -> list[bytes]:
-        encode = shared.value[0].encode
-        encodings = (encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def encode_by_word(texts: list[bytes]) -> list[bytes]:
-        vocabulary, known = shared.value
-        if len(known) > MAX_REMEMBERED_WORDS:
-            known.clear()
-        words = [text.split() for text in texts]
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(words))))
-        if new:
-            strings = [word.decode(errors="replace") for word in new]
-            encoding = vocabulary.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = (ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))).tolist()
-            known.update((word, ids[first:end]) for word, first, end in zip(new, bounds, bounds[1:]))
-        return [b"".join(map(known.__getitem__, text)) for text in words]
-
-    apart = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-    return encode_by_word if apart.ids == tokenizer.encode(_PROBE, add_special_tokens=False).ids else encode_whole
+    def encode(texts: list[str]) -> list[bytes]:
+        return _encode_by_word(texts, *shared.value) if by_word else _encode_whole(texts, shared.value[0])
+
+    return encode
+
+
+def _encode_whole(texts: list[str], tokenizer: Tokenizer) -> list[bytes]:
+    return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes() for text in texts]
+
+
+def _encode_by_word(texts: list[str], tokenizer: Tokenizer, memory: dict[str, pa.Array]) -> list[bytes]:
+    lists = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    words = lists.values.dictionary_encode()
+    halves = _stems_and_tails(words.dictionary).dictionary_encode()
+    half_ids = _remembered_ids(halves.dictionary, tokenizer, memory).take(halves.indices)
+    word_ids = pc.binary_join(pa.ListArray.from_arrays(np.arange(0, len(half_ids) + 1, 2), half_ids), b"")
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, word_ids.take(words.indices)), b"").to_pylist()
+
+
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Each word as two: the punctuation that follows its last ASCII letter, if nothing else does, comes apart."""
+    _, offsets, data = words.buffers()
+    edges = np.repeat(np.frombuffer(offsets, np.int32, len(words) + 1), 2)[1:]
+    stems = pc.ascii_rtrim(words, TRAILING_PUNCTUATION)
+    parted = np.asarray(pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+    edges[1::2] = np.where(parted, edges[:-1:2] + np.asarray(pc.binary_length(stems)), edges[1::2])
+    return pa.Array.from_buffers(pa.string(), len(edges) - 1, [None, pa.py_buffer(edges), data])
+
+
+def _remembered_ids(words: pa.Array, tokenizer: Tokenizer, memory: dict[str, pa.Array]) -> pa.Array:
+    """The ids of distinct words. Those that are not in ``memory`` are encoded and added to it."""
+    if not memory or sum(column.nbytes for column in memory.values()) > MAX_REMEMBERED_BYTES:
+        memory.update(words=pa.array([""]), ids=pa.array([b""]))
+    found = np.asarray(pc.index_in(memory["words"], words).fill_null(-1))
+    places = np.full(len(words), -1)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    new = words.filter(places < 0)
+    places[places < 0] = len(found) + np.arange(len(new))
+
+    encoded = []
+    for portion in portions(values(new), enough=1 << 13):
+        encoding = tokenizer.encode(portion, is_pretokenized=True, add_special_tokens=False)
+        bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(portion) + 1))
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.array(encoding.ids, ID_TYPE))]
+        encoded.append(pa.Array.from_buffers(pa.binary(), len(portion), buffers))
+    memory.update(words=pa.concat_arrays([memory["words"], new]), ids=pa.concat_arrays([memory["ids"], *encoded]))
+    return memory["ids"].take(places)
