@@ -36,6 +36,7 @@ def pack(
     Gives ``doc_id``, ``start`` (in the document), ``length``, ``ids`` (little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` (from 0) and ``offset`` (in the sequence). A null or empty text is
     just ``end_id``. Ties on the curve go by id, null first, and a repeated row is packed twice.
+    A long text fills as many sequences as it needs. Other columns are ignored; no rows give no pieces.
     """
     if sequence_length < 1 or not 2 <= dimensions <= 16:
         raise ValueError("sequence_length must be positive and dimensions between 2 and 16")
@@ -86,10 +87,12 @@ def _locator(dimensions: int, seed: int) -> Callable[[list[bytes]], np.ndarray]:
     signs = np.random.default_rng(seed).choice([-1, 1], size=(1 << HASH_BITS, dimensions))
     bits = 63 // dimensions
 
+    def project(ids: bytes) -> np.ndarray:
+        vector = np.bincount(np.frombuffer(ids, ID_TYPE) * _SCRAMBLE >> 32 - HASH_BITS, minlength=len(signs))
+        return vector @ signs / np.sqrt(vector @ vector)
+
     def locate(documents: list[bytes]) -> np.ndarray:
-        buckets = (np.frombuffer(ids, ID_TYPE) * _SCRAMBLE >> 32 - HASH_BITS for ids in documents)
-        vectors = np.array([np.bincount(hashed, minlength=len(signs)) for hashed in buckets])
-        points = vectors @ signs / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+        points = np.array([project(ids) for ids in documents])
         in_unit_cube = (1 + points / (1 + abs(points))) / 2
         return hilbert_keys(in_unit_cube * (1 << bits), bits)
 

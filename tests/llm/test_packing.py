@@ -11,6 +11,7 @@ from cubbyhouse.llm.documents import read_table
 from cubbyhouse.llm.hilbert import hilbert_keys
 from cubbyhouse.llm.packing import pack, sequences
 from cubbyhouse.llm.queries import PACKING_TOKENIZER_FILE, packed_pieces, tokenizer_path
+from cubbyhouse.llm.tokenizing import text_encoder
 from tests.llm.support import awkward, documents, numbered, prose, with_clashing_columns
 from tests.support import bag
 
@@ -50,6 +51,16 @@ def test_pieces_fill_the_sequences_and_add_up_to_the_documents(spark, many_tasks
     assert packed == Counter((doc_id, (*encode(text or "", add_special_tokens=False).ids, 1)) for doc_id, text in rows)
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts(spark, vocabulary):
+    chance, library = random.Random(1), Tokenizer.from_file(vocabulary)
+    symbols = [*"aZé1'.,!#)<|>=\u0338\u0301Σİ \t\n\x0b\r\x1c\x85\xa0\0", "<|endoftext|>", "'s", "'LL"]
+    encode = text_encoder(spark, vocabulary)
+    for _ in range(2):
+        texts = ["".join(chance.choices(symbols, k=chance.randrange(10))) for _ in range(10_000)]
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert list(map(numbers, encode(texts))) == expected
+
+
 def test_documents_on_one_topic_become_neighbours(spark, vocabulary):
     chance = random.Random(1)
     topics = ["cat dog horse mouse", "red green blue white", "bread milk salt rice", "rain snow wind storm"]
