@@ -1,19 +1,25 @@
 """Byte-level BPE that encodes each distinct word of a corpus once.
 
-Texts are split into words (pre-tokens), one shuffle finds the distinct ones, and each is encoded
-into a lexicon. Its ids are joined back to the words' positions and put together in that order.
-
-A few words make up most of any corpus and would be the hot keys of that join. So the most frequent
-part of the lexicon, of bounded size, is broadcast, and only the other words travel to meet theirs.
+1. Texts are split into words (pre-tokens), a *block* of about two million at a time. Each position
+   then holds a *slot*, the number of its word among the block's distinct words.
+2. Those words are shuffled by word, and each distinct word of the corpus is encoded once.
+3. The ids go back to the blocks that asked, are joined to their slots and read off by position.
+
+Numbering words per block is the aggregation before the shuffle: even the most frequent word travels
+once per block, so none is a hot key. Words with one destination share a row, a compressed *parcel*,
+because a row of its own costs a word several times its size.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import cache, partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +27,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh128_digest
 
-from cubbyhouse.llm.batches import Batches, compressed, decompressed, per_row, portions, values
-from cubbyhouse.llm.documents import KEY, KEY_SCHEMA, keyed
+from cubbyhouse.llm.batches import Batches, compress_all, decompress_all, portions, values
+from cubbyhouse.llm.documents import KEY, keyed
 from cubbyhouse.llm.splitting import Splitter, standard_splitter
-from cubbyhouse.sources.scratch import materialize
 
-# Words are counted and looked up about this many at a time.
-WORDS_AT_ONCE = 1 << 21
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-DECODED_ROWS = 128
+BLOCK_WORDS = 1 << 21
+# By default there are no more buckets than leave a parcel some dozens of words.
+USUAL_MAX_BUCKETS = 4096
+ROWS_AT_ONCE = 128
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,41 +46,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Mapping[bytes, int], split: Splitter | None = None, broadcast_bytes: int = 32 << 20
+    docs: DataFrame, ranks: Mapping[bytes, int], split: Splitter | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Give ``doc_id`` and ``ids``: the tokens of each word that ``split``, or the standard pattern, finds.
 
-    There are no special tokens. A null or empty text has no ids, and repeated rows each get theirs.
-    The result is the same for any limit of ``broadcast_bytes``, including 0.
+    There are no special tokens. A null or empty text has no ids, long texts are encoded whole, and
+    repeated rows each get theirs. Other columns are ignored, and an empty table gives no rows.
+    A task holds the distinct words of one of the ``buckets`` at a time; the result does not depend on them.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for every single byte")
-    split = split or standard_splitter()
-    context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(dict(ranks))
-    texts = keyed(docs).drop("rest")
-    id_type = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
-
-    def word_ids(word: bytes) -> bytes:
-        return np.array(encode_word(word, vocabulary.value), id_type).tobytes()
-
-    words = texts.select("text").mapInArrow(partial(_count_words, split), "word binary, uses long")
-    distinct = words.groupBy("word").agg(F.floor(8 * F.log2(F.sum("uses"))).alias("grade"))
-    lexicon = _materialize_and_free(distinct.withColumn("ids", per_row(word_ids, "binary")("word")))
-    travels = F.col("grade") <= _highest_grade_beyond(lexicon, broadcast_bytes)
-    frequent = context.broadcast(lexicon.where(~travels).select("word", "ids").toArrow().combine_chunks())
-
-    others = (
-        texts.mapInArrow(partial(_other_words, split, frequent), f"{KEY_SCHEMA}, position int, word binary")
-        .join(lexicon.where(travels).drop("grade"), "word")
-        .repartition(*KEY)
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("position", "ids")).alias("others"))
-    )
-    return texts.withColumn("text", compressed(F.col("text"))).join(others, KEY, "left").mapInArrow(
-        partial(_reassemble, split, frequent, id_type),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>",
+    spark, id_type = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    buckets = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")), USUAL_MAX_BUCKETS)
+    vocabulary = spark.sparkContext.broadcast(dict(ranks))
+
+    # Sorted, a task that is run again makes the same blocks.
+    texts = keyed(docs).sortWithinPartitions(*KEY).select("doc_id", "text")
+    # Blocks and parcels share one shuffle, which is read twice, so texts are split once and blocks move once.
+    dealt = texts.mapInArrow(
+        partial(_blocks_and_parcels, split or standard_splitter(), buckets),
+        f"address binary, parts array<binary>, doc_ids array<{id_type}>",
+    ).repartition("address")
+    answers = (
+        dealt.sortWithinPartitions("address")
+        .mapInArrow(partial(_answer_parcels, vocabulary), "address binary, parts array<binary>")
+        .repartition("address")
+        .groupBy("address")
+        .agg(F.collect_list("parts").alias("answers"))
     )
+    return dealt.join(answers, "address", "left").mapInArrow(_reassemble, f"doc_id {id_type}, ids array<int>")
 
 
 def decode(spark: SparkSession, ids: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -89,8 +89,8 @@ def decode(spark: SparkSession, ids: Column, ranks: Mapping[bytes, int]) -> Colu
 
     def join_bytes(lists: pa.Array) -> pa.Array:
         decoded = []
-        for first in range(0, len(lists), DECODED_ROWS):
-            part = lists[first : first + DECODED_ROWS]
+        for first in range(0, len(lists), ROWS_AT_ONCE):
+            part = lists[first : first + ROWS_AT_ONCE]
             used = part.flatten().cast(pa.int64()).dictionary_encode()
             known = table.value.filter(pc.is_in(table.value["id"], used.dictionary))
             tokens = known["bytes"].take(pc.index_in(used.dictionary, known["id"])).take(used.indices)
@@ -128,68 +128,81 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
-def _materialize_and_free(rows: DataFrame) -> DataFrame:
-    """``materialize``, and let Spark drop the shuffle files behind the rows at once instead of some time."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING, "false")
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
-
-
-def _highest_grade_beyond(lexicon: DataFrame, limit: int) -> int:
-    """Going down from the most frequent words, the first grade that does not fit ``limit`` bytes, or -1."""
-    size = F.sum(F.length("word") + F.length("ids") + 8)
-    for grade, grade_bytes in sorted(lexicon.groupBy("grade").agg(size).collect(), reverse=True):
-        limit -= grade_bytes
-        if limit < 0:
-            return grade
-    return -1
-
-
-def _split_texts(split: Splitter, texts: Iterable[str]) -> Iterator[tuple[int, pa.ListArray]]:
-    """The words of consecutive texts, with the number of texts before them."""
-    done = 0
-    for parts in portions(map(split, portions(texts)), lambda lists: len(lists.values), WORDS_AT_ONCE):
-        lists = pa.concat_arrays(parts)
-        yield done, lists
-        done += len(lists)
-
-
-def _places_in(frequent: pa.Table, words: pa.Array) -> np.ndarray:
-    """Each word's row in the broadcast part of the lexicon, or -1."""
-    coded = words.dictionary_encode()
-    return pc.index_in(coded.dictionary, frequent["word"]).fill_null(-1).to_numpy().take(coded.indices)
-
-
-def _count_words(split: Splitter, texts: Batches) -> Batches:
-    for batch in texts:
-        for _, lists in _split_texts(split, values(batch["text"])):
-            yield pa.record_batch(lists.values.value_counts().flatten(), ["word", "uses"])
-
-
-def _other_words(split: Splitter, frequent: Broadcast, texts: Batches) -> Batches:
-    """One row for each occurrence of a word that was not broadcast, with its position among the words."""
+def _blocks_and_parcels(split: Splitter, buckets: int, texts: Batches) -> Batches:
+    """Each block, addressed by its contents, and for each bucket a parcel of its words and their slots."""
     for batch in texts:
-        for done, lists in _split_texts(split, values(batch["text"])):
-            others, firsts = np.flatnonzero(_places_in(frequent.value, lists.values) < 0), lists.offsets.to_numpy()
-            rows = np.searchsorted(firsts, others, "right") - 1
-            found = {"position": (others - firsts[rows]).astype(np.int32), "word": lists.values.take(others)}
-            yield pa.record_batch({**{name: batch[name].take(done + rows) for name in KEY}, **found})
-
-
-def _reassemble(split: Splitter, frequent: Broadcast, id_type: np.dtype, documents: Batches) -> Batches:
-    """Put the joined ids into their positions, the broadcast ones into the rest, and string them together."""
-    for batch in documents:
-        for done, lists in _split_texts(split, (text.decode() for text in decompressed(batch["text"]))):
-            rows, places = batch.slice(done, len(lists)), _places_in(frequent.value, lists.values)
-            positions, joined_ids = rows["others"].flatten().flatten()
-            firsts = np.repeat(lists.offsets[:-1], rows["others"].value_lengths().fill_null(0))
-            places[firsts + positions.to_numpy()] = len(frequent.value) + np.arange(len(positions))
-            pieces = pa.concat_arrays([*frequent.value["ids"].chunks, joined_ids]).take(places)
-            _, edges, data = pieces.buffers()
-            offsets = np.frombuffer(edges, np.int32).take(lists.offsets) // id_type.itemsize
-            ids = np.frombuffer(data, id_type, offsets[-1]).astype(np.int32)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids)})
+        done = 0
+        for parts in portions(map(split, portions(values(batch["text"]))), lambda part: len(part.values), BLOCK_WORDS):
+            lists = pa.concat_arrays(parts)
+            coded = lists.values.dictionary_encode()
+            words, block = coded.dictionary.to_pylist(), _pack_numbers(lists.offsets, coded.indices)
+            doc_ids = pa.ListArray.from_arrays([0, len(lists)], batch["doc_id"].slice(done, len(lists)))
+            address = xxh128_digest(b"".join([*block, *_pack_strings(words), repr(doc_ids.to_pylist()).encode()]))
+            yield pa.record_batch({"address": [address], "parts": [block], "doc_ids": doc_ids})
+            done += len(lists)
+
+            bucket_of = np.fromiter(map(crc32, words), np.int64) % buckets
+            order = np.argsort(bucket_of, kind="stable")
+            used, firsts = np.unique(bucket_of[order], return_index=True)
+            parcels = [
+                [address, *_pack_numbers(slots), *_pack_strings([words[slot] for slot in slots.tolist()])]
+                for slots in np.split(order, firsts)[1:]
+            ]
+            if parcels:
+                columns = {"address": [b"%d" % bucket for bucket in used], "parts": parcels}
+                yield pa.record_batch({**columns, "doc_ids": pa.nulls(len(parcels), doc_ids.type)})
+
+
+def _answer_parcels(vocabulary: Broadcast, rows: Batches) -> Batches:
+    """Send every parcel back to its block with ids in place of the words."""
+
+    def parcels() -> Iterator[tuple[bytes, list[bytes]]]:
+        for batch in rows:
+            batch = batch.filter(batch["doc_ids"].is_null())
+            yield from zip(values(batch["address"]), values(batch["parts"]))
+
+    for _, bucket in groupby(parcels(), itemgetter(0)):
+        ids_of = cache(lambda word: np.array(encode_word(word, vocabulary.value), "<i4").tobytes())
+        answers = (
+            (sender, [slots, *_pack_strings(list(map(ids_of, _unpack_strings(words).to_pylist())))])
+            for _, (sender, slots, *words) in bucket
+        )
+        for portion in portions(answers, lambda answer: sum(map(len, answer[1]))):
+            yield pa.record_batch(list(zip(*portion)), ["address", "parts"])
+
+
+def _reassemble(rows: Batches) -> Batches:
+    """Put each block's answers into their slots, and string the ids together by position."""
+    for batch in rows:
+        for row in np.flatnonzero(batch["doc_ids"].is_valid()):
+            bounds, slots = _unpack_numbers(batch["parts"][row].as_py())
+            answers, doc_ids = batch["answers"][row].as_py() or [], batch["doc_ids"][row].values
+            answered = np.concatenate([slots[:0], *_unpack_numbers([answer[0] for answer in answers])])
+            _, by_slot = np.unique(answered, return_index=True)
+            ids = pa.chunked_array([_unpack_strings(answer[1:]) for answer in answers], pa.binary())
+            ids = ids.combine_chunks().take(by_slot)
+            for first, end in pairwise([*range(0, len(doc_ids), ROWS_AT_ONCE), len(doc_ids)]):
+                _, edges, data = ids.take(slots[bounds[first] : bounds[end]]).buffers()
+                offsets = np.frombuffer(edges, np.int32).take(bounds[first : end + 1] - bounds[first]) // 4
+                lists = pa.ListArray.from_arrays(offsets, np.frombuffer(data, "<i4", offsets[-1]))
+                yield pa.record_batch({"doc_id": doc_ids[first:end], "ids": lists})
+
+
+def _pack_numbers(*arrays: np.ndarray | pa.Array) -> list[bytes]:
+    """Small numbers compress best with all their first bytes together, then all their second bytes, and so on."""
+    return compress_all([np.array(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes() for numbers in arrays])
+
+
+def _unpack_numbers(parts: list[bytes]) -> list[np.ndarray]:
+    planes = (np.frombuffer(part, np.uint8).reshape(4, -1) for part in decompress_all(parts))
+    return [np.frombuffer(numbers.T.tobytes(), "<i4") for numbers in planes]
+
+
+def _pack_strings(strings: list[bytes]) -> list[bytes]:
+    return _pack_numbers(np.fromiter(map(len, strings), np.int32)) + compress_all([b"".join(strings)])
+
+
+def _unpack_strings(parts: list[bytes]) -> pa.Array:
+    (lengths,), (data,) = _unpack_numbers(parts[:1]), decompress_all(parts[1:])
+    offsets = np.insert(np.cumsum(lengths, dtype=np.int32), 0, 0)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])

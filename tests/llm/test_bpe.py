@@ -47,11 +47,12 @@ def test_the_splitter_finds_the_matches_of_the_pattern():
     assert standard_splitter()(texts).to_pylist() == expected
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 5000, 10_000_000])
-def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, library, broadcast_bytes):
+@pytest.mark.parametrize("buckets, block_words", [(None, bpe.BLOCK_WORDS), (1, 1), (300, 1)])
+def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, library, monkeypatch, buckets, block_words):
+    monkeypatch.setattr(bpe, "BLOCK_WORDS", block_words)
     long_word = "".join(random.Random(1).choices("abn", k=20_000))
     rows = awkward(numbered([prose(1, 30_000), long_word, " " * 5000, *map(prose, range(150))]))
-    encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), ranks, broadcast_bytes=broadcast_bytes)
+    encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), ranks, buckets=buckets)
     found = encoded.withColumn("decoded", bpe.decode(spark, F.col("ids"), ranks)).collect()
     assert Counter((row.doc_id, tuple(row.ids), row.decoded.decode()) for row in found) == Counter(
         (doc_id, tuple(library.encode_ordinary(text or "")), text or "") for doc_id, text in rows
