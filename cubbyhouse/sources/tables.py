@@ -177,7 +177,8 @@ class StoredTable:
             return self.read_parts(parts, schema)
         hidden = self.read_parts(parts[1:]).select(*keys)
         oldest = join_null_safe(self.read_parts(parts[:1], schema), hidden, keys, "left_anti")
-        return oldest.unionByName(_newest(self._numbered(parts[1:]), keys).select(*oldest.columns))
+        later = _newest(self._numbered(parts[1:]), keys) if len(parts) > 2 else self.read_parts(parts[1:])
+        return oldest.unionByName(later.select(*oldest.columns))
 
     def _numbered(self, layers: Sequence[str]) -> DataFrame:
         return stack(self.read_parts([part]).withColumn("_layer", F.lit(number)) for number, part in enumerate(layers))
