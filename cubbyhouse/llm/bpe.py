@@ -1,6 +1,6 @@
 """Byte-level BPE that encodes each distinct word of a corpus once.
 
-1. Texts are split into words (pre-tokens), a *block* of about two million at a time. Each position
+1. Texts are split into words (pre-tokens), a *block* of about a million at a time. Each position
    then holds a *slot*, the number of its word among the block's distinct words.
 2. Those words are shuffled by word, and each distinct word of the corpus is encoded once.
 3. The ids go back to the blocks that asked, are joined to their slots and read off by position.
@@ -33,10 +33,11 @@ from cubbyhouse.llm.batches import Batches, compress_all, decompress_all, portio
 from cubbyhouse.llm.documents import KEY, keyed
 from cubbyhouse.llm.splitting import Splitter, standard_splitter
 
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 # By default there are no more buckets than leave a parcel some dozens of words.
 USUAL_MAX_BUCKETS = 4096
 ROWS_AT_ONCE = 128
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -81,8 +82,11 @@ def decode(spark: SparkSession, ids: Column, ranks: Mapping[bytes, int]) -> Colu
     """The bytes that an array of ids stands for. Null or no ids give no bytes; an unknown id gives null.
 
     The ids are joined with the table of tokens' bytes. That table has the size of the vocabulary,
-    so it is broadcast and the ids stay where they are, in order.
+    so it is broadcast and the ids stay where they are, in order. Every batch of ids is held several
+    times over, so unless the session has chosen a size for Arrow batches, this sets a small one.
     """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     table = spark.sparkContext.broadcast(
         pa.record_batch({"id": pa.array(ranks.values(), pa.int64()), "bytes": pa.array(ranks.keys(), pa.binary())})
     )
