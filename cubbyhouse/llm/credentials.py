@@ -42,16 +42,45 @@ def _setting(names: str) -> str:
     return rf"""(?i)(?<![a-z])(?:{names})["']?\x20*[:=]\x20*["']?(?P<value>[^\s"',;&<>\[\]]+)"""
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_ASSIGNED_NAMES = ("passw", "secret", "token", "key")
+# A key's armour and its encoded lines, up to the closing line or to where they break off.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----(?:\s+[A-Za-z-]+: [^\n]{1,200}(?=\n))*"
+    r"(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{16,})+(?:[\s\\A-Za-z0-9+/=]{0,40}-----END [A-Z ]+-----)?"
+)
+# The published formats of tokens that name their issuer.
+_ISSUED_TOKEN = (
+    r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{60,}|glpat-[\w-]{20,}|xox[abprs]-[A-Za-z0-9-]{20,}"
+    r"|[sr]k_live_[A-Za-z0-9]{20,}|AIza[\w-]{35,}|npm_[A-Za-z0-9]{36,})"
+)
+_ISSUER_PREFIXES = ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_", "glpat-", "xox", "k_live_", "aiza", "npm_")
+
+# The commonest strong candidates, which reports count by kind.
+COUNTED_PARTS = (
+    Part("assign", SECRET, _ASSIGNMENT + r"(?P<value>[A-Za-z0-9+/_.=-]+)", _ASSIGNED_NAMES, min_length=6),
+    Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", ("akia",)),
+    Part("hex", SECRET, r"[0-9a-f]{24,}"),
+)
 PARTS = (
+    *COUNTED_PARTS,
+    # What is left of an assigned value from its first symbol on.
     Part(
-        "assign",
+        "assign_tail",
         SECRET,
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(?P<value>[A-Za-z0-9+/_.=-]+)""",
-        ("passw", "secret", "token", "key"),
-        min_length=6,
+        _ASSIGNMENT + r"""[A-Za-z0-9+/_.=-]{6,}(?P<value>(?:[!#$%*?@^~][^\s"',;&<>\[\]]*)?)""",
+        _ASSIGNED_NAMES,
+    ),
+    Part("private_key", SECRET, _PRIVATE_KEY, ("private key",)),
+    Part("issued_token", SECRET, _ISSUED_TOKEN, _ISSUER_PREFIXES),
+    Part("web_token", SECRET, r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}", (".eyj",)),
+    Part(
+        "authorization",
+        SECRET,
+        r"""(?i)authorization["']?\x20*[:=]\x20*["']?(?:bearer|basic)\x20+(?P<value>[\w.~+/=-]{8,})""",
+        ("authorization",),
+        (IDENTIFIER, ENDPOINT),
     ),
-    Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", ("akia",)),
-    Part("hex", SECRET, r"[0-9a-f]{24,}"),
     Part("key_id", IDENTIFIER, r"\b(?:ASIA|AKID|LTAI)[A-Za-z0-9]{12,60}\b", ("asia", "akid", "ltai"), (SECRET,)),
     Part("url_user", IDENTIFIER, r"://(?P<value>[^\s:/@\[\]]+):[^\s/@]+@", ("://",), (SECRET,)),
     Part("url_password", SECRET, r"://[^\s:/@]*:(?P<value>[^\s/@\[\]]+)@", ("://",), (IDENTIFIER, ENDPOINT)),

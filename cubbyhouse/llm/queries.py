@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubbyhouse.llm import bpe
-from cubbyhouse.llm.credentials import PARTS, scan_secrets
+from cubbyhouse.llm.credentials import COUNTED_PARTS, scan_secrets
 from cubbyhouse.llm.documents import read_table
 from cubbyhouse.llm.fingerprints import entropy_histogram, fingerprint
 from cubbyhouse.llm.licenses import labels_of, scan_licenses
@@ -109,8 +109,8 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's strong secrets, counted and digested, and all its spans as ``kind:start:end``."""
-    strong = [part.kind for part in PARTS if not part.needs]
+    """Each document's commonest secrets, counted and digested, and all its spans as ``kind:start:end``."""
+    counted = [part.kind for part in COUNTED_PARTS]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -120,8 +120,8 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
 
     return scan_secrets(read_table(spark, source)).select(
         "doc_id",
-        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong],
-        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in counted],
+        F.sha2(listed(of_kinds(*counted)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
