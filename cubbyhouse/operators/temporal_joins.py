@@ -3,6 +3,7 @@
 Both joins add a block of days to the key. A row then meets only the part of the timeline that is
 near it, a hot key is spread over its blocks, and both sides get a shuffle of their own, which
 adaptive execution needs in order to split a block that is still too large. Null keys match.
+A join on time alone has only a few blocks, so its rows are also dealt over lanes.
 """
 
 from __future__ import annotations
@@ -60,6 +61,12 @@ def _per_block(intervals: DataFrame, days: Days) -> DataFrame:
 def _join_blocks(
     rows: DataFrame, timeline: DataFrame, keys: Sequence[str], days: Days, condition: str, how: str
 ) -> DataFrame:
+    if not keys:
+        # A single timeline has at most one interval per day, so every lane can have its own copy.
+        lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.selectExpr("*", f"pmod(hash(*), {lanes}) AS _lane")
+        copies = timeline.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane")
+        return _join_blocks(dealt, copies, ["_lane"], days, condition, how).drop("_lane")
     equal = [*keys, "_block"]
     other = _per_block(timeline, days).withColumnsRenamed({name: f"_other_{name}" for name in [*equal, START, END]})
     terms = [f"{name} <=> _other_{name}" for name in equal]

@@ -16,6 +16,9 @@ from cubbyhouse.functions.periods import day_literal
 from cubbyhouse.operators.days import END, START, Days, attributes
 from cubbyhouse.operators.relational import last_per_key
 
+# About the square root of the days that a busy key has to decide, which makes the least work.
+STRETCH_DAYS = 32
+
 
 def in_time_order(keys: Sequence[str]) -> WindowSpec:
     """The window over one key's timeline."""
@@ -79,11 +82,10 @@ def best_per_day(
     contenders = _halves(candidates).groupBy(*keys, "_middle", "_outer").agg(best.alias("_claim"))
     gathered = contenders.groupBy(*keys).agg(F.sort_array(F.collect_set("_claim"), not greatest).alias("_claims"))
 
-    covering = f"filter(_claims, claim -> claim.{START} <= day AND day < claim.{END})"
     differs = "NOT get(_winners, i) <=> get(_winners, i - 1)"
     decided = (
         gathered.selectExpr("*", f"sort_array(array_union(_claims.{START}, _claims.{END})) AS _days")
-        .selectExpr(*keys, "_days", f"transform(_days, day -> get({covering}, 0).row) AS _winners")
+        .selectExpr(*keys, "_days", f"{_winners(greatest)} AS _winners")
         .selectExpr("*", f"filter(sequence(0, size(_days) - 1), i -> {differs}) AS _turns")
     )
     turns = decided.selectExpr("*", "posexplode_outer(_turns) AS (_turn, _at)").where("_winners[_at] IS NOT NULL")
@@ -115,6 +117,24 @@ def _joint(end: str, same: Sequence[str]) -> Column:
     return F.struct(F.col(end).alias("day"), *same)
 
 
+def _winners(greatest: bool) -> str:
+    """SQL for the best row on each of ``_days``, among ``_claims`` that are sorted best first.
+
+    Days are decided a stretch at a time. Of the claims that cover a whole stretch only the best can
+    win in it, so each day is compared with that one and with those that start or end nearby.
+    """
+    covers = f"claim.{START} <= days[0] AND element_at(days, -1) < claim.{END}"
+    touches = f"claim.{START} <= element_at(days, -1) AND days[0] < claim.{END}"
+    cut = f"transform(sequence(1, size(_days), {STRETCH_DAYS}), at -> slice(_days, at, {STRETCH_DAYS}))"
+    stretches = f"""transform({cut}, days -> named_struct(
+        'days', days,
+        'throughout', get(filter(_claims, claim -> {covers}), 0).row,
+        'nearby', filter(_claims, claim -> {touches} AND NOT ({covers}))))"""
+    nearby = f"get(filter(stretch.nearby, claim -> claim.{START} <= day AND day < claim.{END}), 0).row"
+    best = f"{'greatest' if greatest else 'least'}(stretch.throughout, {nearby})"
+    return f"flatten(transform({stretches}, stretch -> transform(stretch.days, day -> {best})))"
+
+
 def _halves(intervals: DataFrame) -> DataFrame:
     """Each interval once per half, the days between ``_middle`` and its start or end, ``_outer``.
 

@@ -140,6 +140,27 @@ def test_overlap_join(spark, versions):
     assert bag(SPAN.expand(left)) == Counter(expected)
 
 
+def test_a_join_on_time_alone_is_spread_over_tasks(spark, many_tasks, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    intervals = Days(day(0), day(9)).throughout(spark.range(1000))
+    timeline = spark.createDataFrame([(day(1), day(3)), (day(8), day(20))], "valid_from date, valid_to date")
+    joined = overlap_join(intervals, timeline, [], SPAN)
+    overlaps = [(day(1), day(3)), (day(8), day(10))]
+    assert bag(joined) == Counter((number, *ends) for number in range(1000) for ends in overlaps)
+    assert max(bag(joined.selectExpr("spark_partition_id()")).values()) < 1000
+
+
+@pytest.mark.parametrize("pick", [min, max])
+def test_best_per_day_of_a_key_with_thousands_of_candidates(spark, pick):
+    rows = random_intervals(8, count=3000, keys=(1,))
+    values = defaultdict(list)
+    for _, value, *ends in rows:
+        for one in covered(*ends):
+            values[one].append(value)
+    best = best_per_day(SPAN.clip(spark.createDataFrame(rows, INTERVALS)), ["key"], ["value"], greatest=pick is max)
+    assert bag(SPAN.expand(best)) == Counter((one, 1, pick(found)) for one, found in values.items())
+
+
 def test_as_of_join_is_exact_outside_the_expected_days(spark, versions):
     timeline, in_force = versions
     rows = [(key, start) for key, _, start, _ in random_intervals(6)] + [(1, None)]
