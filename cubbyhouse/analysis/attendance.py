@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.operators.days import END, START, first_and_last_day
 from cubbyhouse.operators.relational import top_per_key
-from cubbyhouse.operators.timelines import with_run_start
-from cubbyhouse.operators.totals import counts_by_kind, drill_across
+from cubbyhouse.operators.timelines import in_time_order, merge_runs, with_run_start
+from cubbyhouse.operators.totals import counts_by_kind, drill_across, monthly_balance
 from cubbyhouse.plans import attendance, queue
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
@@ -34,6 +34,24 @@ def child_timeline(spark: SparkSession, source: str, dates: ReportDates = DEFAUL
     )
 
 
+def attendance_flow_balance(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
+    """Each month's change in a kindergarten's attendance: who was admitted, moved in, moved out or departed.
+
+    Only month starts are compared. A child who holds a place at both, in different kindergartens, has
+    moved; a change of group is no move. An unknown kindergarten counts as one of its own. ``closing``
+    is ``opening`` plus the two entries less the two exits, and a month's moves in and out are equally many.
+    """
+    days = dates.history.month_starts
+    attending = Register(spark, source, dates).on(days).attending
+    order = in_time_order(["child_id"])
+    flows = {
+        "entry": F.when(F.lag(END).over(order) == F.col(START), "moved_in").otherwise("admitted"),
+        "exit": F.when(F.lead(START).over(order) == F.col(END), "moved_out").otherwise("departed"),
+    }
+    stays = merge_runs(attending.select("child_id", "unit_id", START, END), ["child_id"]).withColumns(flows)
+    return monthly_balance(stays, ["unit_id"], days, ["admitted", "moved_in", "moved_out", "departed"])
+
+
 def overfull_group_spells(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
     """The unbroken periods in which a group held more children than it had places."""
     overfull = attendance.occupancy_by_group(Register(spark, source, dates)).where("free_places < 0")

@@ -12,7 +12,7 @@ from cubbyhouse.operators.ordering import in_slices, number_rows
 from cubbyhouse.operators.quantiles import histogram_summary
 from cubbyhouse.operators.relational import join_null_safe, stack
 from cubbyhouse.operators.timelines import in_time_order, merge_runs
-from cubbyhouse.operators.totals import counts_by_kind, gap_free_counts, totals_over_time
+from cubbyhouse.operators.totals import gap_free_counts, monthly_balance, totals_over_time
 from cubbyhouse.plans import attendance, queue
 from cubbyhouse.plans.applications import queue_rank, ranked_wishes
 from cubbyhouse.plans.register import Register
@@ -57,21 +57,8 @@ def queue_flow_balance(spark: SparkSession, source: str, dates: ReportDates = DE
     waits_next = F.when(F.lead(START).over(order) == F.col(END), F.lead("waits").over(order))
     exit_kind = F.when(F.col("waits_next"), "switched").when(~F.col("waits_next"), "placed").otherwise("dropped")
     stays = merge_runs(states, ["child_id"]).withColumn("waits_next", waits_next).where("waits")
-
-    # A month's row looks ahead to the next month start, so all but the opening lie a month earlier.
-    start, end = F.col(START), F.col(END)
-    before_start, before_end = F.add_months(start, -1), F.add_months(end, -1)
-    effects = [
-        (F.lit("opening"), start, end),
-        (F.lit("joined"), before_start, start),
-        (exit_kind, before_end, end),
-        (F.lit("closing"), before_start, before_end),
-    ]
-    rows = [F.struct(kind.alias("kind"), first.alias(START), after.alias(END)) for kind, first, after in effects]
-    kinds = ("opening", "joined", "placed", "switched", "dropped", "closing")
-    entries = stays.select("unit_id", F.inline(F.array(*rows)))
-    balance = days.expand(counts_by_kind(entries, ["unit_id"], days, "kind", kinds))
-    return balance.where(days.holds(F.add_months("date", 1))).withColumnRenamed("date", "month_start")
+    stays = stays.withColumns({"entry": F.lit("joined"), "exit": exit_kind})
+    return monthly_balance(stays, ["unit_id"], days, ["joined", "placed", "switched", "dropped"])
 
 
 def queue_trend(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:

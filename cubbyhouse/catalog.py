@@ -73,6 +73,7 @@ _FUNCTIONS = (
     applications.first_seen_numbers,
     applications.wildcard_note_search,
     attendance.child_timeline,
+    attendance.attendance_flow_balance,
     revisions.attendance_as_reported,
     revisions.queue_as_reported,
     attendance.overfull_group_spells,

@@ -79,3 +79,24 @@ def counts_by_kind(intervals: DataFrame, keys: Sequence[str], days: Days, kind:
     """Per key, a timeline with one count column for each of the ``kinds`` found in the column ``kind``."""
     indicators = {name: F.col(kind).eqNullSafe(name).cast("int") for name in kinds}
     return totals_over_time(intervals.withColumns(indicators), keys, days, kinds)
+
+
+def monthly_balance(stays: DataFrame, keys: Sequence[str], days: Days, flows: Sequence[str]) -> DataFrame:
+    """Per key and ``month_start``: the stays at its ``opening``, a count of each flow, and those at its ``closing``.
+
+    The stays must be clipped to ``days``, which are month starts. Their columns ``entry`` and ``exit``
+    each hold one of the ``flows``. The last month start has no closing yet and gets no row.
+    """
+    # A month's row looks ahead to the next month start, so all but the opening lie a month earlier.
+    start, end = F.col(START), F.col(END)
+    before_start, before_end = F.add_months(start, -1), F.add_months(end, -1)
+    effects = [
+        (F.lit("opening"), start, end),
+        (F.col("entry"), before_start, start),
+        (F.col("exit"), before_end, end),
+        (F.lit("closing"), before_start, before_end),
+    ]
+    rows = [F.struct(kind.alias("kind"), first.alias(START), after.alias(END)) for kind, first, after in effects]
+    entries = stays.select(*keys, F.inline(F.array(*rows)))
+    balance = days.expand(counts_by_kind(entries, keys, days, "kind", ["opening", *flows, "closing"]))
+    return balance.where(days.holds(F.add_months("date", 1))).withColumnRenamed("date", "month_start")

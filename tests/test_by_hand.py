@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from cubbyhouse.analysis.attendance import attendance_flow_balance
 from cubbyhouse.analysis.planning import group_change_demand, intake_outlook
 from cubbyhouse.analysis.referrals import referral_chances
 from cubbyhouse.analysis.revisions import queue_as_reported
@@ -10,7 +11,7 @@ from cubbyhouse.models.wait_time import wait_time_model
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import ReportDates
 from tests.support import bag
-from tests.village import on
+from tests.village import on, village_feeds
 
 
 def test_a_second_referral_is_not_stale(spark, village_source):
@@ -55,6 +56,28 @@ def test_a_placement_without_an_enrolment_is_found(spark, village_source):
     assert bag(audit) == Counter([(1, 1, None, "no_enrolment"), (2, 2, 1, "matched")])
 
 
+def test_a_move_between_kindergartens_is_no_admission_and_a_change_of_group_no_move(spark, make_source):
+    feeds = village_feeds()
+    first = feeds["placements"][0]
+    feeds["placements"] += [
+        first | dict(placement_id=3, group_id=11, start_date=on("02-15")),
+        first | dict(placement_id=4, group_id=20, start_date=on("04-10"), end_date=on("06-01")),
+    ]
+    balance = attendance_flow_balance(spark, make_source(**feeds))
+    assert balance.columns[2:] == ["opening", "admitted", "moved_in", "moved_out", "departed", "closing"]
+    assert bag(balance) == Counter(
+        [
+            (on("01-01"), 1, 0, 1, 0, 0, 0, 1),
+            *[(on(month), 1, 1, 0, 0, 0, 0, 1) for month in ("02-01", "03-01")],
+            (on("04-01"), 1, 1, 0, 0, 1, 0, 0),
+            (on("03-01"), 2, 0, 1, 0, 0, 0, 1),
+            (on("04-01"), 2, 1, 0, 1, 0, 0, 2),
+            (on("05-01"), 2, 2, 0, 0, 0, 1, 1),
+            *[(on(month), 2, 1, 0, 0, 0, 0, 1) for month in ("06-01", "07-01")],
+        ]
+    )
+
+
 def test_the_wait_is_learned_even_from_one_referral(spark, village_source):
     predicted = wait_time_model(spark, village_source, ReportDates(cutoff=on("04-20")))
     assert bag(predicted.select("predicted_days")) == Counter({(10,): 5})
