@@ -125,7 +125,8 @@ def _winners(greatest: bool) -> str:
     """
     covers = f"claim.{START} <= days[0] AND element_at(days, -1) < claim.{END}"
     touches = f"claim.{START} <= element_at(days, -1) AND days[0] < claim.{END}"
-    cut = f"transform(sequence(1, size(_days), {STRETCH_DAYS}), at -> slice(_days, at, {STRETCH_DAYS}))"
+    firsts = f"sequence(1, greatest(size(_days), 1), {STRETCH_DAYS})"
+    cut = f"transform({firsts}, at -> slice(_days, at, {STRETCH_DAYS}))"
     stretches = f"""transform({cut}, days -> named_struct(
         'days', days,
         'throughout', get(filter(_claims, claim -> {covers}), 0).row,
