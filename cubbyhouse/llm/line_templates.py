@@ -5,7 +5,7 @@
    equal but for those fields have one *shape*.
 3. Within a leaf, a token that far fewer shapes have in that place than have the rest of the line
    is a variable field too. What remains is the line's *template*.
-4. Lines whose template recurs across documents are dropped.
+4. Lines whose template recurs across documents are dropped. A short line has to recur more often.
 
 The tree is a grouping key and every step is a count, so the result does not depend on the order of
 the rows and no leaf is gathered in one task. Only built-in functions are used.
@@ -39,10 +39,12 @@ class TemplateTree:
     similarity: int = 70
     # A template recurs once this many different texts have it. Exact copies count as one.
     min_documents: int = 3
-    # Shorter lines, like "Yes." or a closing brace, recur by chance and always stay.
+    # Shorter lines, like "Yes." or a closing brace, also recur by chance and need ``min_short_documents``.
     min_chars: int = 12
     # Whether the text with the least id keeps its line, so that nothing vanishes from the corpus.
     keep_first: bool = True
+    # A short line goes once this many different texts have its template, and never before a long one would.
+    min_short_documents: int = 10
 
 
 def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -75,6 +77,7 @@ def _without_boilerplate(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     first = F.min_by("version", F.col("row_id").cast("decimal(20)") * 2**32 + F.col("version"))
     recurring = texts.groupBy("leaf", "template").agg(F.count("*").alias("texts"), first.alias("first"))
     boilerplate = join_null_safe(lines, recurring.where(F.col("texts") >= tree.min_documents), ["leaf", "template"])
+    boilerplate = boilerplate.where(~F.col("short") | (F.col("texts") >= tree.min_short_documents))
     if tree.keep_first:
         boilerplate = boilerplate.where("version != first")
     dropped = boilerplate.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
@@ -87,12 +90,15 @@ def _without_boilerplate(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _parse(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's document, ``number``, ``leaf`` and ``shape``. The two hashes together name the shape."""
+    """Each non-blank line's document, ``number``, ``leaf``, ``shape`` and whether it is ``short``.
+
+    The two hashes together name the shape.
+    """
     lines = rows.select(*_DOCUMENT, F.posexplode(_lines()).alias("number", "line"))
-    parsed = _with_tokens(lines.where(F.length(F.trim("line", F.lit(" \t\r"))) >= tree.min_chars))
+    parsed = _with_tokens(lines).withColumn("short", F.length(F.trim("line", F.lit(" \t\r"))) < tree.min_chars)
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth))
     hashed = [leaf.alias("leaf"), F.xxhash64("tokens").alias("shape")]
-    return materialize(parsed.where(F.size("tokens") > 0).select(*_DOCUMENT, "number", *hashed))
+    return materialize(parsed.where(F.size("tokens") > 0).select(*_DOCUMENT, "number", "short", *hashed))
 
 
 def _learn_templates(rows: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:

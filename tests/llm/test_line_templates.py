@@ -17,8 +17,7 @@ def brute_force(rows, tree: TemplateTree) -> Counter:
     def shape_of(line):
         words = re.findall(r"[^ \t\x0b\f\r\xa0]+", line)
         masked = ["<*>" if re.search("[0-9@/]", word) else word for word in words]
-        long_enough = len(line.strip(" \t\r")) >= tree.min_chars
-        return tuple(masked if 3 * masked.count("<*>") <= 2 * len(words) else words) if long_enough else ()
+        return tuple(masked if 3 * masked.count("<*>") <= 2 * len(words) else words)
 
     leaves, templates, holders = defaultdict(set), {}, defaultdict(dict)
     lines = [(doc_id, text or "", shape_of(line)) for doc_id, text in rows for line in (text or "").split("\n")]
@@ -37,7 +36,9 @@ def brute_force(rows, tree: TemplateTree) -> Counter:
 
     def stays(text, line):
         texts = list(holders[templates.get(shape_of(line))])
-        return len(texts) < tree.min_documents or (tree.keep_first and text == texts[0])
+        short = len(line.strip(" \t\r")) < tree.min_chars
+        needed = max(tree.min_documents, tree.min_short_documents if short else 0)
+        return len(texts) < needed or (tree.keep_first and text == texts[0])
 
     wholes = [(doc_id, text or "") for doc_id, text in rows]
     return Counter((doc_id, "\n".join(x for x in text.split("\n") if stays(text, x))) for doc_id, text in wholes)
@@ -61,6 +62,20 @@ def test_like_beginnings_copies_figures_and_short_lines_stay(spark):
     assert bag(find_boilerplate(documents(spark, rows)).select("doc_id", "text")) == Counter(rows)
 
 
+def test_a_short_footer_of_many_texts_is_dropped(spark):
+    bodies = [prose(seed) for seed in range(30)]
+    texts = [f"{body}\n\nRead more\n \t\nPage {n % 9 + 1} of 9" for n, body in enumerate(bodies)]
+    found = find_boilerplate(documents(spark, numbered(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [texts[0], *[f"{body}\n\n \t" for body in bodies[1:]]]
+
+
+def test_short_lines_need_more_texts_and_count_towards_long_ones(spark):
+    lines = [*["Share"] * 10, *["Yes."] * 9, "Page 1 of 9", "Page 2 of 9", "Page 10 of 12"]
+    texts = [f"{line}\n{prose(seed)}" for seed, line in enumerate(lines)]
+    found = find_boilerplate(documents(spark, numbered([*texts, texts[10]]))).collect()
+    assert {row.doc_id: row.dropped for row in found if row.dropped} == {n: [0] for n in [*range(1, 10), 21]}
+
+
 @pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(1, 50, 2, 0, keep_first=False)])
 def test_texts_equal_brute_force_on_awkward_rows(spark, many_tasks, tree):
     chance = random.Random(1)
