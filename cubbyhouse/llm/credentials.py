@@ -106,7 +106,7 @@ PARTS = (
     Part(
         "opaque",
         SECRET,
-        r"(?<![\w+/])(?=[\w+/]{32})(?=[\w+/]*\d)(?=[\w+/]*[a-z])(?=[\w+/]*[A-Z])[\w+/]{32,128}={0,2}(?![\w+/])",
+        r"(?<![\w+/])(?=[\w+/]{32})(?=[\w+/]*\d)(?=[\w+/]*[a-z])(?=[\w+/]*[A-Z])[\w+/]{32,}={0,2}(?![\w+/])",
         needs=(IDENTIFIER,),
     ),
 )
