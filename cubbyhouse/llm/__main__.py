@@ -22,6 +22,9 @@ _FUNCTIONS = (
     queries.secret_spans,
     queries.boilerplate_lines,
     queries.quality_scores,
+    queries.spelling_variants,
+    queries.streamed_token_round_trip,
+    queries.dataset_manifest,
 )
 QUERIES = {function.__name__: function for function in _FUNCTIONS}
 

@@ -7,20 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubbyhouse.llm import bpe
+from cubbyhouse.llm import bpe, streaming_bpe
 from cubbyhouse.llm.credentials import COUNTED_PARTS, scan_secrets
 from cubbyhouse.llm.documents import read_table
 from cubbyhouse.llm.fingerprints import entropy_histogram, fingerprint
 from cubbyhouse.llm.licenses import labels_of, scan_licenses
 from cubbyhouse.llm.line_templates import find_boilerplate
+from cubbyhouse.llm.manifests import build_manifest
+from cubbyhouse.llm.merge_lists import read_vocabulary
 from cubbyhouse.llm.packing import pack
 from cubbyhouse.llm.quality_model import score_documents
 from cubbyhouse.llm.quality_rules import apply_rules
 from cubbyhouse.llm.repeats import remove_repeats
 from cubbyhouse.llm.simhash import near_duplicate_groups
+from cubbyhouse.llm.spelling import group_variants, word_occurrences
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
-PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
 
@@ -54,12 +57,28 @@ def token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None
     ranks = bpe.read_ranks(tokenizer_path(BYTE_RANKS_FILE, tokenizer_dir))
     return bpe.encode(read_table(spark, source), ranks).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        *_count_and_digest_of_ids(),
         F.sha2(bpe.decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
 
 
+def streamed_token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of word-level tokens, with digests of their ids and of what those decode to."""
+    vocabulary = read_vocabulary(tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir))
+    encoded = streaming_bpe.encode(read_table(spark, source), vocabulary).select("*", *_count_and_digest_of_ids())
+    return streaming_bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Each recurring word of seven or more letters, with the ten times commoner word that it may be a typo of."""
+    return group_variants(word_occurrences(read_table(spark, source), min_length=7), min_length=7)
+
+
+def dataset_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's leaf, with the root of its language and of the corpus, and the proof that links them."""
+    return build_manifest(read_table(spark, source))
+
+
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group at two differing bits or fewer."""
     groups = near_duplicate_groups(read_table(spark, source), shingle_words=3, max_distance=2)
@@ -103,7 +122,7 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``pack`` with the standard vocabulary and length, and a checksum beside each piece's ids."""
-    pieces = pack(docs, tokenizer_path(PACKING_TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT_ID, sequence_length=2048)
+    pieces = pack(docs, tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT_ID, sequence_length=2048)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
@@ -149,5 +168,10 @@ def training_labels(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "labels").where(~_held_out())
 
 
+def _count_and_digest_of_ids() -> list[Column]:
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return [F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256")]
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

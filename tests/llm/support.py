@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections.abc import Iterable, Sequence
 
@@ -30,7 +31,7 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "row_id version rest document line lines position word ids score kept fingerprint spans start end "
-    "length offset template copy first leader quality label statistics"
+    "length offset template copy first leader quality label statistics n run form root tree item digest leaf size key"
 ).split()
 
 
@@ -47,6 +48,10 @@ def prose(seed: int, words: int = 120) -> str:
     return "".join(text).rstrip(" ,.\n") + "."
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def numbered(texts: Iterable[str | None]) -> list[Document]:
     return list(enumerate(texts))
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from cubbyhouse.llm.documents import read_table
 from cubbyhouse.llm.hilbert import hilbert_keys
 from cubbyhouse.llm.packing import pack, sequences
-from cubbyhouse.llm.queries import PACKING_TOKENIZER_FILE, packed_pieces, tokenizer_path
+from cubbyhouse.llm.queries import WORD_TOKENIZER_FILE, packed_pieces, tokenizer_path
 from cubbyhouse.llm.tokenizing import text_encoder
 from tests.llm.support import awkward, documents, numbered, prose, with_clashing_columns
 from tests.support import bag
@@ -18,7 +18,7 @@ from tests.support import bag
 
 @pytest.fixture(scope="module")
 def vocabulary() -> str:
-    return tokenizer_path(PACKING_TOKENIZER_FILE)
+    return tokenizer_path(WORD_TOKENIZER_FILE)
 
 
 def numbers(ids: bytes) -> list[int]:
@@ -33,7 +33,7 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     assert (abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-@pytest.mark.parametrize("file, size", [(PACKING_TOKENIZER_FILE, 64), ("byte_bpe_50k.json", 2048)])
+@pytest.mark.parametrize("file, size", [(WORD_TOKENIZER_FILE, 64), ("byte_bpe_50k.json", 2048)])
 def test_pieces_fill_the_sequences_and_add_up_to_the_documents(spark, many_tasks, file, size):
     path = tokenizer_path(file)
     rows = awkward(numbered([prose(1, 30_000), "a ́b <|endoftext|>c ΑΣ Β", *map(prose, range(30))]))
