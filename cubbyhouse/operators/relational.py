@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# In a table of changes, 1 for a row that is added and -1 for one that is taken away.
+SIGN = "_change"
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``. Every task reduces its rows before the shuffle.
@@ -57,6 +60,22 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def signed(rows: DataFrame, sign: int) -> DataFrame:
+    """The rows as changes that add them, or with -1 take them away."""
+    return rows.withColumn(SIGN, F.lit(sign))
+
+
+def net(changes: DataFrame) -> DataFrame:
+    """Changes without those that cancel each other. Nulls are equal."""
+    totals = changes.groupBy(*changes.drop(SIGN).columns).agg(F.sum(SIGN).cast("int").alias(SIGN))
+    return totals.where(F.col(SIGN) != 0)
+
+
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes that turn the old rows into the new."""
+    return net(signed(old, -1).unionByName(signed(new, 1)))
+
+
 def or_zero(value: str | Column) -> Column:
     """The value, with 0 for null."""
     return F.coalesce(value, F.lit(0))

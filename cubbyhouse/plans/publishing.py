@@ -1,24 +1,52 @@
-"""Compute the lists' spells once, keep them in the warehouse and write daily tables from them."""
+"""The feeds and spells that a warehouse keeps, and registers that read them back."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cubbyhouse.operators.days import START
 from cubbyhouse.plans.daily_table import DailyTable
 from cubbyhouse.plans.register import Register
 from cubbyhouse.session import run_together
+from cubbyhouse.settings import ReportDates
 from cubbyhouse.sources.tables import complete_for
 from cubbyhouse.sources.warehouse import Warehouse
 
+# The cleaned feeds, each named as the register's table that it stands in for, with its keys.
+FEED_KEYS = {
+    "placements": ("placement_id",),
+    "wishes": ("application_id", "unit_id"),
+    "statuses": ("application_id", "seq"),
+    "privileges": ("application_id", "privilege_id"),
+    "applications": ("application_id",),
+    "children": ("child_id",),
+    "groups": ("group_id", START),
+    "move_requests": ("child_id", "movement_id"),
+}
+# The feeds that are stored as they come.
+DIMENSION_KEYS = {
+    "kindergartens": ("unit_id",),
+    "municipalities": ("mo_id",),
+    "dictionary_entries": ("entry_id",),
+    "load_tasks": ("task_id",),
+}
 # The register's spells with their warehouse names. The second pair is built from the first.
 BASE_SPELLS = {"attending": "attending_spells", "waiting_by_status": "waiting_spells"}
 CHANGE_SPELLS = {"unit_changes": "unit_change_spells", "group_changes": "group_change_spells"}
 SPELL_TABLES = BASE_SPELLS | CHANGE_SPELLS
 
 
+def register_holding(tables: Mapping[str, DataFrame], warehouse: Warehouse, dates: ReportDates) -> Register:
+    """A register of stored feeds and spells, given by their warehouse names. It reads no extract."""
+    spells = {table: name for name, table in SPELL_TABLES.items()}
+    dimensions = {name: rows for name, rows in tables.items() if name in DIMENSION_KEYS}
+    others = {spells.get(name, name): rows for name, rows in tables.items() if name not in DIMENSION_KEYS}
+    return Register(warehouse.spark, warehouse.path, dates, dimensions).using(**others)
+
+
 def store_spells(register: Register, warehouse: Warehouse, wanted: Collection[str] = tuple(SPELL_TABLES)) -> Register:
     """Store the wanted spells and return a register that reads them back."""
     register = register.sharing("placed", "open_by_status")

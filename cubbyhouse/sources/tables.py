@@ -4,6 +4,9 @@ Plain Parquet has no merge, and overwriting a folder that is being read loses it
 So every change writes to a new folder and then adds one small commit file that lists the table's
 current folders. A reader sees the old table or the new one, never a mix, and a stopped job leaves
 only files that no commit names. Nothing is ever deleted here. One job writes a table at a time.
+
+A table with keys is changed by adding layers. Each is clustered by key and cut into small pages, so
+that Parquet's own statistics let a lookup skip the files and pages that cannot hold its keys.
 """
 
 from __future__ import annotations
@@ -18,12 +21,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from cubbyhouse.operators.days import Days
-from cubbyhouse.operators.relational import join_null_safe, last_per_key, stack
+from cubbyhouse.operators.key_ranges import covering_filter
+from cubbyhouse.operators.relational import SIGN, difference, join_null_safe, last_per_key, stack
 from cubbyhouse.sources.files import Folder
-from cubbyhouse.sources.schemas import require_columns
+from cubbyhouse.sources.schemas import DATE, INT, require_columns
+from cubbyhouse.sources.scratch import materialize
 
 Mark = str | int | None
 
@@ -31,6 +36,10 @@ Mark = str | int | None
 MAX_LAYERS = 12
 # A layer is compacted with the newer ones once it is at most this many times their size.
 LAYER_GROWTH = 4
+# A lookup reads at least one page of this many rows per layer and range of keys.
+PAGE_ROWS = 1024
+# A lookup names one range of keys for so many bytes of the table, up to this many. More would not repay planning.
+BYTES_PER_RANGE, MAX_RANGES = 1 << 15, 1024
 
 
 class TableBehind(LookupError):
@@ -46,6 +55,7 @@ class Commit:
         marks: progress values, such as the last complete day, that change with the rows.
         keys: if there are any, the parts are layers, and a later row hides an earlier one with its key.
         same_rows: whether this state has just the rows of the one before.
+        signed: whether the last part is exactly the change from the state before, as signed rows.
     """
 
     version: int = 0
@@ -54,6 +64,7 @@ class Commit:
     marks: dict[str, Mark] = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
     same_rows: bool = False
+    signed: bool = False
 
 
 def complete_for(days: Days) -> dict[str, Mark]:
@@ -62,22 +73,30 @@ def complete_for(days: Days) -> dict[str, Mark]:
 
 
 class StoredTable:
-    """A table at ``path``. The keyword arguments of a change are marks to commit with it."""
+    """A table at ``path``. The keyword arguments of a change are marks to commit with it.
+
+    With a ``version``, that one counts as current whatever has been committed since.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.path = path
+        self._version = version
         self._commits = Folder(spark, f"{path}/_commits")
 
+    def at(self, version: int) -> StoredTable:
+        """This table, held at a version."""
+        return type(self)(self.spark, self.path, version)
+
     def commit(self, version: int | None = None) -> Commit:
         """The current commit, or that of an earlier version."""
         if version is None:
-            version = self._latest_version()
+            version = self._latest_version() if self._version is None else self._version
         return Commit(**json.loads(self._commits.read_text(_commit_name(version)))) if version else Commit()
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
-        return self._commits.has(_commit_name(1))
+        return self._version != 0 and self._commits.has(_commit_name(1))
 
     def complete_days(self) -> Days | None:
         """The days for which the table is whole, if its writer marked them with ``complete_for``."""
@@ -105,26 +124,34 @@ class StoredTable:
 
     def read_parts(self, parts: Collection[str], schema: StructType | None = None) -> DataFrame:
         """All rows of some parts of the current or an earlier commit, hidden ones included."""
-        current = self.commit()
-        if not current.version:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        stored = StructType.fromJson(current.schema)
+        stored = self._schema()
         if schema:
             require_columns(self.path, stored, schema)
-        return self.spark.read.schema(schema or stored).parquet(*[f"{self.path}/{part}" for part in parts])
+        return self._scan(parts, schema or stored)
 
     def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose keys are rows of ``wanted``. Layers are narrowed to these before they are resolved."""
-        keys, wanted, state = wanted.columns, wanted.distinct(), self.commit(version)
-        if not state.keys or len(state.parts) < 2:
-            return join_null_safe(self.read_parts(state.parts), wanted, keys, "left_semi")
-        return _newest(join_null_safe(self._numbered(state.parts), wanted, keys, "left_semi"), keys)
-
-    def written_since(self, version: int) -> DataFrame:
-        """The rows that changes after ``version`` wrote or took away, without those that they merely hid."""
-        states = [self.commit(number) for number in range(version, self.commit().version + 1)]
-        changed = ({*old.parts} ^ {*new.parts} for old, new in pairwise(states) if not new.same_rows)
-        return self.read_parts(set().union(*changed))
+        """The rows that agree with some row of ``wanted``. Layers are narrowed to these before they are resolved.
+
+        If ``wanted`` has the table's first key, only the pages around its values are read. It may
+        have columns that are not keys unless the table takes upserts, which do not say what they hide.
+        """
+        state = self.commit(version)
+        layered = state.keys and len(state.parts) > 1
+        rows = self._numbered(state.parts) if layered else self.read_parts(state.parts)
+        for key in set(state.keys[:1]) & set(wanted.columns):
+            ranges = sum(Folder(self.spark, f"{self.path}/{part}").size() for part in state.parts) // BYTES_PER_RANGE
+            if ranges > 1 and isinstance(rows.schema[key].dataType, IntegralType):
+                rows = rows.where(covering_filter(wanted, key, min(ranges, MAX_RANGES)))
+        found = join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi")
+        return _present(_newest(found, state.keys)) if layered else found
+
+    def changes_since(self, version: int) -> DataFrame:
+        """Signed rows that add up to the change after ``version``. What ``apply`` wrote is only read back."""
+        current = self.commit().version
+        steps = [state for state in map(self.commit, range(version + 1, current + 1)) if not state.same_rows]
+        if all(state.signed for state in steps):
+            return self._scan([state.parts[-1] for state in steps], self._schema().add(SIGN, INT))
+        return difference(self.read_version(version), self.read_version(current))
 
     def replace(self, rows: DataFrame, **marks: Mark) -> None:
         """Make ``rows`` the whole table. Earlier marks go too."""
@@ -140,29 +167,37 @@ class StoredTable:
         Only ``rows`` are written, as a new layer. Now and then layers of like size are compacted,
         so over its life a row is rewritten a logarithmic number of times.
         """
-        self._add(replace(self.commit(), keys=list(keys)), rows, marks)
-        layers = self.commit().parts
-        if len(layers) > MAX_LAYERS:
-            count, newer = 0, 0
-            for layer in reversed(layers):
-                size = Folder(self.spark, f"{self.path}/{layer}").size()
-                if count >= 2 and size > LAYER_GROWTH * newer:
-                    break
-                count, newer = count + 1, newer + size
-            self.compact(count)
+        self._add_layer(rows, keys, marks)
+
+    def apply(self, changes: DataFrame, keys: Sequence[str], **marks: Mark) -> None:
+        """Add and take away rows as signed ``changes`` say; a row is replaced by both. None write nothing."""
+        changes = materialize(changes)
+        if self.exists() and changes.isEmpty():
+            self.mark(**marks)
+        else:
+            self._add_layer(changes, keys, marks, signed=True)
+
+    def sync(self, rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None, **marks: Mark) -> None:
+        """Make ``rows`` the whole table, or all that a lookup of ``among`` finds, by writing only what differs."""
+        if self.commit().keys != list(keys) and among is None:
+            self._add(Commit(self.commit().version, keys=list(keys)), rows, marks)
+        else:
+            self.apply(difference(self.read() if among is None else self.look_up(among), rows), keys, **marks)
 
     def compact(self, layers: int | None = None) -> None:
-        """Rewrite the newest ``layers``, or all, as one."""
+        """Rewrite the newest ``layers``, or all, as one. Removals stay on record while older layers do."""
         base = self.commit()
-        split = -layers if layers else 0
-        rows = self._layered(base.parts[split:], base.keys).hint("rebalance")
-        self._add(replace(base, parts=base.parts[:split]), rows, {}, same_rows=True)
+        older = base.parts[:-layers] if layers else []
+        newer = self._numbered(base.parts[len(older) :])
+        removals = newer.where(F.col(SIGN) < 0).drop("_layer").distinct()
+        rows = stack([_present(_newest(newer, base.keys)), removals]) if older else self.read()
+        self._add(replace(base, parts=older), rows, {}, same_rows=True)
 
     def mark(self, **marks: Mark) -> None:
         """Commit new marks for the same rows."""
         base = self.commit()
         if base.marks | marks != base.marks:
-            self._record(replace(base, version=base.version + 1, marks=base.marks | marks, same_rows=True))
+            self._record(Commit(base.version + 1, base.parts, base.schema, base.marks | marks, base.keys, True))
 
     def unused_folders(self, needed_since: Collection[int] = ()) -> list[str]:
         """Data folders that no version needs, from the oldest of ``needed_since`` to the current one."""
@@ -177,11 +212,24 @@ class StoredTable:
             return self.read_parts(parts, schema)
         hidden = self.read_parts(parts[1:]).select(*keys)
         oldest = join_null_safe(self.read_parts(parts[:1], schema), hidden, keys, "left_anti")
-        later = _newest(self._numbered(parts[1:]), keys) if len(parts) > 2 else self.read_parts(parts[1:])
-        return oldest.unionByName(later.select(*oldest.columns))
+        later = _newest(self._numbered(parts[1:]), keys) if len(parts) > 2 else self._numbered(parts[1:])
+        return oldest.unionByName(_present(later).select(*oldest.columns))
 
     def _numbered(self, layers: Sequence[str]) -> DataFrame:
-        return stack(self.read_parts([part]).withColumn("_layer", F.lit(number)) for number, part in enumerate(layers))
+        """Signed rows with their ``_layer``, which rises with the version and in one version from removed to added."""
+        rows = self._scan(layers, self._schema().add(SIGN, INT))
+        version = "bigint(substr(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1), 2))"
+        sign = f"coalesce({SIGN}, 1)"
+        return rows.selectExpr(f"* EXCEPT ({SIGN})", f"{sign} AS {SIGN}", f"4 * {version} + {sign} AS _layer")
+
+    def _scan(self, parts: Collection[str], schema: StructType, **options: str | bool) -> DataFrame:
+        return self.spark.read.schema(schema).options(**options).parquet(*[f"{self.path}/{part}" for part in parts])
+
+    def _schema(self) -> StructType:
+        current = self.commit()
+        if not current.version:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return StructType.fromJson(current.schema)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing a stream's many commits."""
@@ -194,17 +242,33 @@ class StoredTable:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
-    def _add(self, base: Commit, rows: DataFrame, marks: dict[str, Mark], same_rows: bool = False) -> None:
+    def _add_layer(self, rows: DataFrame, keys: Sequence[str], marks: dict[str, Mark], signed: bool = False) -> None:
+        self._add(replace(self.commit(), keys=list(keys)), rows, marks, signed=signed)
+        layers = self.commit().parts
+        if len(layers) > MAX_LAYERS:
+            count, newer = 0, 0
+            for layer in reversed(layers):
+                size = Folder(self.spark, f"{self.path}/{layer}").size()
+                if count >= 2 and size > LAYER_GROWTH * newer:
+                    break
+                count, newer = count + 1, newer + size
+            self.compact(count)
+
+    def _add(self, base: Commit, rows: DataFrame, marks: dict[str, Mark], **flags: bool) -> None:
         """Commit the next version: the parts and marks of ``base``, and these."""
         if base.parts:
             require_columns(self.path, rows.schema, StructType.fromJson(base.schema))
-        version = base.version + 1
-        parts = base.parts + self._write(rows, f"v{version}-{uuid4().hex[:12]}")
-        self._record(Commit(version, parts, rows.schema.jsonValue(), base.marks | marks, base.keys, same_rows))
+        version, schema = base.version + 1, rows.drop(SIGN).schema.jsonValue()
+        parts = base.parts + self._write(rows, f"v{version}-{uuid4().hex[:12]}", base.keys)
+        self._record(Commit(version, parts, schema, base.marks | marks, base.keys, **flags))
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, rows: DataFrame, folder: str, keys: Sequence[str]) -> list[str]:
         """Write to a new folder and name the parts that this makes."""
-        rows.write.parquet(f"{self.path}/{folder}")
+        writer = rows.write
+        if keys:
+            clustered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            writer = clustered.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(f"{self.path}/{folder}")
         return [folder]
 
     def _record(self, commit: Commit) -> None:
@@ -225,26 +289,41 @@ class DatedTable(StoredTable):
 
     def read_months(self, months: Collection[date]) -> DataFrame:
         """The current rows of the months that start on the given days."""
-        return self.read_parts([part for part in self.commit().parts if _month_of(part) in months])
+        return self.read_parts([part for part in self.commit().parts if month_of(part) in months])
+
+    def read_with_month(self) -> DataFrame:
+        """The current rows with the partition column ``month``, by which Spark prunes in filters and joins."""
+        # Months lie under the folders of the versions that wrote them, which are no partitions.
+        layout = {"basePath": self.path, "ignoreInvalidPartitionPaths": True}
+        return self._scan(self.commit().parts, self._schema().add("month", DATE), **layout)
 
     def replace_months(self, rows: DataFrame, months: Collection[date], **marks: Mark) -> None:
         """Make ``rows`` the contents of these months. A month without rows leaves the table."""
         base = self.commit()
-        self._add(replace(base, parts=[part for part in base.parts if _month_of(part) not in months]), rows, marks)
+        self._add(replace(base, parts=[part for part in base.parts if month_of(part) not in months]), rows, marks)
 
     def replace_days(self, rows: DataFrame, days: Days, **marks: Mark) -> None:
         """Make ``rows`` the contents of these days. The other days of their months are carried over."""
-        months = {_month_of(part) for part in self.commit().parts if _touches(part, days)}
+        months = {month_of(part) for part in self.commit().parts if _touches(part, days)}
         if months:
             rows = rows.unionByName(self.read_months(months).where(~days.holds(F.col("date"))))
         self.replace_months(rows, months, **marks)
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, rows: DataFrame, folder: str, keys: Sequence[str]) -> list[str]:
         path = f"{self.path}/{folder}"
         rows.withColumn("month", F.trunc("date", "month")).write.partitionBy("month").parquet(path)
         return [f"{folder}/{month}" for month in Folder(self.spark, path).names()]
 
 
+def month_of(part: str) -> date:
+    """The first day of the month that a part of a dated table holds."""
+    return date.fromisoformat(part.rpartition("month=")[2])
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(SIGN) > 0).drop(SIGN, "_layer")
+
+
 def _newest(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last_per_key(layers, keys, ["_layer"]).drop("_layer")
 
@@ -253,9 +332,5 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _month_of(part: str) -> date:
-    return date.fromisoformat(part.rpartition("month=")[2])
-
-
 def _touches(part: str, days: Days) -> bool:
-    return days.first.replace(day=1) <= _month_of(part) <= days.last
+    return days.first.replace(day=1) <= month_of(part) <= days.last

@@ -2,27 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cubbyhouse.sources.files import Folder
 from cubbyhouse.sources.scratch import scratch_path
 from cubbyhouse.sources.tables import DatedTable, Mark, StoredTable
 
+# A mark with a table's name and this ending holds a version of that table.
+VERSION_MARK = "_version"
+
 
 class Warehouse:
-    """The tables under ``path``. Without a path it is a new, empty folder in scratch space."""
+    """The tables under ``path``. Without a path it is a new, empty folder in scratch space.
+
+    With ``versions`` it is an earlier state: it has just the tables named there, at those versions.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, versions: Mapping[str, int] | None = None):
         self.spark = spark
+        self.versions = versions
         self.path = (path or scratch_path(spark, "warehouse")).rstrip("/")
 
     def table(self, name: str) -> StoredTable:
         """The table ``name``, whether or not it has been written."""
-        return StoredTable(self.spark, f"{self.path}/{name}")
+        return StoredTable(self.spark, f"{self.path}/{name}", self._version_of(name))
 
     def dated(self, name: str) -> DatedTable:
         """The table ``name``, split by month."""
-        return DatedTable(self.spark, f"{self.path}/{name}")
+        return DatedTable(self.spark, f"{self.path}/{name}", self._version_of(name))
+
+    def version_marks(self, names: Iterable[str]) -> dict[str, Mark]:
+        """Marks that name the present versions of some tables."""
+        return {name + VERSION_MARK: self.table(name).commit().version for name in names}
+
+    def as_of(self, marks: Mapping[str, Mark]) -> Warehouse:
+        """The tables as they were when ``version_marks`` gave some of these marks."""
+        versions = {key.removesuffix(VERSION_MARK): value for key, value in marks.items() if key.endswith(VERSION_MARK)}
+        return Warehouse(self.spark, self.path, versions)
 
     def store(self, name: str, rows: DataFrame, **marks: Mark) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return it as read back."""
@@ -42,5 +60,8 @@ class Warehouse:
             folder
             for name, table in tables.items()
             if table.exists()
-            for folder in table.unused_folders([version for key, version in marks if key == f"{name}_version"])
+            for folder in table.unused_folders([version for key, version in marks if key == name + VERSION_MARK])
         ]
+
+    def _version_of(self, name: str) -> int | None:
+        return None if self.versions is None else self.versions.get(name, 0)

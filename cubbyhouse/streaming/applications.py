@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cubbyhouse.functions.periods import week_start
-from cubbyhouse.operators.relational import join_null_safe, stack
+from cubbyhouse.operators.relational import difference, join_null_safe, stack
 from cubbyhouse.plans.applications import STATUS_ORDER, application_headers, is_open
 from cubbyhouse.sources.scratch import materialize
 from cubbyhouse.sources.warehouse import Warehouse
@@ -73,6 +73,7 @@ def follow_referral_notices(
 
     Headers and unmatched referrals wait in tables, not in the stream's state. A referral is then
     kept only until it is matched, and each batch is an ordinary join, in which a hot key can be split.
+    Of those tables a batch reads only the pages around its own applications.
     """
     headers = application_headers(applications).select("application_id", "child_id", "create_date")
     offers = statuses.where("status = 'referred'").select("application_id", "seq", "unit_id", "status_date")
@@ -94,16 +95,17 @@ def read_referral_notices(warehouse: Warehouse) -> DataFrame:
 def _match_referrals(new_headers: DataFrame, new_offers: DataFrame, warehouse: Warehouse) -> None:
     """A referral stops waiting only after its notice is stored, so any step may be repeated."""
     headers, waiting, notices = map(warehouse.table, (NOTICE_HEADERS, UNMATCHED_REFERRALS, REFERRAL_NOTICES))
+    step, arrived = ["application_id", "seq"], stack([new_headers, new_offers]).select("application_id")
     headers.upsert(new_headers, ["application_id"])
-    offers = new_offers.unionByName(waiting.read()).distinct() if waiting.exists() else new_offers
-    step = ["application_id", "seq"]
+    waited = materialize(waiting.look_up(arrived)) if waiting.exists() else new_offers.limit(0)
+    offers = new_offers.unionByName(waited).distinct()
+    known = headers.look_up(offers.select("application_id")).withColumn("matched", F.lit(True))
     if notices.exists():
         offers = offers.join(notices.look_up(offers.select(*step)), step, "left_anti")
-    known = headers.look_up(offers.select("application_id")).withColumn("matched", F.lit(True))
     joined = materialize(join_null_safe(offers, known, ["application_id"], "left"))
     dated = ["status_date AS referral_date", "datediff(status_date, create_date) AS waited_days"]
     notices.upsert(joined.where("matched").selectExpr(*step, "child_id", "unit_id", *dated), step)
-    waiting.replace(joined.where("matched IS NULL").select(*new_offers.columns))
+    waiting.apply(difference(waited, joined.where("matched IS NULL").select(*new_offers.columns)), step)
 
 
 def _each_step_once(statuses: DataFrame) -> DataFrame:

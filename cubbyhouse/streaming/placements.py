@@ -10,12 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cubbyhouse.jobs.placements import PLACEMENTS, children_changed_since, merge_placements
 from cubbyhouse.operators.days import Days
-from cubbyhouse.operators.relational import stack
+from cubbyhouse.operators.relational import difference, net, stack
 from cubbyhouse.plans.placements import placement_timelines
+from cubbyhouse.sources.scratch import materialize
+from cubbyhouse.sources.tables import StoredTable
 from cubbyhouse.sources.warehouse import Warehouse
 from cubbyhouse.streaming.sinks import for_each_batch
 
 GROUP_HEADCOUNTS = "group_headcounts"
+CHILD_PLACEMENTS = "child_placements"
 
 
 def follow_placements(placements: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -39,21 +42,39 @@ def update_group_headcounts(warehouse: Warehouse, day: date) -> None:
     """Bring the stored headcounts up to the stored placements. A group left empty has no row.
 
     Only children whose placements changed are recounted: what they added before is taken back and
-    what they add now is put in. The counts are committed with the version of the placements that
-    they reflect, so no change is applied twice or missed. A new day is counted afresh.
+    what they add now is put in. Only their pages, and those of their groups, are read. The counts are
+    committed with the version of the placements that they reflect, so no change is applied twice or
+    missed. A new day is counted afresh.
     """
-    placements, headcounts = warehouse.table(PLACEMENTS), warehouse.table(GROUP_HEADCOUNTS)
-    reflected = headcounts.commit().marks
-    wanted = {"day": day.isoformat(), "placements_version": placements.commit().version}
-    if reflected == wanted:
+    by_child, headcounts = _placements_by_child(warehouse), warehouse.table(GROUP_HEADCOUNTS)
+    marks = headcounts.commit().marks
+    reflected = warehouse.as_of(marks).versions.get(CHILD_PLACEMENTS)
+    wanted = {"day": day.isoformat()} | warehouse.version_marks([CHILD_PLACEMENTS])
+    if marks == wanted:
         return
-    if reflected.get("day") == wanted["day"]:
-        before, after = children_changed_since(placements, reflected["placements_version"])
-        parts = [headcounts.read(), _seats(before, day, -1), _seats(after, day, 1)]
+    if reflected and marks["day"] == wanted["day"]:
+        before, after = children_changed_since(by_child, reflected)
+        gains = materialize(_per_group([_seats(before, day, -1), _seats(after, day, 1)]))
+        held = headcounts.look_up(gains.select("group_id"))
+        headcounts.apply(difference(held, _per_group([held, gains])), ["group_id"], **wanted)
     else:
-        parts = [_seats(placements.read(), day, 1)]
-    counts = stack(parts).groupBy("group_id").agg(F.sum("attending").alias("attending"))
-    headcounts.replace(counts.where("attending > 0"), **wanted)
+        headcounts.sync(_per_group([_seats(by_child.read(), day, 1)]), ["group_id"], **wanted)
+
+
+def _placements_by_child(warehouse: Warehouse) -> StoredTable:
+    """A copy of the placements that is clustered by child, brought up to date by the same changes."""
+    placements, copy = warehouse.table(PLACEMENTS), warehouse.table(CHILD_PLACEMENTS)
+    keys, marks = ("child_id", "placement_id"), warehouse.version_marks([PLACEMENTS])
+    if not copy.exists():
+        copy.sync(placements.read(), keys, **marks)
+    elif copy.commit().marks != marks:
+        copied = warehouse.as_of(copy.commit().marks).versions[PLACEMENTS]
+        copy.apply(net(placements.changes_since(copied)), keys, **marks)
+    return copy
+
+
+def _per_group(seats: list[DataFrame]) -> DataFrame:
+    return stack(seats).groupBy("group_id").agg(F.sum("attending").alias("attending")).where("attending != 0")
 
 
 def _seats(placements: DataFrame, day: date, sign: int) -> DataFrame:
