@@ -6,12 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cubbyhouse.analysis import applications, attendance, networks, planning, queue, referrals, revisions, upkeep
-from cubbyhouse.jobs import daily_lists, export, loads, nightly, reconciliation, validation
+from cubbyhouse.analysis import (
+    applications,
+    attendance,
+    duplicates,
+    networks,
+    planning,
+    queue,
+    referrals,
+    revisions,
+    upkeep,
+)
+from cubbyhouse.jobs import daily_lists, dossiers, export, loads, nightly, reconciliation, validation
 from cubbyhouse.models import acceptance, queue_forecast, wait_time
 from cubbyhouse.plans.applications import first_choice, status_intervals
 from cubbyhouse.plans.placements import placement_group_as_of, placement_intervals
-from cubbyhouse.report import dimensions, facts, model, overview, selections, summaries
+from cubbyhouse.report import calendar_links, dimensions, facts, model, overview, selections, summaries
 
 _FUNCTIONS = (
     nightly.nightly_load,
@@ -23,6 +33,7 @@ _FUNCTIONS = (
     loads.movements_load,
     loads.applications_load,
     loads.application_details_load,
+    dossiers.application_dossiers,
     placement_intervals,
     placement_group_as_of,
     status_intervals,
@@ -65,6 +76,7 @@ _FUNCTIONS = (
     overview.unit_day_overview,
     overview.period_rollup,
     overview.date_unit_bridge,
+    calendar_links.school_year_attendance,
     selections.selected_queue,
     selections.selection_states,
     applications.open_applications_daily,
@@ -94,6 +106,7 @@ _FUNCTIONS = (
     upkeep.stale_applications,
     upkeep.status_entry_lag,
     upkeep.enrolment_placement_audit,
+    duplicates.duplicate_children,
     networks.transfer_flows,
     networks.mutual_transfer_pairs,
     networks.co_wished_units,

@@ -12,17 +12,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cubbyhouse.catalog import QUERIES
-from cubbyhouse.jobs.catch_up import DAILY_TABLES, catch_up, catch_up_warehouse
-from cubbyhouse.jobs.nightly import changes_per_month, load_warehouse
+from cubbyhouse.jobs.catch_up import catch_up, catch_up_warehouse
+from cubbyhouse.jobs.drift import audit_placements, drift_batch
+from cubbyhouse.jobs.nightly import DAILY_TABLES, changes_per_month, load_warehouse
 from cubbyhouse.jobs.placements import extract_changes, merge_placements
 from cubbyhouse.jobs.restate import restate_attendance
-from cubbyhouse.jobs.source_load import load_from_database
+from cubbyhouse.jobs.source_load import load_from_database, load_report_from_database
 from cubbyhouse.plans.register import Register
 from cubbyhouse.report.model import load_report, table_sizes
+from cubbyhouse.report.serving import publish_report
 from cubbyhouse.session import build_session
 from cubbyhouse.settings import ReportDates
-from cubbyhouse.sources.database import Database, land_table
+from cubbyhouse.sources.database import Database, land_table, quoted
 from cubbyhouse.sources.feeds import read_feed, stream_feed
+from cubbyhouse.sources.runs import run_history
 from cubbyhouse.sources.schemas import SchemaError
 from cubbyhouse.sources.scratch import temporary_stages
 from cubbyhouse.sources.tables import TableBehind
@@ -76,11 +79,22 @@ def _update(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load the report from a warehouse and query it."""
-    tables = load_report(spark, args.source, args.warehouse, _dates(args))
+    """Load the report of the warehouse's last complete run and query it."""
+    tables = load_report(spark, args.warehouse, args.cutoff, args.pinned_day, args.through)
     return spark.sql(args.sql) if args.sql else table_sizes(tables)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Put the report of the last complete run into the catalog, for every session that shares it."""
+    names = publish_report(spark, args.warehouse, args.database, args.cutoff, args.pinned_day)
+    print(f"published {len(names)} tables in {args.database}")
+
+
+def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the warehouse's successful loads, the latest first."""
+    return run_history(spark, args.warehouse).orderBy("is_latest", "lastRun", ascending=False)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take the placements that changed since the last load and merge them."""
     feed, warehouse = read_feed(spark, args.source, "placements"), Warehouse(spark, args.warehouse)
@@ -93,15 +107,14 @@ def _restate(spark: SparkSession, args: Namespace) -> DataFrame:
     return restate_attendance(register.feed("placements"), register, Warehouse(spark, args.warehouse))
 
 
-def _catch_up(spark: SparkSession, args: Namespace) -> None:
-    """Add the days that the warehouse's tables lack, or those of one table."""
+def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Bring the warehouse up to date after missed nights, or only add the days that one table lacks."""
     register, warehouse = Register(spark, args.source, _dates(args)), Warehouse(spark, args.warehouse)
     if args.table:
-        added = {args.table: catch_up(DAILY_TABLES[args.table], register, warehouse.dated(args.table))}
-    else:
-        added = catch_up_warehouse(register, warehouse)
-    for table, days in added.items():
-        print(f"added {days} days to {table}")
+        added = catch_up(DAILY_TABLES[args.table], register, warehouse.dated(args.table))
+        print(f"added {added} days to {args.table}")
+        return None
+    return catch_up_warehouse(register, warehouse).where("rows_before != rows_after OR total_before != total_after")
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +152,21 @@ def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_from_database(spark, _database(args), args.warehouse, tables, args.readers)
 
 
+def _night(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch from the database, update the lists and report tables, record the run and load the report."""
+    tables = dict(entry.split("=", 1) for entry in args.tables)
+    return load_report_from_database(spark, _database(args), args.warehouse, _dates(args), tables, args.readers)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the placements that differ from the database's although no fetch would take them."""
+    findings = audit_placements(spark, _database(args), args.warehouse, args.table, args.readers)
+    if args.merge:
+        warehouse = Warehouse(spark, args.warehouse)
+        merge_placements(drift_batch(warehouse), warehouse)
+    return findings
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """Print the warehouse's data folders that no current table needs."""
     for folder in Warehouse(spark, args.warehouse).unused_folders():
@@ -155,11 +183,12 @@ def _dates(args: Namespace) -> ReportDates:
 
 
 def _parser() -> ArgumentParser:
-    source, warehouse, output, database = (ArgumentParser(add_help=False) for _ in range(4))
-    source.add_argument("--source", required=True, help="folder with the register's Parquet extracts")
+    loaded, shown, warehouse, output, database = (ArgumentParser(add_help=False) for _ in range(5))
     for name, default in asdict(ReportDates(load_date=date.today())).items():
-        flag = "--" + name.replace("_", "-")
-        source.add_argument(flag, type=date.fromisoformat, default=default, help="default: %(default)s")
+        days, flag = shown if name in ("cutoff", "pinned_day") else loaded, "--" + name.replace("_", "-")
+        days.add_argument(flag, type=date.fromisoformat, default=default, help="default: %(default)s")
+    source = ArgumentParser(add_help=False, parents=[loaded, shown])
+    source.add_argument("--source", required=True, help="folder with the register's Parquet extracts")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     output.add_argument("--output", help="new folder for the result, as Parquet")
     database.add_argument("--url", required=True, help="JDBC URL")
@@ -179,9 +208,14 @@ def _parser() -> ArgumentParser:
     run.add_argument("--warehouse", help="folder of the stored tables, which a load must have")
     run.add_argument("--target", help="new folder for the text files of an export")
 
-    report = command("report", _report, source, warehouse, output)
+    report = command("report", _report, warehouse, shown, output)
+    report.add_argument("--through", type=date.fromisoformat, help="the last day; fail if the warehouse ends earlier")
     report.add_argument("--sql", help="a query over the report's tables; default: their sizes")
 
+    publish = command("publish", _publish, warehouse, shown)
+    publish.add_argument("--database", default="report", help="its name in the catalog; default: %(default)s")
+
+    command("runs", _runs, warehouse, output)
     command("update", _update, source, warehouse, output)
     command("merge", _merge, source, warehouse, output)
     command("restate", _restate, source, warehouse, output)
@@ -195,12 +229,18 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--files-per-batch", type=int)
 
     fetch = command("fetch", _fetch, database, warehouse, output)
-    fetch.add_argument("--tables", nargs="+", default=[], help="FEED=TABLE for each table that is named differently")
+    night = command("night", _night, database, warehouse, loaded, shown, output)
+    for one in (fetch, night):
+        one.add_argument("--tables", nargs="+", default=[], help="FEED=TABLE for each table that is named differently")
+
+    audit = command("audit", _audit, database, warehouse, output)
+    audit.add_argument("--table", default=quoted("placements"), help="as the database's SQL spells it")
+    audit.add_argument("--merge", action="store_true", help="also merge what is found into the stored placements")
 
     extract = command("extract", _extract, database, output)
     extract.add_argument("--table", required=True, help="as the database's SQL spells it")
     extract.add_argument("--columns", required=True, nargs="+", help="each as COLUMN or COLUMN=NEW_NAME")
     extract.add_argument("--where", default="1 = 1", help="a condition in the database's SQL")
-    extract.add_argument("--split-by", help="number or date column by which to share the rows among readers")
+    extract.add_argument("--split-by", nargs="+", help="number or date columns by which readers share the rows")
     extract.add_argument("--landing", required=True, help="folder of the landed table; SOURCE/FEED makes it a feed")
     return parser

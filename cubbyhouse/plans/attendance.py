@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from cubbyhouse.operators.days import END, START
 from cubbyhouse.operators.relational import flag_members, stack
 from cubbyhouse.operators.totals import totals_over_time
+from cubbyhouse.plans.ledgers import Ledger, children_per
 from cubbyhouse.plans.register import Register
 
 GROUP_KEYS = ("group_id", "unit_id", "age_cat_id", "work_type_id")
+MODE_KEYS = ("unit_id", "work_type_id")
 OCCUPANCY_MEASURES = ("attending", "places", "free_places")
 
 
@@ -37,30 +39,24 @@ def occupancy(register: Register, keys: Sequence[str]) -> DataFrame:
     return totals_over_time(place_ledger(register), keys, register.days, OCCUPANCY_MEASURES)
 
 
-def occupancy_by_group(register: Register) -> DataFrame:
-    """The occupancy of every running group."""
-    return occupancy(register, GROUP_KEYS)
+def offered_places(register: Register) -> DataFrame:
+    """The places of every running group."""
+    return register.groups.withColumnRenamed("max_count", "places")
 
 
-def occupancy_by_mode(register: Register) -> DataFrame:
-    """The occupancy per kindergarten and operating mode."""
-    return occupancy(register, ["unit_id", "work_type_id"])
-
-
-def capacity_by_mode(register: Register) -> DataFrame:
-    """The places per kindergarten and operating mode."""
-    offered = register.groups.withColumnRenamed("max_count", "places")
-    return totals_over_time(offered, ["unit_id", "work_type_id"], register.days, ["places"])
+occupancy_by_group = Ledger(place_ledger, GROUP_KEYS, OCCUPANCY_MEASURES)
+occupancy_by_mode = Ledger(place_ledger, MODE_KEYS, OCCUPANCY_MEASURES)
+capacity_by_mode = Ledger(offered_places, MODE_KEYS, ("places",))
 
 
+@children_per("unit_id", "age_cat_id", "age")
 def by_age(register: Register) -> DataFrame:
     """Attending children per kindergarten, the group's age category and their own age."""
-    spells = register.with_age(register.attending)
-    return totals_over_time(spells, ["unit_id", "age_cat_id", "age"], register.days, count="children")
+    return register.with_age(register.attending)
 
 
+@children_per("unit_id", "priv_status")
 def by_privilege(register: Register) -> DataFrame:
     """Attending children per kindergarten, by whether any of their applications claims a privilege."""
     privileged = register.with_privilege(register.applications).where("priv_status = 1")
-    spells = flag_members(register.attending, privileged, "child_id", "priv_status")
-    return totals_over_time(spells, ["unit_id", "priv_status"], register.days, count="children")
+    return flag_members(register.attending, privileged, "child_id", "priv_status")

@@ -30,6 +30,8 @@ COLUMN_TYPES = {
     "priv_status": INT,
     "status": TEXT,
 }
+# The plans' columns that count children.
+HEADCOUNTS = ("children", "attending", "applicants")
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,24 @@ class DailyTable:
         days: picks the days that the table covers.
         columns: its columns in order, each with the plan's column that fills it. Plan columns
             that are left out are not summed away, so such a table can hold equal rows.
+        spells: the stored spells that are its intervals, if it needs none of its own.
     """
 
     name: str
     plan: Callable[[Register], DataFrame]
     days: Callable[[ReportDates], Days]
     columns: Mapping[str, str]
+    spells: str | None = None
+
+    @property
+    def intervals_name(self) -> str:
+        """The warehouse table of the intervals from which the nightly load expands this one."""
+        return self.spells or f"{self.name}_intervals"
+
+    @property
+    def headcount(self) -> str | None:
+        """Its column that counts children, if it has one."""
+        return next((name for name, plain in self.columns.items() if plain in HEADCOUNTS), None)
 
     @property
     def schema(self) -> StructType:
@@ -64,10 +78,13 @@ class DailyTable:
 
     def named_intervals(self, register: Register) -> DataFrame:
         """The table under its own column names, with an interval of consecutive days in place of ``date``."""
-        days, intervals = self.days(register.dates), self.intervals(register)
+        return self.as_named(self.intervals(register), self.days(register.dates))
+
+    def as_named(self, intervals: DataFrame, days: Days, *kept: str) -> DataFrame:
+        """The same from given intervals, for some days, and with some further columns ``kept``."""
         consecutive = on_day(days.expand(intervals), "date") if days.monthly else days.clip(intervals)
         named = [F.col(plain).alias(name) for name, plain in self.columns.items() if plain != "date"]
-        return consecutive.select(*named, START, END)
+        return consecutive.select(*named, *kept, START, END)
 
     def rows_to_store(self, register: Register, months: Collection[date] | None = None) -> DataFrame:
         """The rows for the register's own days, or for some months of them, clustered by month.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.functions.ages import age_in_years, whole_years
 from cubbyhouse.operators.ageing import split_by_age
-from cubbyhouse.operators.totals import totals_over_time
 from cubbyhouse.plans.applications import distinct_privileges, distinct_wishes
+from cubbyhouse.plans.ledgers import children_per
 from cubbyhouse.plans.register import Register
 
 STATUS_KEYS = ("unit_id", "age_band", "status")
@@ -21,34 +21,34 @@ def detail(register: Register) -> DataFrame:
     return split_by_age(spells, "age_months", months_per_step=1).withColumn("age", whole_years(F.col("age_months")))
 
 
+@children_per("unit_id", *PREFERRED_START, "age")
 def by_preferred_start(register: Register) -> DataFrame:
     """Waiting children per kindergarten, preferred start month and age."""
-    spells = _with_preferred_start(register.with_age(register.waiting))
-    return totals_over_time(spells, ["unit_id", *PREFERRED_START, "age"], register.days, count="children")
+    return _with_preferred_start(register.with_age(register.waiting))
 
 
+@children_per(*STATUS_KEYS)
 def by_status(register: Register) -> DataFrame:
     """Waiting children per kindergarten, age band and status."""
-    spells = register.with_age_band(register.waiting_by_status)
-    return totals_over_time(spells, STATUS_KEYS, register.days, count="children")
+    return register.with_age_band(register.waiting_by_status)
 
 
+@children_per(*STATUS_KEYS, *PREFERRED_START)
 def by_status_and_preferred_start(register: Register) -> DataFrame:
     """Waiting children per kindergarten, age band, status and preferred start month."""
-    spells = _with_preferred_start(register.with_age_band(register.waiting_by_status))
-    return totals_over_time(spells, [*STATUS_KEYS, *PREFERRED_START], register.days, count="children")
+    return _with_preferred_start(register.with_age_band(register.waiting_by_status))
 
 
+@children_per("unit_id", "age_at_filing")
 def by_age_at_filing(register: Register) -> DataFrame:
     """Waiting children per kindergarten and age on the day the application was filed."""
-    spells = _with_age_at_filing(register, register.waiting)
-    return totals_over_time(spells, ["unit_id", "age_at_filing"], register.days, count="children")
+    return _with_age_at_filing(register, register.waiting)
 
 
+@children_per("unit_id", "priv_status")
 def by_privilege(register: Register) -> DataFrame:
     """Waiting children per kindergarten, with and without a privilege."""
-    spells = register.with_privilege(register.waiting)
-    return totals_over_time(spells, ["unit_id", "priv_status"], register.days, count="children")
+    return register.with_privilege(register.waiting)
 
 
 def per_wish(register: Register) -> DataFrame:
@@ -57,9 +57,10 @@ def per_wish(register: Register) -> DataFrame:
     return register.waiting.drop("unit_id").join(wished, "application_id")
 
 
+@children_per("unit_id")
 def by_wished_unit(register: Register) -> DataFrame:
     """Waiting children who name each kindergarten. A day's total is not a headcount."""
-    return totals_over_time(per_wish(register), ["unit_id"], register.days, count="children")
+    return per_wish(register)
 
 
 def per_privilege(register: Register) -> DataFrame:
@@ -68,10 +69,10 @@ def per_privilege(register: Register) -> DataFrame:
     return register.with_municipality(claims)
 
 
+@children_per("mo_id", "privilege_id", "age")
 def by_municipality_and_privilege(register: Register) -> DataFrame:
     """Waiting children per municipality, privilege and age. A day's total is not a headcount."""
-    spells = register.with_age(per_privilege(register))
-    return totals_over_time(spells, ["mo_id", "privilege_id", "age"], register.days, count="children")
+    return register.with_age(per_privilege(register))
 
 
 def _with_preferred_start(spells: DataFrame) -> DataFrame:

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubbyhouse.operators.totals import totals_over_time
 from cubbyhouse.plans.applications import distinct_wishes
+from cubbyhouse.plans.ledgers import children_per
 from cubbyhouse.plans.register import Register
 
 
+@children_per("unit_id")
 def by_unit(register: Register) -> DataFrame:
     """Children who want to leave each kindergarten for another."""
-    return totals_over_time(register.unit_changes, ["unit_id"], register.days, count="children")
+    return register.unit_changes
 
 
+@children_per("unit_id", "age")
 def by_age(register: Register) -> DataFrame:
     """Children who want to leave each kindergarten for another, by age."""
-    spells = register.with_age(register.unit_changes)
-    return totals_over_time(spells, ["unit_id", "age"], register.days, count="children")
+    return register.with_age(register.unit_changes)
 
 
 def per_wish(register: Register) -> DataFrame:

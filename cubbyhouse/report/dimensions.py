@@ -13,7 +13,6 @@ from cubbyhouse.operators.relational import or_zero, stack
 from cubbyhouse.plans import attendance
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
-from cubbyhouse.sources.feeds import read_feed
 
 # The scheduler's name for the nightly load. Its first three letters are Cyrillic.
 LOAD_TASK = "ЭДС_load_declarations"
@@ -81,20 +80,15 @@ def dictionaries(register: Register) -> dict[str, DataFrame]:
     }
 
 
-def calendar_dim(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
+def report_calendar(register: Register) -> DataFrame:
     """The report calendar. Today is the day of the scheduler's latest run, or else the load date."""
-    latest_run = read_feed(spark, source, "load_tasks").agg(F.max("last_run").cast("date")).first()[0]
-    return calendar(spark, dates.first_day, latest_run or dates.load_date)
-
-
-def unit_dim(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
-    """Every kindergarten, whatever its status, with its pupils and places on the load date."""
-    return units(Register(spark, source, dates))
+    latest_run = register.feed("load_tasks").agg(F.max("last_run").cast("date")).first()[0]
+    return calendar(register.spark, register.dates.first_day, latest_run or register.dates.load_date)
 
 
-def municipality_dim(spark: SparkSession, source: str) -> DataFrame:
+def municipalities(register: Register) -> DataFrame:
     """The municipalities under the report's column names."""
-    return read_feed(spark, source, "municipalities").selectExpr(
+    return register.feed("municipalities").selectExpr(
         "mo_id AS moID",
         "name AS MO_name",
         "ratingmo_pokazatel",
@@ -106,6 +100,26 @@ def municipality_dim(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def scheduled_runs(register: Register) -> DataFrame:
+    """The last run of each task of exactly the load's name in the scheduler's list."""
+    return register.feed("load_tasks").where(F.col("name") == LOAD_TASK).selectExpr("last_run AS lastRun")
+
+
+def calendar_dim(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
+    """The report calendar. Today is the day of the scheduler's latest run, or else the load date."""
+    return report_calendar(Register(spark, source, dates))
+
+
+def unit_dim(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
+    """Every kindergarten, whatever its status, with its pupils and places on the load date."""
+    return units(Register(spark, source, dates))
+
+
+def municipality_dim(spark: SparkSession, source: str) -> DataFrame:
+    """The municipalities under the report's column names."""
+    return municipalities(Register(spark, source))
+
+
 def report_dictionaries(spark: SparkSession, source: str) -> DataFrame:
     """Make the five lookup tables queryable by name, and return all their rows in one table."""
     tables = dictionaries(Register(spark, source))
@@ -119,4 +133,4 @@ def report_dictionaries(spark: SparkSession, source: str) -> DataFrame:
 
 def last_upload(spark: SparkSession, source: str) -> DataFrame:
     """When the load last ran: one row per task of exactly its name in the scheduler's list."""
-    return read_feed(spark, source, "load_tasks").where(F.col("name") == LOAD_TASK).selectExpr("last_run AS lastRun")
+    return scheduled_runs(Register(spark, source))

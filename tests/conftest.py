@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cubbyhouse.jobs.nightly import load_warehouse
+from cubbyhouse.plans.register import Register
 from cubbyhouse.session import build_session
+from cubbyhouse.sources.database import Database
 from cubbyhouse.sources.warehouse import Warehouse
 from tests.odd_register import odd_feeds
-from tests.support import write_feeds
+from tests.support import IN_MAY, write_feeds
 from tests.village import village_feeds
 
 
@@ -58,6 +62,21 @@ def village_source(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_feeds(tmp_path_factory.mktemp("village"), **village_feeds())
 
 
+@pytest.fixture(scope="session")
+def loaded_in_may(spark: SparkSession, odd_source: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of a warehouse that was loaded from the odd register on 15 May 2021. Copy it to change it."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("may")))
+    load_warehouse(Register(spark, odd_source, IN_MAY), warehouse)
+    return warehouse.path
+
+
+@pytest.fixture
+def empty_database(spark: SparkSession) -> Database:
+    """A database that only this process sees."""
+    spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:test{uuid4().hex};create=true")
+
+
 @pytest.fixture
 def make_source(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes the given rows per feed to a new source folder."""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import replace
 from datetime import date, timedelta
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,9 +18,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cubbyhouse.settings import DEFAULT_DATES
+from cubbyhouse.sources.database import Database, quoted
 from cubbyhouse.sources.feeds import FEED_SCHEMAS
 from cubbyhouse.sources.tables import Commit, StoredTable
 
+IN_MAY = replace(DEFAULT_DATES, load_date=date(2021, 5, 15))
+
 
 def write_feed(path: Path, name: str, rows: Iterable[dict]) -> None:
     """Write one file of a feed. Columns that a row leaves out are null."""
@@ -33,6 +39,19 @@ def write_feeds(folder: Path, **feeds: list[dict]) -> str:
     return str(folder)
 
 
+def copy_to_database(rows: DataFrame, database: Database, name: str) -> None:
+    """Make ``rows`` a table. Timestamps go in as text, so that no time zone shifts them."""
+    rows.limit(0).write.jdbc(database.url, quoted(name), "overwrite")
+    as_text = {column: rows[column].cast("string") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows.withColumns(as_text).coalesce(1).write.jdbc(database.url, quoted(name), "append")
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a source folder."""
     with duckdb.connect() as connection:

@@ -11,7 +11,7 @@ import pytest
 from cubbyhouse.definitions import definition
 from cubbyhouse.jobs.catch_up import catch_up
 from cubbyhouse.jobs.export import localized_export
-from cubbyhouse.jobs.nightly import RUN_LOG, nightly_load
+from cubbyhouse.jobs.nightly import nightly_load
 from cubbyhouse.jobs.placements import PLACEMENT_BATCH, PLACEMENTS, extract_changes, high_water, merge_placements
 from cubbyhouse.jobs.reconciliation import report_reconciliation
 from cubbyhouse.jobs.restate import restate_attendance
@@ -19,9 +19,10 @@ from cubbyhouse.jobs.validation import QUARANTINE, feed_validation
 from cubbyhouse.plans.register import Register
 from cubbyhouse.report import facts
 from cubbyhouse.report.dimensions import LOAD_TASK
-from cubbyhouse.report.model import REPORT_FACTS, load_report
+from cubbyhouse.report.model import REPORT_FACTS, load_report, report_tables
 from cubbyhouse.settings import DEFAULT_DATES
 from cubbyhouse.sources.feeds import FEED_SCHEMAS
+from cubbyhouse.sources.runs import RUN_LOG
 from cubbyhouse.sources.schemas import SchemaError
 from cubbyhouse.sources.tables import TableBehind
 from cubbyhouse.sources.warehouse import Warehouse
@@ -37,6 +38,11 @@ def feed(spark, *rows):
     return spark.createDataFrame(list(rows), FEED_SCHEMAS["placements"])
 
 
+def current_report(spark, source, warehouse):
+    """The report of the tables as they are now, whatever the last run left."""
+    return report_tables(Register(spark, source), Warehouse(spark, warehouse))
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, odd_source, tmp_path_factory):
     """A warehouse whose first nightly load was stopped midway and then run again."""
@@ -69,7 +75,7 @@ def test_a_restarted_load_loses_and_doubles_nothing(loaded, odd_source, table, s
 
 def test_the_report_has_its_tables_and_no_others(spark, loaded, odd_source):
     session = spark.newSession()
-    tables = load_report(session, odd_source, loaded.path)
+    tables = load_report(session, loaded.path)
     assert len(tables) == 29
     assert {view.name for view in session.catalog.listTables()} == {name.lower() for name in tables}
     assert session.sql("SELECT `types.type` FROM types WHERE `types.pos` = 2").first()[0] == "   "
@@ -79,8 +85,8 @@ def test_the_report_has_its_tables_and_no_others(spark, loaded, odd_source):
         assert_matches_sql(session.table(name), odd_source, definition(fact.name))
 
 
-def test_sums_of_stored_facts_read_nothing_else(spark, loaded, odd_source):
-    tables = load_report(spark.newSession(), odd_source, loaded.path)
+def test_sums_of_stored_facts_read_nothing_else(spark, loaded):
+    tables = load_report(spark.newSession(), loaded.path)
     sources = {"Child_change1": "transfer_by_age", "Child_visit_by_priv": "attendance_by_privilege"}
     for name, stored in sources.items():
         assert {Path(file).parents[2].name for file in tables[name].inputFiles()} == {stored}
@@ -89,18 +95,17 @@ def test_sums_of_stored_facts_read_nothing_else(spark, loaded, odd_source):
 @pytest.mark.parametrize("cutoff", [date(2018, 3, 10), date(2021, 1, 15)])
 def test_cutoff_and_pinned_day_move_without_a_new_load(spark, loaded, odd_source, cutoff):
     dates = replace(DEFAULT_DATES, cutoff=cutoff, pinned_day=date(2021, 2, 1))
-    tables = load_report(spark.newSession(), odd_source, loaded.path, dates)
+    tables = load_report(spark.newSession(), loaded.path, dates.cutoff, dates.pinned_day)
     for name in ("Child_quene", "Child_quene_fdm_top", "Child_visit_alldays"):
         assert_same_rows(tables[name], REPORT_FACTS[name].rows(Register(spark, odd_source, dates)))
 
 
-def test_a_warehouse_that_is_behind_is_refused(spark, loaded, odd_source):
-    later = replace(DEFAULT_DATES, load_date=date(2021, 9, 1))
-    with pytest.raises(TableBehind, match="attending_spells holds 2015-01-01 to 2021-08-01"):
-        load_report(spark.newSession(), odd_source, loaded.path, later)
+def test_a_warehouse_that_is_behind_is_refused(spark, loaded):
+    with pytest.raises(TableBehind, match="queue_detail holds 2019-12-31 to 2021-08-01"):
+        load_report(spark.newSession(), loaded.path, through=date(2021, 9, 1))
 
 
-@pytest.mark.parametrize("job", [load_report, report_reconciliation])
+@pytest.mark.parametrize("job", [current_report, report_reconciliation])
 def test_a_lagging_or_missing_table_is_named_and_not_recomputed(spark, loaded, odd_source, tmp_path, job):
     table = loaded.dated("attendance_by_age")
     table.mark(last_complete_day="2021-05-15")
@@ -133,7 +138,7 @@ def test_the_report_refuses_a_stored_table_that_lacks_a_column(spark, loaded, od
     table.replace(sound.drop("age_change"), **marks)
     try:
         with pytest.raises(SchemaError, match="age_change is missing"):
-            load_report(spark.newSession(), odd_source, loaded.path)
+            current_report(spark.newSession(), odd_source, loaded.path)
     finally:
         table.replace(sound, **marks)
 

@@ -1,8 +1,6 @@
 """What the physical plans must look like for the jobs to hold up on a large cluster."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,17 +12,11 @@ from cubbyhouse.operators.temporal_joins import overlap_join
 from cubbyhouse.operators.timelines import _halves, supersede
 from cubbyhouse.plans.register import Register
 from cubbyhouse.report.model import REPORT_FACTS
-from tests.support import day
+from tests.support import day, plan_of
 
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|Exchange SinglePartition|BroadcastExchange")
 
 
-def plan_of(rows):
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
-
-
 @pytest.fixture(autouse=True)
 def nothing_is_small(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
@@ -66,6 +58,15 @@ def test_a_selection_narrows_the_queue_before_it_is_counted(spark, sample_source
     assert plan.index("partial_sum") < plan.index("LeftSemi") and "2019-12-31" not in plan
 
 
+def test_bucketed_applications_join_without_a_shuffle_in_any_session(spark, sample_source, warehouse):
+    plan = plan_of(QUERIES["application_dossiers"](spark, sample_source, warehouse.path))
+    assert plan.count("SortMergeJoin") == 3 and "Exchange" not in plan
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joins = " ".join(f"JOIN dossiers.{name} USING (application_id)" for name in ("statuses", "wishes"))
+    assert "Exchange" not in plan_of(other.sql(f"SELECT * FROM dossiers.applications {joins}"))
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark):
     plan = plan_of(top_per_key(spark.range(9).withColumn("key", F.col("id") % 2), ["key"], ["id"], 2, "rank"))
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
