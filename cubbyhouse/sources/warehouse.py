@@ -35,13 +35,17 @@ class Warehouse:
 
     def version_marks(self, names: Iterable[str]) -> dict[str, Mark]:
         """Marks that name the present versions of some tables."""
-        return {name + VERSION_MARK: self.table(name).commit().version for name in names}
+        return {name + VERSION_MARK: self._version_of(name) or self.table(name).commit().version for name in names}
 
     def as_of(self, marks: Mapping[str, Mark]) -> Warehouse:
         """The tables as they were when ``version_marks`` gave some of these marks."""
         versions = {key.removesuffix(VERSION_MARK): value for key, value in marks.items() if key.endswith(VERSION_MARK)}
         return Warehouse(self.spark, self.path, versions)
 
+    def snapshot(self, names: Iterable[str]) -> Warehouse:
+        """Some tables, held at their present versions."""
+        return self.as_of(self.version_marks(names))
+
     def store(self, name: str, rows: DataFrame, **marks: Mark) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return it as read back."""
         table = self.table(name)

@@ -36,7 +36,8 @@ def test_persons_equal_comparing_all_pairs(spark, make_source):
 
 
 def test_a_chain_of_typos_is_one_person_with_the_first_filed_registration(spark, village_source):
-    born, names = date(2017, 1, 1), ["Ива Лес", " ИВА\xa0 лес", "Иа Лес", "Иа Лис", "Ива Луг", " "]
+    born = date(2017, 1, 1)
+    names = ["Ива Лес", " ИВА\xa0 лес", "Иа Лес", "Иа Лис", "Ива Луг", " "]
     rows = [(number, datetime(2021, 1, 9 - number), born, name) for number, name in enumerate(names, 1)]
     schema = "application_id long, created_at timestamp_ntz, birthdate date, full_name string"
     statuses = read_feed(spark, village_source, "application_statuses")

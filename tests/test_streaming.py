@@ -14,6 +14,11 @@ from tests.odd_register import odd_feeds
 from tests.support import assert_matches_sql, bag, day, stopped_before_commit, write_feed
 
 FEEDS = odd_feeds(seed=1)
+# Referrals whose application never comes, so that every batch has some to keep waiting.
+FEEDS["application_statuses"] += [
+    FEEDS["application_statuses"][0] | dict(application_id=999, seq=seq, status="referred", status_date=day(seq))
+    for seq in range(20)
+]
 STEPS = list({(row["application_id"], row["seq"]): row for row in FEEDS["application_statuses"]}.values())
 
 
