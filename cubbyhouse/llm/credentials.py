@@ -20,6 +20,9 @@ from cubbyhouse.llm.documents import KEY, keyed, restored
 from cubbyhouse.sources.scratch import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
+# A string that only looks random is as likely a checksum. It completes an identifier, but no endpoint.
+UNNAMED = "unnamed secret"
+ANY_SECRET = (SECRET, UNNAMED)
 SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[^\[\]\n]+\][ \t\r]*\n)")
 
 
@@ -38,17 +41,30 @@ class Part(NamedTuple):
     min_length: int = 1
 
 
-def _setting(names: str) -> str:
-    return rf"""(?i)(?<![a-z])(?:{names})["']?\x20*[:=]\x20*["']?(?P<value>[^\s"',;&<>\[\]]+)"""
+def _setting(names: str, prefixed: bool = False) -> str:
+    """A value that is given to one of ``names``, or to a ``prefixed`` one like ``clientSecret``."""
+    return rf"(?i){'' if prefixed else '(?<![a-z])'}(?:{names}){_GIVEN}(?P<value>(?!\[)(?:{_VALUE}))"
 
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_GIVEN = r"""["']?\x20*+[:=]\x20*+(?P<quote>["'])?+"""
+# A quoted value runs to its closing quote, or else to the end of the line. A bare one runs to white
+# space, or to a separator that ends a clause or starts the next setting.
+_VALUE = (
+    r"(?(quote)(?:\\.|(?!(?P=quote)).)*+"
+    r"""|(?:[^\s"',;&<>\]]|["',;&<>\]]++(?=[^\s/)}])(?![\w\x20.-]++["']?[:=]))*+)"""
+)
+_ASSIGNMENT = r"(?i)(password|passwd|secret|token|api_?key)" + _GIVEN
 _ASSIGNED_NAMES = ("passw", "secret", "token", "key")
-# A key's armour and its encoded lines, up to the closing line or to where they break off.
+_ARMOUR = r"-----(?:BEGIN|END) [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_ENCODED = r"[A-Za-z0-9+/=]{16,}+"
+# A key runs from its opening line to its closing one, or over its headers and encoded lines to where
+# these break off. Neither way passes another armour line, so every character is read a few times only.
 _PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----(?:\s+[A-Za-z-]+: [^\n]{1,200}(?=\n))*"
-    r"(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{16,})+(?:[\s\\A-Za-z0-9+/=]{0,40}-----END [A-Z ]+-----)?"
+    rf"(?=-----BEGIN){_ARMOUR}(?:(?>(?:(?!{_ARMOUR})[\s\S])*?{_ENCODED})(?:(?!{_ARMOUR})[\s\S])*+(?=-----END){_ARMOUR}"
+    rf"|(?:\s++[A-Za-z-]++: (?:(?!{_ARMOUR}).)*+)*+(?:(?:\s|\\[nr])++{_ENCODED})++)"
 )
+# What may stand between a URL's two slashes and the next.
+_AUTHORITY = r"""[^\s/"<>]"""
 # The published formats of tokens that name their issuer.
 _ISSUED_TOKEN = (
     r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{60,}|glpat-[\w-]{20,}|xox[abprs]-[A-Za-z0-9-]{20,}"
@@ -60,17 +76,12 @@ _ISSUER_PREFIXES = ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_", "glpa
 COUNTED_PARTS = (
     Part("assign", SECRET, _ASSIGNMENT + r"(?P<value>[A-Za-z0-9+/_.=-]+)", _ASSIGNED_NAMES, min_length=6),
     Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", ("akia",)),
-    Part("hex", SECRET, r"[0-9a-f]{24,}"),
+    Part("hex", UNNAMED, r"[0-9a-f]{24,}"),
 )
 PARTS = (
     *COUNTED_PARTS,
     # What is left of an assigned value from its first symbol on.
-    Part(
-        "assign_tail",
-        SECRET,
-        _ASSIGNMENT + r"""[A-Za-z0-9+/_.=-]{6,}(?P<value>(?:[!#$%*?@^~][^\s"',;&<>\[\]]*)?)""",
-        _ASSIGNED_NAMES,
-    ),
+    Part("assign_tail", SECRET, _ASSIGNMENT + rf"[A-Za-z0-9+/_.=-]{{6,}}+(?P<value>{_VALUE})", _ASSIGNED_NAMES),
     Part("private_key", SECRET, _PRIVATE_KEY, ("private key",)),
     Part("issued_token", SECRET, _ISSUED_TOKEN, _ISSUER_PREFIXES),
     Part("web_token", SECRET, r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}", (".eyj",)),
@@ -81,17 +92,17 @@ PARTS = (
         ("authorization",),
         (IDENTIFIER, ENDPOINT),
     ),
-    Part("key_id", IDENTIFIER, r"\b(?:ASIA|AKID|LTAI)[A-Za-z0-9]{12,60}\b", ("asia", "akid", "ltai"), (SECRET,)),
-    Part("url_user", IDENTIFIER, r"://(?P<value>[^\s:/@\[\]]+):[^\s/@]+@", ("://",), (SECRET,)),
-    Part("url_password", SECRET, r"://[^\s:/@]*:(?P<value>[^\s/@\[\]]+)@", ("://",), (IDENTIFIER, ENDPOINT)),
-    Part("url_host", ENDPOINT, r"://(?:[^\s/@]*@)?(?P<value>[\w-]+(?:\.[\w-]+)*(?::\d+)?)", ("://",), (SECRET,)),
-    Part("user", IDENTIFIER, _setting("user(?:[_ ]?(?:name|id))?|uid|login"), ("user", "uid", "login"), (SECRET,)),
+    Part("key_id", IDENTIFIER, r"\b(?:ASIA|AKID|LTAI)[A-Za-z0-9]{12,}+\b", ("asia", "akid", "ltai"), ANY_SECRET),
+    Part("url_user", IDENTIFIER, rf"://(?P<value>[^\s:/\[\]]++):{_AUTHORITY}+@", ("://",), ANY_SECRET),
+    Part("url_password", SECRET, rf"://[^\s:/]*+:(?P<value>{_AUTHORITY}+)@", ("://",), (IDENTIFIER, ENDPOINT)),
+    Part("url_host", ENDPOINT, rf"://(?:{_AUTHORITY}*@)?+(?P<value>[\w-]+(?:\.[\w-]+)*(?::\d+)?)", ("://",), (SECRET,)),
+    Part("user", IDENTIFIER, _setting("user(?:[_ ]?(?:name|id))?|uid|login"), ("user", "uid", "login"), ANY_SECRET),
     Part(
         "client",
         IDENTIFIER,
         _setting("(?:client|app|tenant|key)_?id|account_?(?:name|sid)"),
         ("client", "app", "tenant", "key", "account"),
-        (SECRET,),
+        ANY_SECRET,
     ),
     Part(
         "passphrase",
@@ -101,11 +112,19 @@ PARTS = (
         (IDENTIFIER, ENDPOINT),
         min_length=3,
     ),
+    Part(
+        "setting",
+        SECRET,
+        _setting("password|passwd|secret|token|api_?key", prefixed=True),
+        _ASSIGNED_NAMES,
+        (IDENTIFIER, ENDPOINT),
+        min_length=3,
+    ),
     Part("host", ENDPOINT, _setting("host(?:name)?|server|endpoint"), ("host", "server", "endpoint"), (SECRET,)),
     Part("address", ENDPOINT, r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}:\d{2,5}\b", (":",), (SECRET,)),
     Part(
         "opaque",
-        SECRET,
+        UNNAMED,
         r"(?<![\w+/])(?=[\w+/]{32})(?=[\w+/]*\d)(?=[\w+/]*[a-z])(?=[\w+/]*[A-Z])[\w+/]{32,}={0,2}(?![\w+/])",
         needs=(IDENTIFIER,),
     ),
@@ -147,7 +166,7 @@ def redact_secrets(
 
 
 def _scan(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
-    """Every document's ``candidates``. A weak one yields to any earlier part that claims some of its value."""
+    """Every document's ``candidates``. A weak one yields to earlier parts that claim all of its value."""
     patterns = [re.compile(part.pattern, re.ASCII) for part in parts]
 
     def candidates(text: str) -> list[tuple]:
@@ -156,7 +175,7 @@ def _scan(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
             if any(keyword in lowered for keyword in part.keywords):
                 for match in pattern.finditer(text):
                     first, end = match.span(pattern.groupindex.get("value", 0))
-                    if end - first >= part.min_length and not (part.needs and any(claimed[first:end])):
+                    if end - first >= part.min_length and not (part.needs and all(claimed[first:end])):
                         claimed[first:end] = b"\x01" * (end - first)
                         found.append((first if part.needs else match.start(), number, end, first))
         breaks = [match.start() for match in SCOPE_BREAK.finditer(text)] if found else []
