@@ -3,7 +3,7 @@
 Every operator takes documents with at least ``doc_id`` and ``text``, and all follow these rules:
 
 - A null text counts as empty. Operators that rewrite texts leave it null.
-- Every input row gets a result, also where its id is null or the row is repeated.
+- Every input row gets a result, also where its id is null or the row is repeated. Ids may be numbers or text.
 - Other columns may have any names. Reports ignore them; filters and rewriters pass them through.
 - An empty table gives an empty result with the usual columns.
 - Texts are read whole. The only limit on their length is that one fits in a task's memory.

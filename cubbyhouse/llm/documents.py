@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-# Joins results to their documents even where ids are null or repeated. Only equal rows share it.
-KEY = ["row_id", "version"]
-KEY_SCHEMA = "row_id long, version int"
+# Tells texts apart: the first 128 bits of their SHA-256.
+TEXT_KEY = ["version", "check"]
+# Joins results to their documents even where ids are null or repeated. Rows share it if id and text are equal.
+KEY = ["row_id", *TEXT_KEY]
 
 
 def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -24,11 +26,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     """``KEY``, ``doc_id``, ``text`` (never null) and the struct ``rest``, which ``restored`` unpacks.
 
     The input's own columns travel inside ``rest``, so their names cannot clash with an operator's.
+    Ids may have any type. ``row_id`` is a whole number itself, and a hash of any other.
     """
-    text = whole_text()
+    text, doc_id = whole_text(), F.col("doc_id")
+    numbered = isinstance(docs.schema["doc_id"].dataType, IntegralType)
+    halves = [F.conv(F.substring(F.sha2(text, 256), first, 16), 16, -10).cast("long") for first in (1, 17)]
     return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("row_id"),
-        F.hash(text).alias("version"),
+        F.coalesce(doc_id.cast("long") if numbered else F.xxhash64(doc_id), F.xxhash64(text)).alias("row_id"),
+        # Declared as never null, the key is not worked out again for the null check of a join.
+        *[F.coalesce(half, F.lit(0)).alias(name) for half, name in zip(halves, TEXT_KEY)],
         "doc_id",
         text.alias("text"),
         F.struct("*").withField("text", F.when(F.col("text").isNotNull(), "")).alias("rest"),

@@ -43,15 +43,17 @@ from cubbyhouse.llm.batches import (
     sliding_min,
     values,
 )
-from cubbyhouse.llm.documents import KEY, KEY_SCHEMA, keyed
+from cubbyhouse.llm.documents import keyed
 from cubbyhouse.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array
 
 MERGES_PER_PARTITION = 4
+# A document is named once per passage, so only 64 bits of its digest go with its id.
+KEY = ["row_id", "version"]
 
 # A place names the windows of a document that start from ``start`` up to ``end``.
 _PLACE = [*KEY, "start", "end"]
-_PLACE_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
-_PLACE_FIELDS = [("row_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("end", "<i4")]
+_PLACE_SCHEMA = "row_id long, version long, start int, end int"
+_PLACE_FIELDS = [("row_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4")]
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = 1 << 19) -> DataFrame:

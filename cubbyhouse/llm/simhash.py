@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cubbyhouse.llm.batches import per_row
-from cubbyhouse.llm.components import connected_components
 from cubbyhouse.llm.documents import KEY, keyed, restored
+from cubbyhouse.operators.graphs import connected_components
 from cubbyhouse.operators.relational import join_null_safe, top_per_key
 from cubbyhouse.sources.scratch import materialize
 
@@ -63,7 +63,10 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     flips = (bits for count in range((max_distance + 1) // 2 + 1) for bits in combinations(range(BITS), count))
     masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64).view(np.int64)
     own = F.col("fingerprint")
-    balls = fingerprints.select(own).distinct().select(own, F.explode(F.lit(masks)).alias("mask"))
+    # Fingerprints are so small that Spark would merge them into a few tasks, which would make all variants.
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select(own).distinct().repartition(partitions, own)
+    balls = spread.select(own, F.explode(F.lit(masks)).alias("mask"))
     variants = balls.select(own, own.bitwiseXOR(F.col("mask")).alias("variant"))
     central = F.when(F.bit_count(own.bitwiseXOR(F.col("variant"))) <= max_distance // 2, own)
     collisions = variants.select(F.min(central).over(Window.partitionBy("variant")).alias("one"), own.alias("other"))

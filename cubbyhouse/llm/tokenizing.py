@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import numpy as np
@@ -11,26 +12,25 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cubbyhouse.llm.batches import portions, values
+from cubbyhouse.llm.merge_lists import finds_bare_words
 
 ID_TYPE = np.dtype("<u4")
 # A worker forgets its words and their ids when they take more than this.
 MAX_REMEMBERED_BYTES = 48 << 20
 TRAILING_PUNCTUATION = '!"#$%&)*,.:;?'
 
-_PROBE = " The  cat's\tnap,\n\n(12 h) ends... " + " ".join(f"so{mark}" for mark in TRAILING_PUNCTUATION)
-
 
 def text_encoder(spark: SparkSession, path: str) -> Callable[[list[str]], list[bytes]]:
     """A function for tasks that maps texts to their ids, as ``ID_TYPE`` bytes, adding no special tokens.
 
-    Where the vocabulary drops white space and parts letters from punctuation, a text's ids are those
-    of its words in turn. Each worker then encodes a word once and remembers it, which is many times
-    faster. The more texts come at once, the fewer words have to be looked up.
+    Where the file declares that it drops white space and parts letters from punctuation, a text's ids
+    are those of its words in turn. Each worker then encodes a word once and remembers it, which
+    is many times faster. The more texts come at once, the fewer words have to be looked up.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _encode_by_word([_PROBE], tokenizer, {}) == _encode_whole([_PROBE], tokenizer)
+    by_word = _encodes_word_by_word(json.loads(tokenizer.to_str()))
     # A broadcast value lives as long as the worker, so the words in it outlast a task.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -40,6 +40,13 @@ def text_encoder(spark: SparkSession, path: str) -> Callable[[list[str]], list[b
     return encode
 
 
+def _encodes_word_by_word(declared: dict) -> bool:
+    """Added tokens are found before words are, so none may reach over a place where words are parted."""
+    added = [token["content"] for token in declared["added_tokens"]]
+    unbroken = all(token.split() == [token] and not set(token) & set(TRAILING_PUNCTUATION) for token in added)
+    return finds_bare_words(declared) and unbroken and not declared["model"].get("dropout")
+
+
 def _encode_whole(texts: list[str], tokenizer: Tokenizer) -> list[bytes]:
     return [np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes() for text in texts]
 

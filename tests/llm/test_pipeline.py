@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,12 @@ def test_each_stage_takes_awkward_and_empty_tables(spark, make_corpus, name, sta
     # The repeated row and three of the four wordless texts are duplicates.
     duplicates = 4 if rows and name == "simhash_near_dedup" else 0
     assert len(found.collect()) == len(rows) - duplicates
+
+
+@pytest.mark.parametrize("rows", [awkward([]), []], ids=["awkward", "empty"])
+def test_the_whole_run_takes_an_awkward_or_empty_corpus(spark, make_corpus, rows):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    packed = corpus_pipeline.run(spark, make_corpus(documents=documents(spark, rows), labels=labels))
+    duplicates = Counter([-1, 10_001, 10_002, None])
+    found = Counter(row.doc_id for row in packed.where("start = 0").collect())
+    assert found == Counter(doc_id for doc_id, _ in rows) - duplicates
