@@ -5,7 +5,8 @@
    equal but for those fields have one *shape*.
 3. Within a leaf, a token that far fewer shapes have in that place than have the rest of the line
    is a variable field too. What remains is the line's *template*.
-4. Lines whose template recurs across documents are dropped. A short line has to recur more often.
+4. Lines are dropped if their template recurs across documents far more often than chance would have
+   it: than lines of that length would, if their words were drawn by their frequency in the corpus.
 
 The tree is a grouping key and every step is a count, so the result does not depend on the order of
 the rows and no leaf is gathered in one task. Only built-in functions are used.
@@ -18,13 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubbyhouse.llm.documents import KEY, keyed, restored
+from cubbyhouse.llm.documents import KEY, TEXT_KEY, keyed, restored
 from cubbyhouse.operators.relational import join_null_safe
 from cubbyhouse.sources.scratch import materialize
 
 WILDCARD = "<*>"
 VARIABLE_TOKEN = r"[0-9@/]"
 OTHER_SPACE = r"[\t\x0B\f\r\xA0]"
+WORD = r"[\p{L}\p{N}]+"
 
 _DOCUMENT = ["doc_id", *KEY]
 
@@ -39,21 +41,21 @@ class TemplateTree:
     similarity: int = 70
     # A template recurs once this many different texts have it. Exact copies count as one.
     min_documents: int = 3
-    # Shorter lines, like "Yes." or a closing brace, also recur by chance and need ``min_short_documents``.
-    min_chars: int = 12
+    # Words keep company by language and topic, so chance takes each as this many times more frequent.
+    slack: float = 10
     # Whether the text with the least id keeps its line, so that nothing vanishes from the corpus.
     keep_first: bool = True
-    # A short line goes once this many different texts have its template, and never before a long one would.
-    min_short_documents: int = 10
+    # Whether program code stays: lines that end in a brace, and indented ones that end in a semicolon.
+    keep_code: bool = True
 
 
 def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Give ``doc_id``, ``n_lines``, the ``dropped`` line numbers (from 0) and the ``text`` without them.
 
-    Lines end at ``\\n``. Blank lines stay, as do lines that recur only within one text. Equal texts
-    get equal results, so copies stay copies. A null text is one empty line. Rows with null or tied
-    ids are ordered by a hash of their text. Texts and lines of any length count whole, other columns
-    are ignored, and an empty table gives no rows.
+    Lines end at ``\\n``. Lines without a word stay, as do those that recur only within one text. Equal
+    texts get equal results, so copies stay copies. A null text is one empty line. Null ids come last,
+    and tied ones are ordered by a digest of their text. Texts and lines of any length count whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     return _without_boilerplate(docs, tree).select("doc_id", "n_lines", "dropped", "text")
 
@@ -66,20 +68,24 @@ def drop_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Da
 def _without_boilerplate(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     rows = keyed(docs)
     lines = _parse(rows, tree)
-    shapes = materialize(
-        lines.groupBy("leaf", "shape").agg(*[F.first(name).alias(name) for name in [*_DOCUMENT, "number"]])
-    )
-    learned = join_null_safe(lines, _learn_templates(rows, shapes, tree), ["leaf", "shape"], "left")
-    lines = learned.withColumn("template", F.coalesce("template", "shape"))
+    sizes = materialize(lines.groupBy("size").agg(F.count("*").alias("peers")))
+    corpus_tokens = sizes.selectExpr("coalesce(sum(size * peers), 1)").first()[0]
+    # Most lines are alone in their leaf, and so can have no template that recurs.
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    lines = materialize(join_null_safe(lines, busy, ["leaf"], "left_semi"))
+    lines = join_null_safe(lines, _learn_templates(rows, lines, corpus_tokens, tree), ["leaf", "shape"])
 
     # Each text counts once, under its least id.
-    texts = lines.groupBy("leaf", "template", "version").agg(F.min("row_id").alias("row_id"))
-    first = F.min_by("version", F.col("row_id").cast("decimal(20)") * 2**32 + F.col("version"))
-    recurring = texts.groupBy("leaf", "template").agg(F.count("*").alias("texts"), first.alias("first"))
-    boilerplate = join_null_safe(lines, recurring.where(F.col("texts") >= tree.min_documents), ["leaf", "template"])
-    boilerplate = boilerplate.where(~F.col("short") | (F.col("texts") >= tree.min_short_documents))
+    template = ["leaf", "template", "size", "surprise"]
+    texts = lines.groupBy(*template, *TEXT_KEY).agg(F.min("doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", F.struct(*TEXT_KEY).alias("text")))["text"]
+    counted = texts.groupBy(*template).agg(F.count("*").alias("texts"), first.alias("first"))
+    recurring = counted.where(F.col("texts") >= tree.min_documents).join(sizes, "size").where(_beyond_chance())
+    boilerplate = join_null_safe(lines, recurring, template)
     if tree.keep_first:
-        boilerplate = boilerplate.where("version != first")
+        boilerplate = boilerplate.where(F.struct(*TEXT_KEY) != F.col("first"))
+    if tree.keep_code:
+        boilerplate = boilerplate.where("NOT is_code")
     dropped = boilerplate.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
 
     # The generator makes the lines a column of their own, which is split once however often it is indexed.
@@ -89,42 +95,70 @@ def _without_boilerplate(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return joined.withColumn("text", F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n"))
 
 
+def _beyond_chance() -> Column:
+    """Whether so many ``texts`` would, by the Poisson tail bound, befall less than one of all ``peers`` lines."""
+    log_expected, texts = F.log("peers") - F.col("surprise"), F.col("texts")
+    evidence = texts * (F.log(texts) - log_expected - 1) + F.exp(log_expected)
+    return (F.log(texts) > log_expected) & (evidence >= F.log("peers"))
+
+
 def _parse(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each non-blank line's document, ``number``, ``leaf``, ``shape`` and whether it is ``short``.
+    """Each non-blank line's document, ``number``, ``size`` in tokens, ``leaf``, ``shape`` and whether it ``is_code``.
 
     The two hashes together name the shape.
     """
-    lines = rows.select(*_DOCUMENT, F.posexplode(_lines()).alias("number", "line"))
-    parsed = _with_tokens(lines).withColumn("short", F.length(F.trim("line", F.lit(" \t\r"))) < tree.min_chars)
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth))
-    hashed = [leaf.alias("leaf"), F.xxhash64("tokens").alias("shape")]
-    return materialize(parsed.where(F.size("tokens") > 0).select(*_DOCUMENT, "number", "short", *hashed))
-
-
-def _learn_templates(rows: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each shape in a leaf with enough shapes to show a variable field."""
-    crowded = shapes.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    wanted = join_null_safe(shapes, crowded, ["leaf"], "left_semi")
-    samples = wanted.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("leaf", "shape", "number")).alias("samples"))
-    sampled = join_null_safe(rows, samples, _DOCUMENT).select("samples", F.explode(F.array(_lines())).alias("lines"))
-    with_lines = F.transform("samples", lambda sample: sample.withField("line", F.col("lines")[sample.number]))
-    tokens = _with_tokens(sampled.select(F.inline(with_lines))).select("leaf", "shape", "tokens").distinct()
-    cells = tokens.select("leaf", "shape", F.posexplode("tokens").alias("place", "token"))
+    parsed = _with_tokens(rows.select(*_DOCUMENT, F.posexplode(_lines()).alias("number", "line")))
+    line = F.rtrim(F.replace("line", F.lit("\r"), F.lit(" ")))
+    indented = line.startswith(" ") | line.startswith("\t")
+    is_code = line.endswith("{") | line.endswith("}") | indented & line.endswith(";")
+    described = parsed.select(
+        *_DOCUMENT,
+        "number",
+        F.size("tokens").alias("size"),
+        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth)).alias("leaf"),
+        F.xxhash64("tokens").alias("shape"),
+        is_code.alias("is_code"),
+    )
+    return materialize(described.where("size > 0"))
+
+
+def _learn_templates(rows: DataFrame, lines: DataFrame, corpus_tokens: int, tree: TemplateTree) -> DataFrame:
+    """Each shape's ``template``, and its ``surprise``: minus the logarithm of the chance of its fixed words."""
+    sample = [F.first(name).alias(name) for name in [*_DOCUMENT, "number"]]
+    shapes = lines.groupBy("leaf", "shape").agg(F.count("*").alias("uses"), *sample)
+    samples = shapes.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("leaf", "shape", "uses", "number")).alias("all"))
+    sampled = join_null_safe(rows, samples.hint("merge"), _DOCUMENT)
+    sampled = sampled.select("all", F.explode(F.array(_lines())).alias("lines"))
+    with_lines = F.transform("all", lambda sample: sample.withField("line", F.col("lines")[sample.number]))
+    tokens = _with_tokens(sampled.select(F.inline(with_lines))).select("leaf", "shape", "uses", "tokens").distinct()
+    cells = tokens.select("leaf", "shape", "uses", F.posexplode("tokens").alias("place", "token"))
 
     cell = ["leaf", "place", "token"]
-    supported = join_null_safe(cells, cells.groupBy(*cell).agg(F.count("*").alias("support")), cell)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
+    support = cells.groupBy(*cell).agg(F.count("*").alias("support"), F.sum("uses").alias("own"))
+    supported = join_null_safe(cells, _with_surprise(support, rows, corpus_tokens, tree), cell)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support", "surprise")))
     lines = supported.repartition("leaf", "shape").groupBy("leaf", "shape").agg(in_order.alias("cells"))
     # The support that the fixed share of the line's tokens reaches.
     fixed = F.ceil(F.size("cells") * tree.similarity / 100).cast("int")
     usual = F.element_at(F.sort_array(F.col("cells").support, asc=False), fixed)
 
-    def generalised(cell: Column) -> Column:
-        variable = (F.col("usual") >= tree.min_documents) & (2 * cell.support <= F.col("usual"))
-        return F.when(variable, WILDCARD).otherwise(cell.token)
+    def varies(cell: Column) -> Column:
+        return (F.col("usual") >= tree.min_documents) & (2 * cell.support <= F.col("usual"))
 
+    template = F.transform("cells", lambda cell: F.when(varies(cell), WILDCARD).otherwise(cell.token))
+    surprise = F.aggregate(F.filter("cells", lambda cell: ~varies(cell)).surprise, F.lit(0.0), lambda a, b: a + b)
     lines = lines.withColumn("usual", F.explode(F.array(usual)))
-    return lines.select("leaf", "shape", F.xxhash64(F.transform("cells", generalised)).alias("template"))
+    return lines.select("leaf", "shape", F.xxhash64(template).alias("template"), surprise.alias("surprise"))
+
+
+def _with_surprise(tokens: DataFrame, rows: DataFrame, corpus_tokens: int, tree: TemplateTree) -> DataFrame:
+    """Add each ``token``'s surprise, from how often its first word occurs in the corpus apart from its ``own`` uses."""
+    words = rows.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("anywhere"))
+    named = tokens.withColumn("word", F.xxhash64(F.regexp_extract(F.lower("token"), WORD, 0)))
+    elsewhere = F.greatest(F.col("anywhere") - F.col("own"), F.lit(0))
+    surprise = F.when(F.col("anywhere").isNotNull(), F.log(corpus_tokens / (tree.slack * elsewhere + 1)))
+    return join_null_safe(named, counts, ["word"], "left").withColumn("surprise", F.greatest(surprise, F.lit(0.0)))
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from tests.llm.support import awkward, documents, numbered, prose, with_clashing
 from tests.support import bag
 
 
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def brute_force(rows, tree: TemplateTree) -> Counter:
     def shape_of(line):
         words = re.findall(r"[^ \t\x0b\f\r\xa0]+", line)
@@ -30,15 +35,27 @@ def brute_force(rows, tree: TemplateTree) -> Counter:
             variable = [usual >= max(tree.min_documents, 2 * count) for count in support]
             tokens = tuple("<*>" if varies else token for varies, token in zip(variable, shape))
             templates[shape] = (shape[: tree.depth], tokens)
-    for doc_id, text, shape in sorted(lines, key=lambda line: line[0] or 0):
+    for doc_id, text, shape in sorted(lines, key=lambda line: (line[0] is None, line[0] or 0)):
         if shape:
             holders[templates[shape]].setdefault(text, doc_id)
 
+    words = Counter(word for _, text in rows for word in words_of(text or ""))
+    own = Counter((len(shape), shape[: tree.depth], *cell) for *_, shape in lines for cell in enumerate(shape))
+    peers, corpus_tokens = Counter(len(shape) for *_, shape in lines), own.total()
+
+    def chance_of(leaf, tokens):
+        for place, token in enumerate(tokens):
+            for word in words_of(token)[:1]:
+                elsewhere = max(words[word] - own[len(tokens), leaf, place, token], 0)
+                yield min((tree.slack * elsewhere + 1) / corpus_tokens, 1)
+
     def stays(text, line):
-        texts = list(holders[templates.get(shape_of(line))])
-        short = len(line.strip(" \t\r")) < tree.min_chars
-        needed = max(tree.min_documents, tree.min_short_documents if short else 0)
-        return len(texts) < needed or (tree.keep_first and text == texts[0])
+        shape = shape_of(line)
+        texts = list(holders[templates.get(shape)])
+        if len(texts) < tree.min_documents or (tree.keep_first and text == texts[0]):
+            return True
+        expected, count = peers[len(shape)] * math.prod(chance_of(*templates[shape])) + 1e-300, len(texts)
+        return count <= expected or count * math.log(count / expected) - count + expected < math.log(peers[len(shape)])
 
     wholes = [(doc_id, text or "") for doc_id, text in rows]
     return Counter((doc_id, "\n".join(x for x in text.split("\n") if stays(text, x))) for doc_id, text in wholes)
@@ -55,10 +72,10 @@ def test_variable_fields_are_generalised_and_the_first_line_stays(spark):
     assert found[1].dropped == [0, found[1].n_lines - 1]
 
 
-def test_like_beginnings_copies_figures_and_short_lines_stay(spark):
+def test_like_beginnings_copies_figures_and_common_words_stay(spark):
     endings = ["cats sleep all day", "rain fell on us", "nobody came to tea", "we built a boat"]
-    texts = [f"In the beginning {ending}\nYes.\n\n{n}00 {n}11 {n}22 {n}33" for n, ending in enumerate(endings)]
-    rows = numbered([*texts, *[prose(1)] * 5, "one line three times\n" * 3])
+    texts = [f"In the beginning {ending}\nThe.\n\n{n}00 {n}11 {n}22 {n}33" for n, ending in enumerate(endings)]
+    rows = numbered([*texts, *[prose(1)] * 5, "one line three times\n" * 3, "the cat in the hat " * 20])
     assert bag(find_boilerplate(documents(spark, rows)).select("doc_id", "text")) == Counter(rows)
 
 
@@ -69,14 +86,29 @@ def test_a_short_footer_of_many_texts_is_dropped(spark):
     assert [row.text for row in found] == [texts[0], *[f"{body}\n\n \t" for body in bodies[1:]]]
 
 
-def test_short_lines_need_more_texts_and_count_towards_long_ones(spark):
-    lines = [*["Share"] * 10, *["Yes."] * 9, "Page 1 of 9", "Page 2 of 9", "Page 10 of 12"]
-    texts = [f"{line}\n{prose(seed)}" for seed, line in enumerate(lines)]
-    found = find_boilerplate(documents(spark, numbered([*texts, texts[10]]))).collect()
-    assert {row.doc_id: row.dropped for row in found if row.dropped} == {n: [0] for n in [*range(1, 10), 21]}
+def test_chance_repeats_stay_in_a_tenfold_corpus_and_a_footer_of_a_common_word_goes(spark):
+    vocabulary = ["and", "the", "les", *["".join(letters) for letters in product("bdfgklmnprst", "aeiou", repeat=2)]]
+    weights = list(accumulate([1 / 3, 1 / 4, 1 / 60, *[1 / rank for rank in range(5, len(vocabulary) + 2)]]))
+
+    def text(chance, number):
+        lines = [" ".join(chance.choices(vocabulary, cum_weights=weights, k=size)) for size in (40, 2, 1)]
+        return "".join(f"{line.capitalize()}.\n" for line in lines) + ("Les." if number % 4 == 3 else "")
+
+    for count in (400, 4000):
+        found = find_boilerplate(documents(spark, numbered(text(random.Random(n), n) for n in range(count))))
+        dropped = Counter(number for row in found.select("dropped").collect() for number in row.dropped)
+        assert dropped.pop(3) >= count // 4 - 1
+        assert dropped.total() <= 0.01 * count
+
+
+def test_program_code_and_lines_without_words_stay(spark):
+    names = [first + second for first in "abcd" for second in "xyz"]
+    bodies = [f"int {name}(void)\n{{\n    run_{name}();\n    return 0;\r\n}}\n* * *" for name in names]
+    found = find_boilerplate(documents(spark, numbered(f"{body}\nRead more" for body in bodies)))
+    assert [row.text for row in found.orderBy("doc_id").collect()[1:]] == bodies[1:]
 
 
-@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(1, 50, 2, 0, keep_first=False)])
+@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(1, 50, 2, 1, keep_first=False)])
 def test_texts_equal_brute_force_on_awkward_rows(spark, many_tasks, tree):
     chance = random.Random(1)
     forms = [prose(seed, size).split() for seed, size in enumerate([2, 4, 7, 7, 10, 30])]
