@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences. It belongs to ``cubbyhouse.llm``.
 
 Each stage takes a session, the documents that the stage before it kept and the corpus folder.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, whatever their names. Every stage reads texts
+whole, allows nulls in any column and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -21,23 +22,36 @@ from cubbyhouse.sources.scratch import materialize, scratch_path, temporary_stag
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the folder's labels, scores under 0.5. Without labels all stay."""
+    """Drop what a classifier, fitted to the folder's labels, scores under 0.5. Without labels all stay.
+
+    A null text is scored as an empty one. Rows with null or tied ids, and repeated rows, go by their own text.
+    """
     model = quality_model.fit(quality_model.describe_documents(docs), training_labels(spark, sf_dir))
     return quality_model.drop_poor_documents(docs, model)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines whose template recurs from all texts but the first. Every row stays."""
+    """Cut the lines whose template recurs from all texts but the first. Every row stays.
+
+    Null and empty texts are unchanged, and repeated rows are cut alike. Null ids come last, and tied
+    ones are ordered by a digest of their text.
+    """
     return drop_boilerplate(docs)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and empty texts form one group."""
+    """Keep one row of each group of near duplicates. Null and empty texts form one group.
+
+    It is the one with the least id, null last and ties by a digest of the text. A repeated row stays once.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact secrets and the other parts of their credentials. Every row stays."""
+    """Redact secrets and the other parts of their credentials. Every row stays.
+
+    Null and empty texts are unchanged. Rows with null or tied ids, and repeated rows, each lose their own secrets.
+    """
     return redact_secrets(docs)
 
 
