@@ -40,10 +40,11 @@ def write_feeds(folder: Path, **feeds: list[dict]) -> str:
 
 
 def copy_to_database(rows: DataFrame, database: Database, name: str) -> None:
-    """Make ``rows`` a table. Timestamps go in as text, so that no time zone shifts them."""
-    rows.limit(0).write.jdbc(database.url, quoted(name), "overwrite")
+    """Make ``rows`` a table. Timestamps go in as text, so that no time zone shifts them, and nulls as such."""
     as_text = {column: rows[column].cast("string") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(as_text).coalesce(1).write.jdbc(database.url, quoted(name), "append")
+    unstamped = " OR ".join(f"{column} IS NULL" for column in as_text) or "false"
+    rows.where(unstamped).write.jdbc(database.url, quoted(name), "overwrite")
+    rows.where(f"NOT ({unstamped})").withColumns(as_text).coalesce(1).write.jdbc(database.url, quoted(name), "append")
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -28,11 +28,11 @@ def test_a_job_must_be_told_where_to_write(capsys, name, option):
     assert f"{name} needs {option}" in capsys.readouterr().err
 
 
-def test_a_missing_feed_or_warehouse_is_named(spark, odd_source, tmp_path):
+def test_a_missing_feed_or_warehouse_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="has no feed placements"):
         main(["run", "placement_intervals", "--source", str(tmp_path)], spark)
     with pytest.raises(SystemExit, match="has not been loaded"):
-        main(["report", "--source", odd_source, "--warehouse", str(tmp_path)], spark)
+        main(["report", "--warehouse", str(tmp_path)], spark)
 
 
 def test_run_passes_dates_and_warehouse(spark, odd_source, warehouse, tmp_path, capsys):
