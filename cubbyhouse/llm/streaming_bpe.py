@@ -10,10 +10,11 @@ from __future__ import annotations
 import codecs
 import re
 import unicodedata
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ MAX_REMEMBERED_WORDS, MAX_REMEMBERED_LENGTH = 1 << 19, 32
 # Where a word ends depends only on this many of its first code points, of its last, and of those after it.
 CONTEXT = 2
 
+# The rank of two tokens that do not merge.
+_NEVER = (1 << 30) - 1
 _BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 
 
@@ -51,7 +54,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             for rows, texts in _in_portions(batch, values(batch["text"])):
                 encoded = [b"".join(encoder.encode(_pieces(text))) for text in texts]
-                ids = pa.ListArray.from_arrays(bounds_of(encoded) // 4, np.frombuffer(b"".join(encoded), "<i4"))
+                ids = pa.ListArray.from_arrays(bounds_of(encoded) // 4, np.frombuffer(b"".join(encoded), np.int32))
                 yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 
     texts = docs.select("doc_id", whole_text().alias("text"))
@@ -82,7 +85,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool | None = N
 
 
 class Encoder:
-    """Turns pieces of a text into its ids, as little-endian 32-bit numbers, wherever the pieces are cut.
+    """Turns pieces of a text into its ids, as the bytes of 32-bit numbers, wherever the pieces are cut.
 
     Between pieces it holds a few code points and less than the lookahead plus one token of bytes.
     The one exception is an unbroken run of combining marks, which Unicode normalization needs whole.
@@ -94,7 +97,11 @@ class Encoder:
         self._specials = re.compile(f"({'|'.join(map(re.escape, vocabulary.specials)) or '(?!)'})")
         self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self._pattern, self._splitter = regex.compile(pattern), pre_tokenizers.Split(Regex(pattern), "removed", True)
+        self._latin_pattern = _for_latin(pattern)
         self._remembered: dict[str, bytes] = {}
+        self._ranks, self._made = defaultdict(dict), dict(vocabulary.merges.values())
+        for (left, right), (rank, _) in vocabulary.merges.items():
+            self._ranks[left][right] = rank
         # Text that may begin a special token or combine with what follows.
         self._raw = ""
         # Normalized text whose words may go on. Its first code points may be in the window already.
@@ -107,7 +114,7 @@ class Encoder:
         for piece in pieces:
             *closed, rest = self._specials.split(self._raw + piece)
             for before, special in zip(closed[::2], closed[1::2]):
-                yield self._split(before, final=True) + pack("<i", self._vocabulary.specials[special])
+                yield self._split(before, final=True) + array("i", [self._vocabulary.specials[special]]).tobytes()
             cut = max(len(rest) - max(map(len, self._vocabulary.specials), default=1), 0)
             while cut and _combines(rest[cut]):
                 cut -= 1
@@ -148,14 +155,23 @@ class Encoder:
                 ids.append(tokens[start])
                 start = token_ends[start]
             del window[:start]
-        return pack(f"<{len(ids)}i", *ids)
+        return array("i", ids).tobytes()
 
     def _whole_word(self, word: str) -> bytes:
-        ids = self._advance(word, ends=True)
+        """A short word is final all at once, and among its few pairs the best is found without a queue."""
+        if len(word) > MAX_REMEMBERED_LENGTH:
+            return self._advance(word, ends=True)
+        vocabulary, ranks, data = self._vocabulary, self._ranks, word.encode()
+        tokens = [None, *map(vocabulary.inner_ids.__getitem__, data[:-1]), vocabulary.last_ids[data[-1]], None]
+        pairs = [ranks[left].get(right, _NEVER) for left, right in pairwise(tokens)]
+        while (best := min(pairs)) != _NEVER:
+            at, made = pairs.index(best), self._made[best]
+            del tokens[at], pairs[at]
+            tokens[at] = made
+            pairs[at - 1], pairs[at] = ranks[tokens[at - 1]].get(made, _NEVER), ranks[made].get(tokens[at + 1], _NEVER)
         if len(self._remembered) >= MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        if len(word) <= MAX_REMEMBERED_LENGTH:
-            self._remembered[word] = ids
+        ids = self._remembered[word] = array("i", tokens[1:-1]).tobytes()
         return ids
 
     def _normalized(self, text: str) -> str:
@@ -165,7 +181,9 @@ class Encoder:
 
     def _words(self, text: str) -> list[str]:
         """Regex engines differ on recent characters, so those go to the slower one that made the vocabulary."""
-        if any(unicodedata.ucd_3_2_0.category(letter) == "Cn" for letter in set(_BEYOND_LATIN.findall(text))):
+        if not (others := set(_BEYOND_LATIN.findall(text))):
+            return self._latin_pattern.findall(text)
+        if any(unicodedata.ucd_3_2_0.category(letter) == "Cn" for letter in others):
             return [word for word, _ in self._splitter.pre_tokenize_str(text)]
         return self._pattern.findall(text)
 
@@ -207,6 +225,13 @@ def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) ->
     return tokens, ends
 
 
+def _for_latin(pattern: str) -> re.Pattern:
+    """The pattern for Python's own, faster engine, with each class spelled out as far as Latin letters go."""
+    latin = "".join(map(chr, range(0x300)))
+    classes = re.compile(r"\[.*?\]|\\p\{\w\}|\\[sS]")
+    return re.compile(classes.sub(lambda one: f"[{re.escape(''.join(regex.findall(one[0], latin)))}]", pattern))
+
+
 def _combines(letter: str) -> bool:
     """Whether normalization may join it to what stands before: marks, and Hangul vowels and finals."""
     return unicodedata.category(letter).startswith("M") or "\u1160" <= letter <= "\u11ff"
