@@ -26,7 +26,9 @@ from cubbyhouse.sources.scratch import materialize
 WILDCARD = "<*>"
 VARIABLE_TOKEN = r"[0-9@/]"
 OTHER_SPACE = r"[\t\x0B\f\r\xA0]"
-WORD = r"[\p{L}\p{N}]+"
+# Most lines have neither, which one pass shows.
+PLAIN_LINE = r"\A[^0123456789@/\t\x0B\f\r\xA0]*+\z"
+WORD = r"\p{javaLetterOrDigit}++"
 
 _DOCUMENT = ["doc_id", *KEY]
 
@@ -92,7 +94,8 @@ def _without_boilerplate(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     joined = join_null_safe(rows, dropped, _DOCUMENT, "left").withColumn("lines", F.explode(F.array(_lines())))
     joined = joined.withColumns({"dropped": F.coalesce("dropped", F.array()), "n_lines": F.size("lines")})
     staying = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), "dropped")
-    return joined.withColumn("text", F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n"))
+    rest = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
+    return joined.withColumn("text", F.when(F.size("dropped") > 0, rest).otherwise(F.col("text")))
 
 
 def _beyond_chance() -> Column:
@@ -108,9 +111,9 @@ def _parse(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     The two hashes together name the shape.
     """
     parsed = _with_tokens(rows.select(*_DOCUMENT, F.posexplode(_lines()).alias("number", "line")))
-    line = F.rtrim(F.replace("line", F.lit("\r"), F.lit(" ")))
-    indented = line.startswith(" ") | line.startswith("\t")
-    is_code = line.endswith("{") | line.endswith("}") | indented & line.endswith(";")
+    line = F.rtrim("line")
+    opens, closes, states = (line.endswith(mark) | line.endswith(f"{mark}\r") for mark in "{};")
+    is_code = opens | closes | states & (line.startswith(" ") | line.startswith("\t"))
     described = parsed.select(
         *_DOCUMENT,
         "number",
@@ -153,9 +156,9 @@ def _learn_templates(rows: DataFrame, lines: DataFrame, corpus_tokens: int, tree
 
 def _with_surprise(tokens: DataFrame, rows: DataFrame, corpus_tokens: int, tree: TemplateTree) -> DataFrame:
     """Add each ``token``'s surprise, from how often its first word occurs in the corpus apart from its ``own`` uses."""
-    words = rows.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("anywhere"))
-    named = tokens.withColumn("word", F.xxhash64(F.regexp_extract(F.lower("token"), WORD, 0)))
+    words = rows.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
+    counts = words.groupBy(F.xxhash64(F.lower("word")).alias("word")).agg(F.count("*").alias("anywhere"))
+    named = tokens.withColumn("word", F.xxhash64(F.lower(F.regexp_extract("token", WORD, 0))))
     elsewhere = F.greatest(F.col("anywhere") - F.col("own"), F.lit(0))
     surprise = F.when(F.col("anywhere").isNotNull(), F.log(corpus_tokens / (tree.slack * elsewhere + 1)))
     return join_null_safe(named, counts, ["word"], "left").withColumn("surprise", F.greatest(surprise, F.lit(0.0)))
@@ -164,11 +167,11 @@ def _with_surprise(tokens: DataFrame, rows: DataFrame, corpus_tokens: int, tree:
 def _with_tokens(lines: DataFrame) -> DataFrame:
     """Add the ``tokens`` of ``line``, with variable fields masked unless they are over two thirds of it."""
     line = F.col("line")
-    spaced = F.when(line.rlike(OTHER_SPACE), F.regexp_replace(line, OTHER_SPACE, " ")).otherwise(line)
-    words = F.array_remove(F.split(spaced, " "), "")
+    plain, words = (F.array_remove(F.split(text, " "), "") for text in (line, F.regexp_replace(line, OTHER_SPACE, " ")))
     masked = F.transform(words, lambda word: F.when(word.rlike(VARIABLE_TOKEN), WILDCARD).otherwise(word))
     has_fields = line.rlike(VARIABLE_TOKEN) & (3 * F.size(F.array_remove(masked, WILDCARD)) >= F.size(words))
-    return lines.withColumn("tokens", F.explode(F.array(F.when(has_fields, masked).otherwise(words))))
+    tokens = F.when(line.rlike(PLAIN_LINE), plain).when(has_fields, masked).otherwise(words)
+    return lines.withColumn("tokens", F.explode(F.array(tokens)))
 
 
 def _lines() -> Column:
