@@ -64,3 +64,16 @@ def test_phrases_equal_their_sql_on_the_sample(spark, larger_source):
 
 def test_no_documents_give_no_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_detections_equal_running_every_rule_without_the_keyword_filter(spark):
+    texts, rules = [*STATEMENTS, " ".join(STATEMENTS), prose(1)], read_rules()
+    for row in scan_licenses(documents(spark, numbered(texts))).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[row.doc_id].encode().lower().decode())
+        spaced = f" {' '.join(words)} "
+        expected = [
+            (*[spaced.count(" ", 0, edge) for edge in match.span()], rule.label, rule.tier)
+            for rule in rules
+            for match in re.finditer(f" (?:{rule.pattern})(?= )", spaced)
+        ]
+        assert sorted(found[:4] for found in row.detections) == sorted(expected)
