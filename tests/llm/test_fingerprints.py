@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -28,6 +29,25 @@ def plain_digest(text: str | None, histogram: list[int]) -> bytes:
     return bytes(digest)
 
 
+def plain_likeness(one: bytes, other: bytes) -> float:
+    """Hold each filter as a set of bits and try it against every filter of the other digest."""
+    if one == other or not one or not other:
+        return float(one == other)
+
+    def filters(digest: bytes) -> list[set[int]]:
+        numbers = [int.from_bytes(digest[first : first + 256]) for first in range(0, len(digest), 256)]
+        return [{bit for bit in range(2048) if number >> bit & 1} for number in numbers]
+
+    def shared(bits: set[int], partner: set[int]) -> float:
+        chance, free, partner_free = len(bits) * len(partner) / 2048, 1 - len(bits) / 2048, 1 - len(partner) / 2048
+        excess, deviation = len(bits & partner) - chance, math.sqrt(chance * free * partner_free + 1)
+        return excess / partner_free if excess >= fingerprints.SIGNIFICANCE * deviation else 0
+
+    chains = filters(one), filters(other)
+    best = [max(shared(bits, partner) for partner in theirs) for own, theirs in (chains, chains[::-1]) for bits in own]
+    return min(1, sum(best) / sum(len(bits) for chain in chains for bits in chain))
+
+
 def likenesses(spark, pairs: list[tuple[str | None, str | None]]) -> list[float]:
     rows = spark.createDataFrame(pairs, "one string, other string").coalesce(1)
     histogram = entropy_histogram(documents(spark, [(1, prose(9, 20_000))]))
@@ -63,6 +83,16 @@ def test_likeness_follows_the_shared_part(spark, words):
     assert found[0] == 1 and found[3] < 0.02
 
 
+def test_likeness_equals_a_comparison_of_all_filters_bit_by_bit(spark):
+    long = prose(1, 5000)
+    texts = [None, "word", prose(2), prose(2) + prose(3), long, long[9000:] + prose(4, 2000), long[:2000] * 9]
+    histogram = entropy_histogram(documents(spark, [(1, prose(9, 20_000))]))
+    digests = [plain_digest(text, histogram) for text in texts]
+    expected = [plain_likeness(*pair) for pair in product(digests, repeat=2)]
+    assert likenesses(spark, list(product(texts, repeat=2))) == pytest.approx(expected, abs=1e-12)
+    assert sum(0.05 < value < 0.95 for value in expected) >= 4
+
+
 def test_moved_text_is_still_recognised(spark):
     first, second = prose(1, 400), prose(2, 400)
     assert likenesses(spark, [(first + second, second + first)])[0] > 0.85

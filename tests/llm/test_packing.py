@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from collections import Counter
@@ -25,6 +26,30 @@ def numbers(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
 
+def plain_key(ids: list[int], signs: list[list[int]]) -> int:
+    """Hash the tokens one by one, add up their directions and find that point on the curve."""
+    vector = Counter(token * 0x9E3779B1 % 2**32 // 2**22 for token in ids)
+    length = math.sqrt(sum(count**2 for count in vector.values()))
+    point = [sum(count * signs[slot][axis] for slot, count in vector.items()) / length for axis in range(4)]
+    return int(hilbert_keys(np.array([[int((1 + x / (1 + abs(x))) * 2**14) for x in point]]), 15)[0])
+
+
+def test_pieces_equal_a_plain_sort_by_key_and_a_cut_token_by_token(spark, many_tasks, vocabulary):
+    rows = awkward(numbered([prose(1, 3000), *(prose(seed % 40, 30) for seed in range(60))]))
+    encode = Tokenizer.from_file(vocabulary).encode
+    signs = np.random.default_rng(0).choice([-1, 1], size=(1024, 4)).tolist()
+    encoded = [(doc_id, [*encode(text or "", add_special_tokens=False).ids, 1]) for doc_id, text in rows]
+    encoded.sort(key=lambda row: (plain_key(row[1], signs), row[0] is not None, row[0]))
+    stream = [(doc_id, place, token) for doc_id, ids in encoded for place, token in enumerate(ids)]
+
+    found = {
+        (piece.sequence_id, piece.offset + step): (piece.doc_id, piece.start + step, token)
+        for piece in pack(documents(spark, rows), vocabulary, 1, 100).collect()
+        for step, token in enumerate(numbers(piece.ids))
+    }
+    assert found == {divmod(position, 100): token for position, token in enumerate(stream)}
+
+
 @pytest.mark.parametrize("dimensions, bits", [(2, 1), (2, 5), (3, 3), (4, 3)])
 def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     cells = np.array(list(product(range(1 << bits), repeat=dimensions)))

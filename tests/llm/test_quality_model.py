@@ -1,12 +1,18 @@
+import math
+import random
+import re
 import zlib
+from itertools import groupby
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from cubbyhouse.llm import quality_model
 from cubbyhouse.llm.documents import read_table
 from cubbyhouse.llm.queries import quality_scores
+from cubbyhouse.llm.stop_words import STOP_WORDS
 from tests.llm.support import awkward, documents, numbered, prose, with_clashing_columns
 from tests.support import bag
 
@@ -19,6 +25,59 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, quality int")
 
 
+def plain_statistics(text: str | None) -> list[float]:
+    """Each statistic from its own pass over the text's bytes."""
+    data = (text or "").encode()
+    words, lines = re.findall(rb"\S+", data.lower()), [line for line in data.split(b"\n") if re.search(rb"\S", line)]
+    n_words, n_bytes = len(words) or 1, len(data) or 1
+    kinds = [rb"[A-Z]", rb"[0-9]", rb"[.,]", rb"[!\"'():;?-]", rb"[#-&*+/<=>@\[-`{-~]"]
+    return [
+        math.log(1 + len(words)),
+        math.log(1 + len(data) / n_words),
+        math.log(1 + len(words) / (len(lines) or 1)),
+        math.log(1 + len(set(words)), len(words) + 2),
+        min(len(zstandard.compress(data, 1)), len(data)) / n_bytes,
+        math.sqrt(sum(word.decode() in STOP_WORDS for word in words) / n_words),
+        math.sqrt(max(map(words.count, words), default=0) / n_words),
+        math.sqrt(sum(len(line) for number, line in enumerate(lines) if line in lines[:number]) / n_bytes),
+        *[math.sqrt(len(re.findall(kind, data)) / n_bytes) for kind in kinds],
+    ]
+
+
+def plain_calibration(scores: np.ndarray, targets: np.ndarray) -> tuple[list[float], list[float]]:
+    """Isotonic regression by its definition: the greatest over all starts of the least mean over all ends."""
+    steps = np.clip(np.floor((scores + 0.5) / 2 * 256), -1, 256)
+    held = sorted(set(steps))
+    means = {(a, b): targets[(a <= steps) & (steps <= b)].mean() for a in held for b in held if a <= b}
+    fitted = {at: max(min(means[a, b] for b in held if b >= at) for a in held if a <= at) for at in held}
+    pools = {chance: np.isin(steps, list(pool)) for chance, pool in groupby(held, fitted.get)}
+    return [scores[members].mean() for members in pools.values()], list(pools)
+
+
+def test_scores_equal_refitting_without_each_document_in_turn(spark, many_tasks):
+    # Some labels are wrong on purpose, so that the calibration has steps between 0 and 1.
+    chance = random.Random(3)
+    noisy = [(doc_id, label ^ (chance.random() < 0.15)) for doc_id, label in LABELS]
+    rows = numbered(text for _, text in awkward(ROWS))
+    docs, statistics = documents(spark, rows), np.array([plain_statistics(text) for _, text in rows])
+    described = quality_model.describe_documents(docs)
+    assert np.array([row.statistics for row in described.sort("doc_id").collect()]) == pytest.approx(statistics)
+
+    known, targets = statistics[: len(noisy)], np.array([label for _, label in noisy], float)
+    directions = np.random.default_rng(0).normal(scale=1 / 3, size=(statistics.shape[1], 160))
+    vectors = quality_model.FourierFeatures(known.mean(0), np.maximum(known.std(0), 0.05), directions)(statistics)
+    kernel, everyone = vectors @ vectors.T, np.arange(len(noisy))
+
+    def ridge_scores(used: np.ndarray) -> np.ndarray:
+        return kernel[:, used] @ np.linalg.solve(kernel[np.ix_(used, used)] + 0.1 * np.eye(len(used)), targets[used])
+
+    left_out = np.array([ridge_scores(np.delete(everyone, one))[one] for one in everyone])
+    knots, chances = plain_calibration(left_out, targets)
+    found = quality_model.score_documents(docs, labels(spark, noisy)).sort("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(np.interp(ridge_scores(everyone), knots, chances), abs=1e-6)
+    assert len(knots) > 2
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     chance = np.random.default_rng(1)
     points = chance.normal(size=(20, 3))

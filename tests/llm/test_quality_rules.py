@@ -1,12 +1,59 @@
 import random
+import re
+import string
+from collections import Counter
 
 from cubbyhouse.llm.definitions import TEXT_COUNTS
 from cubbyhouse.llm.documents import read_table
-from cubbyhouse.llm.quality_rules import Threshold, apply_rules
+from cubbyhouse.llm.quality_rules import PROSE_THRESHOLDS, Threshold, apply_rules
 from cubbyhouse.llm.queries import rule_verdicts
+from cubbyhouse.llm.stop_words import STOP_WORDS
 from tests.llm.support import assert_matches_sql, awkward, documents, numbered, prose, with_clashing_columns
 
 
+def plain_verdict(text: str) -> dict:
+    """Count word by word and line by line, and go through the thresholds in turn."""
+    words = re.findall(r"\S+", text, re.ASCII)
+    lines = [line for line in text.split("\n") if line.strip(string.whitespace)]
+    duplicates = [line for number, line in enumerate(lines) if line in lines[:number]]
+    windows = list(zip(words, words[1:], words[2:]))
+    uses = Counter(windows)
+    repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    counts = {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(symbol in "#*$%&|<>" for symbol in text),
+        "n_stop_words": sum(word.lower() in STOP_WORDS for word in words),
+        "n_capital_words": sum(word.upper() == word != word.lower() for word in words),
+        "n_repeat_words": len(repeated),
+        "n_lines": len(lines),
+        "line_chars": sum(map(len, lines)),
+        "n_dup_lines": len(duplicates),
+        "dup_line_chars": sum(map(len, duplicates)),
+        "n_bullet_lines": sum(line.lstrip(string.whitespace)[0] in "-*•‣◦▪" for line in lines),
+        "n_ellipsis_lines": sum(line.endswith(("...", "…")) for line in lines),
+    }
+    failed = []
+    for rule in PROSE_THRESHOLDS:
+        value, unit = (100 * counts[rule.measure], counts[rule.per]) if rule.per else (counts[rule.measure], 1)
+        if (rule.least and value < rule.least * unit) or (rule.most and value > rule.most * unit):
+            failed.append(rule.name)
+    return {**counts, "failed": failed, "kept": not failed}
+
+
+def test_measures_and_verdicts_equal_a_plain_count(spark):
+    # Made-up noise, mixed so that every threshold is both met and broken.
+    chance = random.Random(2)
+    parts = ["the ", "OF ", "Été ", "word ", "#", "\n• ", "...\n", "…\n", "\n", "\t", "\r", "\xa0", "long" * 9]
+    mixes = [[chance.random() ** 6 for _ in parts] for _ in range(300)]
+    noise = ["".join(chance.choices(parts, weights, k=chance.randrange(300))) for weights in mixes]
+    rows = awkward(numbered([*noise, *map(prose, range(20)), prose(1, 20_000)]))
+    expected = [{"doc_id": doc_id, **plain_verdict(text or "")} for doc_id, text in rows]
+    found = [row.asDict() for row in apply_rules(with_clashing_columns(documents(spark, rows))).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert {name for row in expected for name in row["failed"]} == {rule.name for rule in PROSE_THRESHOLDS}
+
+
 def test_each_kind_of_junk_breaks_its_own_threshold(spark):
     # Made-up junk, one kind for each threshold.
     lines = [" ".join(prose(seed, 12).split()) for seed in range(12)]
