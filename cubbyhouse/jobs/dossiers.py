@@ -18,7 +18,8 @@ from cubbyhouse.plans.applications import STATUS_ORDER, is_open, wish_order
 from cubbyhouse.plans.changes import APPLICATION_TABLES
 from cubbyhouse.plans.register import Register
 from cubbyhouse.session import run_together
-from cubbyhouse.sources.external import create_database, define_view
+from cubbyhouse.sources.buckets import BucketedTable
+from cubbyhouse.sources.external import create_database
 from cubbyhouse.sources.warehouse import Warehouse
 
 DATABASE = "dossiers"
@@ -34,19 +35,23 @@ def bucket_applications(
     are bucketed, but one application's different rows stay together: where those are a large part of a
     table, use the plain tables, whose joins can split a key.
     """
-    spark, edition = warehouse.spark, uuid4().hex[:12]
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
     create_database(warehouse, database)
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        table = f"{database}.{name}_{edition}"
-        writer = rows.repartition(buckets, "application_id").write.bucketBy(buckets, "application_id")
-        writer.sortBy("application_id").saveAsTable(table, "parquet", path=f"{warehouse.path}/_buckets/{table}")
-        define_view(spark, f"{database}.{name}", f"SELECT * FROM {table}")
-        return spark.table(table)
+    def store(name: str, rows: DataFrame) -> None:
+        _bucketed(warehouse, name).replace_in_buckets(rows, "application_id", buckets, f"{database}.{name}")
 
-    writes = {name: partial(store, name, CLEAN_FEEDS[name](register)) for name in APPLICATION_TABLES}
-    return register.using(**run_together(writes))
+    run_together({name: partial(store, name, CLEAN_FEEDS[name](register)) for name in APPLICATION_TABLES})
+    return register.using(**attach_applications(warehouse, database))
+
+
+def attach_applications(warehouse: Warehouse, database: str = DATABASE) -> dict[str, DataFrame]:
+    """Name the warehouse's four bucketed tables in ``database`` and return them. No row is read or written.
+
+    This is all that an application with a new catalog needs to join them without a shuffle.
+    """
+    create_database(warehouse, database)
+    return {name: _bucketed(warehouse, name).attach(f"{database}.{name}") for name in APPLICATION_TABLES}
 
 
 def dossiers(register: Register) -> DataFrame:
@@ -78,3 +83,7 @@ def application_dossiers(spark: SparkSession, source: str, warehouse: str | None
     # Tables in scratch space must not take the names of a real warehouse's.
     database = DATABASE if warehouse else f"{DATABASE}_{uuid4().hex}"
     return dossiers(bucket_applications(Register(spark, source), Warehouse(spark, warehouse), database))
+
+
+def _bucketed(warehouse: Warehouse, name: str) -> BucketedTable:
+    return BucketedTable(warehouse.spark, f"{warehouse.path}/bucketed_{name}")

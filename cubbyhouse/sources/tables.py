@@ -174,7 +174,11 @@ class StoredTable:
         if self.exists() and changes.isEmpty():
             self.mark(**marks)
         else:
-            self._add_layer(changes, keys, marks, signed=True)
+            self.add_changes(changes, keys, **marks)
+
+    def add_changes(self, changes: DataFrame, keys: Sequence[str], **marks: Mark) -> None:
+        """``apply`` without its scratch copy, for changes that are not empty and are cheap to read twice."""
+        self._add_layer(changes, keys, marks, signed=True)
 
     def sync(self, rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None, **marks: Mark) -> None:
         """Make ``rows`` the whole table, or all that a lookup of ``among`` finds, by writing only what differs."""
@@ -258,7 +262,7 @@ class StoredTable:
         if base.parts:
             require_columns(self.path, rows.schema, StructType.fromJson(base.schema))
         version, schema = base.version + 1, rows.drop(SIGN).schema.jsonValue()
-        parts = base.parts + self._write(rows, f"v{version}-{uuid4().hex[:12]}", base.keys)
+        parts = base.parts + self._write(rows, new_folder_name(version), base.keys)
         self._record(Commit(version, parts, schema, base.marks | marks, base.keys, **flags))
 
     def _write(self, rows: DataFrame, folder: str, keys: Sequence[str]) -> list[str]:
@@ -314,6 +318,11 @@ class DatedTable(StoredTable):
         return [f"{folder}/{month}" for month in Folder(self.spark, path).names()]
 
 
+def new_folder_name(version: int) -> str:
+    """A name for a version's data that no earlier attempt at it has used."""
+    return f"v{version}-{uuid4().hex[:12]}"
+
+
 def month_of(part: str) -> date:
     """The first day of the month that a part of a dated table holds."""
     return date.fromisoformat(part.rpartition("month=")[2])
