@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import asdict, fields
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,17 @@ from cubbyhouse.jobs.nightly import DAILY_TABLES, changes_per_month, load_wareho
 from cubbyhouse.jobs.placements import extract_changes, merge_placements
 from cubbyhouse.jobs.restate import restate_attendance
 from cubbyhouse.jobs.source_load import load_from_database, load_report_from_database
+from cubbyhouse.operators.associations import Selection
 from cubbyhouse.plans.register import Register
-from cubbyhouse.report.model import load_report, table_sizes
+from cubbyhouse.report.model import REPORT_FACTS, load_report, table_sizes
+from cubbyhouse.report.restatements import restated_rows
+from cubbyhouse.report.selections import REPORT_LINKS, fitting_rows, linked_tables_of
 from cubbyhouse.report.serving import publish_report
 from cubbyhouse.session import build_session
 from cubbyhouse.settings import ReportDates
 from cubbyhouse.sources.database import Database, land_table, quoted
 from cubbyhouse.sources.feeds import read_feed, stream_feed
-from cubbyhouse.sources.runs import run_history
+from cubbyhouse.sources.runs import last_run, run_history, runs_backwards
 from cubbyhouse.sources.schemas import SchemaError
 from cubbyhouse.sources.scratch import temporary_stages
 from cubbyhouse.sources.tables import TableBehind
@@ -80,10 +84,25 @@ def _update(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the report of the warehouse's last complete run and query it."""
-    tables = load_report(spark, args.warehouse, args.cutoff, args.pinned_day, args.through)
+    tables = load_report(spark, args.warehouse, args.cutoff, args.pinned_day, args.through, args.loaded_by)
     return spark.sql(args.sql) if args.sql else table_sizes(tables)
 
 
+def _select(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Choose values in the warehouse's report, and show the state of every value or one fact's fitting rows."""
+    run, chosen = last_run(Warehouse(spark, args.warehouse), args.loaded_by), {}
+    for field, _, value in (entry.partition("=") for entry in args.choices):
+        chosen.setdefault(field, []).append(value)
+    dates = ReportDates(run.days.last, run.days.first, args.cutoff, args.pinned_day)
+    selection = Selection(linked_tables_of(run, dates), REPORT_LINKS, chosen, run.days)
+    return fitting_rows(selection, args.table) if args.table else selection.states()
+
+
+def _restated(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the rows of a stored table that later loads changed in days that had been reported."""
+    return restated_rows(DAILY_TABLES[args.table], Warehouse(spark, args.warehouse), args.since)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Put the report of the last complete run into the catalog, for every session that shares it."""
     names = publish_report(spark, args.warehouse, args.database, args.cutoff, args.pinned_day)
@@ -168,8 +187,9 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """Print the warehouse's data folders that no current table needs."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
+    """Print the warehouse's data folders that no current table and none of the latest runs needs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for folder in warehouse.unused_folders(run.tables for run in islice(runs_backwards(warehouse), args.keep_runs)):
         print(folder)
 
 
@@ -212,6 +232,16 @@ def _parser() -> ArgumentParser:
     report.add_argument("--through", type=date.fromisoformat, help="the last day; fail if the warehouse ends earlier")
     report.add_argument("--sql", help="a query over the report's tables; default: their sizes")
 
+    select = command("select", _select, warehouse, shown, output)
+    select.add_argument("choices", nargs="+", metavar="FIELD=VALUE", help="repeat a field to choose several values")
+    select.add_argument("--table", choices=REPORT_FACTS, metavar="FACT", help="default: the states of all values")
+    for one in (report, select):
+        one.add_argument("--loaded-by", type=date.fromisoformat, help="use the last run with a load date up to this")
+
+    restated = command("restated", _restated, warehouse, output)
+    restated.add_argument("table", choices=DAILY_TABLES, metavar="table")
+    restated.add_argument("--since", required=True, type=date.fromisoformat, help="the load date to compare with")
+
     publish = command("publish", _publish, warehouse, shown)
     publish.add_argument("--database", default="report", help="its name in the catalog; default: %(default)s")
 
@@ -221,7 +251,8 @@ def _parser() -> ArgumentParser:
     command("restate", _restate, source, warehouse, output)
     behind = command("catch-up", _catch_up, source, warehouse)
     behind.add_argument("table", nargs="?", choices=DAILY_TABLES, metavar="table", help="default: all that are stored")
-    command("unused", _unused, warehouse)
+    unused = command("unused", _unused, warehouse)
+    unused.add_argument("--keep-runs", type=int, default=1, help="runs that stay readable; default: %(default)s")
 
     follow = command("follow", _follow, source, warehouse)
     follow.add_argument("table", choices=STREAMS)

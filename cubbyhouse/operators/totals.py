@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubbyhouse.operators.days import END, START, Days, attributes
-from cubbyhouse.operators.relational import or_zero, stack
+from cubbyhouse.operators.relational import SIGN, or_zero, stack
 from cubbyhouse.operators.timelines import in_time_order, merge_runs
 
 
@@ -52,6 +52,11 @@ def totals_over_time(
     )
 
 
+def net_over_time(changes: DataFrame) -> DataFrame:
+    """Signed intervals without the days on which they cancel each other."""
+    return totals_over_time(changes, attributes(changes.drop(SIGN)), Days(), [SIGN]).where(F.col(SIGN) != 0)
+
+
 def coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the unbroken periods in which at least one interval is in force."""
     return merge_runs(totals_over_time(intervals, keys, Days()), keys)

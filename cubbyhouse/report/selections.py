@@ -13,12 +13,14 @@ from cubbyhouse.operators.associations import Link, Selection
 from cubbyhouse.operators.days import END, START, Days, on_day
 from cubbyhouse.operators.relational import stack
 from cubbyhouse.operators.totals import coverage
+from cubbyhouse.plans.publishing import SPELL_TABLES, with_stored_spells
 from cubbyhouse.plans.register import Register
 from cubbyhouse.report import dimensions
 from cubbyhouse.report.facts import QUEUE_STATUS_DAILY
-from cubbyhouse.report.model import REPORT_FACTS, dimension_tables
+from cubbyhouse.report.model import REPORT_FACTS, dimension_tables, register_of
 from cubbyhouse.session import run_together
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
+from cubbyhouse.sources.runs import Run
 from cubbyhouse.sources.scratch import materialize
 
 # Working public kindergartens of the flagged municipalities, in one school year.
@@ -57,10 +59,31 @@ def linked_tables(register: Register) -> dict[str, DataFrame]:
     The facts come last, so that a field which they share is anchored at its dimension or bridge.
     """
     register = register.sharing("placed", "open_by_status")
-    register = register.sharing("attending", "waiting_by_status").sharing("unit_changes")
+    return _linked(register.sharing("attending", "waiting_by_status").sharing("unit_changes"), {})
 
+
+def linked_tables_of(run: Run, dates: ReportDates) -> dict[str, DataFrame]:
+    """``linked_tables`` as one run left the warehouse. No extract is read, and no spell is worked out again.
+
+    The intervals of the facts that the load maintains are read where they lie. The others are counted from its spells.
+    """
+    stored = {}
+    for name, fact in REPORT_FACTS.items():
+        intervals, days = run.tables.table(fact.intervals_name), fact.days(dates)
+        if (held := intervals.complete_days()) and held.includes(days):
+            stored[name] = fact.as_named(intervals.read(), days)
+    return _linked(with_stored_spells(register_of(run, dates), run.tables, SPELL_TABLES), stored)
+
+
+def fitting_rows(selection: Selection, name: str) -> DataFrame:
+    """The rows of the fact ``name`` that fit a selection over linked tables, day by day under the report's columns."""
+    rows = Days().expand(selection.rows(name)).withColumnRenamed("moID", "unitID")
+    return rows.select(*REPORT_FACTS[name].columns)
+
+
+def _linked(register: Register, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     def prepared(name: str) -> DataFrame:
-        return materialize(REPORT_FACTS[name].named_intervals(register))
+        return stored[name] if name in stored else materialize(REPORT_FACTS[name].named_intervals(register))
 
     tables = dimension_tables(register) | run_together({name: partial(prepared, name) for name in REPORT_FACTS})
     tables["Children_priv"] = tables["Children_priv"].withColumnRenamed("unitID", "moID")

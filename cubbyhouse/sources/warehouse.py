@@ -52,14 +52,16 @@ class Warehouse:
         table.replace(rows, **marks)
         return table.read()
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, kept: Iterable[Warehouse] = ()) -> list[str]:
         """The data folders that no table needs any more, for a retention job to clear.
 
         A table with a mark like ``placements_version`` will be updated from the changes since that
-        version of the other table, so the folders from that version on are still needed.
+        version of the other table, so the folders from that version on are still needed. So are those
+        from any earlier states on that are to be ``kept``.
         """
         tables = {name: self.table(name) for name in Folder(self.spark, self.path).names()}
         marks = [mark for table in tables.values() for mark in table.commit().marks.items()]
+        marks += [mark for state in kept for mark in state.version_marks(state.versions).items()]
         return [
             folder
             for name, table in tables.items()
