@@ -111,13 +111,14 @@ class Encoder:
 
     def encode(self, pieces: Iterable[str]) -> Iterator[bytes]:
         """The ids that each piece makes final, and then the rest."""
+        longest = max(map(len, self._vocabulary.specials), default=1)
         for piece in pieces:
             *closed, rest = self._specials.split(self._raw + piece)
             for before, special in zip(closed[::2], closed[1::2]):
                 yield self._split(before, final=True) + array("i", [self._vocabulary.specials[special]]).tobytes()
-            cut = max(len(rest) - max(map(len, self._vocabulary.specials), default=1), 0)
-            while cut and _combines(rest[cut]):
-                cut -= 1
+            # Text that was held back for want of a place to cut is not searched again.
+            searched = 0 if closed else max(len(self._raw) - longest, 0)
+            cut = next((at for at in range(len(rest) - longest, searched, -1) if not _combines(rest[at])), 0)
             self._raw = rest[cut:]
             yield self._split(rest[:cut], final=False)
         rest, self._raw = self._raw, ""

@@ -4,11 +4,13 @@ import tracemalloc
 from collections import Counter
 from itertools import repeat
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from cubbyhouse.llm import streaming_bpe
 from cubbyhouse.llm.documents import read_table
 from cubbyhouse.llm.merge_lists import read_vocabulary, sufficient_lookahead
 from cubbyhouse.llm.queries import WORD_TOKENIZER_FILE, streamed_token_round_trip, tokenizer_path
@@ -106,6 +108,14 @@ def test_an_endless_word_gives_tokens_at_once_and_takes_no_more_memory(both):
     assert peak(40) < 1.5 * few
 
 
+def test_a_long_run_of_combining_marks_is_searched_once(both):
+    vocabulary, tokenizer = both
+    text = "<|endoftext|>".join(["so a" + "\u0301\u0323" * 1000 + " end"] * 2)
+    with patch.object(streaming_bpe, "_combines", wraps=streaming_bpe._combines) as combines:
+        assert streamed_ids(Encoder(vocabulary), text, 100) == library_ids(tokenizer, text)
+    assert combines.call_count <= len(text)
+
+
 def test_a_character_that_is_cut_between_tokens_waits_for_its_rest():
     decoder = Decoder([b"a\xf0\x9f", b"\xa7", b"\xb8b"])
     assert list(decoder.decode(np.array([[0], [1], [2], [0]]))) == ["a", "", "\U0001f9f8b", "a", "\ufffd"]
