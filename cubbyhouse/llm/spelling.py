@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -42,7 +43,7 @@ _GROUP = ["longer", "first", "end", "outside"]
 class Tiling:
     """How the work is cut up. Results never depend on it."""
 
-    # The words along each side of a tile.
+    # The words along each side of a tile. Very long words get smaller tiles.
     block: int = 16
     # The parts into which a window is cut.
     windows: int = 3
@@ -147,6 +148,7 @@ def _compare(block: int, groups: Batches) -> Batches:
 
 def _single_edits(words: list[str], group: np.ndarray, longer: int, block: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The pairs of one group's words that are one edit apart, as two indices and the edit's position."""
+    block = max(min(block, isqrt(CELLS_AT_ONCE // longer)), 1)
     short = np.array([len(word) < longer for word in words])
     matrices = [_padded(rows, short, longer, block) for rows in (words, [word[::-1] for word in words])]
     lefts, rights = _tiles(group, block)

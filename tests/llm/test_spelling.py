@@ -2,14 +2,16 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 
 from cubbyhouse.llm.documents import read_table
 from cubbyhouse.llm.queries import spelling_variants
-from cubbyhouse.llm.spelling import _GROUP, Tiling, _grouped, group_variants, word_occurrences
+from cubbyhouse.llm.spelling import _GROUP, Tiling, _grouped, _single_edits, group_variants, word_occurrences
 from tests.llm.support import awkward, documents, numbered, prose, with_clashing_columns
 from tests.support import bag
 
@@ -86,6 +88,19 @@ def test_very_long_words_are_compared_whole(spark):
     assert bag(found) == Counter(expected)
 
 
+def test_tiles_of_very_long_words_take_little_more_memory_than_the_words():
+    long = "ab" * 500_000
+    words = [long, long[:777] + long[778:]]
+    tracemalloc.start()
+    try:
+        edits = [edit for tiles in _single_edits(words, np.zeros(2), len(long), Tiling().block) for edit in zip(*tiles)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert edits == [(0, 1, 777)]
+    assert peak < 30 * sum(map(len, words))
+
+
 def test_the_sample_equals_brute_force(spark, sample_source):
     words = Counter(word for row in read_table(spark, sample_source).collect() for word in words_of(row.text))
     assert bag(spelling_variants(spark, sample_source)) == brute_force(words)
