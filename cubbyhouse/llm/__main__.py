@@ -25,6 +25,7 @@ _FUNCTIONS = (
     queries.spelling_variants,
     queries.streamed_token_round_trip,
     queries.dataset_manifest,
+    queries.copy_findings,
 )
 QUERIES = {function.__name__: function for function in _FUNCTIONS}
 
@@ -35,10 +36,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("name", choices=QUERIES)
     parser.add_argument("--source", required=True, help="folder with documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the result")
+    parser.add_argument("--manifest", help="for copy_findings: the output of dataset_manifest")
+    parser.add_argument("--root", help="for copy_findings: the published root; default: the manifest's own")
     args = parser.parse_args(argv)
+    query, options = QUERIES[args.name], {}
+    if query is queries.copy_findings:
+        if not args.manifest:
+            parser.error("copy_findings needs --manifest")
+        options = {"manifest": args.manifest, "root": args.root}
     spark = spark or build_session()
     with temporary_stages(spark):
-        QUERIES[args.name](spark, args.source).write.parquet(args.output)
+        query(spark, args.source, **options).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -77,12 +77,20 @@ def check_proofs(manifest: DataFrame, leaf: str = "leaf") -> DataFrame:
     return checked.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
 
-def verify_copy(copy: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def verify_copy(
+    copy: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS, root: str | None = None
+) -> DataFrame:
     """Hold a copy of a dataset against its manifest. Gives ``doc_id`` and a ``finding`` for each entry.
 
     It is ``intact`` if some row of the copy folds to the root by the entry's proof, else ``altered``
     if a row has its id, else ``missing``. Each different row that no entry accounts for is ``unlisted``.
+
+    Whoever can alter the copy may rebuild its manifest too. Give the ``root`` that was published apart
+    from both, and proofs must lead to that one. A row that was dropped from both gets no finding;
+    only the root of a new manifest of the copy shows that.
     """
+    if root is not None:
+        manifest = manifest.withColumn("root", F.lit(root.lower()))
     held = materialize(copy.select("doc_id", leaf_digest(fields).alias("leaf")).distinct())
     entries = check_proofs(flag_members(manifest.select("doc_id", "leaf", "root", "proof"), held, "leaf", "present"))
     entries = join_null_safe(entries, held.selectExpr("doc_id", "true AS named").distinct(), ["doc_id"], "left")

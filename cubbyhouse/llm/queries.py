@@ -13,7 +13,7 @@ from cubbyhouse.llm.documents import read_table
 from cubbyhouse.llm.fingerprints import entropy_histogram, fingerprint
 from cubbyhouse.llm.licenses import labels_of, scan_licenses
 from cubbyhouse.llm.line_templates import find_boilerplate
-from cubbyhouse.llm.manifests import build_manifest
+from cubbyhouse.llm.manifests import build_manifest, verify_copy
 from cubbyhouse.llm.merge_lists import read_vocabulary
 from cubbyhouse.llm.packing import pack
 from cubbyhouse.llm.quality_model import score_documents
@@ -79,6 +79,11 @@ def dataset_manifest(spark: SparkSession, source: str) -> DataFrame:
     return build_manifest(read_table(spark, source))
 
 
+def copy_findings(spark: SparkSession, source: str, manifest: str, root: str | None = None) -> DataFrame:
+    """Whether each document is intact, altered, missing or unlisted, by a stored manifest and its published root."""
+    return verify_copy(read_table(spark, source), spark.read.parquet(manifest), root=root)
+
+
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group at two differing bits or fewer."""
     groups = near_duplicate_groups(read_table(spark, source), shingle_words=3, max_distance=2)

@@ -1,8 +1,29 @@
+import pytest
+
 from cubbyhouse.llm.__main__ import main
 from cubbyhouse.llm.queries import document_digests
+from tests.llm.test_manifests import SCHEMA, brute_force
 from tests.support import assert_same_rows
 
 
 def test_a_query_is_written_whole(spark, sample_source, tmp_path):
     main(["document_digests", "--source", sample_source, "--output", f"{tmp_path}/out"], spark)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), document_digests(spark, sample_source))
+
+
+def test_the_published_root_exposes_a_manifest_that_was_rebuilt_for_an_altered_copy(spark, make_corpus, tmp_path):
+    original = [(1, "web", "en", 4, "text"), (2, "web", "en", 4, "more")]
+    # The second row is corrupted for the test.
+    altered = [original[0], (2, "web", "en", 4, "less")]
+    copy, manifest = make_corpus(documents=spark.createDataFrame(altered, SCHEMA)), f"{tmp_path}/manifest"
+    main(["dataset_manifest", "--source", copy, "--output", manifest], spark)
+    for published, finding in ((altered, "intact"), (original, "altered")):
+        root, output = brute_force(published)[0][3], f"{tmp_path}/{finding}"
+        main(["copy_findings", "--source", copy, "--manifest", manifest, "--root", root, "--output", output], spark)
+        assert sorted(spark.read.parquet(output).collect()) == [(1, finding), (2, finding)]
+
+
+def test_a_copy_cannot_be_checked_without_a_manifest(capsys):
+    with pytest.raises(SystemExit):
+        main(["copy_findings", "--source", "anywhere", "--output", "nowhere"])
+    assert "needs --manifest" in capsys.readouterr().err
