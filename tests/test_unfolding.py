@@ -27,3 +27,10 @@ def test_a_task_gets_few_months_and_a_bounded_number_of_rows(intervals, monkeypa
     assert_same_rows(rows, days.expand(intervals))
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct(F.trunc("date", "month")))
     assert all(size < 1.5 * limit and months <= unfolding.TERM_MONTHS for _, size, months in tasks.collect())
+
+
+def test_only_the_months_asked_for_are_unfolded(intervals):
+    months = {date(2019, 11, 1), date(2020, 2, 1), date(2020, 6, 1), date(2020, 7, 1)}
+    expected = DAYS.expand(intervals).where(F.trunc("date", "month").isin(months))
+    assert_same_rows(unfold_to_store(intervals, DAYS, months), expected)
+    assert unfold_to_store(intervals, DAYS, {date(2000, 1, 1)}).isEmpty()
