@@ -59,8 +59,17 @@ def _affected_months(before: DataFrame, after: DataFrame, days: Days) -> set[dat
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    both = stack([before.withColumnRenamed(COUNT, "old_cnt"), after.withColumnRenamed(COUNT, "new_cnt")])
-    counts = both.groupBy(*before.drop(COUNT).columns).agg(
-        *[or_zero(F.sum(name)).alias(name) for name in ("old_cnt", "new_cnt")]
+    """The days and keys whose count differs between two tables with one row per day and key.
+
+    The days of a month on which a key has one count are folded into the bits of a number before the
+    shuffle. Only the days that just one of the tables has become rows again.
+    """
+    keys, sides = before.drop("date", COUNT).columns, {"old": before, "new": after}
+    bit = F.expr("shiftleft(1, dayofmonth(date) - 1)")
+    both = stack(rows.withColumn(side, bit) for side, rows in sides.items())
+    held = both.groupBy(F.trunc("date", "month").alias("month"), *keys, COUNT).agg(
+        *[or_zero(F.bit_or(side)).alias(side) for side in sides]
     )
-    return counts.where("old_cnt != new_cnt")
+    days = held.where("old != new").selectExpr("*", "explode(sequence(0, 30)) AS day")
+    changed = days.where("getbit(old ^ new, day) = 1").groupBy(F.date_add("month", "day").alias("date"), *keys)
+    return changed.agg(*[F.expr(f"sum({COUNT} * getbit({side}, day)) AS {side}_cnt") for side in sides])
