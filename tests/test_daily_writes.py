@@ -1,8 +1,10 @@
 """Daily tables are written in a stream and to small files, also by a session without the recommended settings."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -50,3 +52,9 @@ def test_the_callers_own_setting_is_kept(plain):
     with recommended(plain, OPEN_FILES_SETTING):
         assert plain.conf.get(OPEN_FILES_SETTING) == "0"
     assert plain.conf.get(OPEN_FILES_SETTING, None) == "0"
+
+
+def test_a_loads_daily_files_have_no_dictionary_that_could_overflow(loaded_in_may):
+    files = Path(loaded_in_may).glob("*/*/month=*/*.parquet")
+    columns = [pq.read_metadata(file).row_group(0).column(1) for file in files]
+    assert {(column.compression, column.has_dictionary_page) for column in columns} == {("ZSTD", False)}
