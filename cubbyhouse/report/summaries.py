@@ -13,6 +13,7 @@ from cubbyhouse.plans import attendance, queue
 from cubbyhouse.plans.register import Register
 from cubbyhouse.report.facts import QUEUE_STATUS_DAILY, QUEUE_STATUS_MONTH_START
 from cubbyhouse.settings import DEFAULT_DATES, ReportDates
+from cubbyhouse.sources.scratch import materialize
 
 
 def municipality_attendance(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
@@ -71,12 +72,18 @@ def privilege_report(spark: SparkSession, source: str, dates: ReportDates = DEFA
 
 
 def queue_status_alignment(spark: SparkSession, source: str, dates: ReportDates = DEFAULT_DATES) -> DataFrame:
-    """The monthly and the daily queue status tables side by side; null where one has no such row."""
+    """The monthly and the daily queue status tables side by side; null where one has no such row.
+
+    They meet only on month starts, and are added up there as intervals. No daily row is grouped or shuffled.
+    """
     register = Register(spark, source, dates).sharing("waiting_by_status")
-    both = stack([QUEUE_STATUS_MONTH_START.rows(register), QUEUE_STATUS_DAILY.rows(register)])
-    return both.groupBy("date", "unitID", "age_fdm_1", "q_status_fdm").agg(
-        *[F.sum(count).alias(count) for count in ("child_cnt_fdm", "child_cnt_allday")]
-    )
+    tables, starts = (QUEUE_STATUS_MONTH_START, QUEUE_STATUS_DAILY), QUEUE_STATUS_MONTH_START.days(dates)
+    monthly, daily = (table.intervals(register).withColumnRenamed("children", table.headcount) for table in tables)
+    daily, counts = materialize(daily), [table.headcount for table in tables]
+    together = starts.expand(totals_over_time(stack([monthly, daily]), queue.STATUS_KEYS, starts, counts))
+    between = QUEUE_STATUS_DAILY.days(dates).expand(daily).where(~starts.holds(F.col("date")))
+    shared = [F.col(plain).alias(name) for name, plain in QUEUE_STATUS_DAILY.columns.items() if name not in counts]
+    return stack([together, between]).select(*shared, *counts)
 
 
 def _with_municipality_name(register: Register, rows: DataFrame) -> DataFrame:

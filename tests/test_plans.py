@@ -102,3 +102,7 @@ def test_adaptive_execution_can_split_a_hot_join_key(spark, configure, join):
     joined = join(rows)
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_status_tables_are_aligned_before_they_become_days(spark, village_source):
+    assert "hashpartitioning(date" not in plan_of(QUERIES["queue_status_alignment"](spark, village_source))
