@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cubbyhouse.catalog import QUERIES
 from cubbyhouse.operators.days import Days
 from cubbyhouse.session import OPEN_FILES_SETTING, recommended
 
@@ -58,3 +59,14 @@ def test_a_loads_daily_files_have_no_dictionary_that_could_overflow(loaded_in_ma
     files = Path(loaded_in_may).glob("*/*/month=*/*.parquet")
     columns = [pq.read_metadata(file).row_group(0).column(1) for file in files]
     assert {(column.compression, column.has_dictionary_page) for column in columns} == {("ZSTD", False)}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "report_model_load",
+    ],
+)
+def test_a_job_sorts_no_daily_rows_to_store_them(plain, sorted_first, village_source, job):
+    QUERIES[job](plain, village_source)
+    assert set(sorted_first) == {False}
