@@ -69,6 +69,7 @@ def test_a_loads_daily_files_have_no_dictionary_that_could_overflow(loaded_in_ma
         "waiting_list",
         "queue_detail",
         "attendance_by_age",
+        "school_year_attendance",
     ],
 )
 def test_a_job_sorts_no_daily_rows_to_store_them(plain, sorted_first, village_source, job):
