@@ -15,13 +15,16 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubbyhouse.operators.days import START, Days, attributes
+from cubbyhouse.operators.days import END, START, Days, attributes
 from cubbyhouse.operators.relational import join_null_safe, stack
 from cubbyhouse.operators.temporal_joins import overlap_join
 from cubbyhouse.operators.totals import coverage
 from cubbyhouse.session import run_together
 from cubbyhouse.sources.scratch import materialize
 
+# Spark allows no more columns in the grouping sets of one aggregation.
+FIELDS_PER_PASS = 64
+
 
 @dataclass(frozen=True)
 class Link:
@@ -55,7 +58,7 @@ class Selection:
                 raise ValueError(f"linking {link.one} and {link.other} closes a loop")
             self._neighbours[link.one][link.other] = self._neighbours[link.other][link.one] = link.keys
         self._anchors = {field: next(name for name in tables if field in tables[name].columns) for field in chosen}
-        self._sent: dict[tuple, DataFrame] = {}
+        self._sent: dict[tuple, tuple[DataFrame, Column]] = {}
         self._sending: dict[tuple, Lock] = {}
 
     def rows(self, name: str) -> DataFrame:
@@ -101,38 +104,55 @@ class Selection:
             if field in rows.columns:
                 rows = rows.where(self._is_chosen(field))
         for sender in senders:
-            allowed, keys = self._allowed_keys(sender, name), self._neighbours[name][sender]
+            (allowed, nearby), keys = self._allowed_keys(sender, name), self._neighbours[name][sender]
             if self._over_time(sender, name):
-                rows = overlap_join(rows, allowed, keys, self._days)
+                rows = overlap_join(rows.where(nearby), allowed, keys, self._days)
             else:
                 rows = join_null_safe(rows, allowed, keys, "left_semi")
         return rows
 
-    def _allowed_keys(self, sender: str, receiver: str) -> DataFrame:
-        """The keys of the sender's fitting rows. A hub sends the same ones to many tables, so they are kept."""
+    def _allowed_keys(self, sender: str, receiver: str) -> tuple[DataFrame, Column]:
+        """The keys of the sender's fitting rows, and a filter that spares the join all rows of other times.
+
+        A hub sends the same ones to many tables, so they are kept.
+        """
         keys, behind = self._neighbours[sender][receiver], self._senders(sender, receiver)
         over_time = self._over_time(sender, receiver)
         message = (sender, keys, behind, over_time)
         with self._sending.setdefault(message, Lock()):
             if message not in self._sent:
                 rows = self._fitting(sender, behind)
-                allowed = coverage(rows, keys) if over_time else rows.select(*keys).distinct()
-                self._sent[message] = materialize(allowed)
+                allowed = materialize(coverage(rows, keys) if over_time else rows.select(*keys).distinct())
+                self._sent[message] = allowed, _meets_span_of(allowed) if over_time else F.lit(True)
         return self._sent[message]
 
     def _values(self, name: str) -> DataFrame:
-        """The different values of all of a table's fields, once more with ``_fits`` if a fitting row has them."""
-        table = self._tables[name]
+        """The different values of all of a table's fields, with ``_fits`` if a fitting row has them."""
+        table, fields = self._tables[name], attributes(self._tables[name])
+        both = table.withColumn("_fits", F.lit(False)).union(self.rows(name).withColumn("_fits", F.lit(True)))
+        passes = (fields[at : at + FIELDS_PER_PASS] for at in range(0, len(fields), FIELDS_PER_PASS))
+        return materialize(stack(self._as_text(both, some) for some in passes))
+
+    def _as_text(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Values are grouped under their own types, so each becomes text once however many rows have it."""
+        columns = [_field(field) for field in fields]
+        different = rows.groupingSets([[column] for column in columns], *columns).agg(F.max("_fits").alias("_fits"))
         entries = [
             F.struct(
                 F.lit(field).alias("field"),
                 _field(field).cast("string").alias("value"),
                 self._is_chosen(field).alias("selected"),
             )
-            for field in attributes(table)
+            for field in fields
         ]
-        both = table.withColumn("_fits", F.lit(False)).union(self.rows(name).withColumn("_fits", F.lit(True)))
-        return materialize(both.select(F.inline(F.array(*entries)), "_fits").where("value IS NOT NULL").distinct())
+        return different.select(F.inline(F.array(*entries)), "_fits").where("value IS NOT NULL")
+
+
+def _meets_span_of(intervals: DataFrame) -> Column:
+    """Whether an interval has a day between the first and the last day of these."""
+    span = intervals.select(F.unix_date(F.min(START)), F.unix_date(F.max(END))).first()
+    first, end = (F.date_from_unix_date(F.lit(number)) for number in span)
+    return (F.col(START) < end) & (F.col(END) > first)
 
 
 def _field(name: str) -> Column:

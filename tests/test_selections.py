@@ -10,7 +10,7 @@ from cubbyhouse.operators.days import Days
 from cubbyhouse.plans.register import Register
 from cubbyhouse.report.selections import REPORT_LINKS, linked_tables, selection_states
 from cubbyhouse.settings import DEFAULT_DATES
-from tests.support import bag, day, run_sql
+from tests.support import bag, day, plan_of, run_sql
 
 JULY = Days(day(1), day(31))
 LINKS = [Link("towns", "units", ("town",)), Link("units", "queue", ("unit",)), Link("units", "groups", ("unit",))]
@@ -118,3 +118,23 @@ def test_a_field_that_several_tables_share_is_chosen_like_any_other(village_tabl
     fields = {"Units": "unitID", "Child_quene": "child_quene_id", "CALENDAR": "MONTHID"}
     for (table, field), values in zip(fields.items(), (units, children, months)):
         assert {row[0] for row in selection.rows(table).select(field).collect()} == set(values), field
+
+
+def test_rows_of_other_times_are_left_out_in_the_scan(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    ends = "valid_from date, valid_to date"
+    weeks = spark.createDataFrame([(1, day(1), day(8)), (2, day(8), day(15))], f"week int, {ends}")
+    stays = [(1, day(1), day(8)), (2, day(1), day(9)), (3, day(14), day(20)), (4, day(15), day(20))]
+    spark.createDataFrame(stays, f"child int, {ends}").write.parquet(f"{tmp_path}/stays")
+    tables, links = {"weeks": weeks, "stays": spark.read.parquet(f"{tmp_path}/stays")}, [Link("weeks", "stays")]
+    fitting = Selection(tables, links, {"week": [2]}, JULY).rows("stays")
+    assert "LessThan(valid_from,2020-07-15)" in plan_of(fitting)
+    assert bag(fitting) == Counter([(2, day(8), day(9)), (3, day(14), day(15))])
+    assert Selection(tables, links, {"week": [3]}, JULY).rows("stays").isEmpty()
+
+
+def test_a_very_wide_table_gets_the_states_of_all_its_fields(spark):
+    wide = spark.range(2).selectExpr(*[f"id + {number} AS f{number}" for number in range(65)])
+    others = [(f"f{n}", str(n + row), ("possible", "excluded")[row]) for n in range(1, 65) for row in (0, 1)]
+    expected = Counter([("f0", "0", "selected"), ("f0", "1", "excluded"), *others])
+    assert bag(Selection({"wide": wide}, [], {"f0": [0]}, JULY).states()) == expected
