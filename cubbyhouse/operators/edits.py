@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubbyhouse.operators.relational import join_null_safe, stack
+from cubbyhouse.sources.scratch import materialize
 
 
 def one_edit_links(rows: DataFrame, node: str, text: str, same: Sequence[str] = ()) -> DataFrame:
@@ -17,7 +18,9 @@ def one_edit_links(rows: DataFrame, node: str, text: str, same: Sequence[str] =
     once per code point, without it. Two that then agree at one place differ by a replacement, and one
     that equals a whole text by an insertion. All who agree are linked to the least of them, so a
     family of any size costs one link per member. Texts travel as digests, which keeps long ones linear.
+    Those that cannot have a neighbour are left out before they are listed.
     """
+    rows = materialize(_sharing_a_half(rows.select(*same, node, text), node, text, same))
     places = rows.select(*same, node, text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("_place"))
     rest = F.concat(F.left(text, F.col("_place") - 1), F.substr(text, F.col("_place") + 1))
     shortened = places.select(*same, "_place", F.unhex(F.sha2(rest, 256)).alias("_digest"), F.col(node).alias("one"))
@@ -28,3 +31,19 @@ def one_edit_links(rows: DataFrame, node: str, text: str, same: Sequence[str] =
     replaced = join_null_safe(shortened, least.where("_members > 1"), family)
     inserted = least.join(whole, [*same, "_digest"])
     return stack([replaced, inserted]).select("one", "other").where("one != other").distinct()
+
+
+def _sharing_a_half(rows: DataFrame, node: str, text: str, same: Sequence[str]) -> DataFrame:
+    """The rows whose text begins or ends like another of about its length. All that have a neighbour do.
+
+    One edit leaves the first or the last half of the shorter text as it is. Each text is tried as the
+    shorter and as the longer one, which makes four hashes however long it is. A collision only keeps a row more.
+    """
+    halves = [
+        F.xxhash64(*same, length, F.lit(side), cut(text, F.shiftright(length, 1)))
+        for length in (F.length(text), F.length(text) - 1)
+        for side, cut in enumerate((F.left, F.right))
+    ]
+    hashed = rows.select(node, F.explode(F.array(*halves)).alias("_half"))
+    shared = hashed.groupBy("_half").count().where("count > 1")
+    return rows.join(join_null_safe(hashed, shared, ["_half"], "left_semi").select(node), node, "left_semi")
