@@ -107,3 +107,17 @@ def configure(spark: SparkSession):
 def many_tasks(configure) -> None:
     """Keeps tiny inputs spread over several partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def rows_shuffled(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Runs an action and gives the rows that its tasks write to shuffles."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter("shuffleRecordsWritten")
+
+    def measure(action: Callable[[], object]) -> int:
+        before = counter.getCount()
+        action()
+        return counter.getCount() - before
+
+    return measure

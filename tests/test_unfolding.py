@@ -34,3 +34,17 @@ def test_only_the_months_asked_for_are_unfolded(intervals):
     expected = DAYS.expand(intervals).where(F.trunc("date", "month").isin(months))
     assert_same_rows(unfold_to_store(intervals, DAYS, months), expected)
     assert unfold_to_store(intervals, DAYS, {date(2000, 1, 1)}).isEmpty()
+
+
+def test_consecutive_months_are_shuffled_as_one_piece(spark, rows_shuffled):
+    rows = unfold_to_store(DAYS.throughout(spark.range(100)), DAYS, {date(2020, month, 1) for month in (1, 2, 3, 5, 6)})
+    assert rows_shuffled(rows.collect) == 2 * 100
+    assert rows.count() == 100 * (31 + 29 + 31 + 31 + 30)
+
+
+@pytest.mark.parametrize("days", [DAYS, DAYS.month_starts])
+def test_runs_of_months_may_cross_terms_and_the_ends_of_the_days(intervals, days):
+    months = {date(2019, 10, 1), date(2019, 11, 1), date(2019, 12, 1), date(2020, 1, 1), date(2021, 2, 1)}
+    expected = days.expand(intervals).where(F.trunc("date", "month").isin(months))
+    assert_same_rows(unfold_to_store(intervals, days, months | {date(9999, 12, 1)}), expected)
+    assert unfold_to_store(intervals, days, set()).isEmpty()
