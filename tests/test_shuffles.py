@@ -1,9 +1,14 @@
 """The steps of a load shuffle their intervals no more often than they have to."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cubbyhouse.operators import timelines
 from cubbyhouse.operators.timelines import best_per_day
+from cubbyhouse.plans.ledgers import Ledger
+from cubbyhouse.plans.publishing import register_holding
+from cubbyhouse.plans.register import Register
+from cubbyhouse.settings import DEFAULT_DATES
 from tests.support import assert_same_rows, plan_of
 
 
@@ -24,3 +29,23 @@ def test_a_few_stored_candidates_per_key_are_shuffled_once(claims, rows_shuffled
 def test_a_crowded_key_is_still_reduced_before_it_is_gathered(claims, monkeypatch):
     monkeypatch.setattr(timelines, "FEW_CANDIDATES", 5)
     assert "_middle" in plan_of(best_per_day(claims, ["key"], ["rank"], stored=True))
+
+
+def test_balances_are_stored_by_key_range_without_a_further_shuffle(spark, claims, warehouse, rows_shuffled, many_tasks):
+    def balances():
+        return Ledger(lambda _: claims, ["key"], count="children").balances(Register(spark, warehouse.path))
+
+    table = warehouse.table("balances")
+    stored = rows_shuffled(lambda: table.sync(balances(), ["key", "valid_from"], clustered=True))
+    assert stored == rows_shuffled(balances().collect)
+    assert_same_rows(table.read(), balances())
+    files = table.read().groupBy(F.input_file_name()).agg(F.min("key"), F.max("key")).collect()
+    ends = [end for keys in sorted(file[1:] for file in files) for end in keys]
+    assert len(files) > 1 and ends == sorted(ends)
+
+
+def test_stored_wishes_are_not_made_distinct_again(spark, warehouse):
+    wishes = spark.sql("SELECT 1L AS application_id, 2L AS unit_id, 1 AS priority")
+    register = register_holding({"wishes": wishes}, warehouse, DEFAULT_DATES)
+    assert "Aggregate" not in plan_of(register.distinct_wishes)
+    assert_same_rows(register.using(wishes=wishes.union(wishes)).distinct_wishes, wishes)

@@ -48,3 +48,18 @@ def test_runs_of_months_may_cross_terms_and_the_ends_of_the_days(intervals, days
     expected = days.expand(intervals).where(F.trunc("date", "month").isin(months))
     assert_same_rows(unfold_to_store(intervals, days, months | {date(9999, 12, 1)}), expected)
     assert unfold_to_store(intervals, days, set()).isEmpty()
+
+
+def test_large_terms_that_are_spread_over_tasks_are_unfolded_without_a_shuffle(spark, monkeypatch, rows_shuffled):
+    monkeypatch.setattr(unfolding, "ROWS_PER_TASK", 5_000)
+    lasting = DAYS.throughout(spark.range(0, 80, 1, 8))
+    rows = unfold_to_store(lasting, DAYS)
+    assert rows_shuffled(rows.collect) == 0
+    assert_same_rows(rows, DAYS.expand(lasting))
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) <= 5_000
+
+
+def test_a_large_term_that_lies_in_one_task_is_still_shared(spark, monkeypatch):
+    monkeypatch.setattr(unfolding, "ROWS_PER_TASK", 20_000)
+    rows = unfold_to_store(DAYS.throughout(spark.range(0, 400, 1, 1)), DAYS)
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < 30_000
