@@ -1,15 +1,19 @@
 """The steps of a load shuffle their intervals no more often than they have to."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from cubbyhouse.definitions import definition
+from cubbyhouse.jobs.daily_lists import waiting_list
 from cubbyhouse.operators import timelines
 from cubbyhouse.operators.timelines import best_per_day
 from cubbyhouse.plans.ledgers import Ledger
 from cubbyhouse.plans.publishing import register_holding
 from cubbyhouse.plans.register import Register
 from cubbyhouse.settings import DEFAULT_DATES
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -49,3 +53,9 @@ def test_stored_wishes_are_not_made_distinct_again(spark, warehouse):
     register = register_holding({"wishes": wishes}, warehouse, DEFAULT_DATES)
     assert "Aggregate" not in plan_of(register.distinct_wishes)
     assert_same_rows(register.using(wishes=wishes.union(wishes)).distinct_wishes, wishes)
+
+
+def test_the_waiting_list_shuffles_no_halves_if_every_child_has_few_claims(spark, odd_source):
+    with patch.object(timelines, "_halves", wraps=timelines._halves) as halves:
+        assert_matches_sql(waiting_list(spark, odd_source), odd_source, definition("waiting_list"))
+    halves.assert_not_called()
