@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # In a table of changes, 1 for a row that is added and -1 for one that is taken away.
 SIGN = "_change"
+# A task that gathers rows by key gets about this many.
+ROWS_PER_GATHERING = 1 << 17
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,6 +41,24 @@ def top_per_key(
     return numbered.where(F.col(rank) <= count)
 
 
+def gather_by_key(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame | None:
+    """``rows`` with each key in one task, or None if some key has more than ``most``. They should be stored.
+
+    The rows are counted at once, so that more of them make more tasks instead of larger ones.
+    Groups and windows whose keys include these need no further shuffle.
+    """
+    per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    total, largest = per_key.agg(or_zero(F.sum("_rows")), or_zero(F.max("_rows"))).first()
+    if largest > most:
+        return None
+    if not keys:
+        return rows
+    tasks = ceil(total / ROWS_PER_GATHERING)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cubbyhouse.functions.periods import day_literal
 from cubbyhouse.operators.days import END, START, Days, attributes
-from cubbyhouse.operators.relational import last_per_key
+from cubbyhouse.operators.relational import gather_by_key, last_per_key
 
 # About the square root of the days that a busy key has to decide, which makes the least work.
 STRETCH_DAYS = 32
@@ -79,13 +79,13 @@ def best_per_day(
     are decided, and a new interval begins only where the winner differs from the day before.
 
     Candidates that are ``stored``, and so cheap to read twice, are counted at once. If every key has
-    only a few, they are shuffled once instead of being reduced first.
+    only a few, they are shuffled once, to tasks of bounded size, instead of being reduced first.
     """
     values = [name for name in attributes(candidates) if name not in keys]
     claim = F.struct(F.struct(*rank, *[name for name in values if name not in rank]).alias("row"), START, END)
     best = F.max(claim) if greatest else F.min(claim)
-    if stored and candidates.groupBy(*keys).count().where(F.col("count") > FEW_CANDIDATES).isEmpty():
-        contenders = candidates.where(f"{START} < {END}").select(*keys, claim.alias("_claim"))
+    if stored and (few := gather_by_key(candidates, keys, FEW_CANDIDATES)) is not None:
+        contenders = few.where(f"{START} < {END}").select(*keys, claim.alias("_claim"))
     else:
         contenders = _halves(candidates).groupBy(*keys, "_middle", "_outer").agg(best.alias("_claim"))
     gathered = contenders.groupBy(*keys).agg(F.sort_array(F.collect_set("_claim"), not greatest).alias("_claims"))

@@ -77,13 +77,12 @@ class Register:
         tables = run_together({name: partial(materialize, getattr(self, name)) for name in names})
         return copy.copy(self)._holding(tables)
 
-    def sharing_claims(self) -> Register:
+    def sharing_claims(self, by_status: bool = True) -> Register:
         """This register with its places and open applications computed once, and the waiting spells planned on them."""
-        shared = self.sharing("placed", "open_by_status")
-        if "waiting_by_status" not in vars(shared):
-            shared.waiting_by_status = lists.waiting_spells(
-                shared.open_by_status, shared.placed, self.days, stored=True
-            )
+        periods, spells = ("open_by_status", "waiting_by_status") if by_status else ("open_applications", "waiting")
+        shared = self.sharing("placed", periods)
+        if spells not in vars(shared):
+            vars(shared)[spells] = lists.waiting_spells(getattr(shared, periods), shared.placed, self.days, stored=True)
         return shared
 
     def feed(self, name: str) -> DataFrame:

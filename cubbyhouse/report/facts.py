@@ -243,7 +243,8 @@ def queue_detail(
     spark: SparkSession, source: str, warehouse: str | None = None, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
     """Store and return every waiting child on every day since the cutoff, with ages and privilege flag."""
-    return QUEUE_DETAIL.publish(Register(spark, source, dates), Warehouse(spark, warehouse))
+    register = Register(spark, source, dates).on(QUEUE_DETAIL.days(dates)).sharing_claims(by_status=False)
+    return QUEUE_DETAIL.publish(register, Warehouse(spark, warehouse))
 
 
 def queue_status_month_start(
