@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cubbyhouse.operators.ageing import split_by_age
 from cubbyhouse.operators.days import END, START
-from cubbyhouse.operators.relational import flag_members, stack
+from cubbyhouse.operators.relational import ROWS_PER_GATHERING, flag_members, gather_by_key, join_null_safe, stack
 from cubbyhouse.operators.totals import totals_over_time
 from cubbyhouse.plans.ledgers import Ledger, children_per
 from cubbyhouse.plans.register import Register
+from cubbyhouse.sources.scratch import materialize
 
 GROUP_KEYS = ("group_id", "unit_id", "age_cat_id", "work_type_id")
 MODE_KEYS = ("unit_id", "work_type_id")
@@ -55,6 +57,21 @@ def by_age(register: Register) -> DataFrame:
     return register.with_age(register.attending)
 
 
+def by_age_gathered(register: Register) -> DataFrame:
+    """``by_age`` with one shuffle of the spells, made before birthdays and the ends of each piece multiply them.
+
+    The spells are worked out at once. Those of a key that has too many for one task, such as the
+    children without a kindergarten, are summed where they lie first, as in ``by_age``.
+    """
+    keys = [key for key in by_age.keys if key != "age"]
+    born = register.with_birthdate(register.days.clip(register.attending))
+    spells = materialize(born.select(*keys, "birthdate", START, END))
+    crowded = materialize(spells.groupBy(*keys).count().where(F.col("count") > ROWS_PER_GATHERING))
+    few, many = (join_null_safe(spells, crowded, keys, how) for how in ("left_anti", "left_semi"))
+    parts = [gather_by_key(few, keys, ROWS_PER_GATHERING), many]
+    return stack(totals_over_time(split_by_age(part), by_age.keys, register.days, count=by_age.count) for part in parts)
+
+
 @children_per("unit_id", "priv_status")
 def by_privilege(register: Register) -> DataFrame:
     """Attending children per kindergarten, by whether any of their applications claims a privilege."""

@@ -48,6 +48,7 @@ class DailyTable:
         columns: its columns in order, each with the plan's column that fills it. Plan columns
             that are left out are not summed away, so such a table can hold equal rows.
         spells: the stored spells that are its intervals, if it needs none of its own.
+        eager_plan: gives the intervals of ``plan`` more cheaply, by running jobs at once. It is used to store them.
     """
 
     name: str
@@ -55,6 +56,7 @@ class DailyTable:
     days: Callable[[ReportDates], Days]
     columns: Mapping[str, str]
     spells: str | None = None
+    eager_plan: Callable[[Register], DataFrame] | None = None
 
     @property
     def intervals_name(self) -> str:
@@ -94,7 +96,7 @@ class DailyTable:
 
         The intervals are worked out at once, since the rows that they make decide how they are shared among tasks.
         """
-        intervals = materialize(register.days.clip(self._intervals(register)))
+        intervals = materialize(register.days.clip(self._intervals(register, self.eager_plan)))
         return self._named(unfold_to_store(intervals, register.days, months))
 
     def complete_days(self, dates: ReportDates) -> Days:
@@ -132,9 +134,9 @@ class DailyTable:
             plain = plain.groupBy(*keys).agg(*[F.sum(column).alias(column) for column in sums])
         return self._named(plain)
 
-    def _intervals(self, register: Register) -> DataFrame:
+    def _intervals(self, register: Register, plan: Callable[[Register], DataFrame] | None = None) -> DataFrame:
         kept = [plain for plain in self.columns.values() if plain != "date"]
-        return self.plan(register).select(*kept, START, END)
+        return (plan or self.plan)(register).select(*kept, START, END)
 
     def _named(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(plain).alias(name) for name, plain in self.columns.items()])

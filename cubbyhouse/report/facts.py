@@ -42,6 +42,7 @@ ATTENDANCE_BY_AGE = DailyTable(
     attendance.by_age,
     lambda dates: dates.history,
     dict(date="date", child_visitng_a="children", unitID="unit_id", age_cat_id_a="age_cat_id", age_a="age"),
+    eager_plan=attendance.by_age_gathered,
 )
 ATTENDANCE_DAILY = DailyTable(
     "attendance_daily",
