@@ -1,14 +1,17 @@
 """Storing attendance by age shuffles each spell once, however many birthdays cut it."""
 
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
+from cubbyhouse.definitions import definition
 from cubbyhouse.plans import attendance
 from cubbyhouse.plans.register import Register
+from cubbyhouse.report.calendar_links import school_year_attendance
 from cubbyhouse.report.facts import ATTENDANCE_BY_AGE
 from cubbyhouse.settings import DEFAULT_DATES
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -40,3 +43,9 @@ def test_only_a_crowded_key_is_summed_before_it_is_gathered(register, monkeypatc
     counts = attendance.by_age_gathered(crowded)
     assert rows_shuffled(counts.collect) < 3_000
     assert_same_rows(counts, attendance.by_age(crowded))
+
+
+def test_a_school_year_without_a_warehouse_gathers_its_spells_once(spark, odd_source):
+    with patch.object(attendance, "gather_by_key", wraps=attendance.gather_by_key) as gathered:
+        assert_matches_sql(school_year_attendance(spark, odd_source), odd_source, definition("school_year_attendance"))
+    gathered.assert_called_once()
