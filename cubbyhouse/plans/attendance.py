@@ -64,10 +64,11 @@ def by_age_gathered(register: Register) -> DataFrame:
     children without a kindergarten, are summed where they lie first, as in ``by_age``.
     """
     keys = [key for key in by_age.keys if key != "age"]
-    born = register.with_birthdate(register.days.clip(register.attending))
+    born = register.days.clip(register.attending_with_birthdate())
     spells = materialize(born.select(*keys, "birthdate", START, END))
     crowded = materialize(spells.groupBy(*keys).count().where(F.col("count") > ROWS_PER_GATHERING))
-    few, many = (join_null_safe(spells, crowded, keys, how) for how in ("left_anti", "left_semi"))
+    # Each crowded key stands for a whole task of spells, so there are few enough of them to broadcast.
+    few, many = (join_null_safe(spells, F.broadcast(crowded), keys, how) for how in ("left_anti", "left_semi"))
     parts = [gather_by_key(few, keys, ROWS_PER_GATHERING), many]
     return stack(totals_over_time(split_by_age(part), by_age.keys, register.days, count=by_age.count) for part in parts)
 

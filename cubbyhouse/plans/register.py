@@ -202,6 +202,15 @@ class Register:
         """Add the child's ``birthdate``, null if the child is unknown."""
         return rows.join(self.children.select("child_id", "birthdate"), "child_id", "left")
 
+    def attending_with_birthdate(self) -> DataFrame:
+        """``attending`` with the child's ``birthdate``. Spells that the register already holds are used as they are.
+
+        Otherwise places get it while they still lie by child, so the spells need no shuffle back from their groups.
+        """
+        if "attending" in vars(self):
+            return self.with_birthdate(self.attending)
+        return self.using(placed=self.with_birthdate(self.placed)).attending
+
     def with_age(self, spells: DataFrame) -> DataFrame:
         """Cut spells at birthdays and add ``age`` in years."""
         return split_by_age(self.with_birthdate(self.days.clip(spells)))

@@ -27,6 +27,37 @@ def register(spark, warehouse):
     return Register(spark, warehouse.path).using(children=children, attending=spells)
 
 
+@pytest.fixture
+def regrouped(spark, register):
+    """Places that twelve versions of their group cut into spells. Some children and one group are unknown."""
+    placed = spark.range(310).selectExpr(
+        "id AS placement_id",
+        "nullif(id, 5) AS child_id",
+        "IF(id = 9, 3, id % 3) AS group_id",
+        "DATE'2015-01-01' + INT(id % 20) AS valid_from",
+        "DATE'2015-12-20' AS valid_to",
+    )
+    groups = spark.range(36).selectExpr(
+        "id AS version_id",
+        "id % 3 AS group_id",
+        "id % 2 AS unit_id",
+        "nullif(id % 4, 0) AS age_cat_id",
+        "DATE'2015-01-01' + INT(30 * (id DIV 3)) AS valid_from",
+        "DATE'2015-01-31' + INT(30 * (id DIV 3)) AS valid_to",
+    )
+    return register.using(placed=placed, groups=groups)
+
+
+def test_spells_are_not_shuffled_to_get_their_birthdates(regrouped, configure, rows_shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert rows_shuffled(partial(ATTENDANCE_BY_AGE.rows_to_store, regrouped, months=set())) < 1.5 * 12 * 310
+
+
+def test_places_with_birthdates_give_the_same_counts_also_if_a_child_comes_twice(regrouped):
+    doubled = regrouped.using(children=regrouped.children.union(regrouped.children.where("child_id < 10")))
+    assert_same_rows(attendance.by_age_gathered(doubled), attendance.by_age(doubled))
+
+
 def test_spells_are_shuffled_before_birthdays_cut_them(register, rows_shuffled):
     assert rows_shuffled(partial(ATTENDANCE_BY_AGE.rows_to_store, register, months=set())) < 2 * 310
 
